@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import daily_closes
+from candlemill.operators.days import daily_closes
 from candlemill.sources.scratch import materialize
 
 DOLLAR = "USD"

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.measures import is_positive
-from candlemill.functions.times import HOUR, bucket_start, utc_date
-from candlemill.operators.bars import closes_by, current_closes, daily_closes, last_of
+from candlemill.functions.times import HOUR, bucket_start
+from candlemill.operators.bars import closes_by, current_closes
+from candlemill.operators.days import daily_closes, summarize_days
 from candlemill.operators.series import Slicing
 from candlemill.operators.smoothing import Recurrence, with_exponential_averages, with_recurrences
+from candlemill.operators.staging import stage
 from candlemill.operators.swings import swing_points
 
 # The fast mean must clear the slow one by this factor, so that rounding never opens a trade.
@@ -79,13 +81,10 @@ def strength_and_range(bars: DataFrame, period: int = 14) -> DataFrame:
     Both use Wilder's smoothing, which starts from the plain mean of the first ``period`` changes,
     so they are null until the day after those.
     """
-    days = (
-        bars.where(is_positive("high", "low", "close"))
-        .groupBy("symbol", utc_date("timestamp").alias("trade_date"))
-        .agg(F.max("high").alias("high"), F.min("low").alias("low"), last_of("close").alias("close"))
-    )
+    priced = stage(bars.where(is_positive("high", "low", "close")))
+    days = summarize_days(priced, high=F.max, low=F.min)
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
-    high, low, close = F.col("high"), F.col("low"), F.col("close")
+    high, low, close = F.col("high"), F.col("low"), F.col("last.close")
     previous = F.lag(close).over(by_date)
     changes = days.select(
         "symbol",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import daily_closes, with_growth
 from candlemill.operators.components import connected_components
 from candlemill.operators.correlation import closest_peers, return_series, spanning_links
+from candlemill.operators.days import daily_closes, with_growth
 from candlemill.sources.scratch import materialize
 
 MIN_SHARED_DAYS = 20

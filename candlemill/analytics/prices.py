@@ -13,20 +13,14 @@ from candlemill.functions.times import (
     MINUTE,
     bucket_start,
     calendar_periods,
-    exchange_date,
     in_session,
     shifted,
     utc_date,
 )
 from candlemill.operators.asof import as_of_join
-from candlemill.operators.bars import (
-    candles,
-    closes_by,
-    current_bars,
-    first_of,
-    last_of,
-    with_finite_measures,
-)
+from candlemill.operators.bars import candles, closes_by, current_bars, with_finite_measures
+from candlemill.operators.days import summarize_days
+from candlemill.operators.staging import stage
 
 
 def resample(bars: DataFrame, widths_in_minutes: Sequence[int] = (5, 15, 60)) -> DataFrame:
@@ -69,10 +63,13 @@ def fill_minutes(bars: DataFrame) -> DataFrame:
 
 def overnight_gaps(bars: DataFrame) -> DataFrame:
     """Each regular session's open against the symbol's previous session's close, however old."""
-    sessions = (
-        bars.where(is_positive("open", "close") & in_session("timestamp"))
-        .groupBy("symbol", exchange_date("timestamp").alias("session_date"))
-        .agg(first_of("open").alias("session_open"), last_of("close").alias("session_close"))
+    priced = bars.where(is_positive("open", "close") & in_session("timestamp"))
+    # A regular session lies within one UTC date, which is also its date at the exchange.
+    sessions = summarize_days(stage(priced)).selectExpr(
+        "symbol",
+        "trade_date AS session_date",
+        "first.open AS session_open",
+        "last.close AS session_close",
     )
     by_date = Window.partitionBy("symbol").orderBy("session_date")
     with_previous = sessions.withColumns(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics import currencies, indicators, momentum, peers, prices, risk, volume
 from candlemill.defaults import AS_OF
-from candlemill.markets import CRYPTO, MARKET
+from candlemill.markets import CRYPTO, FEEDS, MARKET
 from candlemill.operators.bars import latest_bars, unified_bars
+from candlemill.operators.movers import open_to_close_returns, per_category
 from candlemill.sources.dataset import Dataset
 
 
@@ -114,6 +115,13 @@ def crossover_backtest_grid(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.crossover_backtest(Dataset(spark, folder).history(CRYPTO))
 
 
+def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every open-to-close return that competes in a movers mart, not just the best and worst."""
+    data = Dataset(spark, folder)
+    market, crypto = (per_category(open_to_close_returns(data.history(f)), f) for f in FEEDS)
+    return market.union(crypto)
+
+
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """Each weekday's advancing and declining symbols per category, and the advance-decline line."""
     return momentum.breadth(Dataset(spark, folder).history(MARKET), MARKET)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.measures import is_positive, simple_return
 from candlemill.functions.times import MINUTE, bucket_start, utc_date
-from candlemill.operators.bars import closes_by, current_bars, daily_closes
+from candlemill.operators.bars import closes_by, current_bars
+from candlemill.operators.days import daily_closes
 
 # An estimated quantile is off by at most one position in this many.
 _QUANTILE_ACCURACY = 4_000

@@ -226,6 +226,11 @@ CROSSOVER_BACKTEST_GRID = f"""
     GROUP BY ALL
 """
 
+DAILY_RETURNS = f"""
+    SELECT * FROM {category_returns("market_history", MARKET)}
+    UNION ALL SELECT * FROM {category_returns("crypto_history", CRYPTO)}
+"""
+
 MARKET_BREADTH = f"""
     SELECT *, CAST(
         sum(advancers - decliners) OVER (PARTITION BY category ORDER BY trade_day) AS BIGINT

@@ -22,6 +22,15 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generator. Spark would copy a plain expression into every filter on it."""
+    return F.explode_outer(F.array(value))
+
+
 def names_that_hold(conditions: dict[str, Column]) -> Column:
-    """An array of the names whose condition is true for the row."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    """An array of the one-word names whose condition is true for the row; null if none is.
+
+    It goes through text because Spark generates no code for the functions that filter an array.
+    """
+    words = F.concat_ws(" ", *[F.when(holds, name) for name, holds in conditions.items()])
+    return F.split(F.nullif(words, F.lit("")), " ")

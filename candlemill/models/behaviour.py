@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.measures import is_nonnegative, is_positive
 from candlemill.functions.times import utc_date
-from candlemill.operators.bars import current_bars, with_growth
+from candlemill.operators.bars import current_bars
+from candlemill.operators.days import with_growth
 from candlemill.sources.scratch import materialize
 
 TRAITS = ("movement", "activity", "trade_size")

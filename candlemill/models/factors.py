@@ -15,8 +15,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import daily_closes, with_growth
 from candlemill.operators.correlation import return_series
+from candlemill.operators.days import daily_closes, with_growth
 from candlemill.operators.shipping import ship_with_tasks
 from candlemill.sources.scratch import materialize
 

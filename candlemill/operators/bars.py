@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName
@@ -29,16 +29,6 @@ def with_finite_measures(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: finite_or_null(name) for name in MEASURES})
 
 
-def first_of(value: ColumnOrName, moment: str = "timestamp") -> Column:
-    """Aggregate: the value in the earliest row, by time and then arrival, even if it is null."""
-    return F.min_by(value, F.struct(moment, "seq"))
-
-
-def last_of(value: ColumnOrName, moment: str = "timestamp") -> Column:
-    """Aggregate: the value in the latest row, by time and then arrival, even if it is null."""
-    return F.max_by(value, F.struct(moment, "seq"))
-
-
 def current_bars(bars: DataFrame) -> DataFrame:
     """One row per symbol and timestamp: the version that arrived last, whole.
 
@@ -76,26 +66,16 @@ def latest_bars(bars: DataFrame, as_of: datetime) -> DataFrame:
 
 def latest_rows(bars: DataFrame, *group: str) -> DataFrame:
     """The latest row of each group, by timestamp and then arrival."""
-    rest = [name for name in bars.columns if name not in (*group, "timestamp", "seq")]
-    latest = bars.groupBy(*group).agg(F.max(F.struct("timestamp", "seq", *rest)).alias("latest"))
+    rest = [name for name in dict.fromkeys(["timestamp", "seq", *bars.columns]) if name not in group]
+    latest = bars.groupBy(*group).agg(F.max(F.struct(*rest)).alias("latest"))
     return latest.select(*group, "latest.*").select(bars.columns)
 
 
 def closes_by(bars: DataFrame, period: Column) -> DataFrame:
     """Each symbol's last finite, positive ``close`` in every period that has one."""
     priced = bars.where(is_positive("close"))
-    return priced.groupBy(period, "symbol").agg(last_of("close").alias("close"))
-
-
-def daily_closes(bars: DataFrame) -> DataFrame:
-    """``trade_date``, ``symbol`` and ``close``. A symbol's rows are bounded by the calendar."""
-    return closes_by(bars, utc_date("timestamp").alias("trade_date"))
-
-
-def with_growth(closes: DataFrame, order: str = "trade_date") -> DataFrame:
-    """Add ``growth``: the close over the symbol's previous close, null for its first."""
-    previous = F.lag("close").over(Window.partitionBy("symbol").orderBy(order))
-    return closes.withColumn("growth", F.col("close") / previous)
+    last_close = F.max_by("close", F.struct("timestamp", "seq"))
+    return priced.groupBy(period, "symbol").agg(last_close.alias("close"))
 
 
 def candles(bars: DataFrame, *bucket: ColumnOrName) -> DataFrame:

@@ -7,6 +7,7 @@ from candlemill.functions.columns import names_that_hold
 from candlemill.functions.measures import simple_return
 from candlemill.functions.times import is_weekday
 from candlemill.markets import CATEGORIES, Feed
+from candlemill.operators.days import merge_days, summarize_days
 from candlemill.operators.ranking import top_and_bottom
 from candlemill.operators.staging import stage
 
@@ -16,29 +17,18 @@ _CATEGORY_BITS = {category: 1 << position for position, category in enumerate(CA
 
 
 def day_ends(staged: DataFrame) -> DataFrame:
-    """Per symbol and ``trade_day``: its ``first`` and ``last`` bar and its ``categories``, as bits.
+    """Per symbol and date: its ``first`` and ``last`` bar and its ``categories``, as bits.
 
     The ends are taken over the symbol's bars of all categories.
     """
-    bits = [F.when(F.col("category") == name, bit) for name, bit in _CATEGORY_BITS.items()]
-    return merge_day_ends(
-        staged.select(
-            "symbol",
-            F.col("trade_date").alias("trade_day"),
-            F.struct("ts", "seq", "open").alias("first"),
-            F.struct("ts", "seq", "close").alias("last"),
-            F.coalesce(*bits, F.lit(0)).alias("categories"),
-        )
-    )
+    cases = " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in _CATEGORY_BITS.items())
+    flagged = staged.withColumn("categories", F.expr(f"CASE category {cases} ELSE 0 END"))
+    return summarize_days(flagged, categories=F.bit_or)
 
 
 def merge_day_ends(ends: DataFrame) -> DataFrame:
     """Combine ``day_ends`` of several sets of bars. Order and repetition make no difference."""
-    return ends.groupBy("symbol", "trade_day").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.bit_or("categories").alias("categories"),
-    )
+    return merge_days(ends, categories=F.bit_or)
 
 
 def day_returns(ends: DataFrame) -> DataFrame:
@@ -46,12 +36,12 @@ def day_returns(ends: DataFrame) -> DataFrame:
 
     A day has none if either price is missing or the open is not positive; no other bar stands in.
     """
-    prices = ends.select(
+    prices = ends.selectExpr(
         "symbol",
-        "trade_day",
+        "trade_date AS trade_day",
         "categories",
-        F.col("first.open").alias("open_price"),
-        F.col("last.close").alias("close_price"),
+        "first.open AS open_price",
+        "last.close AS close_price",
     )
     priced = prices.where((F.col("open_price") > 0) & F.col("close_price").isNotNull())
     return priced.withColumn("return_pct", simple_return("open_price", "close_price"))

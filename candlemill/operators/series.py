@@ -102,14 +102,10 @@ def _running(
     return within.join(before, [*keys, SLICE]).select(*rows.columns, *totals)
 
 
-def with_neighbourhood(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slicing: Slicing,
-    reach: int,
-    **aggregates: Column,
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], slicing: Slicing, value: str, reach: int
 ) -> DataFrame:
-    """Add aggregates over each row together with up to ``reach`` rows on either side.
+    """Add ``nearby``: the values from ``reach`` rows before to as many after; null past the ends.
 
     Rows near the end of a slice lack neighbours there. They are done in a second window, over
     just the ``2 * reach`` rows at both ends of each of the key's slices.
@@ -117,17 +113,18 @@ def with_neighbourhood(
     in_slice = slicing.window(keys)
     in_series = Window.partitionBy(*keys).orderBy(slicing.order)
 
-    def over(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(-reach, reach)
-        return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
-
-    position = F.row_number().over(in_slice)
-    size = F.count("*").over(Window.partitionBy(*keys, SLICE))
-    placed = slicing.apply(rows).withColumn("_margin", F.least(position - 1, size - position))
-    margin = F.col("_margin")
-    inner = placed.withColumns(over(in_slice)).where(margin >= reach)
-    outer = placed.where(margin < 2 * reach).withColumns(over(in_series)).where(margin < reach)
-    return inner.unionByName(outer).drop(SLICE, "_margin")
+    def nearby(window: WindowSpec) -> Column:
+        return F.array(*[F.lead(value, step).over(window) for step in range(-reach, reach + 1)])
+
+    def near_an_end(distance: int) -> Column:
+        before, after = (shift(SLICE, distance).over(in_slice) for shift in (F.lag, F.lead))
+        return before.isNull() | after.isNull()
+
+    sliced = slicing.apply(rows)
+    inner = sliced.withColumns({"_outer": near_an_end(reach), "nearby": nearby(in_slice)})
+    ends = sliced.withColumns({"_outer": near_an_end(reach), "_needed": near_an_end(2 * reach)})
+    outer = ends.where("_needed").drop("_needed").withColumn("nearby", nearby(in_series))
+    return inner.where("NOT _outer").unionByName(outer.where("_outer")).drop(SLICE, "_outer")
 
 
 def runs(

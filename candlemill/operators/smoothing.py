@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import all_of
 from candlemill.operators.series import SLICE, Slicing
 from candlemill.operators.shipping import ship_with_tasks
 from candlemill.schemas import DOUBLE, extended
@@ -78,7 +79,8 @@ def with_exponential_averages(
     tells each slice where to start.
     """
     piece = [*keys, SLICE]
-    sliced = slicing.apply(rows)
+    # The join below implies this filter for one of its sides. With it on both they share a shuffle.
+    sliced = slicing.apply(rows.where(all_of(F.col(key).isNotNull() for key in keys)))
 
     age = F.row_number().over(Window.partitionBy(*piece).orderBy(F.desc(slicing.order))) - 1
     gains = [

@@ -1,11 +1,10 @@
-"""The staged form of a history, which all marts read, and the daily bars made from it."""
+"""The staged form of a history, which all marts read."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.measures import finite_or_null
 from candlemill.functions.times import utc_date
-from candlemill.operators.bars import first_of, last_of
 from candlemill.schemas import MEASURES
 
 
@@ -31,14 +30,3 @@ def staging_view(bars: DataFrame, history_name: str) -> DataFrame:
     staged = stage(bars)
     staged.createOrReplaceTempView(f"staged_{history_name}")
     return staged
-
-
-def daily_bars(staged: DataFrame) -> DataFrame:
-    """One bar per symbol and date. Every stored row adds to the volume, re-sent ones too."""
-    return staged.groupBy("symbol", "trade_date").agg(
-        F.min("low").alias("day_low"),
-        F.max("high").alias("day_high"),
-        first_of("open", "ts").alias("day_open"),
-        last_of("close", "ts").alias("day_close"),
-        F.sum("volume").alias("total_volume"),
-    )

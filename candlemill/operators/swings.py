@@ -9,6 +9,9 @@ above the slice's lowest close so far: its *anchor*. Whatever went before, the w
 rising with that bar as its extreme, just as if the series began there. So the stretches between
 anchors are walked independently. Before its anchor, a slice keeps only the bars that could change
 the walk, which also thins out a series that never moves enough to have anchors.
+
+That holds if the fall is the larger of the two moves. Otherwise it holds upside down: an anchor
+stands a full move below the highest close, and the walk leaves it falling.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,7 @@ from candlemill.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_FIRST_STRETCH = -1
 _SWING_SCHEMA = "symbol string, kind string, at long, close double, confirmed_at long"
 
 
@@ -50,28 +54,42 @@ def swing_points(closes: DataFrame, slicing: Slicing, fall: float, rise: float)
     return numbered.select("symbol", "swing_no", "kind", "timestamp", "close", "confirmed_at")
 
 
+def _anchors_rise(fall: float, rise: float) -> bool:
+    return fall * rise <= 1
+
+
 def _relevant_bars(closes: DataFrame, slicing: Slicing, fall: float, rise: float) -> DataFrame:
     """The bars that the walk needs, with the time of their slice's ``anchor`` from there on.
 
-    Until the anchor, a bar can matter only if it is a new low or the highest since the last low.
+    Until a bar is so high that a return to the low would confirm it, a bar can matter only if it
+    is a new low or the highest since the last one.
     """
+    height, low = F.col("close"), F.col("low")
+    if not _anchors_rise(fall, rise):
+        height, fall, rise = -height, rise, fall
     so_far = slicing.window(["symbol"])
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    close, low = F.col("close"), F.col("low")
-    lifted = (close > low * rise) & (low < close * fall)
-    progress = F.struct((-low).alias("depth"), close)
+    # Such a bar also confirms the low, unless the two moves are equal and rounding says otherwise.
+    lift = F.struct("timestamp", (height > low * rise).alias("confirms_low"))
+    progress = F.struct((-low).alias("depth"), height.alias("height"))
     marks = {
-        "anchor": F.min(F.when(lifted, F.col("timestamp"))).over(so_far),
+        "lift": F.min(F.when(low < height * fall, lift)).over(so_far),
         "is_record": F.coalesce(progress > F.max(progress).over(before), F.lit(True)),
     }
-    marked = slicing.apply(closes).withColumn("low", F.min(close).over(so_far)).withColumns(marks)
-    return marked.where(F.col("anchor").isNotNull() | F.col("is_record"))
+    return (
+        slicing.apply(closes)
+        .withColumn("low", F.min(height).over(so_far))
+        .withColumns(marks)
+        .where(F.col("lift").isNotNull() | F.col("is_record"))
+        .withColumn("anchor", F.when(F.col("lift.confirms_low"), F.col("lift.timestamp")))
+    )
 
 
 def _stretches(bars: DataFrame) -> DataFrame:
     """Give each bar the slice of the last anchor. An anchor also ends the stretch before it."""
     anchored_slice = F.when(F.max("anchor").isNotNull(), F.col(SLICE))
-    entering = F.coalesce(F.max(anchored_slice).over(earlier_slices(["symbol"])), F.lit(-1))
+    last_anchored = F.max(anchored_slice).over(earlier_slices(["symbol"]))
+    entering = F.coalesce(last_anchored, F.lit(_FIRST_STRETCH))
     entries = bars.groupBy("symbol", SLICE).agg(entering.alias("entering"))
     stretches = (
         F.when(F.col("anchor").isNull(), F.array("entering"))
@@ -94,7 +112,8 @@ def _walk(batches: Iterator[pa.RecordBatch], fall: float, rise: float) -> Iterat
         columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
         for symbol, stretch, at, close in zip(*columns):
             if (symbol, stretch) != walking:
-                walking, rising, extreme, extreme_at = (symbol, stretch), True, close, at
+                walking, extreme, extreme_at = (symbol, stretch), close, at
+                rising = stretch == _FIRST_STRETCH or _anchors_rise(fall, rise)
             elif close > extreme if rising else close < extreme:
                 extreme, extreme_at = close, at
             elif close < extreme * fall if rising else close > extreme * rise:

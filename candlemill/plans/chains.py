@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, exchange_instant, in_utc
+from candlemill.functions.times import DAY, in_utc
 from candlemill.markets import CATEGORIES, FEEDS, MARKET, Feed
 from candlemill.operators.movers import top_movers
-from candlemill.plans.export import export_days
+from candlemill.plans.export import export_days, export_deadline
 from candlemill.plans.maintenance import TIME_TO_LIVE, expire_bars
 from candlemill.plans.marts import MOVER_KEY, refresh_daily_bars, staged_history
 from candlemill.plans.publish import publish_quotes
@@ -67,7 +67,7 @@ def run_daily_schedule(
     for feed in FEEDS:
         due = [day for day in days if feed.trades_on(day) and feed.export_instant(day) <= until]
         history = warehouse.table(layouts.history(feed))
-        in_time = _arrived_in_time(hot.read(due), feed)
+        in_time = hot.read(due).where(F.col("sent_at") < export_deadline(feed))
         retry_once(partial(export_days, in_time, history, feed, due), retry_delay)
         mart = warehouse.table(layouts.top_movers(feed)).create()
         mart.upsert(top_movers(staged_history(history, due), feed), MOVER_KEY)
@@ -90,11 +90,6 @@ def _drain(messages: DataFrame, hot: Table, checkpoint: str) -> None:
     ingest_bars(messages, hot, quarantine, StreamRun(checkpoint)).awaitTermination()
 
 
-def _arrived_in_time(bars: DataFrame, feed: Feed) -> DataFrame:
-    run_date = F.date_add(layouts.TIMED_HOT_BARS.day(), feed.export_lag_days)
-    return bars.where(F.col("sent_at") < exchange_instant(run_date, feed.export_time))
-
-
 def _fully_exported_at(day: date) -> datetime:
     return max(feed.export_instant(day) for feed in FEEDS)
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import utc_date
 from candlemill.markets import Feed
 from candlemill.operators.bars import current_bars
+from candlemill.operators.days import daily_bars
 from candlemill.operators.movers import top_movers
-from candlemill.operators.staging import daily_bars, stage
+from candlemill.operators.staging import stage
 from candlemill.plans.export import unexported
 from candlemill.plans.marts import build_movers, is_built, staged_history
 from candlemill.schemas import BAR, BAR_KEY
@@ -28,8 +29,8 @@ def merge_corrections(backfill: DataFrame, history: Table, feed: Feed) -> list[d
     return history.create().upsert(current_bars(usable.select(BAR.names)), BAR_KEY)
 
 
-def restate_movers(backfill: DataFrame, history: Table, mart: Table, feed: Feed) -> None:
-    """Merge corrections, then replace the corrected days of the movers mart wholly.
+def restate_movers(backfill: DataFrame, history: Table, mart: Table, feed: Feed) -> list[date]:
+    """Merge corrections, then replace the corrected days of the movers mart wholly; return them.
 
     No outdated rank survives, and a day that is left without movers is emptied.
     """
@@ -38,6 +39,7 @@ def restate_movers(backfill: DataFrame, history: Table, mart: Table, feed: Feed)
         mart.replace(top_movers(staged_history(history, days), feed), days)
     else:
         build_movers(staged_history(history), mart, feed)
+    return days
 
 
 def catch_up(

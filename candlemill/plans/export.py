@@ -4,10 +4,10 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import on_days
+from candlemill.functions.times import exchange_instant, on_days, utc_date
 from candlemill.markets import Feed
 from candlemill.schemas import BAR, MEASURES, VERSION_KEY
 from candlemill.sources.tables import Table
@@ -15,6 +15,12 @@ from candlemill.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
+def export_deadline(feed: Feed) -> Column:
+    """When the daily export of a bar's date is due. A bar that arrives from then on misses it."""
+    run_date = F.date_add(utc_date("timestamp"), feed.export_lag_days)
+    return exchange_instant(run_date, feed.export_time)
+
+
 def feed_slice(bars: DataFrame, feed: Feed, days: Collection[date]) -> DataFrame:
     """The bars of a feed's categories on the given UTC dates."""
     return bars.where(on_days("timestamp", days) & F.col("category").isin(*feed.categories))

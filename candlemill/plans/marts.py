@@ -6,11 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, date_literal
+from candlemill.functions.times import DAY, date_literal, since_day
 from candlemill.markets import CRYPTO, MARKET, Feed
+from candlemill.operators.days import daily_bars
 from candlemill.operators.movers import top_movers
-from candlemill.operators.staging import daily_bars, staging_view
+from candlemill.operators.staging import staging_view
 from candlemill.plans.export import export_day
+from candlemill.sources.scratch import cached
 from candlemill.sources.tables import Table
 
 MOVER_KEY = ("symbol", "trade_day", "category")
@@ -41,14 +43,17 @@ def refresh_daily_bars(history: Table, mart: Table, changed_days: Collection[dat
     mart.replace(daily_bars(staged_history(history, days)), days)
 
 
-def append_daily_bars(staged: DataFrame, runs: Table, run_date: date) -> None:
-    """Append a snapshot of all daily bars up to the run date, unless that run has stored one.
+def append_daily_bars(staged: DataFrame, snapshots: Table, *run_dates: date) -> None:
+    """For each run, append a snapshot of all daily bars up to its date, unless it has one.
 
-    Earlier snapshots stay untouched, so the table shows what each run knew.
+    Earlier snapshots stay untouched, so the table shows what each run knew. Runs that are made up
+    together share one pass over the history.
     """
-    if run_date not in runs.create().days():
-        known = staged.where(F.col("trade_date") <= date_literal(run_date))
-        runs.append(daily_bars(known).withColumn("run_date", date_literal(run_date)))
+    done = snapshots.create().days()
+    with cached(daily_bars(staged)) as daily:
+        for run_date in sorted(set(run_dates).difference(done)):
+            known = daily.where(F.col("trade_date") <= date_literal(run_date))
+            snapshots.append(known.withColumn("run_date", date_literal(run_date)))
 
 
 def build_movers(staged: DataFrame, mart: Table, feed: Feed) -> None:
@@ -58,7 +63,9 @@ def build_movers(staged: DataFrame, mart: Table, feed: Feed) -> None:
 
 def recent(staged: DataFrame, run_date: date, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """The bars that an incremental run reads: from ``look_back`` before its date onward."""
-    return staged.where(F.col("trade_date") >= date_literal(run_date - look_back))
+    first_day = run_date - look_back
+    # The two tests agree. One prunes a stored table's partitions, the other a file's row groups.
+    return staged.where((F.col("trade_date") >= date_literal(first_day)) & since_day("ts", first_day))
 
 
 def refresh_movers(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from candlemill.operators.messages import during_trading_hours, encode, latest_of_each_poll, route
+from candlemill.operators.messages import encode, is_tradable, latest_of_each_poll, route
 from candlemill.sources.brokers import Broker
 
 
@@ -11,7 +11,7 @@ def quotes_to_send(polls: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     A bar that is polled again is sent again, changed or not.
     """
-    return during_trading_hours(route(latest_of_each_poll(polls), watchlist), "polled_at")
+    return route(latest_of_each_poll(polls), watchlist).where(is_tradable("polled_at"))
 
 
 def publish_quotes(polls: DataFrame, watchlist: DataFrame, broker: Broker) -> None:

@@ -118,8 +118,7 @@ def daily_mart_append_runs(
     """Let each run append the daily bars of all history up to its date."""
     staged = _staged(Dataset(spark, folder), MARKET)
     snapshots = Warehouse.scratch(spark).table(layouts.DAILY_BAR_RUNS)
-    for run_date in run_dates:
-        marts.append_daily_bars(staged, snapshots, run_date)
+    marts.append_daily_bars(staged, snapshots, *run_dates)
     return snapshots.read()
 
 

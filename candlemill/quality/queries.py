@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from candlemill.defaults import AS_OF
 from candlemill.markets import FEEDS, MARKET
 from candlemill.operators.bars import labelled_union
-from candlemill.quality import coverage, messages, series, stored_bars
+from candlemill.operators.messages import bars_in
+from candlemill.operators.movers import top_movers
+from candlemill.operators.staging import stage
+from candlemill.plans.queries import market_movers_refresh
+from candlemill.quality import coverage, losses, messages, series, stored_bars
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.layouts import REJECTED_MESSAGES
 from candlemill.sources.tables import Warehouse
@@ -94,3 +98,20 @@ def approx_distinct_coverage(spark: SparkSession, folder: str) -> DataFrame:
     summaries = Warehouse.scratch(spark).table(coverage.DAILY_COVERAGE)
     coverage.summarize_coverage(Dataset(spark, folder).history(MARKET), summaries)
     return coverage.coverage_by_period(summaries.read())
+
+
+def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many polls were published each day, and why the others were not."""
+    data = Dataset(spark, folder)
+    return losses.poll_outcomes(data.read("quote_polls"), data.read("watchlist"))
+
+
+def export_deadline_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bars on the broker miss their daily export, or are due to expire before it."""
+    return losses.export_losses(bars_in(Dataset(spark, folder).read("bar_messages")))
+
+
+def outdated_mover_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the market movers mart, refreshed run after run, has drifted from a full rebuild."""
+    rebuilt = top_movers(stage(Dataset(spark, folder).history(MARKET)), MARKET)
+    return losses.mover_drift(market_movers_refresh(spark, folder), rebuilt)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import computed_once
 from candlemill.functions.measures import is_positive
 from candlemill.functions.times import (
     MINUTE,
@@ -18,7 +19,7 @@ from candlemill.functions.times import (
 )
 from candlemill.markets import SESSION_OPEN
 from candlemill.operators.bars import current_bars, current_closes, with_finite_measures
-from candlemill.operators.series import Slicing, runs, with_neighbourhood
+from candlemill.operators.series import Slicing, runs, with_neighbours
 from candlemill.schemas import MEASURES
 
 LIVE_WITHIN = 15 * MINUTE
@@ -57,23 +58,20 @@ def session_gaps(bars: DataFrame) -> DataFrame:
         exchange_date("timestamp").alias("session_date"),
         session_minute("timestamp").alias("minute"),
     )
-    word_no, bit = _word_no(F.col("minute")), F.expr(f"shiftleft(1L, minute % {_WORD_BITS})")
+    word_no = (F.col("minute") / _WORD_BITS).cast("int")
+    bit = F.expr(f"shiftleft(1L, minute % {_WORD_BITS})")
     words = [F.bit_or(F.when(word_no == n, bit).otherwise(0)) for n in range(_SESSION_WORDS)]
-    sessions = minutes.groupBy("symbol", "session_date").agg(F.array(*words).alias("covered"))
-
-    def is_missing(minute: Column) -> Column:
-        covered = F.getbit(F.get("covered", _word_no(minute)), F.pmod(minute, F.lit(_WORD_BITS)))
-        return minute.between(0, SESSION_MINUTES - 1) & (covered == 0)
-
-    # The minutes at which coverage changes are, in turn, the start and the end of a gap.
-    every_minute = F.sequence(F.lit(0), F.lit(SESSION_MINUTES))
-    edges = F.filter(every_minute, lambda minute: is_missing(minute) != is_missing(minute - 1))
-    gaps = (
-        sessions.withColumn("edges", edges)
-        .select("*", F.posexplode_outer("edges").alias("edge_no", "start"))
-        .where(F.col("edge_no") % 2 == 0)
+    digits = F.concat(*[F.rpad(F.reverse(F.bin(word)), _WORD_BITS, "0") for word in words])
+    # One digit per minute, between two covered ones that stand for the time outside the session.
+    chart = F.concat(F.lit("1"), F.substring(digits, 1, SESSION_MINUTES), F.lit("1"))
+    sessions = minutes.groupBy("symbol", "session_date").agg(chart.cast("binary").alias("chart"))
+
+    every_minute = F.explode(F.sequence(F.lit(0), F.lit(SESSION_MINUTES - 1)))
+    start = F.col("start")
+    gaps = sessions.withColumn("start", every_minute).where(
+        F.substring("chart", start + 1, 2) == F.lit(b"10")
     )
-    start, end = F.col("start"), F.get("edges", F.col("edge_no") + 1)
+    end = F.position(F.lit("1"), F.col("chart").cast("string"), start + 2) - 2
     opening = F.unix_seconds(exchange_instant("session_date", SESSION_OPEN))
     return gaps.select(
         "symbol",
@@ -84,10 +82,6 @@ def session_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
-def _word_no(minute: Column) -> Column:
-    return (minute / _WORD_BITS).cast("int")
-
-
 def stale_runs(bars: DataFrame, min_deliveries: int = 3) -> DataFrame:
     """Stretches, in order of arrival, in which a symbol's feed repeated the very same bar."""
     content = ["timestamp", *MEASURES]
@@ -120,16 +114,18 @@ def price_spikes(bars: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFr
     That is the bar with up to ``reach`` on either side, at least three in all. Of an even number
     the lower middle close is the median, so it is always a price that was really quoted.
     """
-    around = with_neighbourhood(
-        current_closes(bars),
-        ["symbol"],
-        Slicing.of(bars, "timestamp"),
-        reach,
-        nearby=F.collect_list("close"),
-    )
-    close, count = F.col("close"), F.size("nearby")
-    median = F.get(F.sort_array("nearby"), ((count - 1) / 2).cast("int"))
-    spikes = around.where((count >= 3) & ((close > median * factor) | (close < median / factor)))
-    return spikes.select(
-        "symbol", "timestamp", close, median.alias("median_close"), (close / median).alias("ratio")
+    slicing = Slicing.of(bars, "timestamp")
+    around = with_neighbours(current_closes(bars), ["symbol"], slicing, "close", reach)
+    close, count, median = F.col("close"), F.size("nearby"), F.col("median_close")
+
+    def is_far_from(low: Column, high: Column) -> Column:
+        return (close > low * factor) | (close < high / factor)
+
+    # Few bars are far from even their most distant neighbour, and only they need a median.
+    suspects = around.where(is_far_from(F.array_min("nearby"), F.array_max("nearby")))
+    return (
+        suspects.withColumn("nearby", computed_once(F.sort_array(F.array_compact("nearby"))))
+        .withColumn("median_close", F.get("nearby", ((count - 1) / 2).cast("int")))
+        .where((count >= 3) & is_far_from(median, median))
+        .select("symbol", "timestamp", close, median, (close / median).alias("ratio"))
     )

@@ -1,7 +1,9 @@
 """What the quality reports must return, as DuckDB SQL. See ``candlemill.sql_terms``."""
 
+from candlemill.plans.sql import MARKET_MOVERS_REFRESH, MARKET_TOP_MOVERS
 from candlemill.sql_terms import (
     CATEGORIES,
+    CRYPTO,
     DECODED_MESSAGES,
     MESSAGE_BARS,
     bucket,
@@ -167,6 +169,42 @@ CATEGORY_MEMBERSHIP_PERIODS = f"""
     GROUP BY symbol, category, others_before
 """
 
+POLL_OUTCOMES = f"""
+    SELECT poll_date, category, outcome, count(*) AS polls, count(DISTINCT symbol) AS symbols FROM (
+        SELECT symbol, category, {utc_date("polled_at")} AS poll_date, CASE
+            WHEN category IS NULL THEN 'unlisted'
+            WHEN category NOT IN {CRYPTO} AND NOT {in_session("polled_at")} THEN 'market_closed'
+            WHEN max(timestamp) IS NULL THEN 'no_data' ELSE 'sent' END AS outcome
+        FROM quote_polls LEFT JOIN watchlist USING (symbol) GROUP BY symbol, category, polled_at
+    )
+    GROUP BY ALL
+"""
+
+EXPORT_DEADLINE_LOSSES = f"""
+    SELECT category, trade_date,
+        count(*) FILTER (sent_at < due AND epoch_us(due) - epoch_us(timestamp) < 864e8) AS safe,
+        count(*) FILTER (sent_at < due AND epoch_us(due) - epoch_us(timestamp) >= 864e8) AS at_risk,
+        count(*) FILTER (sent_at >= due) AS late, count(*) FILTER (due IS NULL) AS unscheduled
+    FROM (
+        SELECT *, {utc_date()} AS trade_date, timezone('America/New_York', CASE
+            WHEN category IN {CRYPTO} THEN trade_date + INTERVAL '1 day 5 minutes'
+            WHEN isodow(trade_date) <= 5 THEN trade_date + INTERVAL '16 hours 5 minutes'
+        END) AS due
+        FROM {MESSAGE_BARS}
+    )
+    GROUP BY ALL
+"""
+
+OUTDATED_MOVER_ROWS = f"""
+    WITH mart AS ({MARKET_MOVERS_REFRESH}), rebuilt AS ({MARKET_TOP_MOVERS})
+    SELECT symbol, trade_day, category,
+        CASE WHEN fresh.gain_rank IS NULL THEN 'former'
+            WHEN stale.gain_rank IS NULL THEN 'missing' ELSE 'changed' END AS drift,
+        stale.return_pct AS stored_return, fresh.return_pct AS rebuilt_return
+    FROM (FROM mart EXCEPT FROM rebuilt) stale
+    FULL JOIN (FROM rebuilt EXCEPT FROM mart) fresh USING (symbol, trade_day, category)
+"""
+
 # The exact values behind two of the estimates.
 SORTED_FEED_DELAYS = f"""
     SELECT category AS topic, {utc_date("sent_at")} AS sent_date,

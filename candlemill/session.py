@@ -1,5 +1,6 @@
 """Building a Spark session, and reading what the jobs need to know from one."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,20 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def local_settings(cores: int | None = None) -> dict[str, str]:
+    """Settings for modest data on one machine, where a job's fixed costs outweigh its rows."""
+    cores = cores or os.cpu_count()
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        # Local folders are listed faster than a job to list them is started.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Noting the Python line of every column expression triples the cost of building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle, and so how finely to split a hot key."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -68,12 +68,12 @@ _DAY_ENDS = Layout(
     "live_top_movers_state",
     schema(
         symbol=STRING,
-        trade_day=DATE,
+        trade_date=DATE,
         first=schema(ts=TIMESTAMP, seq=LONG, open=DOUBLE),
         last=schema(ts=TIMESTAMP, seq=LONG, close=DOUBLE),
         categories=INT,
     ),
-    dated_by="trade_day",
+    dated_by="trade_date",
 )
 _RANGES = Layout("price_range_alerts_state", schema(**_RANGE_FIELDS), dated_by="window_start")
 

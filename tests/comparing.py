@@ -2,6 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -9,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlemill.sources.dataset import INPUT_SCHEMAS
+from candlemill.sources.tables import Table
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the input tables of a folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_SCHEMAS:
+    for name in (name for name in INPUT_SCHEMAS if name in statement):
         path = Path(folder, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
@@ -55,6 +59,18 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(got, expected)
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
+def stored_files(table: Table, day: date | None = None) -> set[Path]:
+    """The data files that a table, or one day of it, has on disk."""
+    files = Path(table.warehouse.location, table.layout.name).rglob("*.parquet")
+    return {file for file in files if day is None or f"={day}/" in str(file)}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(name, _in_utc(table[name]).type) for name in table.column_names]
 
