@@ -104,10 +104,11 @@ def strength_and_range(bars: DataFrame, period: int = 14) -> DataFrame:
 
     means = {f"mean_{name}": wilder(name) for name in ("gain", "loss", "range")}
     gain_share = F.try_divide("mean_gain", F.col("mean_gain") + F.col("mean_loss"))
+    strength = 100 * F.coalesce(gain_share, F.lit(0.5))
     return with_recurrences(changes, ["symbol"], "trade_date", means).select(
         "symbol",
         "trade_date",
-        F.when(change_no >= period, 100 * F.coalesce(gain_share, F.lit(0.5))).alias(f"rsi_{period}"),
+        F.when(change_no >= period, strength).alias(f"rsi_{period}"),
         F.when(change_no >= period, F.col("mean_range")).alias(f"atr_{period}"),
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.measures import spread_of
 from candlemill.operators.components import connected_components
 from candlemill.operators.correlation import closest_peers, return_series, spanning_links
 from candlemill.operators.days import daily_closes, with_growth
@@ -36,8 +37,8 @@ def betas(returns: DataFrame, min_days: int = 10) -> DataFrame:
             F.count("*").alias("days"),
             F.avg("change").alias("own_mean"),
             F.avg("peers").alias("peer_mean"),
-            F.stddev_pop("change").alias("own_spread"),
-            F.stddev_pop("peers").alias("peer_spread"),
+            spread_of("change").alias("own_spread"),
+            spread_of("peers").alias("peer_spread"),
             F.covar_pop("change", "peers").alias("covariance"),
         )
     )

@@ -124,7 +124,8 @@ UNUSUAL_VOLUME_DAYS = f"""
 """
 
 TURNOVER_SUBTOTALS = f"""
-    SELECT ['category_day', 'category', 'day', 'total'][grouping(category, trade_date) + 1] AS level,
+    SELECT
+        ['category_day', 'category', 'day', 'total'][grouping(category, trade_date) + 1] AS level,
         category, trade_date, count(*) AS bars, count(DISTINCT symbol) AS symbols,
         sum(close * volume) AS turnover
     FROM (SELECT *, {utc_date()} AS trade_date FROM {_CURRENT})

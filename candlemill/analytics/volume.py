@@ -12,7 +12,8 @@ from candlemill.operators.series import Slicing, running_sums
 
 def running_vwap(bars: DataFrame) -> DataFrame:
     """For every bar, the volume and volume-weighted typical price of its symbol's day so far."""
-    usable = current_bars(bars).where(is_positive("high", "low", "close") & is_nonnegative("volume"))
+    is_usable = is_positive("high", "low", "close") & is_nonnegative("volume")
+    usable = current_bars(bars).where(is_usable)
     typical_price = (F.col("high") + F.col("low") + F.col("close")) / 3
     trades = usable.select(
         "symbol",

@@ -40,8 +40,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("candlemill").setLevel(logging.INFO)
-        # Tables must outlive the process, so the catalog has to be a metastore.
-        spark = build_session(settings={"spark.sql.catalogImplementation": "hive"})
+        # A job's tables must outlive the process, so it needs a metastore. A query's need not.
+        catalog = "in-memory" if args.run is _query else "hive"
+        spark = build_session(settings={"spark.sql.catalogImplementation": catalog})
     args.run(Warehouse(spark, args.database, args.location), args)
 
 
@@ -231,12 +232,19 @@ def _broker_options(job: ArgumentParser) -> None:
     kind = job.add_mutually_exclusive_group(required=True)
     kind.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     kind.add_argument("--folder", help="a folder that stands in for the broker")
-    job.add_argument("--broker-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+    job.add_argument(
+        "--broker-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option for Spark's Kafka connector or file stream",
+    )
 
 
 def _stream_options(job: ArgumentParser) -> None:
     job.add_argument("--topics", nargs="+", default=CATEGORIES)
-    job.add_argument("--every", type=seconds, help="seconds between batches; default: drain and stop")
+    job.add_argument("--every", type=seconds, help="seconds per batch; default: drain and stop")
 
 
 def _read(warehouse: Warehouse, path: str, schema: StructType) -> DataFrame:

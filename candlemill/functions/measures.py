@@ -33,3 +33,11 @@ def finite_or_null(measure: ColumnOrName) -> Column:
 def simple_return(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The change from one price to another as a fraction of the first, null if that is zero."""
     return F.try_divide(as_column(end) - as_column(start), start)
+
+
+def spread_of(value: ColumnOrName) -> Column:
+    """Aggregate: the population standard deviation, exactly 0 if the value never changes.
+
+    Merging the partial results of several tasks can leave a constant a tiny deviation.
+    """
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)

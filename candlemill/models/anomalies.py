@@ -39,9 +39,13 @@ TRADING_PROFILES = Layout(
 def learn_profiles(history: DataFrame, profiles: Table) -> None:
     """Store, per symbol, the sums of its bars' traits and of their products."""
     products = {f"{one}_{other}": F.col(one) * F.col(other) for one, other in _PAIRS}
-    usable = current_bars(history).where(_is_scorable())
-    sums = usable.withColumns(_traits()).withColumns(products).groupBy("symbol").agg(
-        F.count("*").alias("bars"), *[F.sum(name).alias(f"sum_{name}") for name in _SUMS]
+    sums = (
+        current_bars(history)
+        .where(_is_scorable())
+        .withColumns(_traits())
+        .withColumns(products)
+        .groupBy("symbol")
+        .agg(F.count("*").alias("bars"), *[F.sum(name).alias(f"sum_{name}") for name in _SUMS])
     )
     profiles.create().replace(sums)
 

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.measures import is_nonnegative, is_positive
+from candlemill.functions.measures import is_nonnegative, is_positive, spread_of
 from candlemill.functions.times import utc_date
 from candlemill.operators.bars import current_bars
 from candlemill.operators.days import with_growth
@@ -31,11 +31,15 @@ def behaviour_traits(bars: DataFrame, min_returns: int = 10) -> DataFrame:
             F.sum("volume").alias("volume"),
         )
     )
-    symbols = with_growth(days).groupBy("symbol").agg(
-        F.count("growth").alias("returns"),
-        F.ln(0.0001 + F.median(F.abs(F.col("growth") - 1))).alias("movement"),
-        F.ln(F.avg("bars")).alias("activity"),
-        F.log1p(F.sum("volume") / F.sum("bars")).alias("trade_size"),
+    symbols = (
+        with_growth(days)
+        .groupBy("symbol")
+        .agg(
+            F.count("growth").alias("returns"),
+            F.ln(0.0001 + F.median(F.abs(F.col("growth") - 1))).alias("movement"),
+            F.ln(F.avg("bars")).alias("activity"),
+            F.log1p(F.sum("volume") / F.sum("bars")).alias("trade_size"),
+        )
     )
     return symbols.where(F.col("returns") >= min_returns).drop("returns")
 
@@ -47,7 +51,7 @@ def behaviour_clusters(bars: DataFrame, groups: int = 5) -> DataFrame:
         F.count("*").alias("symbols"),
         F.count_distinct(*TRAITS).alias("points"),
         F.array(*map(F.avg, TRAITS)).alias("means"),
-        F.array(*map(F.stddev_pop, TRAITS)).alias("spreads"),
+        F.array(*map(spread_of, TRAITS)).alias("spreads"),
     ).first()
     groups = min(groups, overall.points)
     if groups < 2:
@@ -67,10 +71,8 @@ def behaviour_clusters(bars: DataFrame, groups: int = 5) -> DataFrame:
 def _best_k_means(points: DataFrame, groups: int, acceptable_cost: float) -> KMeansModel:
     attempts = []
     for seed in range(_ATTEMPTS):
-        k_means = KMeans(
-            k=groups, seed=seed, initSteps=2 + seed, maxIter=100, tol=5e-3, predictionCol="cluster_id"
-        )
-        model = k_means.fit(points)
+        k_means = KMeans(k=groups, seed=seed, initSteps=2 + seed, maxIter=100, tol=5e-3)
+        model = k_means.setPredictionCol("cluster_id").fit(points)
         unused = groups - sum(size > 0 for size in model.summary.clusterSizes)
         attempts.append((unused, model.summary.trainingCost, seed, model))
         if not unused and model.summary.trainingCost <= acceptable_cost:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.correlation import return_series
 from candlemill.operators.days import daily_closes, with_growth
 from candlemill.operators.shipping import ship_with_tasks
+from candlemill.session import no_rows
 from candlemill.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -34,15 +35,14 @@ def return_factors(bars: DataFrame, factors: int = 3, min_returns: int = 20) ->
     A missing return counts as the symbol's mean. A factor's loadings have unit length and a sum
     that is not negative.
     """
-    spark = bars.sparkSession
     changes = with_growth(daily_closes(bars)).withColumn("change", F.ln("growth")).dropna()
     varies = F.array_min("returns") < F.array_max("returns")
     series = materialize(
         return_series(changes, "change").where((F.size("returns") >= min_returns) & varies)
     )
-    days = np.sort(series.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0])
+    days = np.sort([day for (day,) in series.select(F.explode("days")).distinct().collect()])
     if not len(days):
-        return spark.createDataFrame([], _LOADING_SCHEMA)
+        return no_rows(bars.sparkSession, _LOADING_SCHEMA)
 
     moments = _moments(series, days)
     products, day_sums, symbols = moments[:-1, :-1], moments[-1, :-1], round(moments[-1, -1])

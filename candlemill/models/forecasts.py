@@ -8,12 +8,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.measures import is_positive
@@ -56,9 +56,8 @@ def forecast_volatility(bars: DataFrame, first_test_date: date, model_path: str)
     # The tolerance only matters if the inputs are collinear and the solver has to iterate.
     regression = LinearRegression(labelCol="actual", solver="normal", tol=1e-14)
     model = _train(training, [_assembler([*inputs]), regression], model_path)
-    scored = model.transform(testing) if model else testing.withColumn("prediction", F.lit(None))
-    predicted = F.col("prediction").cast("double").alias("predicted")
-    return scored.select("symbol", "trade_date", "actual", predicted)
+    scored = _predict(model, testing, F.col("prediction"), untrained=F.lit(None))
+    return scored.select("symbol", "trade_date", "actual", "predicted")
 
 
 def forecast_volume(bars: DataFrame, first_test_date: date, model_path: str) -> DataFrame:
@@ -67,12 +66,14 @@ def forecast_volume(bars: DataFrame, first_test_date: date, model_path: str) ->
     All bars of a symbol in one quarter of an hour share their inputs. A regression on these slots,
     weighted by their bars, is then the regression on the bars, at a fraction of the rows.
     """
-    slots = _log_volumes(bars).groupBy("symbol", "slot").agg(
-        F.count("*").alias("bars"), F.avg("actual").alias("level")
+    slots = (
+        _log_volumes(bars)
+        .groupBy("symbol", "slot")
+        .agg(F.count("*").alias("bars"), F.avg("actual").alias("level"))
     )
     in_order = Window.partitionBy("symbol").orderBy("slot")
 
-    def mean_since(first_row: int):
+    def mean_since(first_row: int) -> Column:
         earlier = in_order.rowsBetween(first_row, -1)
         return F.sum(F.col("level") * F.col("bars")).over(earlier) / F.sum("bars").over(earlier)
 
@@ -89,8 +90,8 @@ def forecast_volume(bars: DataFrame, first_test_date: date, model_path: str) ->
         LinearRegression(labelCol="level", weightCol="bars", solver="normal", regParam=1e-3),
     ]
     model = _train(training, stages, model_path)
-    scored = model.transform(testing) if model else testing.withColumn("prediction", F.col("all_slots"))
-    predictions = scored.select("symbol", "slot", F.col("prediction").alias("predicted"))
+    scored = _predict(model, testing, F.col("prediction"), untrained=F.col("all_slots"))
+    predictions = scored.select("symbol", "slot", "predicted")
     wanted = _log_volumes(bars.where(since_day("timestamp", first_test_date)))
     return wanted.join(predictions, ["symbol", "slot"]).drop("slot")
 
@@ -132,11 +133,13 @@ def forecast_movers(
     examples = labelled.withColumns({**inputs, "label": label}).fillna(0.0, [*inputs])
     training, testing = _split(examples, "trade_day", first_test_date)
 
-    classifier = LogisticRegression(family="binomial", regParam=1e-3)
+    classifier = LogisticRegression(
+        family="binomial", regParam=1e-3, probabilityCol="class_probabilities"
+    )
     model = _train(training, [_assembler([*inputs]), classifier], model_path)
-    scored = model.transform(testing) if model else testing
-    probability = vector_to_array(F.col("probability"))[1] if model else F.col("mover_share")
-    return scored.select("symbol", "trade_day", "is_mover", probability.alias("probability"))
+    probability = vector_to_array(F.col("class_probabilities"))[1]
+    scored = _predict(model, testing, probability, untrained=F.col("mover_share"))
+    return scored.select("symbol", "trade_day", "is_mover", F.col("predicted").alias("probability"))
 
 
 def _split(examples: DataFrame, day: str, first_test_date: date) -> tuple[DataFrame, DataFrame]:
@@ -149,7 +152,7 @@ def _assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="features")
 
 
-def _train(training: DataFrame, stages: list[Estimator], path: str) -> PipelineModel | None:
+def _train(training: DataFrame, stages: list, path: str) -> PipelineModel | None:
     """Fit and save a model; there is none without examples. The path must not exist yet."""
     if training.isEmpty():
         log.warning("There are no training examples, so no model is saved to %s", path)
@@ -157,3 +160,12 @@ def _train(training: DataFrame, stages: list[Estimator], path: str) -> PipelineM
     model = Pipeline(stages=stages).fit(training)
     model.save(path)
     return model
+
+
+def _predict(
+    model: PipelineModel | None, examples: DataFrame, output: Column, untrained: Column
+) -> DataFrame:
+    """Add ``predicted``: the model's output, or the best guess without a model."""
+    if model is None:
+        return examples.withColumn("predicted", untrained.cast("double"))
+    return model.transform(examples).withColumn("predicted", output)

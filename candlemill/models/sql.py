@@ -30,7 +30,8 @@ BEHAVIOUR_TRAITS = f"""
         WHERE {positive("close")} AND isfinite(volume) AND volume >= 0
     ), moves AS (
         SELECT symbol, ln(0.0001 + median(abs(change))) AS movement FROM (
-            SELECT *, close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS change
+            SELECT symbol,
+                close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS change
             FROM {closes("kept")}
         )
         GROUP BY symbol HAVING count(change) >= 10
@@ -41,7 +42,8 @@ BEHAVIOUR_TRAITS = f"""
 """
 
 STANDARDIZED_RETURNS = f"""
-    SELECT symbol, trade_date, (change - avg(change) OVER own) / stddev_pop(change) OVER own AS score
+    SELECT symbol, trade_date,
+        (change - avg(change) OVER own) / stddev_pop(change) OVER own AS score
     FROM (
         SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date)) AS change
         FROM {closes("market_history")}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName
 from candlemill.functions.measures import finite_or_null, is_positive
-from candlemill.functions.times import instant, utc_date
+from candlemill.functions.times import instant
 from candlemill.schemas import BAR, BAR_KEY, MEASURES
 
 
@@ -66,7 +66,8 @@ def latest_bars(bars: DataFrame, as_of: datetime) -> DataFrame:
 
 def latest_rows(bars: DataFrame, *group: str) -> DataFrame:
     """The latest row of each group, by timestamp and then arrival."""
-    rest = [name for name in dict.fromkeys(["timestamp", "seq", *bars.columns]) if name not in group]
+    order_first = dict.fromkeys(["timestamp", "seq", *bars.columns])
+    rest = [name for name in order_first if name not in group]
     latest = bars.groupBy(*group).agg(F.max(F.struct(*rest)).alias("latest"))
     return latest.select(*group, "latest.*").select(bars.columns)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.session import shuffle_partitions
@@ -25,7 +25,7 @@ def top_and_bottom(
     whole = Window.partitionBy(*group)
     on_top, at_bottom = F.col("top_rank") <= k, F.col("bottom_rank") <= k
 
-    def ranks(window):
+    def ranks(window: WindowSpec) -> dict[str, Column]:
         return {
             "top_rank": F.rank().over(window.orderBy(F.desc(value))),
             "bottom_rank": F.rank().over(window.orderBy(value)),
@@ -38,10 +38,8 @@ def top_and_bottom(
 
     dropped = F.sum(F.col("_size") - 1).over(whole)
     kept = finalists.withColumns({**ranks(whole), "_dropped": dropped}).where(on_top | at_bottom)
-    return kept.select(
-        *rows.columns,
-        (F.col("top_rank") + F.when(on_top, 0).otherwise(F.col("_dropped"))).alias("top_rank"),
-        (F.col("bottom_rank") + F.when(at_bottom, 0).otherwise(F.col("_dropped"))).alias(
-            "bottom_rank"
-        ),
-    )
+    true_ranks = [
+        (F.col(name) + F.when(F.col(name) > k, F.col("_dropped")).otherwise(0)).alias(name)
+        for name in ("top_rank", "bottom_rank")
+    ]
+    return kept.select(*rows.columns, *true_ranks)

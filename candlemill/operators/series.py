@@ -103,28 +103,31 @@ def _running(
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], slicing: Slicing, value: str, reach: int
+    rows: DataFrame, keys: Sequence[str], slicing: Slicing, value: str, reach: int, keep: Column
 ) -> DataFrame:
     """Add ``nearby``: the values from ``reach`` rows before to as many after; null past the ends.
 
-    Rows near the end of a slice lack neighbours there. They are done in a second window, over
-    just the ``2 * reach`` rows at both ends of each of the key's slices.
+    Rows near the end of a slice lack neighbours there. They are done in a second window, which
+    gathers just the ``2 * reach`` rows at both ends of each of a key's slices. Only the rows for
+    which ``keep`` holds are returned; most others are dropped before that second shuffle.
     """
     in_slice = slicing.window(keys)
-    in_series = Window.partitionBy(*keys).orderBy(slicing.order)
-
-    def nearby(window: WindowSpec) -> Column:
-        return F.array(*[F.lead(value, step).over(window) for step in range(-reach, reach + 1)])
+    nearby = F.array(*[F.lead(value, step).over(in_slice) for step in range(-reach, reach + 1)])
 
     def near_an_end(distance: int) -> Column:
         before, after = (shift(SLICE, distance).over(in_slice) for shift in (F.lag, F.lead))
         return before.isNull() | after.isNull()
 
-    sliced = slicing.apply(rows)
-    inner = sliced.withColumns({"_outer": near_an_end(reach), "nearby": nearby(in_slice)})
-    ends = sliced.withColumns({"_outer": near_an_end(reach), "_needed": near_an_end(2 * reach)})
-    outer = ends.where("_needed").drop("_needed").withColumn("nearby", nearby(in_series))
-    return inner.where("NOT _outer").unionByName(outer.where("_outer")).drop(SLICE, "_outer")
+    marks = {"nearby": nearby, "_short": near_an_end(reach), "_edge": near_an_end(2 * reach)}
+    marked = slicing.apply(rows).withColumns(marks)
+    gathered = _gather_edges(marked.where(F.col("_edge") | keep), F.col("_edge"))
+    completed = F.when(F.col("_short"), nearby).otherwise(F.col("nearby"))
+    return gathered.withColumn("nearby", completed).where(keep).select(*rows.columns, "nearby")
+
+
+def _gather_edges(rows: DataFrame, at_edge: Column) -> DataFrame:
+    """Move the rows at the edges of a key's slices into one slice of their own."""
+    return rows.withColumn(SLICE, F.when(at_edge, -1).otherwise(F.col(SLICE)))
 
 
 def runs(
@@ -152,11 +155,8 @@ def runs(
     long_enough = F.col("run_length") >= min_length
     # Only the first and the last run of a slice can go on in another, so only those are gathered.
     at_edge = (F.col("_run") == 1) | F.col("run_next").isNull()
-    gathered = (
-        _join_runs(singles, keys, values)
-        .where(at_edge | long_enough)
-        .withColumn(SLICE, F.when(at_edge, -1).otherwise(F.col(SLICE)))
-    )
+    in_slices = _join_runs(singles, keys, values).where(at_edge | long_enough)
+    gathered = _gather_edges(in_slices, at_edge)
     return _join_runs(gathered, keys, values).where(long_enough).drop(SLICE, "_run")
 
 

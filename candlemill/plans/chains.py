@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import DAY, in_utc
-from candlemill.markets import CATEGORIES, FEEDS, MARKET, Feed
+from candlemill.markets import CATEGORIES, FEEDS, MARKET
 from candlemill.operators.movers import top_movers
 from candlemill.plans.export import export_days, export_deadline
 from candlemill.plans.maintenance import TIME_TO_LIVE, expire_bars

@@ -65,7 +65,8 @@ def recent(staged: DataFrame, run_date: date, look_back: timedelta = LOOK_BACK)
     """The bars that an incremental run reads: from ``look_back`` before its date onward."""
     first_day = run_date - look_back
     # The two tests agree. One prunes a stored table's partitions, the other a file's row groups.
-    return staged.where((F.col("trade_date") >= date_literal(first_day)) & since_day("ts", first_day))
+    by_date, by_instant = F.col("trade_date") >= date_literal(first_day), since_day("ts", first_day)
+    return staged.where(by_date & by_instant)
 
 
 def refresh_movers(

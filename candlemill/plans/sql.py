@@ -19,7 +19,7 @@ _DAY = utc_date()
 
 
 def _unexported(history: str, categories: str, first_day: str, last_day: str) -> str:
-    no_nan = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in MEASURES)
+    no_nan = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASURES)
     return f"""(
         SELECT DISTINCT * REPLACE ({no_nan})
         FROM hot_bars ANTI JOIN {history} USING (symbol, timestamp, seq)
@@ -108,8 +108,8 @@ CRYPTO_END_OF_DAY = _upserted(
 )
 
 MARKET_MOVERS_REFRESH = _upserted(
-    movers(_market_bars("timestamp < '2025-03-07 17:00:00+00'"), MARKET),
-    movers(_market_bars(f"{_DAY} >= '2025-03-09' AND timestamp < '2025-03-10 17:00:00+00'"), MARKET),
+    movers(_market_bars("timestamp < '2025-03-07 17:00:00Z'"), MARKET),
+    movers(_market_bars(f"{_DAY} >= '2025-03-09' AND timestamp < '2025-03-10 17:00:00Z'"), MARKET),
     movers(_market_bars(f"{_DAY} >= '2025-03-10'"), MARKET),
 )
 

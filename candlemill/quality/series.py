@@ -5,8 +5,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import computed_once
-from candlemill.functions.measures import is_positive
 from candlemill.functions.times import (
     MINUTE,
     SESSION_MINUTES,
@@ -114,17 +112,17 @@ def price_spikes(bars: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFr
     That is the bar with up to ``reach`` on either side, at least three in all. Of an even number
     the lower middle close is the median, so it is always a price that was really quoted.
     """
-    slicing = Slicing.of(bars, "timestamp")
-    around = with_neighbours(current_closes(bars), ["symbol"], slicing, "close", reach)
     close, count, median = F.col("close"), F.size("nearby"), F.col("median_close")
 
     def is_far_from(low: Column, high: Column) -> Column:
         return (close > low * factor) | (close < high / factor)
 
     # Few bars are far from even their most distant neighbour, and only they need a median.
-    suspects = around.where(is_far_from(F.array_min("nearby"), F.array_max("nearby")))
+    is_suspect = is_far_from(F.array_min("nearby"), F.array_max("nearby"))
+    slicing = Slicing.of(bars, "timestamp")
     return (
-        suspects.withColumn("nearby", computed_once(F.sort_array(F.array_compact("nearby"))))
+        with_neighbours(current_closes(bars), ["symbol"], slicing, "close", reach, is_suspect)
+        .withColumn("nearby", F.sort_array(F.array_compact("nearby")))
         .withColumn("median_close", F.get("nearby", ((count - 1) / 2).cast("int")))
         .where((count >= 3) & is_far_from(median, median))
         .select("symbol", "timestamp", close, median, (close / median).alias("ratio"))

@@ -3,7 +3,8 @@
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # No result depends on these settings, so the library also runs in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -40,6 +41,11 @@ def local_settings(cores: int | None = None) -> dict[str, str]:
     }
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that no task is run for it."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle, and so how finely to split a hot key."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,20 +1,24 @@
 """Message brokers: Kafka, and a folder that stands in for it.
 
 Both take ``topic``, ``key``, ``value`` and ``sent_at`` and deliver rows of ``schemas.MESSAGE``.
+
+A message's ``seq`` is made from its ``sent_at`` and travels with it. So any number of tasks may
+send one key's messages in any order, and what a retried task sends again is known to be a copy.
 """
 
-import random
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.schemas import MESSAGE
+from candlemill.session import no_rows
 
 PARTITIONS_PER_TOPIC = 10
+SEQ_HEADER = "candlemill.seq"
 
 
 class Broker(Protocol):
@@ -40,7 +44,12 @@ class KafkaBroker:
         to_kafka_records(messages).write.format("kafka").options(**self._options()).save()
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", **self._options()}
+        options = {
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            **self._options(),
+        }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def _options(self) -> dict[str, str]:
@@ -48,19 +57,22 @@ class KafkaBroker:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Arrange messages for the Kafka sink.
-
-    Kafka puts a key on one partition and numbers records as they come, so offsets follow the
-    polls only if a key's messages are streamed out by one sender, in order.
-    """
-    in_order = messages.repartition("key").sortWithinPartitions("sent_at")
-    return in_order.select("topic", "key", "value")
+    """Records for the Kafka sink, with ``seq`` in a header."""
+    number = _seq().cast("string").cast("binary")
+    header = F.struct(F.lit(SEQ_HEADER).alias("key"), number.alias("value"))
+    return messages.select("topic", "key", "value", F.array(header).alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from the Kafka source. The offset orders the deliveries of a symbol."""
-    names = {"offset": "seq", "partition": "partition_no", "timestamp": "sent_at"}
-    return records.withColumnsRenamed(names).select(MESSAGE.names)
+    """Messages from the Kafka source. Those of other producers are ordered by their offset."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == SEQ_HEADER), 0)
+    seq = F.coalesce(header["value"].cast("string").try_cast("long"), "offset")
+    renamed = records.withColumnsRenamed({"partition": "partition_no", "timestamp": "sent_at"})
+    return renamed.withColumn("seq", seq).select(MESSAGE.names)
+
+
+def _seq() -> Column:
+    return F.unix_micros("sent_at")
 
 
 @dataclass(frozen=True)
@@ -76,29 +88,28 @@ class FolderBroker:
 
     def publish(self, messages: DataFrame) -> None:
         """Add the messages that the folder lacks, so that publishing again sends nothing twice."""
+        self._create()
         position = {
-            "seq": F.unix_micros("sent_at"),
+            "seq": _seq(),
             "partition_no": F.pmod(F.hash("key"), F.lit(PARTITIONS_PER_TOPIC)),
         }
         identity = ["seq", "topic", "key"]
         unsent = messages.withColumns(position).join(self.read(), identity, "left_anti")
-        (
-            unsent.select(MESSAGE.names)
-            .write.partitionBy("topic")
-            # An attempt number of its own keeps this job from committing a killed job's files.
-            .option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(31))
-            .parquet(self.folder, mode="append")
-        )
+        self._write(unsent.select(MESSAGE.names), mode="append")
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
+        self._create()
         stream = self.spark.readStream.schema(MESSAGE).options(**self.options).parquet(self.folder)
         return stream.where(F.col("topic").isin(*topics))
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        try:
-            return self.spark.read.schema(MESSAGE).parquet(self.folder)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], MESSAGE).where(F.lit(False))
+        return self.spark.read.schema(MESSAGE).parquet(self.folder)
+
+    def _create(self) -> None:
+        self._write(no_rows(self.spark, MESSAGE), mode="ignore")
+
+    def _write(self, messages: DataFrame, mode: str) -> None:
+        # An attempt number of its own keeps this job from committing a killed job's files.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        messages.write.partitionBy("topic").options(**attempt).parquet(self.folder, mode)

@@ -18,7 +18,7 @@ from candlemill.functions.measures import finite_or_null
 from candlemill.functions.times import DAY, distinct_days, micros, on_days, utc_date
 from candlemill.markets import CRYPTO, MARKET, Feed
 from candlemill.schemas import BAR, MEASURES
-from candlemill.session import runs_in_one_process
+from candlemill.session import no_rows, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.candlemill.jdbc."
 EMBEDDED_URL = "jdbc:derby:memory:candlemill;create=true"
@@ -69,7 +69,7 @@ class DatabaseTable:
 
     def create(self) -> Self:
         """Create the table unless it exists."""
-        self._write(self.spark.createDataFrame([], BAR).where(F.lit(False)), mode="ignore")
+        self._write(no_rows(self.spark, BAR), mode="ignore")
         return self
 
     def append(self, bars: DataFrame) -> None:

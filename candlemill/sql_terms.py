@@ -35,7 +35,7 @@ def positive(*measures: str) -> str:
 
 def finite(bars: str) -> str:
     """The bars with NaN and infinite measures as null."""
-    cleaned = ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in MEASURES)
+    cleaned = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in MEASURES)
     return f"(SELECT * REPLACE ({cleaned}) FROM {bars})"
 
 
@@ -92,14 +92,11 @@ def category_returns(bars: str, categories: str) -> str:
 
 
 def movers(bars: str, categories: str) -> str:
-    """A rank is one more than the number of better returns of the same day and category."""
     return f"""(
-        WITH candidates AS MATERIALIZED {category_returns(bars, categories)}
-        SELECT own.*,
-            1 + count(*) FILTER (rival.return_pct > own.return_pct) AS gain_rank,
-            1 + count(*) FILTER (rival.return_pct < own.return_pct) AS loss_rank
-        FROM candidates own JOIN candidates rival USING (trade_day, category)
-        GROUP BY ALL HAVING least(gain_rank, loss_rank) <= 5
+        SELECT *, rank() OVER (field ORDER BY return_pct DESC) AS gain_rank,
+            rank() OVER (field ORDER BY return_pct) AS loss_rank
+        FROM {category_returns(bars, categories)}
+        WINDOW field AS (PARTITION BY trade_day, category) QUALIFY least(gain_rank, loss_rank) <= 5
     )"""
 
 

@@ -46,7 +46,9 @@ def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str = BAR) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str = BAR
+) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 

@@ -46,7 +46,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     crypto = _bars(rng, seqs, CRYPTO_SYMBOLS, "2025-02-01", days=39)
     everything = {**MARKET_SYMBOLS, **CRYPTO_SYMBOLS}
     recent = [row for row in market + crypto if row[1] >= at("2025-03-05")]
-    watched = {symbol: category for category in reversed(everything) for symbol in everything[category]}
+    watched = {name: category for category, names in reversed(everything.items()) for name in names}
     result = {
         "watchlist": [entry for entry in watched.items() if entry[0] != "s0"],
         "market_history": _partly_exported(rng, market),

@@ -47,7 +47,9 @@ def test_a_days_summary_is_small_and_is_replaced_when_it_is_made_again(spark, wa
     summaries = warehouse.table(coverage.DAILY_COVERAGE)
     for day_no, symbols in [(0, 10), (1, 200_000), (0, 300_000)]:
         bars = spark.range(symbols).selectExpr(
-            "string(id) AS symbol", f"timestamp_seconds({day_no} * 86400) AS timestamp", "'' category"
+            "string(id) AS symbol",
+            f"timestamp_seconds({day_no} * 86400) AS timestamp",
+            "'stocks' AS category",
         )
         coverage.summarize_coverage(bars, summaries)
     assert all(len(row.bars) < 40_000 for row in summaries.read().collect())

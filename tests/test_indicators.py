@@ -18,7 +18,8 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 def crypto_closes(folder) -> dict[str, list[tuple]]:
     usable = f"{sql_terms.current('crypto_history')} WHERE {sql_terms.positive('close')}"
     series = defaultdict(list)
-    for symbol, *point in rows_of(run_sql(f"SELECT symbol, timestamp, close FROM {usable}", folder)):
+    closes = run_sql(f"SELECT symbol, timestamp, close FROM {usable}", folder)
+    for symbol, *point in rows_of(closes):
         series[symbol].append(tuple(point))
     return series
 

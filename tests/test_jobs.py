@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from candlemill.markets import CRYPTO, FEEDS, MARKET
 from candlemill.operators.staging import stage
 from candlemill.plans import chains, corrections, export, maintenance, marts, sql
-from candlemill.schemas import MESSAGE
 from candlemill.sources import layouts
 from candlemill.sources.brokers import FolderBroker
 from candlemill.sources.dataset import Dataset
@@ -118,8 +117,9 @@ def test_insert_reports_its_rows_and_quarantines_the_rest(spark, warehouse):
 
 
 def test_expiry_removes_rows_from_storage_and_survives_stops(filled):
-    moments = ["1970-01-01", "2025-03-10 20:05", "2025-03-10 20:05:00.000001", "2025-03-11", "2030-01-01"]
-    table = filled(layouts.HOT_BARS, [bar(seq, when) for seq, when in enumerate(moments)])
+    expired = ["1970-01-01", "2025-03-10 20:05"]
+    live = ["2025-03-10 20:05:00.000001", "2025-03-11", "2030-01-01"]
+    table = filled(layouts.HOT_BARS, [bar(seq, when) for seq, when in enumerate(expired + live)])
     tuesday = stored_files(table, TUESDAY)
     run_with_stops(lambda: maintenance.expire_bars(table, at("2025-03-11 20:05")))
     assert column(table, "seq") == [2, 3, 4]
@@ -150,7 +150,8 @@ def test_catching_up_survives_stops_and_adds_nothing_twice(spark, warehouse, fil
     histories = {MARKET: filled(layouts.history(MARKET), [exported])}
     histories[CRYPTO] = warehouse.table(layouts.history(CRYPTO))
     late = [bar(2, "2025-03-07 15:01"), coin(3, "2025-03-10"), coin(4, "2025-03-11")]
-    hot, restated = frame(spark, [exported, *late * 2]), warehouse.table(layouts.RESTATED_DAILY_BARS)
+    hot = frame(spark, [exported, *late * 2])
+    restated = warehouse.table(layouts.RESTATED_DAILY_BARS)
     run_with_stops(lambda: corrections.catch_up(hot, histories, restated, FRIDAY, MONDAY))
     found = restated.read().select("source", "trade_date", "total_volume", "added_bars")
     assert_same_rows(found, [("market", FRIDAY, 2.0, 1), ("crypto", MONDAY, 1.0, 1)])
@@ -177,7 +178,8 @@ def schedule(spark, warehouse, tmp_path):
         message(5, bar(5, "2025-03-10 23:00"), crypto, sent_at="2025-03-11 04:05:00"),
         message(6, b""),
     ]
-    stream = Dataset(spark, odd_market.write(tmp_path, {"bar_messages": log})).stream("bar_messages")
+    folder = odd_market.write(tmp_path, {"bar_messages": log})
+    stream = Dataset(spark, folder).stream("bar_messages")
 
     def run(until=None):
         chains.run_daily_schedule(stream, warehouse, str(tmp_path / "stream"), until, NO_DELAY)

@@ -80,7 +80,8 @@ MALFORMED = {
         changed('"2025-03-12 09:30:00-04:00"', "1741786200"),
     ],
     "bad_measure": [
-        changed("187.44", value) for value in ('"12.5"', '""', "true", "[1]", "{}", '"+INF"', '"nan"')
+        changed("187.44", value)
+        for value in ('"12.5"', '""', "true", "[1]", "{}", '"+INF"', '"nan"')
     ],
 }
 
@@ -101,7 +102,8 @@ def decode_by_hand(payload: bytes | None) -> tuple | str:
     if moment is None:
         return "bad_timestamp"
     measures = [fields.get(name) for name in MEASURES]
-    if any(type(x) is not float and x not in (None, "NaN", "Infinity", "-Infinity") for x in measures):
+    also_allowed = (None, "NaN", "Infinity", "-Infinity")
+    if not all(isinstance(value, float) or value in also_allowed for value in measures):
         return "bad_measure"
     return (moment, fields["symbol"], *(x if x is None else float(x) for x in measures))
 
@@ -174,16 +176,17 @@ def test_decoding_undoes_publishing_and_publishing_again_sends_nothing(spark, tm
         (3, at("2025-03-10 14:01"), 'É"', *[None] * 7),
     ]
     broker = FolderBroker(spark, str(tmp_path / "broker"))
+    watchlist = frame(spark, [('É"', "etfs")], WATCHLIST)
     for _ in range(2):
-        publish_quotes(frame(spark, rows, QUOTE_POLL), frame(spark, [('É"', "etfs")], WATCHLIST), broker)
+        publish_quotes(frame(spark, rows, QUOTE_POLL), watchlist, broker)
     expected = [(at("2025-03-10 13:59:01"), 'É"', *measures, "etfs", polled_at)]
     assert_same_rows(bars_in(broker.read()).drop("seq"), expected, rel=0, abs=0)
 
 
-def test_kafka_records_map_to_messages_and_back_in_order_of_sending(spark):
-    source = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    rows = [(b"A", bytes([n]), "etfs", 3, n, at(f"2025-03-10 14:0{n}")) for n in (2, 0, 1)]
-    messages = from_kafka_records(frame(spark, rows, source))
-    assert messages.schema == MESSAGE
-    assert rows_of(messages)[1] == (1, 3, at("2025-03-10 14:01"), b"A", b"\x01", "etfs")
-    assert to_kafka_records(messages).collect() == [("etfs", b"A", bytes([n])) for n in range(3)]
+def test_kafka_records_carry_their_number_and_foreign_ones_use_the_offset(spark):
+    sent = frame(spark, [message(0, b"{}", "etfs", "1970-01-01 00:00:01")], MESSAGE)
+    added_by_kafka = ["3 AS partition", "77L AS offset", "timestamp_seconds(2) AS timestamp"]
+    own = to_kafka_records(sent).selectExpr("*", *added_by_kafka)
+    foreign = own.withColumn("headers", F.lit(None).cast(own.schema["headers"].dataType))
+    rest = (3, at("1970-01-01 00:00:02"), b"key", b"{}", "etfs")
+    assert rows_of(from_kafka_records(own.union(foreign))) == [(77, *rest), (1_000_000, *rest)]

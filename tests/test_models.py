@@ -49,8 +49,9 @@ def test_the_volume_forecast_beats_each_symbols_own_mean(spark, sample_folder):
     bars = run_sql(sql.LOG_VOLUMES, sample_folder).to_pandas()
     training = bars[bars.timestamp < at(str(FIRST_TEST_DATE))]
     found = as_pandas(queries.intraday_volume_forecast(spark, sample_folder))
-    means = found.symbol.map(training.groupby("symbol").actual.mean()).fillna(training.actual.mean())
-    error, plain_error = (np.linalg.norm(found.actual - guess) for guess in (found.predicted, means))
+    own_means = training.groupby("symbol").actual.mean()
+    plain = found.symbol.map(own_means).fillna(training.actual.mean())
+    error, plain_error = (np.linalg.norm(found.actual - x) for x in (found.predicted, plain))
     assert error < 0.97 * plain_error
 
 
@@ -63,8 +64,8 @@ def test_every_later_bar_gets_a_finite_volume_forecast(spark, odd_folder):
 
 def test_the_mover_classifier_ranks_later_movers_above_the_rest(spark, sample_folder):
     found = as_pandas(queries.top_mover_classifier(spark, sample_folder))
-    movers, others = (found.probability[found.is_mover == flag].to_numpy() for flag in (True, False))
-    assert (movers[:, None] > others).mean() > 0.6
+    movers, others = found.probability[found.is_mover], found.probability[~found.is_mover]
+    assert np.greater.outer(movers.to_numpy(), others.to_numpy()).mean() > 0.6
 
 
 def test_every_later_stock_day_gets_its_label_and_a_probability(spark, odd_folder):

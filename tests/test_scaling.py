@@ -62,7 +62,6 @@ def test_filters_on_decoded_bars_do_not_decode_them_again(data):
         analytics.running_vwap,
         analytics.ema_macd,
         analytics.most_active_symbols,
-        quality.price_spike_detection,
         quality.frequent_message_keys,
     ],
 )

@@ -64,8 +64,9 @@ def test_neighbours_reach_across_slices(spark, slicing):
     for rows in series.values():
         padded = [None] * 3 + [value for *_, value in rows] + [None] * 3
         expected += [(*row, padded[place : place + 7]) for place, row in enumerate(rows)]
-    found = with_neighbours(all_rows(spark, series), ["key"], slicing, "value", reach=3)
-    assert_same_rows(found, expected)
+    keep = F.array_max("nearby") > 85
+    found = with_neighbours(all_rows(spark, series), ["key"], slicing, "value", 3, keep)
+    assert_same_rows(found, [row for row in expected if max(filter(None, row[-1])) > 85])
 
 
 @pytest.mark.parametrize("min_length", [1, 3])
@@ -97,8 +98,9 @@ def test_exponential_averages_carry_over_from_slice_to_slice(spark, slicing):
 
 def test_exact_medians_of_odd_even_and_tied_groups(spark, slicing):
     rng = random.Random(2)
-    groups = {size: [rng.randrange(rng.choice([5, 300])) for _ in range(size)] for size in range(1, 40)}
-    rows = frame(spark, [(key, n) for key, values in groups.items() for n in values], "key int, n long")
+    groups = {size: rng.choices(range(rng.choice([5, 300])), k=size) for size in range(1, 40)}
+    pairs = [(key, n) for key, values in groups.items() for n in values]
+    rows = frame(spark, pairs, "key int, n long")
     expected = [(key, float(median(values))) for key, values in groups.items()]
     assert_same_rows(exact_medians(rows, ["key"], slicing), expected)
 
@@ -107,8 +109,8 @@ def test_as_of_join_takes_the_latest_event_within_the_tolerance(spark):
     rng, start, tolerance = random.Random(4), at("2025-03-10"), timedelta(minutes=9)
 
     def moments(count):
-        minutes = rng.sample(range(200), count)
-        return [(key, start + timedelta(minutes=n)) for n in minutes for key in rng.sample("abc", 2)]
+        times = [start + timedelta(minutes=n) for n in rng.sample(range(200), count)]
+        return [(key, moment) for moment in times for key in rng.sample("abc", 2)]
 
     probes = moments(150) + [("no events", start)]
     events = [(*moment, rng.random()) for moment in moments(25)]
