@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
-from candlemill.functions.times import in_utc
+from candlemill.functions.times import days_from, in_utc
 from candlemill.markets import CATEGORIES, CRYPTO, FEEDS, MARKET, Feed
 from candlemill.operators.messages import bars_in
 from candlemill.plans import chains, corrections, export, maintenance, marts
@@ -116,18 +116,19 @@ def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
 def _correct(warehouse: Warehouse, args: Namespace) -> None:
     """Merge backfilled bars into a history and restate the marts' corrected days."""
     history = warehouse.table(layouts.history(args.feed))
-    mart = warehouse.table(layouts.top_movers(args.feed))
     backfill = _read(warehouse, args.records, schemas.BAR)
-    days = corrections.restate_movers(backfill, history, mart, args.feed)
-    if args.feed == MARKET:
-        marts.refresh_daily_bars(history, warehouse.table(layouts.DAILY_BARS), days)
+    days = corrections.merge_corrections(backfill, history, args.feed)
+    _restate_marts(warehouse, args.feed, days)
 
 
 def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
-    """Export past dates again, to pick up bars that missed their export."""
+    """Export past dates again for the bars that missed their export, and restate the marts."""
     histories = {feed: warehouse.table(layouts.history(feed)) for feed in FEEDS}
     hot, restated = map(warehouse.table, (layouts.HOT_BARS, layouts.RESTATED_DAILY_BARS))
-    corrections.catch_up(hot.read(), histories, restated, args.first_day, args.last_day)
+    days = days_from(args.first_day, args.last_day)
+    corrections.catch_up(hot.read(days), histories, restated, args.first_day, args.last_day)
+    for feed in FEEDS:
+        _restate_marts(warehouse, feed, days)
 
 
 def _expire(warehouse: Warehouse, args: Namespace) -> None:
@@ -247,6 +248,13 @@ def _stream_options(job: ArgumentParser) -> None:
     job.add_argument("--every", type=seconds, help="seconds per batch; default: drain and stop")
 
 
+def _restate_marts(warehouse: Warehouse, feed: Feed, days: list[date]) -> None:
+    history = warehouse.table(layouts.history(feed))
+    marts.replace_movers(history, warehouse.table(layouts.top_movers(feed)), feed, days)
+    if feed == MARKET:
+        marts.refresh_daily_bars(history, warehouse.table(layouts.DAILY_BARS), days)
+
+
 def _read(warehouse: Warehouse, path: str, schema: StructType) -> DataFrame:
     return warehouse.spark.read.schema(schema).parquet(path)
 

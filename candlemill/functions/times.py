@@ -45,6 +45,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(in_utc(moment) - _EPOCH)))
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """All dates of a range, both ends included."""
+    return [first + offset * DAY for offset in range((last - first).days + 1)]
+
+
 def date_literal(day: date) -> Column:
     return F.expr(f"DATE'{day.isoformat()}'")
 

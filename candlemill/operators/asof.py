@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import micros, micros_between
@@ -14,23 +14,20 @@ def as_of_join(
     probes: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
-    probe_time: Column,
-    event_time: str,
+    slicing: Slicing,
     tolerance: timedelta,
 ) -> DataFrame:
-    """Add to every probe the other columns of its key's latest event at or before ``probe_time``.
+    """Give every probe the struct ``event``: its key's latest event at or before its own time.
 
-    They are null if there is none within ``tolerance``. Events must be unique by key and time.
-    Probes and events are merged into one series, so no probe is paired with more than one event.
+    Both sides have their time in the slicing's order column, and events must be unique by key and
+    time. ``event`` is null if there is none within ``tolerance``. The sides are merged into one
+    series, so no probe is ever paired with more than one event.
     """
-    found = [event_time, *(name for name in events.columns if name not in (*keys, event_time))]
-    asking = probes.withColumns({"_at": probe_time, "_is_probe": F.lit(True)})
-    offered = events.select(*keys, F.col(event_time).alias("_at"), F.struct(*found).alias("_event"))
-    merged = asking.unionByName(offered, allowMissingColumns=True)
-
-    matched = running_maxima(merged, keys, Slicing.of(merged, "_at"), _latest="_event")
+    time = slicing.order
+    event = F.struct(time, *events.drop(*keys, time).columns)
+    offered = events.select(*keys, time, event.alias("_own"))
+    merged = probes.unionByName(offered, allowMissingColumns=True)
+    matched = running_maxima(merged, keys, slicing, _latest="_own").where(F.col("_own").isNull())
     latest = F.col("_latest")
-    recent = micros_between(latest[event_time], "_at") <= micros(tolerance)
-    return matched.where("_is_probe").select(
-        *probes.columns, *[F.when(recent, latest[name]).alias(name) for name in found]
-    )
+    is_recent = micros_between(latest[time], time) <= micros(tolerance)
+    return matched.select(*probes.columns, F.when(is_recent, latest).alias("event"))

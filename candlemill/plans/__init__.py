@@ -1 +1 @@
-"""Batch jobs that carry bars from the feed to the marts. Each is safe to run again."""
+"""Batch jobs that carry bars from the feed to the marts and keep the tables in shape."""

@@ -7,17 +7,17 @@ it is simply started again, with the same warehouse and checkpoint folder.
 import logging
 import time
 from collections.abc import Callable
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import DAY, in_utc
-from candlemill.markets import CATEGORIES, FEEDS, MARKET
+from candlemill.markets import CATEGORIES, FEEDS, MARKET, Feed
 from candlemill.operators.movers import top_movers
 from candlemill.plans.export import export_days, export_deadline
-from candlemill.plans.maintenance import TIME_TO_LIVE, expire_bars
+from candlemill.plans.maintenance import expire_bars
 from candlemill.plans.marts import MOVER_KEY, refresh_daily_bars, staged_history
 from candlemill.plans.publish import publish_quotes
 from candlemill.sources import layouts
@@ -62,17 +62,18 @@ def run_daily_schedule(
     days = hot.days()
     if not days:
         return
-    until = in_utc(until or _fully_exported_at(days[-1]))
 
     for feed in FEEDS:
-        due = [day for day in days if feed.trades_on(day) and feed.export_instant(day) <= until]
+        due = [day for day in days if feed.trades_on(day) and _is_due(feed, day, until)]
         history = warehouse.table(layouts.history(feed))
         in_time = hot.read(due).where(F.col("sent_at") < export_deadline(feed))
         retry_once(partial(export_days, in_time, history, feed, due), retry_delay)
         mart = warehouse.table(layouts.top_movers(feed)).create()
         mart.upsert(top_movers(staged_history(history, due), feed), MOVER_KEY)
 
-    expire_bars(hot, min(until, _last_exported_instant(until) + TIME_TO_LIVE))
+    # A bar is kept beyond its time to live for as long as an export of its date is still to come.
+    waiting = [day for day in days if not all(_is_due(feed, day, until) for feed in FEEDS)]
+    expire_bars(hot, until or _last_export_of(days[-1]), spared_days=waiting)
 
 
 def retry_once[T](step: Callable[[], T], delay: timedelta = RETRY_DELAY) -> T:
@@ -90,13 +91,10 @@ def _drain(messages: DataFrame, hot: Table, checkpoint: str) -> None:
     ingest_bars(messages, hot, quarantine, StreamRun(checkpoint)).awaitTermination()
 
 
-def _fully_exported_at(day: date) -> datetime:
-    return max(feed.export_instant(day) for feed in FEEDS)
+def _is_due(feed: Feed, day: date, until: datetime | None) -> bool:
+    return until is None or (day <= in_utc(until).date() and feed.export_instant(day) <= until)
 
 
-def _last_exported_instant(now: datetime) -> datetime:
-    """The end of the last UTC date that every feed has exported. No later bar may expire."""
-    day = now.date()
-    while _fully_exported_at(day) > now:
-        day -= DAY
-    return datetime.combine(day, datetime.max.time(), UTC)
+def _last_export_of(day: date) -> datetime:
+    # A stray bar may be dated on the very last day of the calendar, which has no morning after.
+    return max(feed.export_instant(min(day, date.max - DAY)) for feed in FEEDS)

@@ -1,20 +1,18 @@
 """Putting right the days that were already exported: backfilled bars and late ones."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import utc_date
+from candlemill.functions.times import days_from, utc_date
 from candlemill.markets import Feed
-from candlemill.operators.bars import current_bars
+from candlemill.operators.bars import current_bars, labelled_union
 from candlemill.operators.days import daily_bars
-from candlemill.operators.movers import top_movers
 from candlemill.operators.staging import stage
 from candlemill.plans.export import unexported
-from candlemill.plans.marts import build_movers, is_built, staged_history
+from candlemill.plans.marts import replace_movers
 from candlemill.schemas import BAR, BAR_KEY
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import Table
@@ -29,17 +27,9 @@ def merge_corrections(backfill: DataFrame, history: Table, feed: Feed) -> list[d
     return history.create().upsert(current_bars(usable.select(BAR.names)), BAR_KEY)
 
 
-def restate_movers(backfill: DataFrame, history: Table, mart: Table, feed: Feed) -> list[date]:
-    """Merge corrections, then replace the corrected days of the movers mart wholly; return them.
-
-    No outdated rank survives, and a day that is left without movers is emptied.
-    """
-    days = merge_corrections(backfill, history, feed)
-    if is_built(mart):
-        mart.replace(top_movers(staged_history(history, days), feed), days)
-    else:
-        build_movers(staged_history(history), mart, feed)
-    return days
+def restate_movers(backfill: DataFrame, history: Table, mart: Table, feed: Feed) -> None:
+    """Merge corrections into the history, then replace the corrected days of the movers mart."""
+    replace_movers(history, mart, feed, merge_corrections(backfill, history, feed))
 
 
 def catch_up(
@@ -54,17 +44,16 @@ def catch_up(
     The daily bars are written first. Once the late rows are in a history nothing marks them as
     late, so a run that stopped in between could not tell which daily bars were still due.
     """
-    days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+    days = days_from(first_day, last_day)
     late = {
         feed: materialize(unexported(hot, history.create(), feed, days))
         for feed, history in histories.items()
     }
-    changes = [
-        _restated_daily_bars(history.read(days), late[feed]).withColumn("source", F.lit(feed.name))
+    changes = {
+        feed.name: _restated_daily_bars(history.read(days), late[feed])
         for feed, history in histories.items()
-    ]
-    key = ("source", "symbol", "trade_date")
-    restated.create().upsert(reduce(DataFrame.unionByName, changes), key)
+    }
+    restated.create().upsert(labelled_union(changes, "source"), ("source", "symbol", "trade_date"))
     for feed, history in histories.items():
         history.append(late[feed])
 

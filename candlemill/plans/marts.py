@@ -75,7 +75,7 @@ def refresh_movers(
     """Build a movers mart on the first run, and upsert the recent days on later ones.
 
     The upsert never deletes, so a symbol that has dropped off a day's lists keeps its old row.
-    ``corrections.restate_movers`` replaces days wholly instead.
+    ``replace_movers`` replaces days wholly instead.
     """
     if is_built(mart):
         mart.upsert(top_movers(recent(staged, run_date, look_back), feed), MOVER_KEY)
@@ -83,6 +83,17 @@ def refresh_movers(
         build_movers(staged, mart, feed)
 
 
+def replace_movers(history: Table, mart: Table, feed: Feed, days: Collection[date]) -> None:
+    """Rank some days anew and replace them wholly, or build the mart if it has not been built.
+
+    No outdated rank survives, and a day that is left without movers is emptied.
+    """
+    if is_built(mart):
+        mart.replace(top_movers(staged_history(history, days), feed), days)
+    else:
+        build_movers(staged_history(history), mart, feed)
+
+
 def close_market_day(hot: DataFrame, history: Table, daily_mart: Table, run_date: date) -> None:
     """Export today's market bars and, once that has succeeded, update the daily bar mart."""
     export_day(hot, history, MARKET, run_date)

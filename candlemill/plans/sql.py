@@ -19,7 +19,10 @@ _DAY = utc_date()
 
 
 def _unexported(history: str, categories: str, first_day: str, last_day: str) -> str:
-    no_nan = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASURES)
+    # Not ``isnan``: DuckDB answers that from Parquet statistics, which leave NaN out.
+    no_nan = ", ".join(
+        f"if(isfinite({name}) OR isinf({name}), {name}, NULL) AS {name}" for name in MEASURES
+    )
     return f"""(
         SELECT DISTINCT * REPLACE ({no_nan})
         FROM hot_bars ANTI JOIN {history} USING (symbol, timestamp, seq)

@@ -45,7 +45,8 @@ def bar_table(name: str, **extra_fields: DataType) -> Layout:
 
 
 def mover_table(name: str) -> Layout:
-    return Layout(name, MOVER, dated_by="trade_day", sorted_by=("category", "gain_rank"))
+    clustering = ("category", "gain_rank")
+    return Layout(name, MOVER, dated_by="trade_day", sorted_by=clustering, small_days=True)
 
 
 def history(feed: Feed) -> Layout:

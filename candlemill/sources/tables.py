@@ -10,6 +10,7 @@ allows any number of appending jobs, and one rewriting job at a time.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -26,6 +27,7 @@ from candlemill.sources.scratch import cached, scratch_path
 
 LOAD_ID = "load_id"
 DERIVED_DAY = "trade_date"
+MAX_LOADS_PER_DAY = 64
 
 # Table properties: what a rewrite has not yet published or not yet dropped, and the label of the
 # last rewrite that was published.
@@ -40,13 +42,15 @@ class Layout:
     """The name and columns of a table, and how its rows are stored.
 
     ``dated_by`` is the date column that partitions the table, or a timestamp column whose UTC
-    date does. A table without one is only ever rewritten whole.
+    date does. A table without one is only ever rewritten whole. ``small_days`` says that a day
+    holds only a few rows whatever the input, as in a top-k report.
     """
 
     name: str
     schema: StructType
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    small_days: bool = False
 
     @property
     def day_column(self) -> str | None:
@@ -186,8 +190,8 @@ class Table:
         The label is stored by the same statement that publishes the new rows. A change that must
         not be applied twice can therefore look for its label in ``last_rewrite``.
         """
-        leftovers = self._hidden()
-        self._drop([part for part in self._partitions() if _is_named(part, leftovers)])
+        if leftovers := self._hidden():
+            self._drop([part for part in self._partitions() if _is_named(part, leftovers)])
 
         old = [part for part in self._partitions() if days is None or part.day in days]
         old_names = [str(part) for part in old]
@@ -206,13 +210,17 @@ class Table:
         """Remove all rows of the given days without reading them."""
         self._drop([part for part in self._partitions() if part.day in days])
 
+    def merge_loads(self, max_per_day: int = MAX_LOADS_PER_DAY) -> None:
+        """Rewrite as one load each day that many small appends have split into too many."""
+        loads = Counter(part.day for part in self._partitions())
+        if crowded := [day for day, count in loads.items() if count > max_per_day]:
+            self.rewrite(lambda rows: rows, crowded if self.layout.dated_by else None)
+
     def _insert(self, rows: DataFrame, load_id: str) -> None:
         layout = self.layout
         columns = [F.col(field.name).cast(field.dataType) for field in layout.file_schema]
         if layout.dated_by:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            rows = rows.select(*columns, layout.day().alias(layout.day_column))
-            rows = rows.hint("rebalance", layout.day_column)
+            rows = self._spread_days(rows.select(*columns, layout.day().alias(layout.day_column)))
         else:
             rows = rows.select(*columns)
         rows = rows.withColumn(LOAD_ID, F.lit(load_id))
@@ -221,6 +229,14 @@ class Table:
         ordered = rows.sortWithinPartitions(*layout.partition_columns, *layout.sorted_by)
         ordered.write.insertInto(self.name, overwrite=True)
 
+    def _spread_days(self, rows: DataFrame) -> DataFrame:
+        day = self.layout.day_column
+        if self.layout.small_days:
+            # Going by size, Spark would leave the files of all days to a single task.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, day)
+        # Rebalancing gives a small day one file and spreads a large day over many tasks.
+        return rows.hint("rebalance", day)
+
     def _drop(self, partitions: Sequence[_Partition]) -> None:
         specs = []
         for part in partitions:
@@ -230,8 +246,11 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
     def _on(self, days: Days) -> Column:
+        if days is None:
+            # Only under a partition filter does Spark measure the files, and so plan joins by size.
+            return F.col(LOAD_ID).isNotNull()
         if not days:
-            return F.lit(days is None)
+            return F.lit(False)
         listed = ", ".join(f"DATE'{day}'" for day in days)
         return F.expr(f"{self.layout.day_column} IN ({listed})")
 

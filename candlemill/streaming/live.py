@@ -96,6 +96,7 @@ def keep_current_bars(bars: DataFrame, warehouse: Warehouse, run: StreamRun) ->
         with cached(deliveries), cached(seen.unstored(deliveries, VERSION_KEY)) as new:
             fold(table, new.withColumn("versions", F.lit(1)), merge, label)
             seen.append(new)
+        seen.merge_loads()
 
     return run.start(bars, apply)
 

@@ -65,7 +65,8 @@ _BOTH_SIDES = Layout(
     schema(timestamp=TIMESTAMP, symbol=STRING, polled=_QUOTE, stored=_QUOTE),
     dated_by="timestamp",
 )
-_NEWEST_BARS = Layout("out_of_order_bars_state", schema(symbol=STRING, newest=TIMESTAMP))
+_NEWEST_BARS = Layout("out_of_order_bars_state", schema(symbol=STRING, timestamp=TIMESTAMP))
+_LEAST_SEQ = -(2**63)
 
 
 def track_sessions(
@@ -92,6 +93,7 @@ def track_sessions(
                     label,
                 )
             seen.append(new)
+        seen.merge_loads()
 
     return run.start(bars.select(*BAR_KEY), apply)
 
@@ -175,7 +177,7 @@ def find_out_of_order_bars(
     state = warehouse.table(_NEWEST_BARS).create()
 
     def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("symbol").agg(F.max("newest").alias("newest"))
+        return rows.groupBy("symbol").agg(F.max("timestamp").alias("timestamp"))
 
     def apply(batch: DataFrame, label: str) -> None:
         with cached(batch):
@@ -183,15 +185,17 @@ def find_out_of_order_bars(
                 behind = _bars_behind(batch, state.read(), tolerance)
                 with cached(behind):
                     findings.append(findings.unstored(behind, VERSION_KEY))
-            fold(state, newest(batch.withColumnRenamed("timestamp", "newest")), newest, label)
+            fold(state, newest(batch), newest, label)
+        findings.merge_loads()
 
     return run.start(bars.select(*VERSION_KEY), apply)
 
 
 def _bars_behind(batch: DataFrame, newest_before: DataFrame, tolerance: timedelta) -> DataFrame:
-    so_far = running_maxima(batch, ["symbol"], Slicing.of(batch, "seq"), in_batch="timestamp")
-    judged = so_far.join(newest_before, "symbol", "left").select(
-        *VERSION_KEY, F.greatest("in_batch", "newest").alias("newest_seen")
+    """Each symbol's state enters as a delivery before all others, which is never behind."""
+    earlier = newest_before.withColumn("seq", F.lit(_LEAST_SEQ))
+    judged = running_maxima(
+        batch.unionByName(earlier), ["symbol"], Slicing.of(batch, "seq"), newest_seen="timestamp"
     )
     lag = micros_between("timestamp", "newest_seen")
     whole_seconds = F.call_function("div", lag, F.lit(1_000_000))

@@ -52,9 +52,10 @@ def assert_same_rows(actual, expected, rel: float = 1e-9, abs: float = 1e-12) ->
     assert not lacking, f"{len(lacking)} missing rows, such as {lacking[0]}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, folder: str) -> None:
     """The columns, their types and the rows must all be those of the statement."""
-    got, expected = actual.toArrow(), run_sql(statement, folder)
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = run_sql(statement, folder)
     assert _columns(got) == _columns(expected), f"{_columns(got)} != {_columns(expected)}"
     assert_same_rows(got, expected)
 

@@ -50,6 +50,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
 
     run("insert --records @hot_bars.parquet")
     run("catch-up --first-day 2025-03-10 --last-day 2025-03-10")
+    assert stored(layouts.DAILY_BARS, "symbol") == [("AAA",), ("LATE",)]
     run("compact market --days 2025-03-10")
     run("expire --now 2025-03-11T16:05-04:00")
     assert stored(layouts.history(MARKET), "symbol") == [("AAA",), ("AAA",), ("LATE",)]

@@ -119,15 +119,11 @@ def test_as_of_join_takes_the_latest_event_within_the_tolerance(spark):
         for event in sorted(events):
             if event[0] == key and asked - tolerance <= event[1] <= asked:
                 latest[key, asked] = event[1:]
-    found = as_of_join(
-        frame(spark, probes, "key string, asked timestamp"),
-        frame(spark, events, "key string, seen timestamp, value double"),
-        ["key"],
-        F.col("asked"),
-        "seen",
-        tolerance,
-    )
-    assert_same_rows(found, [(*probe, *latest[probe]) for probe in probes])
+    asking = frame(spark, probes, "key string, time timestamp")
+    offered = frame(spark, events, "key string, time timestamp, value double")
+    found = as_of_join(asking, offered, ["key"], Slicing.of(asking, "time"), tolerance)
+    expected = [(*probe, *latest[probe]) for probe in probes]
+    assert_same_rows(found.select("key", "time", "event.*"), expected)
 
 
 def test_no_slice_is_large_even_if_the_rows_crowd_together(spark):

@@ -56,6 +56,16 @@ def test_a_day_that_is_replaced_by_nothing_is_emptied(spark, table):
     assert not stored_files(table, TUESDAY)
 
 
+def test_only_days_with_too_many_loads_are_merged(spark, table):
+    for _ in range(2):
+        table.append(frame(spark, STORED[:1]))
+    tuesday = stored_files(table, TUESDAY)
+    table.merge_loads(max_per_day=2)
+    assert_same_rows(table.read(), STORED + STORED[:1] * 2)
+    assert len(stored_files(table, MONDAY)) == 1
+    assert stored_files(table, TUESDAY) == tuesday
+
+
 def test_unstored_finds_the_rows_that_the_table_lacks(spark, table):
     new = bar(4, "2025-03-11 15:00")
     assert_same_rows(table.unstored(frame(spark, [*STORED, new]), VERSION_KEY), [new])
