@@ -5,7 +5,7 @@ folder, on copies of the tables that it changes, and its result is read back fro
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,8 +146,9 @@ def quotes_to_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 def scheduled_messages_to_movers(spark: SparkSession, folder: str) -> DataFrame:
     """The daily schedule over the message log, from ingest to both movers marts."""
     warehouse = Warehouse.scratch(spark)
-    messages = Dataset(spark, folder).stream("bar_messages")
-    chains.run_daily_schedule(messages, warehouse, scratch_path(spark, "stream"))
+    messages = Dataset(spark, folder).stream("bar_messages", in_portions=True)
+    checkpoint = scratch_path(spark, "stream")
+    chains.run_daily_schedule(messages, warehouse, checkpoint, retry_delay=timedelta(seconds=10))
     market, crypto = (warehouse.table(layouts.top_movers(feed)).create() for feed in FEEDS)
     return market.read().union(crypto.read())
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill import schemas
 from candlemill.markets import Feed
 
+PORTION_BYTES_PER_CORE = 256 * 1024**2
+
 INPUT_SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
     "quote_polls": schemas.QUOTE_POLL,
@@ -32,11 +34,19 @@ class Dataset:
     def history(self, feed: Feed) -> DataFrame:
         return self.read(f"{feed.name}_history")
 
-    def stream(self, table: str) -> DataFrame:
-        """The table as a stream. Files that are added to it later become further batches."""
+    def stream(self, table: str, in_portions: bool = False) -> DataFrame:
+        """The table as a stream. Files that are added to it later become further batches.
+
+        A backlog is one batch, which suits a job that rewrites days or relies on ``seq`` order.
+        ``in_portions`` cuts it to the cluster's size, so that a job that only appends loses little
+        work when it is stopped.
+        """
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
+        if in_portions:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * PORTION_BYTES_PER_CORE)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        pattern = self._path(f"{{{table}.parquet}}")
-        return self.spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(pattern)
+        return reader.parquet(self._path(f"{{{table}.parquet}}"))
 
     def _path(self, name: str) -> str:
         literal_folder = re.sub(r"([{}\[\]*?\\])", r"\\\1", str(self.folder).rstrip("/"))

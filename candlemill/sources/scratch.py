@@ -28,8 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/candlemill/{purpose}-{uuid4().hex}"
+    """A new, unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/candlemill/{application}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

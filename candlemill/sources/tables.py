@@ -29,6 +29,9 @@ LOAD_ID = "load_id"
 DERIVED_DAY = "trade_date"
 MAX_LOADS_PER_DAY = 64
 
+# Repeated rows compress to almost nothing, so a file's size alone would not bound a reader's work.
+MAX_ROWS_PER_FILE = 2_000_000
+
 # Table properties: what a rewrite has not yet published or not yet dropped, and the label of the
 # last rewrite that was published.
 _HIDDEN = "candlemill.hidden"
@@ -76,6 +79,15 @@ class Layout:
             return None
         return distinct_days(rows, self.day())
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """The rows brought together by day, or every task would write a small file for each.
+
+        Rebalancing gives a small day to one task and splits a large one over many.
+        """
+        if self.dated_by is None or self.small_days:
+            return rows
+        return rows.withColumn("_day", self.day()).hint("rebalance", "_day").drop("_day")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -123,7 +135,8 @@ class Table:
             self.warehouse.create()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({layout.file_schema.toDDL()})"
-                " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+                " USING parquet OPTIONS"
+                f" (partitionOverwriteMode 'dynamic', maxRecordsPerFile {MAX_ROWS_PER_FILE})"
                 f" PARTITIONED BY ({day}{LOAD_ID} STRING)"
             )
         return self
@@ -152,7 +165,7 @@ class Table:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, matching columns by name. Returns them as they are now stored."""
         load_id = uuid4().hex
-        self._insert(rows, load_id)
+        self._insert(self.layout.regrouped(rows), load_id)
         stored = self.spark.table(self.name).where(F.col(LOAD_ID) == load_id)
         return stored.select(self.layout.schema.names)
 
@@ -168,18 +181,21 @@ class Table:
 
     def replace(self, rows: DataFrame, days: Days = None) -> None:
         """Make ``rows`` the whole content of the given days. A day without rows is emptied."""
-        self.rewrite(lambda _: rows, days)
+        self.rewrite(lambda _: self.layout.regrouped(rows), days)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Days:
         """Let each row replace all stored rows with its key, or insert it if there are none.
 
         The key must determine the day. Only the days of ``rows`` are rewritten; they are returned.
         """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            kept = stored.join(rows, list(key), "left_anti")
+            return kept.unionByName(self.layout.regrouped(rows))
+
         with cached(rows):
             days = self.layout.days_of(rows)
-            self.rewrite(
-                lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows), days
-            )
+            self.rewrite(merged, days)
         return days
 
     def rewrite(
@@ -187,6 +203,9 @@ class Table:
     ) -> None:
         """Replace the rows of the given days by ``change(rows)``, for all of them or for none.
 
+        The result is written without a shuffle, so a change that has one of its own should end in
+        ``Layout.regrouped``.
+
         The label is stored by the same statement that publishes the new rows. A change that must
         not be applied twice can therefore look for its label in ``last_rewrite``.
         """
@@ -214,29 +233,23 @@ class Table:
         """Rewrite as one load each day that many small appends have split into too many."""
         loads = Counter(part.day for part in self._partitions())
         if crowded := [day for day, count in loads.items() if count > max_per_day]:
-            self.rewrite(lambda rows: rows, crowded if self.layout.dated_by else None)
+            self.rewrite(self.layout.regrouped, crowded if self.layout.dated_by else None)
 
     def _insert(self, rows: DataFrame, load_id: str) -> None:
         layout = self.layout
         columns = [F.col(field.name).cast(field.dataType) for field in layout.file_schema]
         if layout.dated_by:
-            rows = self._spread_days(rows.select(*columns, layout.day().alias(layout.day_column)))
-        else:
-            rows = rows.select(*columns)
+            columns.append(layout.day().alias(layout.day_column))
+        rows = rows.select(*columns)
+        if layout.small_days:
+            # Going by size, Spark would leave the files of all days to a single task.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, layout.day_column)
         rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         # The partitions are new, so nothing is overwritten. A dynamic overwrite is asked for
         # because it stages its files apart, where no later job can commit those of a killed one.
         ordered = rows.sortWithinPartitions(*layout.partition_columns, *layout.sorted_by)
         ordered.write.insertInto(self.name, overwrite=True)
 
-    def _spread_days(self, rows: DataFrame) -> DataFrame:
-        day = self.layout.day_column
-        if self.layout.small_days:
-            # Going by size, Spark would leave the files of all days to a single task.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, day)
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        return rows.hint("rebalance", day)
-
     def _drop(self, partitions: Sequence[_Partition]) -> None:
         specs = []
         for part in partitions:

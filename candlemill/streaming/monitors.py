@@ -4,6 +4,7 @@ Each job keeps a stored table current and returns its running query.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,18 +87,18 @@ def track_sessions(
             new = seen.unstored(delivered, BAR_KEY, days)
             if days and sessions.last_rewrite() != label:
                 in_reach = [day for day in sessions.days() if days[0] - day < DAY + pause]
-                pieces = _session_pieces(new, pause)
-                sessions.rewrite(
-                    lambda stored: _join_sessions(stored.unionByName(pieces), pause),
-                    in_reach,
-                    label,
-                )
+                sessions.rewrite(partial(_extend_sessions, bars=new, pause=pause), in_reach, label)
             seen.append(new)
         seen.merge_loads()
 
     return run.start(bars.select(*BAR_KEY), apply)
 
 
+def _extend_sessions(sessions: DataFrame, bars: DataFrame, pause: timedelta) -> DataFrame:
+    pieces = sessions.unionByName(_session_pieces(bars, pause))
+    return FEED_SESSIONS.regrouped(_join_sessions(pieces, pause))
+
+
 def _session_pieces(bars: DataFrame, pause: timedelta) -> DataFrame:
     """Bars in one bucket as wide as the pause share a session, so the calendar bounds pieces."""
     pieces = bars.groupBy("symbol", bucket_start("timestamp", pause)).agg(
@@ -182,8 +183,7 @@ def find_out_of_order_bars(
     def apply(batch: DataFrame, label: str) -> None:
         with cached(batch):
             if state.last_rewrite() != label:
-                behind = _bars_behind(batch, state.read(), tolerance)
-                with cached(behind):
+                with cached(_bars_behind(batch, state.read(), tolerance)) as behind:
                     findings.append(findings.unstored(behind, VERSION_KEY))
             fold(state, newest(batch), newest, label)
         findings.merge_loads()

@@ -22,7 +22,7 @@ def stream_ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the five topics into an empty hot table, quarantining what cannot be decoded."""
     warehouse = Warehouse.scratch(spark)
     hot, quarantine = warehouse.table(HOT_BARS), warehouse.table(REJECTED_MESSAGES)
-    messages = Dataset(spark, folder).stream("bar_messages")
+    messages = Dataset(spark, folder).stream("bar_messages", in_portions=True)
     ingest_bars(messages, hot, quarantine, _until_drained(spark)).awaitTermination()
     return hot.read()
 

@@ -1,7 +1,11 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from candlemill import cli
 from candlemill.markets import CRYPTO, MARKET
+from candlemill.queries import ready_made_queries
 from candlemill.sources import layouts
 from candlemill.streaming import live
 from tests import odd_market
@@ -66,3 +70,9 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
 def test_bad_arguments_are_refused_before_spark_starts(command):
     with pytest.raises(SystemExit):
         cli.main(command.split())
+
+
+def test_every_ready_made_query_is_documented():
+    page = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    listed = re.findall(r"^\| `(\w+)`", page, re.MULTILINE)
+    assert sorted(listed) == sorted(ready_made_queries())
