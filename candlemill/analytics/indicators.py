@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.measures import is_positive
 from candlemill.functions.times import HOUR, bucket_start
-from candlemill.operators.bars import closes_by, current_closes
+from candlemill.operators.bars import by_symbol_in_time, closes_by, current_closes
 from candlemill.operators.days import daily_closes, summarize_days
-from candlemill.operators.series import Slicing
 from candlemill.operators.smoothing import Recurrence, with_exponential_averages, with_recurrences
 from candlemill.operators.staging import stage
 from candlemill.operators.swings import swing_points
@@ -63,8 +62,8 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
         weight = other * (1 - own) / (other - own)
         return F.col(signal_ema) + weight * (F.col(name) - F.col(signal_ema))
 
-    slicing = Slicing.of(bars, "timestamp")
-    averages = with_exponential_averages(current_closes(bars), ["symbol"], slicing, "close", rates)
+    slicing = by_symbol_in_time(bars)
+    averages = with_exponential_averages(current_closes(bars), slicing, "close", rates)
     return averages.select(
         "symbol",
         "timestamp",
@@ -115,7 +114,7 @@ def strength_and_range(bars: DataFrame, period: int = 14) -> DataFrame:
 
 def price_swings(bars: DataFrame, fall: float = 0.97, rise: float = 1.03) -> DataFrame:
     """The peaks and troughs of each symbol's closes between moves by the given factors."""
-    return swing_points(current_closes(bars), Slicing.of(bars, "timestamp"), fall, rise)
+    return swing_points(current_closes(bars), by_symbol_in_time(bars), fall, rise)
 
 
 def crossover_backtest(

@@ -20,7 +20,7 @@ def breadth(bars: DataFrame, feed: Feed) -> DataFrame:
         F.count_if(change < 0).alias("decliners"),
         F.count_if(change == 0).alias("unchanged"),
     )
-    medians = exact_medians(returns, group, Slicing.of(returns, "return_pct"))
+    medians = exact_medians(returns, Slicing.of(returns, group, "return_pct"))
     days = counts.join(medians.withColumnRenamed("median", "median_return"), group)
     so_far = Window.partitionBy("category").orderBy("trade_day")
     net = F.col("advancers") - F.col("decliners")

@@ -18,9 +18,14 @@ from candlemill.functions.times import (
     utc_date,
 )
 from candlemill.operators.asof import as_of_join
-from candlemill.operators.bars import candles, closes_by, current_bars, with_finite_measures
+from candlemill.operators.bars import (
+    by_symbol_in_time,
+    candles,
+    closes_by,
+    current_bars,
+    with_finite_measures,
+)
 from candlemill.operators.days import summarize_days
-from candlemill.operators.series import Slicing
 from candlemill.operators.staging import stage
 
 
@@ -86,7 +91,7 @@ def overnight_gaps(bars: DataFrame) -> DataFrame:
 def prices_at_polls(polls: DataFrame, bars: DataFrame, max_age: timedelta = DAY) -> DataFrame:
     """For every poll, the last usable close that was complete by then, a minute after its start."""
     moments = polls.select("symbol", "polled_at", shifted("polled_at", -MINUTE).alias("timestamp"))
-    slicing = Slicing.of(moments.select("timestamp").union(bars.select("timestamp")), "timestamp")
+    slicing = by_symbol_in_time(moments.unionByName(bars, allowMissingColumns=True))
     closes = current_bars(bars.where(is_positive("close"))).select("symbol", "timestamp", "close")
-    matched = as_of_join(moments.distinct(), closes, ["symbol"], slicing, max_age - MINUTE)
+    matched = as_of_join(moments.distinct(), closes, slicing, max_age - MINUTE)
     return matched.selectExpr("symbol", "polled_at", "event.timestamp AS bar_at", "event.close")

@@ -48,13 +48,12 @@ MINUTE_GRID_FILL = f"""
 """
 
 POINT_IN_TIME_PRICES = f"""
-    SELECT poll.symbol, polled_at, max(timestamp) AS bar_at,
-        last(close ORDER BY timestamp, seq) AS close
+    SELECT poll.symbol, polled_at,
+        if(timestamp >= polled_at - INTERVAL 24 HOURS, timestamp, NULL) AS bar_at,
+        if(bar_at IS NULL, NULL, bar.close) AS close
     FROM (SELECT DISTINCT symbol, polled_at FROM quote_polls) poll
-    LEFT JOIN (FROM hot_bars WHERE {positive("close")}) bar ON poll.symbol = bar.symbol
-        AND epoch_us(timestamp) >= epoch_us(polled_at) - 86400000000
-        AND epoch_us(timestamp) <= epoch_us(polled_at) - 60000000
-    GROUP BY ALL
+    ASOF LEFT JOIN {current(f"(FROM hot_bars WHERE {positive('close')})")} bar
+        ON poll.symbol = bar.symbol AND polled_at - INTERVAL 1 MINUTE >= timestamp
 """
 
 RESAMPLE_BARS = f"""

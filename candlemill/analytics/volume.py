@@ -12,18 +12,16 @@ from candlemill.operators.series import Slicing, running_sums
 
 def running_vwap(bars: DataFrame) -> DataFrame:
     """For every bar, the volume and volume-weighted typical price of its symbol's day so far."""
-    is_usable = is_positive("high", "low", "close") & is_nonnegative("volume")
-    usable = current_bars(bars).where(is_usable)
+    day = utc_date("timestamp").alias("day")
     typical_price = (F.col("high") + F.col("low") + F.col("close")) / 3
-    trades = usable.select(
-        "symbol",
-        "timestamp",
-        utc_date("timestamp").alias("day"),
-        "volume",
-        (typical_price * F.col("volume")).alias("value"),
+    value = (typical_price * F.col("volume")).alias("value")
+    trades = (
+        current_bars(bars)
+        .where(is_positive("high", "low", "close") & is_nonnegative("volume"))
+        .select("symbol", day, "timestamp", "volume", value)
     )
-    slicing = Slicing.of(bars, "timestamp")
-    sums = running_sums(trades, ["symbol", "day"], slicing, cum_volume="volume", cum_value="value")
+    slicing = Slicing.of(bars.select("symbol", day, "timestamp"), ["symbol", "day"], "timestamp")
+    sums = running_sums(trades, slicing, cum_volume="volume", cum_value="value")
     vwap = F.try_divide("cum_value", "cum_volume").alias("vwap")
     return sums.select("symbol", "timestamp", "cum_volume", vwap)
 

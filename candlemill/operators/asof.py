@@ -1,6 +1,5 @@
 """The as-of join: for each row, the latest row of another table that is not after it."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,11 +10,7 @@ from candlemill.operators.series import Slicing, running_maxima
 
 
 def as_of_join(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    slicing: Slicing,
-    tolerance: timedelta,
+    probes: DataFrame, events: DataFrame, slicing: Slicing, tolerance: timedelta
 ) -> DataFrame:
     """Give every probe the struct ``event``: its key's latest event at or before its own time.
 
@@ -23,11 +18,11 @@ def as_of_join(
     time. ``event`` is null if there is none within ``tolerance``. The sides are merged into one
     series, so no probe is ever paired with more than one event.
     """
-    time = slicing.order
+    keys, time = slicing.keys, slicing.order
     event = F.struct(time, *events.drop(*keys, time).columns)
     offered = events.select(*keys, time, event.alias("_own"))
     merged = probes.unionByName(offered, allowMissingColumns=True)
-    matched = running_maxima(merged, keys, slicing, _latest="_own").where(F.col("_own").isNull())
+    matched = running_maxima(merged, slicing, _latest="_own").where(F.col("_own").isNull())
     latest = F.col("_latest")
     is_recent = micros_between(latest[time], time) <= micros(tolerance)
     return matched.select(*probes.columns, F.when(is_recent, latest).alias("event"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.columns import ColumnOrName
 from candlemill.functions.measures import finite_or_null, is_positive
 from candlemill.functions.times import instant
+from candlemill.operators.series import Slicing
 from candlemill.schemas import BAR, BAR_KEY, MEASURES
 
 
@@ -45,6 +46,11 @@ def current_closes(bars: DataFrame) -> DataFrame:
     return current_bars(bars).where(is_positive("close")).select("symbol", "timestamp", "close")
 
 
+def by_symbol_in_time(bars: DataFrame) -> Slicing:
+    """The slicing of each symbol's bars in timestamp order."""
+    return Slicing.of(bars, ["symbol"], "timestamp")
+
+
 def unified_bars(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The last version of every bar in any of the named tables, with its ``origin``.
 

@@ -1,14 +1,15 @@
 """Ordered calculations on series that are too long for one task.
 
-A window over a whole series sends all its rows to one task. Here the order column is first cut
-at its quantiles, so that no slice holds more than a small share of the table whatever the keys
-are. Windows run within a key's slices, and only a few rows per slice meet to link them. Results
-are those of a window over the whole series, wherever the cuts fall.
+A window over a whole series sends all its rows to one task. Here each long series is first cut at
+the quantiles of the order column, so that no slice holds more than a small share of the table.
+Windows run within the slices, and only a few rows per slice meet to link them. Results are those
+of a window over the whole series, wherever the cuts fall.
 
 Keys and order values must not be null.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -21,68 +22,82 @@ from candlemill.functions.columns import ColumnOrName, all_of
 from candlemill.session import shuffle_partitions
 
 SLICE = "_slice"
-MIN_SLICES = 32
+
+# A long series gets a slice per shuffle partition, within these bounds.
+MIN_SLICES = 128
+MAX_SLICES = 8192
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Ascending cuts through a numeric or timestamp column, which orders the series."""
+    """How rows form series, and where those are cut.
+
+    ``order`` is a numeric or timestamp column and ``cuts`` are ascending values of it. Only the
+    series whose keys hash to one of ``long_series`` are cut; all of them if that is None.
+    """
 
+    keys: tuple[str, ...]
     order: str
     cuts: tuple[float, ...]
+    long_series: tuple[int, ...] | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: str) -> Self:
-        """Cuts that split the rows about evenly, from one pass over the order column.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
+        """Find the long series and even cuts, in one pass over the keys and the order column.
 
-        They serve just as well for any subset of the rows, so take them from the plain input.
+        The result serves just as well for any subset of the rows, so take it from the plain input.
         """
-        slices = max(MIN_SLICES, shuffle_partitions(rows.sparkSession))
+        slices = min(max(shuffle_partitions(rows.sparkSession), MIN_SLICES), MAX_SLICES)
         shares = [step / slices for step in range(1, slices)]
-        positions = rows.select(F.col(order).cast("double"))
-        quantiles = positions.approxQuantile(order, shares, relativeError=0.25 / slices)
-        return cls(order, tuple(sorted(set(filter(math.isfinite, quantiles)))))
+        sketched = rows.select(F.col(order).cast("double"), F.hash(*keys)).toDF("order", "hash")
+        cuts, hashes = sketched.approxQuantile(sketched.columns, shares, 0.25 / slices)
+        # A series with more than a slice or two of rows takes up several quantiles of the hashes.
+        long_series = [int(value) for value, count in Counter(hashes).items() if count > 1]
+        distinct_cuts = sorted(set(filter(math.isfinite, cuts)))
+        return cls(tuple(keys), order, tuple(distinct_cuts), tuple(long_series))
+
+    @property
+    def slice_keys(self) -> list[str]:
+        return [*self.keys, SLICE]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, which never falls as the order value rises."""
+        """Add the column ``SLICE``, which within a series never falls as the order value rises."""
         splits = [-math.inf, *(self.cuts or [0.0]), math.inf]
         search = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
         found = search.transform(rows.withColumn("_position", F.col(self.order).cast("double")))
-        # Declared non-null, or a join on the slice would repeat the search in a null filter.
-        number = F.coalesce(F.col("_bucket").cast("int"), F.lit(0))
-        return found.select(*rows.columns, number.alias(SLICE))
+        number = F.col("_bucket").cast("int")
+        if self.long_series is not None:
+            number = F.when(F.hash(*self.keys).isin(*self.long_series), number)
+        return found.select(*rows.columns, F.coalesce(number, F.lit(0)).alias(SLICE))
 
-    def window(self, keys: Sequence[str]) -> WindowSpec:
+    def within_slice(self) -> WindowSpec:
         """The ordered window over one slice of one series."""
-        return Window.partitionBy(*keys, SLICE).orderBy(self.order)
+        return Window.partitionBy(*self.slice_keys).orderBy(self.order)
 
+    def across_slices(self) -> WindowSpec:
+        """For a table with one row per slice: the ordered window over a series' slices."""
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
 
-def earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    """For a table with one row per key and slice: the window over a key's earlier slices."""
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    def earlier_slices(self) -> WindowSpec:
+        return self.across_slices().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_sums(
-    rows: DataFrame, keys: Sequence[str], slicing: Slicing, **values: ColumnOrName
-) -> DataFrame:
+def running_sums(rows: DataFrame, slicing: Slicing, **values: ColumnOrName) -> DataFrame:
     """Add, for each value, its sum over the series up to this row and its ties."""
 
     def add(before: Column, within: Column) -> Column:
         return F.coalesce(before + within, before, within)
 
-    return _running(rows, keys, slicing, values, F.sum, add)
+    return _running(rows, slicing, values, F.sum, add)
 
 
-def running_maxima(
-    rows: DataFrame, keys: Sequence[str], slicing: Slicing, **values: ColumnOrName
-) -> DataFrame:
+def running_maxima(rows: DataFrame, slicing: Slicing, **values: ColumnOrName) -> DataFrame:
     """Add, for each value, its maximum over the series up to this row and its ties."""
-    return _running(rows, keys, slicing, values, F.max, F.greatest)
+    return _running(rows, slicing, values, F.max, F.greatest)
 
 
 def _running(
     rows: DataFrame,
-    keys: Sequence[str],
     slicing: Slicing,
     values: Mapping[str, ColumnOrName],
     aggregate: Callable[[ColumnOrName], Column],
@@ -90,32 +105,32 @@ def _running(
 ) -> DataFrame:
     sliced = slicing.apply(rows)
     within = sliced.withColumns(
-        {name: aggregate(value).over(slicing.window(keys)) for name, value in values.items()}
+        {name: aggregate(value).over(slicing.within_slice()) for name, value in values.items()}
     )
-    before = sliced.groupBy(*keys, SLICE).agg(
+    before = sliced.groupBy(slicing.slice_keys).agg(
         *[
-            aggregate(aggregate(value)).over(earlier_slices(keys)).alias(f"_before_{name}")
+            aggregate(aggregate(value)).over(slicing.earlier_slices()).alias(f"_before_{name}")
             for name, value in values.items()
         ]
     )
     totals = [combine(F.col(f"_before_{name}"), F.col(name)).alias(name) for name in values]
-    return within.join(before, [*keys, SLICE]).select(*rows.columns, *totals)
+    return within.join(before, slicing.slice_keys).select(*rows.columns, *totals)
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], slicing: Slicing, value: str, reach: int, keep: Column
+    rows: DataFrame, slicing: Slicing, value: str, reach: int, keep: Column
 ) -> DataFrame:
     """Add ``nearby``: the values from ``reach`` rows before to as many after; null past the ends.
 
     Rows near the end of a slice lack neighbours there. They are done in a second window, which
-    gathers just the ``2 * reach`` rows at both ends of each of a key's slices. Only the rows for
+    gathers just the ``2 * reach`` rows at both ends of each of a series' slices. Only the rows for
     which ``keep`` holds are returned; most others are dropped before that second shuffle.
     """
-    in_slice = slicing.window(keys)
-    nearby = F.array(*[F.lead(value, step).over(in_slice) for step in range(-reach, reach + 1)])
+    window = slicing.within_slice()
+    nearby = F.array(*[F.lead(value, step).over(window) for step in range(-reach, reach + 1)])
 
     def near_an_end(distance: int) -> Column:
-        before, after = (shift(SLICE, distance).over(in_slice) for shift in (F.lag, F.lead))
+        before, after = (shift(slicing.order, distance).over(window) for shift in (F.lag, F.lead))
         return before.isNull() | after.isNull()
 
     marks = {"nearby": nearby, "_short": near_an_end(reach), "_edge": near_an_end(2 * reach)}
@@ -126,16 +141,12 @@ def with_neighbours(
 
 
 def _gather_edges(rows: DataFrame, at_edge: Column) -> DataFrame:
-    """Move the rows at the edges of a key's slices into one slice of their own."""
+    """Move the rows at the edges of a series' slices into one slice of their own."""
     return rows.withColumn(SLICE, F.when(at_edge, -1).otherwise(F.col(SLICE)))
 
 
 def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slicing: Slicing,
-    values: Sequence[str],
-    min_length: int = 1,
+    rows: DataFrame, slicing: Slicing, values: Sequence[str], min_length: int = 1
 ) -> DataFrame:
     """The maximal runs of consecutive rows with equal values; null equals null.
 
@@ -144,51 +155,63 @@ def runs(
     within a series.
     """
     singles = slicing.apply(rows).select(
-        *keys,
-        SLICE,
+        *slicing.slice_keys,
         *values,
         F.col(slicing.order).alias("run_first"),
         F.col(slicing.order).alias("run_last"),
         F.lit(1).alias("run_length"),
         F.lit(None).cast(rows.schema[slicing.order].dataType).alias("run_next"),
     )
-    long_enough = F.col("run_length") >= min_length
-    # Only the first and the last run of a slice can go on in another, so only those are gathered.
-    at_edge = (F.col("_run") == 1) | F.col("run_next").isNull()
-    in_slices = _join_runs(singles, keys, values).where(at_edge | long_enough)
-    gathered = _gather_edges(in_slices, at_edge)
-    return _join_runs(gathered, keys, values).where(long_enough).drop(SLICE, "_run")
+    in_slices = _join_pieces(singles, slicing, values, min_length)
+    joined = _join_pieces(_gather_edges(in_slices, _may_go_on()), slicing, values, min_length)
+    return joined.where(F.col("run_length") >= min_length).drop(SLICE, "_run")
+
 
+def _may_go_on() -> Column:
+    """Only the first and the last run of a slice can go on in another."""
+    return (F.col("_run") == 1) | F.col("run_next").isNull()
 
-def _join_runs(pieces: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+
+def _join_pieces(
+    pieces: DataFrame, slicing: Slicing, values: Sequence[str], min_length: int
+) -> DataFrame:
     """Within a slice, join each piece to the one before if that is equal and not known to end."""
-    window = Window.partitionBy(*keys, SLICE).orderBy("run_first")
+    window = Window.partitionBy(*slicing.slice_keys).orderBy("run_first")
     open_ended = F.lag(F.col("run_next").isNull(), default=False).over(window)
     equal = all_of(F.col(name).eqNullSafe(F.lag(name).over(window)) for name in values)
-    linked = pieces.withColumns(
-        {
-            "_starts": ~(open_ended & equal),
-            "run_next": F.coalesce("run_next", F.lead("run_first").over(window)),
-        }
-    )
-    numbered = linked.withColumn("_run", F.count_if("_starts").over(window))
-    return numbered.groupBy(*keys, SLICE, "_run", *values).agg(
-        F.min("run_first").alias("run_first"),
-        F.max("run_last").alias("run_last"),
-        F.sum("run_length").alias("run_length"),
-        F.max_by("run_next", "run_first").alias("run_next"),
+    links = {
+        "_starts": ~(open_ended & equal),
+        "run_next": F.coalesce("run_next", F.lead("run_first").over(window)),
+    }
+    places = {
+        "_run": F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        "_alone": F.col("_starts") & F.lead("_starts", default=True).over(window),
+    }
+    is_wanted = _may_go_on() | (F.col("run_length") >= min_length)
+    return (
+        pieces.withColumns(links)
+        .withColumns(places)
+        .where(is_wanted | ~F.col("_alone"))
+        .groupBy(*slicing.slice_keys, "_run", *values)
+        .agg(
+            F.min("run_first").alias("run_first"),
+            F.max("run_last").alias("run_last"),
+            F.sum("run_length").alias("run_length"),
+            F.max_by("run_next", "run_first").alias("run_next"),
+        )
+        .where(is_wanted)
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], slicing: Slicing) -> DataFrame:
-    """The ``median`` of the order column per key: the middle value, or the mean of the middle two.
+def exact_medians(rows: DataFrame, slicing: Slicing) -> DataFrame:
+    """Each series' ``median`` order value: the middle one, or the mean of the middle two.
 
-    Unlike the built-in ``median`` it never holds all values of a key in one place.
+    Unlike the built-in ``median`` it never holds all values of a long series in one place.
     """
-    value = slicing.order
+    keys, value = list(slicing.keys), slicing.order
     tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    placed = running_sums(tallies, keys, slicing, _through="_ties").join(sizes, list(keys))
+    sizes = rows.groupBy(keys).agg(F.count("*").alias("_size"))
+    placed = running_sums(tallies, slicing, _through="_ties").join(sizes, keys)
     below, above = F.col("_through") - F.col("_ties"), F.col("_size") - F.col("_through")
     middle = placed.where(2 * F.greatest(below, above) <= F.col("_size"))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    return middle.groupBy(keys).agg(F.avg(value).alias("median"))

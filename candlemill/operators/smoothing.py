@@ -70,7 +70,7 @@ def with_recurrences(
 
 
 def with_exponential_averages(
-    rows: DataFrame, keys: Sequence[str], slicing: Slicing, value: str, rates: Mapping[str, float]
+    rows: DataFrame, slicing: Slicing, value: str, rates: Mapping[str, float]
 ) -> DataFrame:
     """Add averages that start at a series' first value and move toward each new one by a rate.
 
@@ -78,7 +78,7 @@ def with_exponential_averages(
     ``(1 - rate) ** n * average + gain``. That is a recurrence over the slices, and its solution
     tells each slice where to start.
     """
-    piece = [*keys, SLICE]
+    keys, piece = slicing.keys, slicing.slice_keys
     # The join below implies this filter for one of its sides. With it on both they share a shuffle.
     sliced = slicing.apply(rows.where(all_of(F.col(key).isNotNull() for key in keys)))
 
@@ -93,7 +93,7 @@ def with_exponential_averages(
         .agg(F.count("*").alias("_rows"), F.max_by(value, "_age").alias("_first"), *gains)
     )
 
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    by_slice = slicing.across_slices()
     across = {
         f"_entry_{name}": Recurrence(
             F.pow(1 - rate, F.lag("_rows", default=0).over(by_slice)),
@@ -103,7 +103,7 @@ def with_exponential_averages(
     }
     entries = with_recurrences(effects, keys, SLICE, across).select(*piece, *across)
 
-    opens_slice = F.row_number().over(slicing.window(keys)) == 1
+    opens_slice = F.row_number().over(slicing.within_slice()) == 1
     within = {
         name: Recurrence(
             F.lit(1 - rate),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.operators.series import SLICE, Slicing, earlier_slices, running_sums
+from candlemill.operators.series import SLICE, Slicing, running_sums
 from candlemill.operators.shipping import ship_with_tasks
 from candlemill.sources.scratch import materialize
 
@@ -32,10 +32,10 @@ _SWING_SCHEMA = "symbol string, kind string, at long, close double, confirmed_at
 
 
 def swing_points(closes: DataFrame, slicing: Slicing, fall: float, rise: float) -> DataFrame:
-    """The confirmed extremes among positive closes that are unique by symbol and timestamp."""
+    """The confirmed extremes among positive closes, unique and sliced by symbol and timestamp."""
     if not 0 < fall < 1 < rise:
         raise ValueError("expected 0 < fall < 1 < rise")
-    stretches = _stretches(_relevant_bars(closes, slicing, fall, rise))
+    stretches = _stretches(_relevant_bars(closes, slicing, fall, rise), slicing)
     walked = (
         stretches.repartition("symbol", "stretch")
         .sortWithinPartitions("symbol", "stretch", "at")
@@ -50,7 +50,7 @@ def swing_points(closes: DataFrame, slicing: Slicing, fall: float, rise: float)
             F.timestamp_micros("confirmed_at").alias("confirmed_at"),
         )
     )
-    numbered = running_sums(swings, ["symbol"], slicing, swing_no=F.lit(1))
+    numbered = running_sums(swings, slicing, swing_no=F.lit(1))
     return numbered.select("symbol", "swing_no", "kind", "timestamp", "close", "confirmed_at")
 
 
@@ -67,7 +67,7 @@ def _relevant_bars(closes: DataFrame, slicing: Slicing, fall: float, rise: float
     height, low = F.col("close"), F.col("low")
     if not _anchors_rise(fall, rise):
         height, fall, rise = -height, rise, fall
-    so_far = slicing.window(["symbol"])
+    so_far = slicing.within_slice()
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     # Such a bar also confirms the low, unless the two moves are equal and rounding says otherwise.
     lift = F.struct("timestamp", (height > low * rise).alias("confirms_low"))
@@ -85,10 +85,10 @@ def _relevant_bars(closes: DataFrame, slicing: Slicing, fall: float, rise: float
     )
 
 
-def _stretches(bars: DataFrame) -> DataFrame:
+def _stretches(bars: DataFrame, slicing: Slicing) -> DataFrame:
     """Give each bar the slice of the last anchor. An anchor also ends the stretch before it."""
     anchored_slice = F.when(F.max("anchor").isNotNull(), F.col(SLICE))
-    last_anchored = F.max(anchored_slice).over(earlier_slices(["symbol"]))
+    last_anchored = F.max(anchored_slice).over(slicing.earlier_slices())
     entering = F.coalesce(last_anchored, F.lit(_FIRST_STRETCH))
     entries = bars.groupBy("symbol", SLICE).agg(entering.alias("entering"))
     stretches = (

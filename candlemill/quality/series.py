@@ -1,6 +1,7 @@
 """Faults that show in a symbol's series: gaps, stalls, bad ticks and changes of category."""
 
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,19 @@ from candlemill.functions.times import (
     session_minute,
 )
 from candlemill.markets import SESSION_OPEN
-from candlemill.operators.bars import current_bars, current_closes, with_finite_measures
+from candlemill.operators.bars import (
+    by_symbol_in_time,
+    current_bars,
+    current_closes,
+    with_finite_measures,
+)
 from candlemill.operators.series import Slicing, runs, with_neighbours
 from candlemill.schemas import MEASURES
 
 LIVE_WITHIN = 15 * MINUTE
 
 _WORD_BITS = 60
-_SESSION_WORDS = -(-SESSION_MINUTES // _WORD_BITS)
+_SESSION_WORDS = ceil(SESSION_MINUTES / _WORD_BITS)
 
 
 def feed_status(
@@ -64,6 +70,7 @@ def session_gaps(bars: DataFrame) -> DataFrame:
     chart = F.concat(F.lit("1"), F.substring(digits, 1, SESSION_MINUTES), F.lit("1"))
     sessions = minutes.groupBy("symbol", "session_date").agg(chart.cast("binary").alias("chart"))
 
+    # A gap starts where a covered minute is followed by one that is not.
     every_minute = F.explode(F.sequence(F.lit(0), F.lit(SESSION_MINUTES - 1)))
     start = F.col("start")
     gaps = sessions.withColumn("start", every_minute).where(
@@ -84,7 +91,7 @@ def stale_runs(bars: DataFrame, min_deliveries: int = 3) -> DataFrame:
     """Stretches, in order of arrival, in which a symbol's feed repeated the very same bar."""
     content = ["timestamp", *MEASURES]
     deliveries = with_finite_measures(bars).select("seq", "symbol", *content).distinct()
-    repeats = runs(deliveries, ["symbol"], Slicing.of(bars, "seq"), content, min_deliveries)
+    repeats = runs(deliveries, Slicing.of(bars, ["symbol"], "seq"), content, min_deliveries)
     return repeats.select(
         "symbol",
         "timestamp",
@@ -96,7 +103,7 @@ def stale_runs(bars: DataFrame, min_deliveries: int = 3) -> DataFrame:
 
 def category_periods(bars: DataFrame) -> DataFrame:
     """When each symbol was filed under which category. Its last period has no ``valid_to``."""
-    periods = runs(current_bars(bars), ["symbol"], Slicing.of(bars, "timestamp"), ["category"])
+    periods = runs(current_bars(bars), by_symbol_in_time(bars), ["category"])
     return periods.select(
         "symbol",
         "category",
@@ -119,9 +126,8 @@ def price_spikes(bars: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFr
 
     # Few bars are far from even their most distant neighbour, and only they need a median.
     is_suspect = is_far_from(F.array_min("nearby"), F.array_max("nearby"))
-    slicing = Slicing.of(bars, "timestamp")
     return (
-        with_neighbours(current_closes(bars), ["symbol"], slicing, "close", reach, is_suspect)
+        with_neighbours(current_closes(bars), by_symbol_in_time(bars), "close", reach, is_suspect)
         .withColumn("nearby", F.sort_array(F.array_compact("nearby")))
         .withColumn("median_close", F.get("nearby", ((count - 1) / 2).cast("int")))
         .where((count >= 3) & is_far_from(median, median))

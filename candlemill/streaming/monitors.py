@@ -194,9 +194,8 @@ def find_out_of_order_bars(
 def _bars_behind(batch: DataFrame, newest_before: DataFrame, tolerance: timedelta) -> DataFrame:
     """Each symbol's state enters as a delivery before all others, which is never behind."""
     earlier = newest_before.withColumn("seq", F.lit(_LEAST_SEQ))
-    judged = running_maxima(
-        batch.unionByName(earlier), ["symbol"], Slicing.of(batch, "seq"), newest_seen="timestamp"
-    )
+    slicing = Slicing.of(batch, ["symbol"], "seq")
+    judged = running_maxima(batch.unionByName(earlier), slicing, newest_seen="timestamp")
     lag = micros_between("timestamp", "newest_seen")
     whole_seconds = F.call_function("div", lag, F.lit(1_000_000))
     return judged.where(lag > micros(tolerance)).withColumn("behind_seconds", whole_seconds)

@@ -90,5 +90,6 @@ def test_swing_points_of_series_that_hover_around_the_thresholds(spark, slice_mi
     }
     rows = [(symbol, *point) for symbol, points in series.items() for point in points]
     closes = frame(spark, rows, "symbol string, timestamp timestamp, close double")
-    slicing = Slicing("timestamp", tuple(cut.timestamp() for cut in moments[::slice_minutes]))
+    cuts = tuple(cut.timestamp() for cut in moments[::slice_minutes])
+    slicing = Slicing(("symbol",), "timestamp", cuts)
     assert_same_rows(swing_points(closes, slicing, fall, rise), swings_by_hand(series, fall, rise))

@@ -33,7 +33,7 @@ CUTS = {
 
 @pytest.fixture(params=CUTS)
 def slicing(request):
-    return Slicing("n", CUTS[request.param])
+    return Slicing(("key",), "n", CUTS[request.param])
 
 
 def random_series(choices) -> dict[str, list[tuple]]:
@@ -56,7 +56,7 @@ def test_running_totals_skip_nulls(spark, slicing, operator, total):
         for place, row in enumerate(rows):
             seen = [value for *_, value in rows[: place + 1] if value is not None]
             expected.append((*row, total(seen) if seen else None))
-    assert_same_rows(operator(all_rows(spark, series), ["key"], slicing, total="value"), expected)
+    assert_same_rows(operator(all_rows(spark, series), slicing, total="value"), expected)
 
 
 def test_neighbours_reach_across_slices(spark, slicing):
@@ -65,7 +65,7 @@ def test_neighbours_reach_across_slices(spark, slicing):
         padded = [None] * 3 + [value for *_, value in rows] + [None] * 3
         expected += [(*row, padded[place : place + 7]) for place, row in enumerate(rows)]
     keep = F.array_max("nearby") > 85
-    found = with_neighbours(all_rows(spark, series), ["key"], slicing, "value", 3, keep)
+    found = with_neighbours(all_rows(spark, series), slicing, "value", 3, keep)
     assert_same_rows(found, [row for row in expected if max(filter(None, row[-1])) > 85])
 
 
@@ -80,7 +80,7 @@ def test_runs_are_joined_across_slices(spark, slicing, min_length):
             for run, next_start in zip(found, following)
             if len(run) >= min_length
         ]
-    found = runs(all_rows(spark, series), ["key"], slicing, ["value"], min_length)
+    found = runs(all_rows(spark, series), slicing, ["value"], min_length)
     assert_same_rows(found, expected)
 
 
@@ -92,7 +92,7 @@ def test_exponential_averages_carry_over_from_slice_to_slice(spark, slicing):
         slow = accumulate(values, lambda mean, value: mean + 0.001 * (value - mean))
         expected += [(*row, *means) for row, *means in zip(rows, fast, slow)]
     rates = {"fast": 0.5, "slow": 0.001}
-    found = with_exponential_averages(all_rows(spark, series), ["key"], slicing, "value", rates)
+    found = with_exponential_averages(all_rows(spark, series), slicing, "value", rates)
     assert_same_rows(found, expected)
 
 
@@ -102,7 +102,7 @@ def test_exact_medians_of_odd_even_and_tied_groups(spark, slicing):
     pairs = [(key, n) for key, values in groups.items() for n in values]
     rows = frame(spark, pairs, "key int, n long")
     expected = [(key, float(median(values))) for key, values in groups.items()]
-    assert_same_rows(exact_medians(rows, ["key"], slicing), expected)
+    assert_same_rows(exact_medians(rows, slicing), expected)
 
 
 def test_as_of_join_takes_the_latest_event_within_the_tolerance(spark):
@@ -121,12 +121,15 @@ def test_as_of_join_takes_the_latest_event_within_the_tolerance(spark):
                 latest[key, asked] = event[1:]
     asking = frame(spark, probes, "key string, time timestamp")
     offered = frame(spark, events, "key string, time timestamp, value double")
-    found = as_of_join(asking, offered, ["key"], Slicing.of(asking, "time"), tolerance)
+    found = as_of_join(asking, offered, Slicing.of(asking, ["key"], "time"), tolerance)
     expected = [(*probe, *latest[probe]) for probe in probes]
     assert_same_rows(found.select("key", "time", "event.*"), expected)
 
 
-def test_no_slice_is_large_even_if_the_rows_crowd_together(spark):
-    crowded = spark.range(20_000).select(F.expr("if(id % 3 = 0, id * id * id, id)").alias("n"))
-    sizes = Slicing.of(crowded, "n").apply(crowded).groupBy(SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 20_000 / 16
+def test_a_hot_series_is_cut_small_and_short_ones_are_left_whole(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 1000)) AS key", "if(id % 2 = 0, id * id * id, id) AS n"
+    )
+    slices = Slicing.of(rows, ["key"], "n").apply(rows).groupBy("key", SLICE).count().collect()
+    assert max(size for *_, size in slices) < 300
+    assert {number for key, number, _ in slices if key != "hot"} == {0}
