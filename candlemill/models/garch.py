@@ -33,7 +33,7 @@ _MAX_SHARE = 0.995
 _GRID_POINTS = 9
 _REFINEMENTS = 5
 _FIT_SCHEMA = (
-    "symbol string, forecast_date date, returns long,"
+    "symbol string, last_date date, returns long,"
     " omega double, alpha double, beta double, usual_volatility double, next_day_volatility double"
 )
 
@@ -58,7 +58,7 @@ class Garch(NamedTuple):
 
 
 def forecast_risk(bars: DataFrame, confidence: float = 0.99) -> DataFrame:
-    """Per symbol with an hourly return: its model, and its risk on the date after its last close.
+    """Per symbol with an hourly return: its model, and its risk on the day after ``last_date``.
 
     Volatilities are standard deviations of a day's log return. ``value_at_risk`` is the fraction
     of its value that a holding is not expected to lose on that day, at the given confidence.
@@ -74,7 +74,7 @@ def forecast_risk(bars: DataFrame, confidence: float = 0.99) -> DataFrame:
         .dropna()
         .groupBy("symbol")
         .agg(
-            F.date_add(utc_date(last_hour), 1).alias("forecast_date"),
+            utc_date(last_hour).alias("last_date"),
             F.pmod(F.unix_seconds(last_hour) / 3600, F.lit(24)).cast("int").alias("last_hour"),
             F.sort_array(F.collect_list(F.struct("hour", "change")))["change"].alias("changes"),
         )
@@ -113,13 +113,13 @@ def _fit_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([_fit_symbol(*row) for row in batch.itertuples(index=False)])
 
 
-def _fit_symbol(symbol: str, forecast_date: date, last_hour: int, changes: np.ndarray) -> dict:
+def _fit_symbol(symbol: str, last_date: date, last_hour: int, changes: np.ndarray) -> dict:
     limit = BAD_TICK_FACTOR * np.quantile(np.abs(changes), 0.95, method="lower")
     model = fit_garch(changes.clip(-limit, limit) if limit else changes)
     hours_left_today = 23 - last_hour
     return {
         "symbol": symbol,
-        "forecast_date": forecast_date,
+        "last_date": last_date,
         "returns": len(changes),
         "omega": model.omega,
         "alpha": model.alpha,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.measures import is_positive
-from candlemill.functions.times import MINUTE, bucket_start
+from candlemill.functions.times import EARLIEST, MINUTE, bucket_start, instant
 from candlemill.markets import FEEDS
 from candlemill.operators.bars import candles, current_bars, with_finite_measures
 from candlemill.operators.movers import day_ends, day_returns, merge_day_ends, rank_movers
@@ -156,7 +156,7 @@ def keep_range_alerts(
         F.col("low").alias("window_low"),
     )
     return keep_current(
-        ranges,
+        ranges.where(F.col("window_start") >= instant(EARLIEST)),
         run,
         summarize=widest,
         merge=widest,

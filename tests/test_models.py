@@ -172,7 +172,7 @@ def test_risk_rises_after_turmoil_but_not_after_an_old_bad_tick(spark):
     assert risk["bad tick"] == pytest.approx(risk["usual"], rel=0.35)
     assert (risk["flat"], found.alpha["brief"]) == (0, 0)
     assert "single" not in found.index
-    assert found.forecast_date["usual"] == day("2025-02-18")
+    assert found.last_date["usual"] == day("2025-02-17")
 
 
 def test_every_coin_gets_a_stationary_model(spark, folder):
