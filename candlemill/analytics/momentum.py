@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import is_weekday
+from candlemill.functions.times import is_trading_day
 from candlemill.markets import Feed
-from candlemill.operators.movers import by_side, open_to_close_returns, per_category, rank_movers
+from candlemill.operators.movers import (
+    by_side,
+    day_ends,
+    day_returns,
+    merge_day_ends,
+    open_to_close_returns,
+    per_category,
+    rank_movers,
+)
 from candlemill.operators.series import Slicing, exact_medians
+from candlemill.operators.staging import stage
 from candlemill.sources.scratch import materialize
 
 
@@ -27,6 +36,16 @@ def breadth(bars: DataFrame, feed: Feed) -> DataFrame:
     return days.withColumn("advance_decline_line", F.sum(net).over(so_far))
 
 
+def weekly_movers(bars: DataFrame, feed: Feed) -> DataFrame:
+    """The top movers from the first open to the last close of each week's trading days.
+
+    A week is ranked by the rules of a day, as if all its bars belonged to its Monday.
+    """
+    days = day_ends(stage(bars)).where(is_trading_day(feed, "trade_date"))
+    weeks = merge_day_ends(days.withColumn("trade_date", F.trunc("trade_date", "week")))
+    return rank_movers(day_returns(weeks), feed).withColumnRenamed("trade_day", "week_start")
+
+
 def mover_streaks(bars: DataFrame, feed: Feed, min_days: int = 2) -> DataFrame:
     """Runs of consecutive calendar dates on which a symbol stayed a top gainer or a top loser."""
     listed = by_side(rank_movers(open_to_close_returns(bars), feed))
@@ -45,7 +64,7 @@ def mover_streaks(bars: DataFrame, feed: Feed, min_days: int = 2) -> DataFrame:
 
 def follow_through(bars: DataFrame, feed: Feed) -> DataFrame:
     """How the movers of each category, side and rank did on their next trading day."""
-    returns = open_to_close_returns(bars).where(is_weekday("trade_day") | (not feed.weekdays_only))
+    returns = open_to_close_returns(bars).where(is_trading_day(feed, "trade_day"))
     following = F.lead("return_pct").over(Window.partitionBy("symbol").orderBy("trade_day"))
     events = by_side(rank_movers(returns.withColumn("next_return", following), feed))
     return events.groupBy("category", "side", "mover_rank").agg(

@@ -122,6 +122,13 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     return market.union(crypto)
 
 
+def weekly_top_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's five best and worst symbols per category, overnight moves included."""
+    data = Dataset(spark, folder)
+    market, crypto = (momentum.weekly_movers(data.history(feed), feed) for feed in FEEDS)
+    return market.union(crypto)
+
+
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """Each weekday's advancing and declining symbols per category, and the advance-decline line."""
     return momentum.breadth(Dataset(spark, folder).history(MARKET), MARKET)

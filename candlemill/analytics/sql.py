@@ -255,6 +255,23 @@ def _by_side(ranked: str) -> str:
     )"""
 
 
+def _weekly_movers(history: str, categories: str, last_weekday: int) -> str:
+    """Each bar is moved to its week's Monday, keeping its place through a new arrival number."""
+    moved = f"""(
+        SELECT * REPLACE (
+            row_number() OVER (ORDER BY timestamp, seq) AS seq,
+            timezone('UTC', date_trunc('week', timezone('UTC', timestamp))) AS timestamp
+        )
+        FROM {history} WHERE isodow({utc_date()}) <= {last_weekday}
+    )"""
+    return f"SELECT * RENAME (trade_day AS week_start) FROM {movers(moved, categories)}"
+
+
+WEEKLY_TOP_MOVERS = f"""
+    {_weekly_movers("market_history", MARKET, 5)}
+    UNION ALL {_weekly_movers("crypto_history", CRYPTO, 7)}
+"""
+
 MOVER_STREAKS = f"""
     SELECT symbol, side, min(trade_day) AS first_day, max(trade_day) AS last_day, count(*) AS days
     FROM (

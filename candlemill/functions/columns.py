@@ -22,11 +22,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def computed_once(value: Column) -> Column:
-    """The value as a generator. Spark would copy a plain expression into every filter on it."""
-    return F.explode_outer(F.array(value))
-
-
 def names_that_hold(conditions: dict[str, Column]) -> Column:
     """An array of the one-word names whose condition is true for the row; null if none is.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.columns import ColumnOrName, as_column
-from candlemill.markets import EXCHANGE_ZONE, SESSION_CLOSE, SESSION_OPEN
+from candlemill.markets import EXCHANGE_ZONE, SESSION_CLOSE, SESSION_OPEN, Feed
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -104,6 +104,10 @@ def is_weekday(day: ColumnOrName) -> Column:
     return F.weekday(day) < 5
 
 
+def is_trading_day(feed: Feed, day: ColumnOrName) -> Column:
+    return is_weekday(day) if feed.weekdays_only else F.lit(True)
+
+
 def calendar_periods(day: ColumnOrName) -> Column:
     """Three rows of ``period`` and ``period_start``: the date's day, week (from Monday), month."""
     starts = {"day": as_column(day), "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}

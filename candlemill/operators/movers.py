@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.columns import names_that_hold
 from candlemill.functions.measures import simple_return
-from candlemill.functions.times import is_weekday
+from candlemill.functions.times import is_trading_day
 from candlemill.markets import CATEGORIES, Feed
 from candlemill.operators.days import merge_days, summarize_days
 from candlemill.operators.ranking import top_and_bottom
@@ -60,7 +60,7 @@ def has_category(category: str) -> Column:
 def per_category(returns: DataFrame, *feeds: Feed) -> DataFrame:
     """One row for each of the feeds' categories that a symbol had on a day when the feed trades."""
     counts_in = {
-        category: has_category(category) & (is_weekday("trade_day") | (not feed.weekdays_only))
+        category: has_category(category) & is_trading_day(feed, "trade_day")
         for feed in feeds
         for category in feed.categories
     }

@@ -72,6 +72,12 @@ def missing_minute_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return series.session_gaps(Dataset(spark, folder).history(MARKET))
 
 
+def category_feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of a session in which no symbol of a market category has a bar."""
+    bars = Dataset(spark, folder).history(MARKET).where(F.col("category").isin(*MARKET.categories))
+    return series.session_gaps(bars, per="category")
+
+
 def stale_feed_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches in which the feed kept delivering the very same bar."""
     return series.stale_runs(Dataset(spark, folder).history(MARKET))

@@ -51,14 +51,14 @@ def feed_status(
     return symbols.withColumn("status", status)
 
 
-def session_gaps(bars: DataFrame) -> DataFrame:
-    """The runs of minutes without a bar, in every session in which a symbol has any bar.
+def session_gaps(bars: DataFrame, per: str = "symbol") -> DataFrame:
+    """The runs of minutes without a bar, per symbol or category, in sessions where it has any.
 
     A session's covered minutes are kept as bits of a few integers, so the bars are reduced to one
-    short row per symbol and session before anything is shuffled.
+    short row per group and session before anything is shuffled.
     """
     minutes = bars.where(in_session("timestamp")).select(
-        "symbol",
+        per,
         exchange_date("timestamp").alias("session_date"),
         session_minute("timestamp").alias("minute"),
     )
@@ -68,7 +68,7 @@ def session_gaps(bars: DataFrame) -> DataFrame:
     digits = F.concat(*[F.rpad(F.reverse(F.bin(word)), _WORD_BITS, "0") for word in words])
     # One digit per minute, between two covered ones that stand for the time outside the session.
     chart = F.concat(F.lit("1"), F.substring(digits, 1, SESSION_MINUTES), F.lit("1"))
-    sessions = minutes.groupBy("symbol", "session_date").agg(chart.cast("binary").alias("chart"))
+    sessions = minutes.groupBy(per, "session_date").agg(chart.cast("binary").alias("chart"))
 
     # A gap starts where a covered minute is followed by one that is not.
     every_minute = F.explode(F.sequence(F.lit(0), F.lit(SESSION_MINUTES - 1)))
@@ -79,7 +79,7 @@ def session_gaps(bars: DataFrame) -> DataFrame:
     end = F.position(F.lit("1"), F.col("chart").cast("string"), start + 2) - 2
     opening = F.unix_seconds(exchange_instant("session_date", SESSION_OPEN))
     return gaps.select(
-        "symbol",
+        per,
         "session_date",
         F.timestamp_seconds(opening + start * 60).alias("gap_start"),
         F.timestamp_seconds(opening + end * 60).alias("gap_end"),

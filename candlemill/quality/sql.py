@@ -5,6 +5,7 @@ from candlemill.sql_terms import (
     CATEGORIES,
     CRYPTO,
     DECODED_MESSAGES,
+    MARKET,
     MESSAGE_BARS,
     bucket,
     current,
@@ -107,24 +108,31 @@ BARS_BY_SESSION = f"""
     GROUP BY ALL
 """
 
-MISSING_MINUTE_GAPS = f"""
+
+def _session_gaps(per: str, condition: str = "true") -> str:
+    return f"""
     WITH covered AS (
-        SELECT DISTINCT symbol, CAST({new_york()} AS DATE) AS session_date, {bucket(1)} AS moment
-        FROM market_history WHERE {in_session()}
+        SELECT DISTINCT {per}, CAST({new_york()} AS DATE) AS session_date, {bucket(1)} AS moment
+        FROM market_history WHERE {in_session()} AND {condition}
     ), grid AS (
         SELECT *, timezone('America/New_York', session_date + to_minutes(570 + step)) AS moment
         FROM (
             SELECT *, unnest(range(390)) AS step
-            FROM (SELECT DISTINCT symbol, session_date FROM covered)
+            FROM (SELECT DISTINCT {per}, session_date FROM covered)
         )
     ), uncovered AS (
-        SELECT *, step - row_number() OVER (PARTITION BY symbol, session_date ORDER BY step) AS gap
-        FROM grid ANTI JOIN covered USING (symbol, moment)
+        SELECT *, step - row_number() OVER (PARTITION BY {per}, session_date ORDER BY step) AS gap
+        FROM grid ANTI JOIN covered USING ({per}, moment)
     )
-    SELECT symbol, session_date, min(moment) AS gap_start,
+    SELECT {per}, session_date, min(moment) AS gap_start,
         max(moment) + INTERVAL 1 MINUTE AS gap_end, count(*) AS missing_minutes
-    FROM uncovered GROUP BY symbol, session_date, gap
-"""
+    FROM uncovered GROUP BY {per}, session_date, gap
+    """
+
+
+MISSING_MINUTE_GAPS = _session_gaps("symbol")
+
+CATEGORY_FEED_OUTAGES = _session_gaps("category", f"category IN {MARKET}")
 
 STALE_FEED_RUNS = f"""
     SELECT symbol, timestamp, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS deliveries

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Jobs and streams run the same plans over and over, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -36,7 +38,7 @@ def local_settings(cores: int | None = None) -> dict[str, str]:
         "spark.ui.showConsoleProgress": "false",
         # Local folders are listed faster than a job to list them is started.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-        # Noting the Python line of every column expression triples the cost of building it.
+        # Noting the Python line of a column expression takes several more calls to the JVM.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
 
