@@ -1,6 +1,14 @@
 """The exact inputs and labels of the models, as DuckDB SQL. See ``candlemill.sql_terms``."""
 
-from candlemill.sql_terms import category_returns, closes, current, movers, positive, utc_date
+from candlemill.sql_terms import (
+    bucket,
+    category_returns,
+    closes,
+    current,
+    movers,
+    positive,
+    utc_date,
+)
 
 _CURRENT = current("market_history")
 _STOCKS = "market_history", "('stocks')"
@@ -51,3 +59,15 @@ STANDARDIZED_RETURNS = f"""
     WHERE change IS NOT NULL WINDOW own AS (PARTITION BY symbol)
     QUALIFY count(*) OVER own >= 20 AND min(change) OVER own < max(change) OVER own
 """
+
+# Squared hourly returns, without bad ticks, scaled from the time that they span to 24 hours.
+WHOLE_DAY_VARIANCES = f"""
+    SELECT symbol, trade_date, 86400 * sum(change ^ 2) / sum(elapsed) AS variance FROM (
+        SELECT symbol, {utc_date("step")} AS trade_date,
+            ln(close / lag(close) OVER series) AS change,
+            epoch(step) - epoch(lag(step) OVER series) AS elapsed
+        FROM {closes("crypto_history", bucket(60), "step")}
+        WINDOW series AS (PARTITION BY symbol ORDER BY step)
+    )
+    WHERE abs(change) < 1 GROUP BY ALL HAVING count(*) >= 4
+"""

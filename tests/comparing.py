@@ -42,11 +42,17 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(rows, key=order)
 
 
-def assert_same_rows(actual, expected, rel: float = 1e-9, abs: float = 1e-12) -> None:
+def assert_same_rows(actual, expected, rel_tol: float = 1e-9, abs_tol: float = 1e-12) -> None:
+    def same(a, b) -> bool:
+        if isinstance(a, float) and isinstance(b, float | int):
+            both_nan = math.isnan(a) and math.isnan(b)
+            return both_nan or math.isclose(a, b, rel_tol=rel_tol, abs_tol=abs_tol)
+        return a == b
+
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_same(a, b, rel, abs) for a, b in zip(got, wanted))
-        assert same, f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
+        agree = len(got) == len(wanted) and all(map(same, got, wanted))
+        assert agree, f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
     extra, lacking = actual[len(expected) :], expected[len(actual) :]
     assert not extra, f"{len(extra)} unexpected rows, such as {extra[0]}"
     assert not lacking, f"{len(lacking)} missing rows, such as {lacking[0]}"
@@ -84,10 +90,4 @@ def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
 def _sortable(value) -> tuple:
     if value is None:
         return (0,)
-    return (1,) if value != value else (2, value)
-
-
-def _same(a, b, rel: float, abs: float) -> bool:
-    if isinstance(a, float) and isinstance(b, float | int):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=abs) or (math.isnan(a) and math.isnan(b))
-    return a == b
+    return (1,) if isinstance(value, float) and math.isnan(value) else (2, value)

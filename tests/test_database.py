@@ -25,7 +25,7 @@ def test_instants_doubles_and_text_come_back_unchanged(spark):
     others = [bar(3, "2025-11-02", category="stocks "), bar(4, "2025-11-03")]
     table = DatabaseTable.scratch(spark).create()
     table.append(frame(spark, [*rows, *others, bar(5, "2025-11-02", "", NAN, "crypto_currency")]))
-    assert_same_rows(table.create().read(DAY, MARKET), rows, rel=0, abs=0)
+    assert_same_rows(table.create().read(DAY, MARKET), rows, rel_tol=0, abs_tol=0)
     assert_same_rows(table.read(DAY, CRYPTO), [bar(5, "2025-11-02", "", None, "crypto_currency")])
 
 

@@ -53,7 +53,7 @@ def test_macd_lines(spark, folder):
         return [(*row[:4], row[3] + row[4], row[3] + row[5]) for row in rows]
 
     found = rows_of(queries.ema_macd(spark, folder))
-    assert_same_rows(at_price_level(found), at_price_level(expected), rel=1e-12, abs=0)
+    assert_same_rows(at_price_level(found), at_price_level(expected), rel_tol=1e-12, abs_tol=0)
 
 
 def test_swing_points_of_the_crypto_history(spark, folder):

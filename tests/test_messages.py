@@ -125,7 +125,7 @@ def assert_decoded_as_by_hand(spark, payloads):
     reasons = [(seq, found) for seq, found in expected if isinstance(found, str)]
     assert_same_rows(rejected(decode(messages)).select("seq", "reason"), reasons)
     bars = [(seq, *found) for seq, found in expected if isinstance(found, tuple)]
-    assert_same_rows(bars_in(messages).drop("category", "sent_at"), bars, rel=0, abs=0)
+    assert_same_rows(bars_in(messages).drop("category", "sent_at"), bars, rel_tol=0, abs_tol=0)
 
 
 def test_well_formed_payloads_keep_their_values(spark):
@@ -180,7 +180,7 @@ def test_decoding_undoes_publishing_and_publishing_again_sends_nothing(spark, tm
     for _ in range(2):
         publish_quotes(frame(spark, rows, QUOTE_POLL), watchlist, broker)
     expected = [(at("2025-03-10 13:59:01"), 'É"', *measures, "etfs", polled_at)]
-    assert_same_rows(bars_in(broker.read()).drop("seq"), expected, rel=0, abs=0)
+    assert_same_rows(bars_in(broker.read()).drop("seq"), expected, rel_tol=0, abs_tol=0)
 
 
 def test_kafka_records_carry_their_number_and_foreign_ones_use_the_offset(spark):

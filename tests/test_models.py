@@ -8,7 +8,10 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from candlemill.defaults import FIRST_TEST_DATE
+from candlemill.functions.times import days_from, since_day
+from candlemill.markets import CRYPTO
 from candlemill.models import anomalies, behaviour, factors, forecasts, garch, queries, sql
+from candlemill.sources.dataset import Dataset
 from tests.building import NAN, at, bar, day, frame
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -85,7 +88,7 @@ def test_a_forecast_does_not_see_the_bar_that_it_forecasts(spark, tmp_path, fore
         found = forecast(history(spark, closes), day("2025-02-01"), str(tmp_path / str(last_close)))
         return found.drop(found.columns[2])
 
-    assert_same_rows(predictions(1.0), predictions(500.0), rel=1e-6)
+    assert_same_rows(predictions(1.0), predictions(500.0), rel_tol=1e-6)
 
 
 @pytest.mark.parametrize("first_test_date", ["2025-01-06", "2025-01-07", "2025-01-13"])
@@ -125,7 +128,7 @@ def test_factors_are_the_leading_singular_vectors(spark, folder):
         for n in range(3)
         for symbol, loading in zip(matrix.columns, components[n])
     ]
-    assert_same_rows(queries.return_factors(spark, folder), expected, abs=1e-9)
+    assert_same_rows(queries.return_factors(spark, folder), expected, abs_tol=1e-9)
 
 
 @pytest.mark.parametrize("symbols", [2, 5])
@@ -150,8 +153,8 @@ def simulated_garch(alpha, beta, steps):
 def test_garch_recovers_the_parameters_and_the_next_variance(alpha, beta):
     returns, next_variance = simulated_garch(alpha, beta, 20_000)
     model = garch.fit_garch(returns)
-    assert (model.alpha, model.beta) == pytest.approx((alpha, beta), abs=0.03)
-    assert model.next_variance == pytest.approx(next_variance, rel=0.1)
+    assert (model.alpha, model.beta) == pytest.approx((alpha, beta), abs_tol=0.03)
+    assert model.next_variance == pytest.approx(next_variance, rel_tol=0.1)
 
 
 def test_risk_rises_after_turmoil_but_not_after_an_old_bad_tick(spark):
@@ -169,12 +172,24 @@ def test_risk_rises_after_turmoil_but_not_after_an_old_bad_tick(spark):
     found = as_pandas(forecast).set_index("symbol")
     risk = found.next_day_volatility
     assert risk["turmoil"] > 1.5 * risk["usual"]
-    assert risk["bad tick"] == pytest.approx(risk["usual"], rel=0.35)
+    assert risk["bad tick"] == pytest.approx(risk["usual"], rel_tol=0.35)
     assert (risk["flat"], found.alpha["brief"]) == (0, 0)
     assert "single" not in found.index
     assert found.last_date["usual"] == day("2025-02-17")
 
 
+def test_forecast_variance_is_on_average_what_held_out_days_bring(spark, sample_folder):
+    bars = Dataset(spark, sample_folder).history(CRYPTO)
+    realized = run_sql(sql.WHOLE_DAY_VARIANCES, sample_folder).to_pandas()
+    ratios = []
+    for held_out in days_from(day("2025-03-01"), day("2025-03-07")):
+        forecast = as_pandas(garch.forecast_risk(bars.where(~since_day("timestamp", held_out))))
+        found = forecast.merge(realized[realized.trade_date == held_out])
+        ratios.extend(found.variance / found.next_day_volatility**2)
+    assert len(ratios) > 50
+    assert 1 / 1.5 < np.mean(ratios) < 1.5
+
+
 def test_every_coin_gets_a_stationary_model(spark, folder):
     found = as_pandas(queries.per_symbol_garch_forecast(spark, folder))
     assert found.symbol.is_unique and len(found) > 10
