@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from candlemill import schemas
 from candlemill.functions.times import days_from, in_utc
@@ -19,6 +18,7 @@ from candlemill.session import build_session
 from candlemill.sources import layouts
 from candlemill.sources.brokers import Broker, FolderBroker, KafkaBroker
 from candlemill.sources.database import DatabaseTable
+from candlemill.sources.dataset import read_input
 from candlemill.sources.tables import Warehouse
 from candlemill.streaming import live, monitors
 from candlemill.streaming.ingest import ingest_bars
@@ -48,8 +48,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _publish(warehouse: Warehouse, args: Namespace) -> None:
     """Send polled quotes to the broker."""
-    polls = _read(warehouse, args.polls, schemas.QUOTE_POLL)
-    watchlist = _read(warehouse, args.watchlist, schemas.WATCHLIST)
+    polls = read_input(warehouse.spark, args.polls, schemas.QUOTE_POLL)
+    watchlist = read_input(warehouse.spark, args.watchlist, schemas.WATCHLIST)
     publish_quotes(polls, watchlist, _broker(warehouse, args))
 
 
@@ -79,7 +79,8 @@ def _replay(warehouse: Warehouse, args: Namespace) -> None:
 def _insert(warehouse: Warehouse, args: Namespace) -> None:
     """Append a batch of bar records to the hot table."""
     hot, quarantine = map(warehouse.table, (layouts.HOT_BARS, layouts.REJECTED_RECORDS))
-    maintenance.insert_bars(_read(warehouse, args.records, schemas.BAR), hot, quarantine)
+    records = read_input(warehouse.spark, args.records, schemas.BAR)
+    maintenance.insert_bars(records, hot, quarantine)
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> None:
@@ -116,7 +117,7 @@ def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
 def _correct(warehouse: Warehouse, args: Namespace) -> None:
     """Merge backfilled bars into a history and restate the marts' corrected days."""
     history = warehouse.table(layouts.history(args.feed))
-    backfill = _read(warehouse, args.records, schemas.BAR)
+    backfill = read_input(warehouse.spark, args.records, schemas.BAR)
     days = corrections.merge_corrections(backfill, history, args.feed)
     _restate_marts(warehouse, args.feed, days)
 
@@ -255,10 +256,6 @@ def _restate_marts(warehouse: Warehouse, feed: Feed, days: list[date]) -> None:
         marts.refresh_daily_bars(history, warehouse.table(layouts.DAILY_BARS), days)
 
 
-def _read(warehouse: Warehouse, path: str, schema: StructType) -> DataFrame:
-    return warehouse.spark.read.schema(schema).parquet(path)
-
-
 def _broker(warehouse: Warehouse, args: Namespace) -> Broker:
     if args.kafka:
         return KafkaBroker(warehouse.spark, args.kafka, dict(args.broker_option))

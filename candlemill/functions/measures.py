@@ -1,33 +1,33 @@
 """Tests on prices and volumes.
 
 Spark orders NaN above infinity, so a bare ``price > 0`` lets both through. Every test here also
-bounds the value from above, in a form that is pushed down to Parquet.
+bounds the value from above. A measure is a column name or another SQL expression.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.columns import ColumnOrName, all_of, as_column
+from candlemill.functions.columns import ColumnOrName, as_column
+
+_INFINITY = "double('Infinity')"
 
 
-def is_finite(measure: ColumnOrName) -> Column:
-    return (as_column(measure) > -math.inf) & (as_column(measure) < math.inf)
+def is_finite(measure: str) -> Column:
+    return F.expr(f"abs({measure}) < {_INFINITY}")
 
 
-def is_positive(*measures: ColumnOrName) -> Column:
+def is_positive(*measures: str) -> Column:
     """Whether all the measures are finite and above zero."""
-    return all_of((value > 0) & (value < math.inf) for value in map(as_column, measures))
+    return F.expr(" AND ".join(f"{name} > 0 AND {name} < {_INFINITY}" for name in measures))
 
 
-def is_nonnegative(measure: ColumnOrName) -> Column:
+def is_nonnegative(measure: str) -> Column:
     """Whether the measure is finite and not below zero."""
-    return (as_column(measure) >= 0) & (as_column(measure) < math.inf)
+    return F.expr(f"{measure} >= 0 AND {measure} < {_INFINITY}")
 
 
-def finite_or_null(measure: ColumnOrName) -> Column:
-    return F.when(is_finite(measure), as_column(measure))
+def finite_or_null(measure: str) -> Column:
+    return F.expr(f"CASE WHEN abs({measure}) < {_INFINITY} THEN {measure} END")
 
 
 def simple_return(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -41,7 +41,7 @@ def forecast_volatility(bars: DataFrame, first_test_date: date, model_path: str)
     high, low = F.col("high"), F.col("low")
     levels = (
         current_bars(bars)
-        .where(is_positive(low, high) & (low < high))
+        .where(is_positive("low", "high") & (low < high))
         .groupBy("symbol", utc_date("timestamp").alias("trade_date"))
         .agg(F.avg(F.ln(high - low) - F.ln(low)).alias("actual"))
     )

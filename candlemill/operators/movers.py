@@ -43,7 +43,7 @@ def day_returns(ends: DataFrame) -> DataFrame:
         "first.open AS open_price",
         "last.close AS close_price",
     )
-    priced = prices.where((F.col("open_price") > 0) & F.col("close_price").isNotNull())
+    priced = prices.where("open_price > 0 AND close_price IS NOT NULL")
     return priced.withColumn("return_pct", simple_return("open_price", "close_price"))
 
 
@@ -54,7 +54,7 @@ def open_to_close_returns(bars: DataFrame) -> DataFrame:
 
 def has_category(category: str) -> Column:
     """Whether the symbol had a bar of the category that day."""
-    return F.col("categories").bitwiseAND(_CATEGORY_BITS[category]) != 0
+    return F.expr(f"(categories & {_CATEGORY_BITS[category]}) != 0")
 
 
 def per_category(returns: DataFrame, *feeds: Feed) -> DataFrame:

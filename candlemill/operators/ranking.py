@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from candlemill.session import shuffle_partitions
 
@@ -19,27 +18,23 @@ def top_and_bottom(
     that it ranks beyond ``k`` on both sides. Such a row lies strictly between the group's top and
     bottom rows, so counting them is enough to restore the far rank of the rows that are kept.
     """
-    shards = shuffle_partitions(rows.sparkSession)
-    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(spread_by), F.lit(shards)))
-    shard = Window.partitionBy(*group, "_shard")
-    whole = Window.partitionBy(*group)
-    on_top, at_bottom = F.col("top_rank") <= k, F.col("bottom_rank") <= k
-
-    def ranks(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "top_rank": F.rank().over(window.orderBy(F.desc(value))),
-            "bottom_rank": F.rank().over(window.orderBy(value)),
-        }
+    whole = f"PARTITION BY {', '.join(group)}"
+    shard = f"{whole}, _shard"
+    shard_no = f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows.sparkSession)})"
+
+    def ranked(candidates: DataFrame, window: str, extra_column: str) -> DataFrame:
+        return candidates.selectExpr(
+            *rows.columns,
+            f"rank() OVER ({window} ORDER BY {value} DESC) AS top_rank",
+            f"rank() OVER ({window} ORDER BY {value}) AS bottom_rank",
+            extra_column,
+        ).where(f"top_rank <= {k} OR bottom_rank <= {k}")
 
     # The lowest row of a shard is always kept, so it carries the shard's size.
-    lowest = F.row_number().over(shard.orderBy(value)) == 1
-    size = F.when(lowest, F.count("*").over(shard)).otherwise(0)
-    finalists = sharded.withColumns({**ranks(shard), "_size": size}).where(on_top | at_bottom)
-
-    dropped = F.sum(F.col("_size") - 1).over(whole)
-    kept = finalists.withColumns({**ranks(whole), "_dropped": dropped}).where(on_top | at_bottom)
-    true_ranks = [
-        (F.col(name) + F.when(F.col(name) > k, F.col("_dropped")).otherwise(0)).alias(name)
-        for name in ("top_rank", "bottom_rank")
-    ]
-    return kept.select(*rows.columns, *true_ranks)
+    size = f"if(row_number() OVER ({shard} ORDER BY {value}) = 1, count(*) OVER ({shard}), 0)"
+    finalists = ranked(rows.selectExpr("*", f"{shard_no} AS _shard"), shard, f"{size} AS _size")
+    return ranked(finalists, whole, f"sum(_size - 1) OVER ({whole}) AS _dropped").selectExpr(
+        *rows.columns,
+        f"top_rank + if(top_rank > {k}, _dropped, 0) AS top_rank",
+        f"bottom_rank + if(bottom_rank > {k}, _dropped, 0) AS bottom_rank",
+    )

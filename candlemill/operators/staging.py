@@ -19,7 +19,7 @@ def stage(bars: DataFrame) -> DataFrame:
         "seq",
         ts.alias("ts"),
         "symbol",
-        *[finite_or_null(F.col(name).cast("double")).alias(name) for name in MEASURES],
+        *[finite_or_null(f"double({name})").alias(name) for name in MEASURES],
         "category",
         "trade_date" if "trade_date" in bars.columns else utc_date(ts).alias("trade_date"),
     )

@@ -59,9 +59,10 @@ def precision_loss(messages: DataFrame) -> DataFrame:
     topic = F.col("category").alias("topic")
     values = bars_in(messages).unpivot(topic, list(MEASURES), "measure", "value")
     value = F.col("value")
-    error = F.abs(value - single_precision(value))
+    error = F.abs(value - F.col("narrowed"))
     return (
-        values.where(is_finite(single_precision(value)))
+        values.withColumn("narrowed", single_precision(value))
+        .where(is_finite("narrowed"))
         .groupBy("topic", "measure")
         .agg(
             F.count("*").alias("value_count"),

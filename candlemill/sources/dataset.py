@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlemill import schemas
 from candlemill.markets import Feed
@@ -21,6 +22,16 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet files with a declared schema.
+
+    Bars that were collected without arrival numbers all get ``seq`` 0. Of several such rows for
+    one symbol and timestamp, any may then count as the last version.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.fillna({"seq": 0}) if schema == schemas.BAR else rows
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Reads the tables of one folder with their declared schemas."""
@@ -29,7 +40,7 @@ class Dataset:
     folder: str
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self._path(f"{table}.parquet"))
+        return read_input(self.spark, self._path(f"{table}.parquet"), INPUT_SCHEMAS[table])
 
     def history(self, feed: Feed) -> DataFrame:
         return self.read(f"{feed.name}_history")

@@ -237,10 +237,8 @@ class Table:
 
     def _insert(self, rows: DataFrame, load_id: str) -> None:
         layout = self.layout
-        columns = [F.col(field.name).cast(field.dataType) for field in layout.file_schema]
-        if layout.dated_by:
-            columns.append(layout.day().alias(layout.day_column))
-        rows = rows.select(*columns)
+        day = [layout.day().alias(layout.day_column)] if layout.dated_by else []
+        rows = rows.select(*layout.file_schema.names, *day)
         if layout.small_days:
             # Going by size, Spark would leave the files of all days to a single task.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, layout.day_column)

@@ -7,6 +7,7 @@ from candlemill.operators.days import daily_bars
 from candlemill.operators.movers import top_movers
 from candlemill.operators.ranking import top_and_bottom
 from candlemill.operators.staging import stage, staging_view
+from candlemill.sources.dataset import Dataset
 from tests.building import INF, NAN, bar, day, frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -58,6 +59,13 @@ def test_open_and_close_follow_time_then_arrival_over_the_whole_range_of_both(sp
     assert_same_rows(found, expected)
 
 
+def test_a_history_without_arrival_numbers_is_ordered_by_time_alone(spark, tmp_path):
+    frame(spark, BARS[:3]).drop("seq").write.parquet(str(tmp_path / "market_history.parquet"))
+    history = Dataset(spark, str(tmp_path)).history(MARKET)
+    expected = [("AAA", MONDAY, 99.0, 110.0, 100.0, 110.0, 1250.0)]
+    assert_same_rows(daily_bars(stage(history)), expected)
+
+
 def test_market_movers_use_a_symbols_whole_day_in_each_of_its_categories(spark):
     expected = [
         ("AAA", "stocks", MONDAY, 100.0, 110.0, 0.1, 1, 2),
