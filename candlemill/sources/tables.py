@@ -162,10 +162,13 @@ class Table:
         """The label of the last completed rewrite; None if there has been none."""
         return self._properties().get(_LAST_REWRITE)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, matching columns by name. Returns them as they are now stored."""
+    def append(self, rows: DataFrame, one_day: bool = False) -> DataFrame:
+        """Add the rows, matching columns by name. Returns them as they are now stored.
+
+        Saying that they are all of ``one_day`` saves the shuffle that brings days together.
+        """
         load_id = uuid4().hex
-        self._insert(self.layout.regrouped(rows), load_id)
+        self._insert(rows if one_day else self.layout.regrouped(rows), load_id)
         stored = self.spark.table(self.name).where(F.col(LOAD_ID) == load_id)
         return stored.select(self.layout.schema.names)
 
