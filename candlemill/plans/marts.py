@@ -46,8 +46,8 @@ def refresh_daily_bars(history: Table, mart: Table, changed_days: Collection[dat
 def append_daily_bars(staged: DataFrame, snapshots: Table, *run_dates: date) -> None:
     """For each run, append a snapshot of all daily bars up to its date, unless it has one.
 
-    Earlier snapshots stay untouched, so the table shows what each run knew. Runs that are made up
-    together share one pass over the history.
+    Earlier snapshots stay untouched, so the table shows what each run knew. Several runs in one
+    call share one pass over the history.
     """
     done = snapshots.create().days()
     with cached(daily_bars(staged)) as daily:

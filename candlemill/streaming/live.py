@@ -82,7 +82,7 @@ def keep_current_bars(bars: DataFrame, warehouse: Warehouse, run: StreamRun) ->
     """Keep ``CURRENT_BARS``: the last version of every bar, and how many ``versions`` it had.
 
     A list of the deliveries seen so far keeps a repeated row from being counted again. It is
-    written last, so that a replayed batch finds the same deliveries new as long as they are due.
+    written last, so a batch that was stopped before its merge still finds its deliveries new.
     """
     table = warehouse.table(CURRENT_BARS).create()
     seen = warehouse.table(_SEEN_VERSIONS).create()
