@@ -40,7 +40,7 @@ class Dataset:
     folder: str
 
     def read(self, table: str) -> DataFrame:
-        return read_input(self.spark, self._path(f"{table}.parquet"), INPUT_SCHEMAS[table])
+        return read_input(self.spark, self.path(f"{table}.parquet"), INPUT_SCHEMAS[table])
 
     def history(self, feed: Feed) -> DataFrame:
         return self.read(f"{feed.name}_history")
@@ -57,8 +57,9 @@ class Dataset:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * PORTION_BYTES_PER_CORE)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        return reader.parquet(self._path(f"{{{table}.parquet}}"))
+        return reader.parquet(self.path(f"{{{table}.parquet}}"))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """The path of an entry of the folder. Only ``name`` is read as a pattern."""
         literal_folder = re.sub(r"([{}\[\]*?\\])", r"\\\1", str(self.folder).rstrip("/"))
         return f"{literal_folder}/{name}"
