@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """Stored, as Spark splits a hub's side of a join only if the other is not being aggregated."""
+    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
