@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import bounds_of, reduce_runs, to_lists
-from candlemill.llm.corpus import boxed, other_columns, settle, unboxed
+from candlemill.llm.corpus import boxed, other_columns, settle, unboxed, with_summary
 from candlemill.llm.tasks import Shared, annotate, tally, text_chunks
 from candlemill.llm.word_classes import BOUNDARY, FIRST_FREE, RARE, cluster_words, count_contexts
 from candlemill.llm.words import Words
@@ -119,7 +119,7 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     key = F.struct(F.xxhash64("rare").alias("hash"), F.hash("rare").alias("check"))
     partial = settle(partial.drop("text").withColumn("key", key))
 
-    rows = partial.join(_rare_word_scores(partial, model, base_total), "key", "left")
+    rows = with_summary(partial, _rare_word_scores(partial, model, base_total), "key", "left")
     score = F.col("score") + F.coalesce("rare_score", F.lit(0))
     known = F.col("n_tokens") - F.coalesce("unknown", F.lit(0))
     results = {

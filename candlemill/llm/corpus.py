@@ -67,6 +67,14 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by its key, in such a way that Spark can split a hot key.
+
+    It cannot while the aggregate is computed in the join's own stage, so that is stored first.
+    """
+    return rows.join(settle(summary), key, how)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, chosen by a hash.
 

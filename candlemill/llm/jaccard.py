@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import bounds_of, distinct_in_runs, ranges, reduce_runs, to_lists
-from candlemill.llm.corpus import boxed, join_in_tiles, settle
+from candlemill.llm.corpus import boxed, join_in_tiles, settle, with_summary
 from candlemill.llm.signatures import PartEnum
 from candlemill.llm.sketch import BATCH_BYTES, Batches, CountMin
 from candlemill.llm.tasks import utf8_texts
@@ -48,7 +48,7 @@ def near_duplicate_groups(
 
     sets = signed.where(F.col("fingerprint").isNotNull() & F.col("doc_id").isNotNull())
     originals = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("root"))
-    copies = sets.join(originals, "fingerprint")
+    copies = with_summary(sets, originals, "fingerprint")
     distinct = copies.where(F.col("doc_id") == F.col("root")).dropDuplicates(["fingerprint"])
     distinct = settle(distinct)
     links = copies.select(F.col("doc_id").alias("node"), "root")
@@ -128,20 +128,24 @@ def _buckets(sets: DataFrame) -> DataFrame:
         .agg(F.bit_xor("tag").alias("bucket"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
     )
-    memberships = entries.join(shared, "signature").select("bucket", "tag").distinct()
+    memberships = with_summary(entries, shared, "signature").select("bucket", "tag").distinct()
     members = sets.select(F.xxhash64("fingerprint").alias("tag"), member.alias("member"))
     return settle(memberships.join(members, "tag").select("bucket", "member"))
 
 
 def _connect(buckets: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The components of ``links`` together with all similar pairs within the buckets."""
-    buckets = buckets.withColumn("group", F.col("member.doc_id"))
     affordable, before = PAIRS_PER_MEMBER * buckets.count(), float("inf")
     while True:
-        pivots = buckets.groupBy("bucket").agg(F.min("member").alias("other"))
-        others = buckets.join(pivots, "bucket").where(F.col("member") != F.col("other"))
+        pivots = buckets.groupBy("bucket").agg(
+            F.min("member").alias("other"),
+            F.min("member.size").alias("least_size"),
+            F.max("member.reach").alias("most_reach"),
+        )
+        others = with_summary(buckets, pivots, "bucket").where(F.col("member") != F.col("other"))
         links = connected_components(links.union(_similar(others, sets, percent)))
-        buckets = settle(_undecided(others.select("bucket", "member"), links))
+        may_link = others.where("member.reach >= least_size AND member.size <= most_reach")
+        buckets = _undecided(may_link.select("bucket", "member"), links)
         outsiders = buckets.where(F.col("group") != F.col("main_group"))
         pairs_left = outsiders.agg(F.sum(F.col("crowd").cast("double"))).first()[0]
         if not pairs_left:
@@ -161,29 +165,22 @@ def _connect(buckets: DataFrame, sets: DataFrame, links: DataFrame, percent: int
 
 
 def _undecided(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """The buckets that span several groups, less the members too odd to link with any other.
+    """The buckets that span several groups.
 
     Adds each member's ``group``, and the bucket's ``crowd`` and largest group, ``main_group``.
     """
-    limits = buckets.groupBy("bucket").agg(
-        F.min("member.size").alias("least_size"), F.max("member.reach").alias("most_reach")
-    )
-    grouped = (
-        buckets.join(limits, "bucket")
-        .where("member.reach >= least_size AND member.size <= most_reach")
-        .join(links, F.col("member.doc_id") == F.col("node"), "left")
-        .select("bucket", "member", F.coalesce("root", "member.doc_id").alias("group"))
-    )
+    grouped = buckets.join(links, F.col("member.doc_id") == F.col("node"), "left")
+    grouped = grouped.select("bucket", "member", F.coalesce("root", "member.doc_id").alias("group"))
+    grouped = settle(grouped)
     mixed = (
         grouped.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("crowd"), F.max(F.struct("count", "group")).alias("main"))
         .where(F.col("crowd") > F.col("main.count"))
+        .select("bucket", "crowd", F.col("main.group").alias("main_group"))
     )
-    return grouped.join(
-        mixed.select("bucket", "crowd", F.col("main.group").alias("main_group")), "bucket"
-    )
+    return with_summary(grouped, mixed, "bucket")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

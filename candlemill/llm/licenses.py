@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import boxed, document_key, lower_ascii, unboxed
+from candlemill.llm.corpus import boxed, document_key, lower_ascii, unboxed, with_summary
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 POSTINGS = (
@@ -168,7 +168,7 @@ def scan_licenses(
         "n_words": F.coalesce("n_words", F.lit(0)).cast("long"),
         "matches": F.sort_array(F.coalesce("matches", F.array())),
     }
-    return unboxed(rows.join(found, "document", "left"), documents.columns, results)
+    return unboxed(with_summary(rows, found, "document", "left"), documents.columns, results)
 
 
 def _words(text: str) -> list[str]:

@@ -4,7 +4,8 @@ Each sequence starts with the longest piece left, as in Fleszar and Hindi (2002)
 table, held as the bits of one integer, then finds the pieces that fill it most fully.
 
 The pieces are dealt into large groups with the same mix of lengths, and each group is packed by
-itself. That costs about one partly filled sequence in a group of thousands.
+itself. Where most pieces are well below the capacity, as documents are, that costs about one partly
+filled sequence in a group of thousands.
 """
 
 from bisect import bisect_right

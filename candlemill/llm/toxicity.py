@@ -4,8 +4,8 @@ A text is the average of the vectors of its words' character n-grams, and a line
 that average. Vectors and softmax are trained together. A misspelling that was never seen shares
 most of its n-grams, and so of its vectors, with the word that was.
 
-N-grams are hashed into buckets. Only the buckets whose presence says most about the label get a
-vector that is not zero, which keeps the model from learning the training texts by heart.
+N-grams are hashed into buckets. Only the buckets whose presence points to toxicity get a vector
+that is not zero, which keeps the model from learning the training texts by heart.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import (
@@ -33,12 +33,14 @@ from candlemill.llm.tasks import Shared, annotate, tally, text_chunks
 from candlemill.llm.words import Words
 
 # In bytes of UTF-8, counting a space on either side of the word.
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = (3, 4, 5, 6, 7)
 BUCKET_BITS = 22
 TRAINING_CHUNK_BYTES = 512 * 1024
-# The chi-squared value of one chance in a thousand.
-MIN_EVIDENCE = 10.83
-SPARSITY = 0.3
+# The G statistic that chance reaches once in ten thousand times.
+MIN_EVIDENCE = 15.0
+MIN_ODDS_RATIO = 2.0
+SPARSITY = 1.0
+LABEL_NOISE = 0.01
 BAG_ENTRY = np.dtype([("row", "<u4"), ("share", "<f4")])
 
 
@@ -133,7 +135,7 @@ def _per_text(values, bounds, codes, text_bounds) -> tuple[np.ndarray, ...]:
 
 
 def _telling_buckets(sample: DataFrame, most: int) -> np.ndarray:
-    """The buckets whose presence in a text depends most on its label, by the chi-squared test."""
+    """The buckets that are most surely more common in toxic texts, by the G-test."""
 
     def presences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -147,17 +149,21 @@ def _telling_buckets(sample: DataFrame, most: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in tally(presences(batches)):
-            buckets, labels = np.divmod(keys, 2)
-            yield pa.record_batch({"bucket": buckets, "texts": counts, "toxic": labels * counts})
-
-    size, rate = sample.agg(F.count("*"), F.avg("label")).first()
-    if rate in (None, 0, 1):
-        return np.empty(0, np.int64)
-    texts = F.sum("texts")
-    variance = texts * (1 - texts / size) * rate * (1 - rate)
-    evidence = F.try_divide((F.sum("toxic") - texts * rate) ** 2, variance)
-    counted = sample.mapInArrow(count, "bucket int, texts long, toxic long")
-    rated = counted.groupBy("bucket").agg(evidence.alias("evidence"))
+            toxic = keys % 2 * counts
+            yield pa.record_batch({"bucket": keys // 2, "toxic": toxic, "clean": counts - toxic})
+
+    def likelihood(toxic: Column, clean: Column) -> Column:
+        """Of the labels in a set of texts, if they share one rate."""
+        terms = [n * F.ln(F.greatest(n, F.lit(1))) for n in (toxic, clean, toxic + clean)]
+        return terms[0] + terms[1] - terms[2]
+
+    totals = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
+    holding = F.sum("toxic"), F.sum("clean")
+    lacking = totals[0] - holding[0], totals[1] - holding[1]
+    gain = likelihood(*holding) + likelihood(*lacking) - likelihood(*map(F.lit, totals))
+    is_raised = holding[0] * lacking[1] > MIN_ODDS_RATIO * holding[1] * lacking[0]
+    counted = sample.mapInArrow(count, "bucket int, toxic long, clean long")
+    rated = counted.groupBy("bucket").agg(F.when(is_raised, 2 * gain).alias("evidence"))
     best = rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket")
     return best.limit(most).toArrow()["bucket"].to_numpy()
 
@@ -177,7 +183,10 @@ def _train(buckets, entries, bounds, labels, dimensions: int, steps: int) -> Sub
     for step in range(steps if len(buckets) else 0):
         projected = embeddings @ weights
         logits = [reduce_runs(column[rows] * shares, bounds) for column in projected.T]
-        errors = softmax(np.column_stack(logits) + bias) - targets
+        predicted = softmax(np.column_stack(logits) + bias)
+        # A label that the model finds less likely than a slip of the labeller counts for little.
+        agreement = (predicted * targets).sum(axis=1, keepdims=True)
+        errors = (predicted - targets) * agreement / (agreement + LABEL_NOISE)
         # The errors of the two classes are opposite, so one pass back over the bags gives both.
         blame = np.bincount(rows, np.repeat(errors[:, 1], sizes) * shares, len(buckets))
         blame = np.outer(blame, [-1, 1])

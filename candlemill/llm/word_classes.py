@@ -115,7 +115,7 @@ def exchange(word: int, before, after, assigned: np.ndarray, transitions: np.nda
         + _growth(transitions[preceding].T, into[preceding]).sum(axis=1)
         + _growth(own + out_of, into + doubled)
         - _growth(own, into)
-        - 2 * _growth(transitions.sum(axis=1), frequency)
+        - 2 * _growth(transitions.sum(axis=1) + into, frequency)
     )
     gains[home] += np.log(size)
     assigned[word] = FIRST_FREE + np.argmax(gains[FIRST_FREE:])
