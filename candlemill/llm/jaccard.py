@@ -1,27 +1,28 @@
 """Groups of near copies, by an exact Jaccard join of word shingles on PartEnum signatures.
 
-Documents that share a signature form a bucket, and every similar pair shares one. Only the groups
-are wanted, so a bucket's members are first compared with its most typical one. That links a crowd
-of near copies with one comparison each. Only members that are still in different groups are then
-compared with each other.
+Every similar pair of sets shares a signature. Only the groups are wanted, so the holders of a
+signature are first compared with the most typical of them, its pivot. That links a crowd of near
+copies at one comparison each. The sets around one pivot are its neighbourhood; those that are left
+outside its main group are then searched for among the others. No step makes a row for each pair.
 """
 
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import bounds_of, distinct_in_runs, ranges, reduce_runs, to_lists
-from candlemill.llm.corpus import boxed, join_in_tiles, settle, with_summary
+from candlemill.llm.corpus import boxed, settle, with_summary
 from candlemill.llm.signatures import PartEnum
 from candlemill.llm.sketch import BATCH_BYTES, Batches, CountMin
 from candlemill.llm.tasks import utf8_texts
 from candlemill.llm.words import Words
 from candlemill.operators.components import connected_components
 
-PAIRS_PER_MEMBER = 8
+BLOCK_SHINGLES = 250_000
 SIGNED = (
     "doc_id long, size long, reach long, fingerprint binary,"
     " shingles array<long>, signatures array<long>"
@@ -50,10 +51,14 @@ def near_duplicate_groups(
     originals = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("root"))
     copies = with_summary(sets, originals, "fingerprint")
     distinct = copies.where(F.col("doc_id") == F.col("root")).dropDuplicates(["fingerprint"])
-    distinct = settle(distinct)
-    links = copies.select(F.col("doc_id").alias("node"), "root")
-
-    groups = _connect(_buckets(distinct), distinct, links, percent)
+    distinct = settle(distinct.withColumn("tag", F.xxhash64("fingerprint")).drop("root"))
+
+    neighbourhoods = _neighbourhoods(distinct)
+    links = _links_to_pivots(neighbourhoods, distinct, percent)
+    groups = connected_components(links.union(copies.select("doc_id", "root")))
+    further = settle(_links_between_groups(neighbourhoods, distinct, groups, percent))
+    if not further.isEmpty():
+        groups = connected_components(groups.union(further))
     return signed.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -114,85 +119,88 @@ def _signed_sets(batches: Batches, width: int, scheme: PartEnum) -> DataFrame:
     return batches.beside(answers, sign, SIGNED)
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """A row for each ``bucket`` and ``member``. Signatures with the same members make one bucket.
+def _neighbourhoods(sets: DataFrame) -> DataFrame:
+    """Each set's ``tag`` with each ``pivot``: the most typical holder of one of its signatures.
 
-    Members sort by the share of their shingles that others lack, so the least is the most typical.
+    That is the one with the least share of shingles that others lack, or of such the least tag.
     """
-    member = F.struct((F.col("size") / F.col("reach")).alias("oddity"), "size", "reach", "doc_id")
-    entries = sets.select(
-        F.explode("signatures").alias("signature"), F.xxhash64("fingerprint").alias("tag")
-    )
-    shared = (
+    oddity = (F.col("size") / F.col("reach") * 2**16).cast("long")
+    order = F.shiftleft(oddity, 40) + F.shiftrightunsigned("tag", 24)
+    entries = sets.select(F.explode("signatures").alias("signature"), "tag", order.alias("order"))
+    pivots = (
         entries.groupBy("signature")
-        .agg(F.bit_xor("tag").alias("bucket"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
-    )
-    memberships = with_summary(entries, shared, "signature").select("bucket", "tag").distinct()
-    members = sets.select(F.xxhash64("fingerprint").alias("tag"), member.alias("member"))
-    return settle(memberships.join(members, "tag").select("bucket", "member"))
-
-
-def _connect(buckets: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """The components of ``links`` together with all similar pairs within the buckets."""
-    affordable, before = PAIRS_PER_MEMBER * buckets.count(), float("inf")
-    while True:
-        pivots = buckets.groupBy("bucket").agg(
-            F.min("member").alias("other"),
-            F.min("member.size").alias("least_size"),
-            F.max("member.reach").alias("most_reach"),
-        )
-        others = with_summary(buckets, pivots, "bucket").where(F.col("member") != F.col("other"))
-        links = connected_components(links.union(_similar(others, sets, percent)))
-        may_link = others.where("member.reach >= least_size AND member.size <= most_reach")
-        buckets = _undecided(may_link.select("bucket", "member"), links)
-        outsiders = buckets.where(F.col("group") != F.col("main_group"))
-        pairs_left = outsiders.agg(F.sum(F.col("crowd").cast("double"))).first()[0]
-        if not pairs_left:
-            return links
-        # Another pivot is worth a pass only while many pairs are left and pivots remove many.
-        if pairs_left <= affordable or pairs_left > 0.75 * before:
-            break
-        before = pairs_left
-    members = buckets.select(
-        "bucket", "crowd", F.col("member").alias("other"), F.col("group").alias("other_group")
+        .agg(F.min_by("tag", "order").alias("pivot"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
-    pairs = join_in_tiles(outsiders, members, "other").where(
-        (F.col("other_group") == F.col("main_group")) | (F.col("other_group") < F.col("group"))
+    others = with_summary(entries, pivots, "signature").where(F.col("tag") != F.col("pivot"))
+    return settle(others.select("pivot", "tag").distinct())
+
+
+def _links_to_pivots(neighbourhoods: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    contents = sets.select("tag", "doc_id", "size", "shingles")
+    pivots = contents.toDF("pivot", "root", "pivot_size", "pivot_shingles")
+    common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
+    return (
+        neighbourhoods.join(contents, "tag")
+        .join(pivots, "pivot")
+        .where(_is_similar(common, F.col("size") + F.col("pivot_size"), percent))
+        .select(F.col("doc_id").alias("node"), "root")
     )
-    found = settle(_similar(pairs, sets, percent))
-    return links if found.isEmpty() else connected_components(links.union(found))
 
 
-def _undecided(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """The buckets that span several groups.
+def _links_between_groups(
+    neighbourhoods: DataFrame, sets: DataFrame, groups: DataFrame, percent: int
+) -> DataFrame:
+    """Links that join the groups which meet in a neighbourhood.
 
-    Adds each member's ``group``, and the bucket's ``crowd`` and largest group, ``main_group``.
+    Only the members outside its largest group look for them. Both they and all members are cut
+    into blocks of bounded size, and a task searches one block for the sets of one block.
     """
-    grouped = buckets.join(links, F.col("member.doc_id") == F.col("node"), "left")
-    grouped = grouped.select("bucket", "member", F.coalesce("root", "member.doc_id").alias("group"))
-    grouped = settle(grouped)
+    grouped = sets.join(groups, F.col("doc_id") == F.col("node"), "left")
+    grouped = grouped.select("tag", "size", F.coalesce("root", "doc_id").alias("group"))
+    members = settle(neighbourhoods.join(grouped, "tag"))
     mixed = (
-        grouped.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("crowd"), F.max(F.struct("count", "group")).alias("main"))
-        .where(F.col("crowd") > F.col("main.count"))
-        .select("bucket", "crowd", F.col("main.group").alias("main_group"))
+        members.groupBy("pivot", "group")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("pivot")
+        .agg(F.sum("size").alias("total"), F.max(F.struct("size", "group")).alias("main"))
+        .where(F.col("total") > F.col("main.size"))
+    )
+    members = with_summary(members, mixed, "pivot").join(sets.select("tag", "shingles"), "tag")
+    members = settle(members)
+    sizes = {"seeking": F.col("total") - F.col("main.size"), "sought": F.col("total")}
+    blocks = {side: F.ceil(size / BLOCK_SHINGLES) for side, size in sizes.items()}
+
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks[other] - 1))
+        places = F.pmod("tag", blocks[own]).alias(own), every_block.alias(other)
+        return rows.select("pivot", *places, "group", "shingles").groupBy("pivot", *sizes)
+
+    outsiders = members.where(F.col("group") != F.col("main.group"))
+    both = cells(outsiders, "seeking", "sought").cogroup(cells(members, "sought", "seeking"))
+    return both.applyInArrow(
+        lambda seeking, sought: _search_block(seeking, sought, percent), "node long, root long"
     )
-    return with_summary(grouped, mixed, "bucket")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ids of those pairs of a ``member`` and an ``other`` whose sets are similar."""
-    candidates = (
-        pairs.where("member.size <= other.reach AND other.size <= member.reach")
-        .select(F.col("member.doc_id").alias("node"), F.col("other.doc_id").alias("root"))
-        .distinct()
-    )
-    for end in ("node", "root"):
-        contents = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
-        candidates = candidates.join(contents, end)
-    common = F.size(F.array_intersect("node_set", "root_set")).cast("long")
-    total = F.size("node_set").cast("long") + F.size("root_set")
-    return candidates.where((100 + percent) * common >= percent * total).select("node", "root")
+def _search_block(seeking: pa.Table, sought: pa.Table, percent: int) -> pa.Table:
+    """Each pair of different groups in which a seeking set is similar to a sought one."""
+    sizes, groups = pc.list_value_length(sought["shingles"]).to_numpy(), sought["group"].to_numpy()
+    known, codes = np.unique(pc.list_flatten(sought["shingles"]).to_numpy(), return_inverse=True)
+    bounds, links = bounds_of(sizes), set()
+    for group, own in zip(seeking["group"].to_pylist(), seeking["shingles"].to_numpy()):
+        places = np.searchsorted(known, own)
+        places = places[places < np.searchsorted(known, own, "right")]
+        # Most sets that link with no member fail already against all members taken together.
+        if 100 * len(places) >= percent * len(own):
+            is_held = np.zeros(len(known), bool)
+            is_held[places] = True
+            common = reduce_runs(is_held[codes], bounds)
+            similar = _is_similar(common, np.diff(bounds) + len(own), percent) & (groups != group)
+            links.update((group, other) for other in np.unique(groups[similar]).tolist())
+    nodes, roots = np.array(sorted(links), np.int64).reshape(-1, 2).T.copy()
+    return pa.table({"node": nodes, "root": roots})
+
+
+def _is_similar(common, total_size, percent: int):
+    return (100 + percent) * common >= percent * total_size

@@ -21,7 +21,6 @@ from candlemill.llm.arrays import mix
 PARTITIONS_PER_DIFFERENCE = 0.625
 SPARE_PARTITIONS = 4
 LARGEST_SET = 2**32
-_EMPTY = 2**16 - 1
 
 
 @dataclass(frozen=True)
@@ -68,8 +67,8 @@ class PartEnum:
         parts = (elements % (3 * partitions)).view(np.int64)
         contents = mix(np.arange(3 * partitions, dtype=np.uint64) + (top << 31))
         np.add.at(contents, parts, elements)
-        rarest = np.full(3 * partitions, _EMPTY, np.uint16)
-        np.minimum.at(rarest, parts, frequencies.astype(np.uint16))
+        rarest = np.full(3 * partitions, np.inf, np.float32)
+        np.minimum.at(rarest, parts, frequencies)
 
         contents, rarest = contents.reshape(-1, 3), rarest.reshape(-1, 3)
         signatures = contents + contents[:, [1, 2, 0]]

@@ -25,7 +25,9 @@ from candlemill.llm.tasks import ROW_OVERHEAD_BYTES, deal, utf8_texts
 BATCH_BYTES = 3 * 1024**2
 DEPTH = 3
 COUNTERS_PER_KEY = 4
-MAX_ESTIMATE = 255
+MAX_ESTIMATE = 2**24
+# Counts travel as one byte: the place of the next value in this list, which rises by 9 percent.
+LEVELS = np.unique(np.ceil(np.geomspace(1, MAX_ESTIMATE, 193))).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ class CountMin:
                     "shard": shards,
                     "batch": np.full(len(shards), rows["batch"][0].as_py()),
                     "codes": to_blocks(addresses.astype(np.uint32), bounds),
-                    "counts": to_blocks(np.minimum(counts, MAX_ESTIMATE).astype(np.uint8), bounds),
+                    "counts": to_blocks(_levels(counts), bounds),
                 }
             )
 
@@ -87,25 +89,31 @@ class CountMin:
         estimates, _ = from_blocks(answers.sort_by("shard")["estimates"], np.uint8)
         if len(estimates) != len(addresses):
             raise RuntimeError("the documents changed between two passes over them")
-        return estimates[places]
+        return LEVELS[estimates[places]]
 
     def _addresses(self, keys: np.ndarray) -> np.ndarray:
         """A key's shard in the upper half, and the code that picks its counters in the lower."""
         return ((keys >> 32) * self.shards >> 32 << 32) | (keys & 0xFFFFFFFF)
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    levels, repeated = np.zeros(len(counts), np.uint8), counts > 1
+    levels[repeated] = np.searchsorted(LEVELS[:-1], counts[repeated])
+    return levels
+
+
 def _merge_and_answer(sketches: pa.Table) -> pa.Table:
     codes, bounds = from_blocks(sketches["codes"], np.uint32)
-    counts = from_blocks(sketches["counts"], np.uint8)[0].astype(np.float32)
+    counts = LEVELS[from_blocks(sketches["counts"], np.uint8)[0]]
     width = COUNTERS_PER_KEY * len(codes)
     estimates = np.full(len(codes), MAX_ESTIMATE, np.float32)
     hashes = codes.astype(np.uint64)
     for _ in range(DEPTH):
         hashes = mix(hashes + GOLDEN)
         cells = ((hashes >> 32) * width >> 32).view(np.int64)
-        # Floats count exactly far beyond the largest estimate, and never wrap around.
+        # Floats count exactly up to the largest estimate, and never wrap around.
         counters = np.zeros(width, np.float32)
         np.add.at(counters, cells, counts)
         np.minimum(estimates, counters[cells], out=estimates)
-    answers = to_blocks(estimates.astype(np.uint8), bounds)
+    answers = to_blocks(_levels(estimates), bounds)
     return sketches.select(["shard", "batch"]).append_column("estimates", answers)

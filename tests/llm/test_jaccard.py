@@ -5,8 +5,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from candlemill.llm import jaccard
 from candlemill.llm.arrays import mix
-from candlemill.llm.jaccard import near_duplicate_groups
 from candlemill.llm.signatures import PartEnum
 from tests.comparing import assert_same_rows
 from tests.llm.texts import corpus, lower_ascii, odd_rows, prose, reworded, runs, spaced_words
@@ -54,7 +54,8 @@ def test_unrelated_sets_share_no_signature_even_if_all_their_elements_are_common
     assert len(np.unique(signatures)) == len(signatures)
 
 
-def test_groups_are_those_of_comparing_all_pairs(spark):
+def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 300)
     rng = random.Random(3)
     centres = [prose(rng, length) for length in (3, 9, 30, 60, 120, 120)]
     texts = [reworded(rng, centre, rng.randint(0, 6)) for centre in centres for _ in range(30)]
@@ -64,5 +65,5 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     texts += ["a b c d e f g", "A B\nC d e f g h", "a b c d e f g h i j", *[centres[2]] * 40]
     rng.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (None, texts[0]), (9006, texts[1])]
-    groups = near_duplicate_groups(corpus(spark, rows), batch_bytes=60_000)
+    groups = jaccard.near_duplicate_groups(corpus(spark, rows), batch_bytes=60_000)
     assert_same_rows(groups, brute_force(rows))
