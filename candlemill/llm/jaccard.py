@@ -48,14 +48,15 @@ def near_duplicate_groups(
     signed = settle(_signed_sets(batches, shingle_words, PartEnum(percent)))
 
     sets = signed.where(F.col("fingerprint").isNotNull() & F.col("doc_id").isNotNull())
-    originals = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("root"))
-    copies = with_summary(sets, originals, "fingerprint")
-    distinct = copies.where(F.col("doc_id") == F.col("root")).dropDuplicates(["fingerprint"])
-    distinct = settle(distinct.withColumn("tag", F.xxhash64("fingerprint")).drop("root"))
+    alike = [F.first(name).alias(name) for name in ("size", "reach", "shingles", "signatures")]
+    distinct = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike)
+    distinct = settle(distinct.withColumn("tag", F.xxhash64("fingerprint")))
+    originals = distinct.select("fingerprint", F.col("doc_id").alias("root"))
+    copies = sets.join(originals, "fingerprint").select("doc_id", "root")
 
     neighbourhoods = _neighbourhoods(distinct)
     links = _links_to_pivots(neighbourhoods, distinct, percent)
-    groups = connected_components(links.union(copies.select("doc_id", "root")))
+    groups = connected_components(links.union(copies))
     further = settle(_links_between_groups(neighbourhoods, distinct, groups, percent))
     if not further.isEmpty():
         groups = connected_components(groups.union(further))

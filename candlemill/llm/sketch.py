@@ -104,7 +104,8 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 def _merge_and_answer(sketches: pa.Table) -> pa.Table:
     codes, bounds = from_blocks(sketches["codes"], np.uint32)
-    counts = LEVELS[from_blocks(sketches["counts"], np.uint8)[0]]
+    # ``add.at`` is many times slower on an unpickled data type, hence the view.
+    counts = LEVELS.view(np.float32)[from_blocks(sketches["counts"], np.uint8)[0]]
     width = COUNTERS_PER_KEY * len(codes)
     estimates = np.full(len(codes), MAX_ESTIMATE, np.float32)
     hashes = codes.astype(np.uint64)
