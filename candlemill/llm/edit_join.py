@@ -12,7 +12,7 @@ line and the others from its end. One probe then serves all lengths of the band.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import join_in_tiles, settle
+from candlemill.llm.corpus import join_in_tiles, settle, with_summary
 
 # The number of leading bits in which the lengths of one band agree.
 BAND_BITS = 4
@@ -79,12 +79,12 @@ def lines_near_an_earlier_one(lines: DataFrame, max_edits: int) -> DataFrame:
         .where(F.col("mixed") & (F.col("crowd") > 0))
     )
     summaries = lines.select(F.xxhash64("own").alias("tag"), "own")
-    entries = entries.join(shared, "bucket").join(summaries, "tag")
+    entries = with_summary(entries, shared, "bucket").join(summaries, "tag")
     entries = settle(entries.select("bucket", "crowd", "indexed", "own"))
 
     members = entries.where("indexed").select("bucket", "crowd", F.col("own").alias("other"))
     earliest = members.groupBy("bucket").agg(F.min("other").alias("other"))
-    matched = settle(_verified(entries.join(earliest, "bucket"), lines, max_edits))
+    matched = settle(_verified(with_summary(entries, earliest, "bucket"), lines, max_edits))
 
     seekers = entries.where(F.col("crowd") > 1 + F.col("indexed").cast("int"))
     seekers = seekers.join(matched, F.col("own.place") == F.col("place"), "left_anti")

@@ -7,7 +7,7 @@ line, and only their text enters the edit join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import boxed, document_key, settle, unboxed
+from candlemill.llm.corpus import boxed, document_key, settle, unboxed, with_summary
 from candlemill.llm.edit_join import MAX_EDITS, lines_near_an_earlier_one, segment_entries
 
 NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -38,7 +38,7 @@ def remove_duplicate_lines(
     near = lines_near_an_earlier_one(rivals, max_edits)
     digests = suspects.select("place", F.unhex(F.sha2("line", 256)).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("place").alias("original"))
-    exact = digests.join(originals, "digest").where(F.col("place") != F.col("original"))
+    exact = with_summary(digests, originals, "digest").where(F.col("place") != F.col("original"))
     removed = (
         near.union(exact.select("place"))
         .groupBy("place.document")
@@ -85,7 +85,7 @@ def _lines_with_a_shared_segment(texts: DataFrame, max_edits: int, min_length: i
         .where(F.col("uses") > 1)
     )
     wanted = (
-        entries.join(shared, "bucket")
+        with_summary(entries, shared, "bucket")
         .groupBy("owner")
         .agg(
             F.collect_set("line_number").alias("numbers"),
