@@ -1,6 +1,6 @@
 """Grouping symbols by how much they move, how often they trade and in what size."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from candlemill.sources.scratch import materialize
 
 TRAITS = ("movement", "activity", "trade_size")
 
-# K-means can settle badly. It is started anew, up to so many times, until the groups are all used
-# and leave no more than this share of the variance unexplained.
-_ATTEMPTS = 8
-_ACCEPTABLE_RESIDUE = 0.45
+# What makes a grouping good enough: the share of the variance that it may leave unexplained, and
+# the share of the symbols that must lie nearest to the mean of their own group.
+MAX_RESIDUE = 0.5
+MIN_SETTLED = 0.95
 
 
 def behaviour_traits(bars: DataFrame, min_returns: int = 10) -> DataFrame:
@@ -44,8 +44,12 @@ def behaviour_traits(bars: DataFrame, min_returns: int = 10) -> DataFrame:
     return symbols.where(F.col("returns") >= min_returns).drop("returns")
 
 
-def behaviour_clusters(bars: DataFrame, groups: int = 5) -> DataFrame:
-    """The traits with a ``cluster_id`` from k-means on their standardized values."""
+def behaviour_clusters(bars: DataFrame, groups: int = 5, attempts: int = 50) -> DataFrame:
+    """The traits with a ``cluster_id`` from k-means on their standardized values.
+
+    K-means can settle badly, so it is started anew until all groups are used and the grouping is
+    good enough. If none of the ``attempts`` is, that is an error.
+    """
     traits = materialize(behaviour_traits(bars))
     overall = traits.agg(
         F.count("*").alias("symbols"),
@@ -62,19 +66,23 @@ def behaviour_clusters(bars: DataFrame, groups: int = 5) -> DataFrame:
         for name, mean, spread in zip(TRAITS, overall.means, overall.spreads)
         if spread > 0
     ]
-    points = traits.withColumn("features", array_to_vector(F.array(*standardized)))
-    total_squares = overall.symbols * len(standardized)
-    model = _best_k_means(points, groups, _ACCEPTABLE_RESIDUE * total_squares)
-    return model.transform(points).drop("features")
+    points = traits.withColumn("point", F.array(*standardized))
+    points = points.withColumn("features", array_to_vector("point"))
+    for seed in range(attempts):
+        k_means = KMeans(k=groups, seed=seed, initSteps=2 + seed, maxIter=100, tol=5e-3)
+        assigned = k_means.setPredictionCol("cluster_id").fit(points).transform(points)
+        if _is_good(assigned, groups, len(standardized)):
+            return assigned.drop("point", "features")
+    raise RuntimeError(f"k-means found no good {groups} groups in {attempts} attempts")
 
 
-def _best_k_means(points: DataFrame, groups: int, acceptable_cost: float) -> KMeansModel:
-    attempts = []
-    for seed in range(_ATTEMPTS):
-        k_means = KMeans(k=groups, seed=seed, initSteps=2 + seed, maxIter=100, tol=5e-3)
-        model = k_means.setPredictionCol("cluster_id").fit(points)
-        unused = groups - sum(size > 0 for size in model.summary.clusterSizes)
-        attempts.append((unused, model.summary.trainingCost, seed, model))
-        if not unused and model.summary.trainingCost <= acceptable_cost:
-            break
-    return min(attempts)[-1]
+def _is_good(assigned: DataFrame, groups: int, dimensions: int) -> bool:
+    axes = [F.col("point")[axis] for axis in range(dimensions)]
+    means = sorted(assigned.groupBy("cluster_id").agg(*map(F.avg, axes)).collect())
+    if len(means) < groups:
+        return False
+    distances = F.array(*(sum((x - at) ** 2 for x, at in zip(axes, mean[1:])) for mean in means))
+    own = distances[F.col("cluster_id")]
+    is_settled = (own == F.array_min(distances)).cast("double")
+    residue, settled = assigned.agg(F.avg(own) / dimensions, F.avg(is_settled)).first()
+    return residue <= MAX_RESIDUE and settled >= MIN_SETTLED

@@ -121,8 +121,8 @@ def forecast_movers(
 
     by_date = Window.partitionBy("symbol").orderBy("trade_day")
     month, days = by_date.rowsBetween(-20, -1), by_date.rowsBetween(-3, -1)
-    # Roughly the log of the move in tenths of a percent. The ceiling mutes bad ticks.
-    size = F.log1p(1000 * F.least(F.abs("return_pct"), F.lit(0.5)))
+    # Roughly the log of the move in tenths of a percent.
+    size = F.log1p(1000 * F.abs("return_pct"))
     label = F.col("is_mover").cast("double")
     inputs = {
         "usual_size": F.avg(size).over(month),

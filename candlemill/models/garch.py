@@ -1,12 +1,15 @@
 """A GARCH(1,1) model per symbol, and the next day's risk that it implies.
 
-Spark reduces the bars to hourly returns, so a symbol's series is bounded by the calendar however
-dense its bars are, and the symbols are fitted side by side. The long-run variance is set to the
-sample's; ``alpha`` and ``beta`` maximize the Gaussian likelihood.
+Spark reduces the bars to one return per step, so a symbol's series is bounded by the calendar
+however dense its bars are, and the symbols are fitted side by side, all by the same method. The
+likelihood is Student's t. Its heavy tails keep a bad tick from deciding the parameters, while every
+return enters the variance in full, so a real crash is never played down.
 """
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
+from math import lgamma
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -15,20 +18,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import HOUR, bucket_start, micros, micros_between, utc_date
+from candlemill.functions.times import DAY, HOUR, bucket_start, micros, micros_between, utc_date
 from candlemill.operators.bars import closes_by
 from candlemill.operators.shipping import ship_with_tasks
 from candlemill.operators.smoothing import solve_recurrence
 
 ship_with_tasks(__name__)
 
-# With fewer returns than this a symbol gets a constant variance.
-MIN_RETURNS_TO_FIT = 48
-
-# Returns are clipped at this multiple of their 95th percentile in size. A tick that is ten times
-# too high would otherwise outweigh all real trading.
-BAD_TICK_FACTOR = 5.0
-
+# The degrees of freedom that are tried, from heavy tails to nearly Gaussian ones.
+_FREEDOMS = (4, 6, 10, 40)
+_SCALE_STEPS = 20
 _MAX_SHARE = 0.995
 _GRID_POINTS = 9
 _REFINEMENTS = 5
@@ -57,40 +56,49 @@ class Garch(NamedTuple):
         return float((self.long_run_variance + fading * excess).sum())
 
 
-def forecast_risk(bars: DataFrame, confidence: float = 0.99) -> DataFrame:
-    """Per symbol with an hourly return: its model, and its risk on the day after ``last_date``.
+def forecast_risk(bars: DataFrame, confidence: float = 0.99, step: timedelta = HOUR) -> DataFrame:
+    """Per symbol: the model of its returns per ``step``, and its risk the day after ``last_date``.
 
     Volatilities are standard deviations of a day's log return. ``value_at_risk`` is the fraction
     of its value that a holding is not expected to lose on that day, at the given confidence.
+    ``returns`` tells how much the fit rests on. ``status`` is ``fitted``, or ``no_returns`` with
+    a null model for a symbol that has a usable close in fewer than two steps.
     """
-    by_hour = Window.partitionBy("symbol").orderBy("hour")
-    hours_apart = micros_between(F.lag("hour").over(by_hour), "hour") / micros(HOUR)
-    # A return that spans a gap is scaled down to the size of one hour's.
-    change = (F.ln("close") - F.ln(F.lag("close").over(by_hour))) / F.sqrt(hours_apart)
-    last_hour = F.max("hour")
+    if DAY % step:
+        raise ValueError("a day must be a whole number of steps")
+    in_order = Window.partitionBy("symbol").orderBy("step")
+    steps_apart = micros_between(F.lag("step").over(in_order), "step") / micros(step)
+    # A return that spans a gap is scaled down to the size of one step's.
+    change = (F.ln("close") - F.ln(F.lag("close").over(in_order))) / F.sqrt(steps_apart)
+    last = F.max("step")
     series = (
-        closes_by(bars, bucket_start("timestamp", HOUR).alias("hour"))
+        closes_by(bars, bucket_start("timestamp", step).alias("step"))
         .withColumn("change", change)
         .dropna()
         .groupBy("symbol")
         .agg(
-            utc_date(last_hour).alias("last_date"),
-            F.pmod(F.unix_seconds(last_hour) / 3600, F.lit(24)).cast("int").alias("last_hour"),
-            F.sort_array(F.collect_list(F.struct("hour", "change")))["change"].alias("changes"),
+            utc_date(last).alias("last_date"),
+            (F.pmod(F.unix_micros(last), F.lit(micros(DAY))) / micros(step)).cast("int"),
+            F.sort_array(F.collect_list(F.struct("step", "change")))["change"].alias("changes"),
         )
+        .toDF("symbol", "last_date", "last_step", "changes")
     )
+    forecasts = series.mapInPandas(partial(_fit_symbols, per_day=DAY // step), _FIT_SCHEMA)
     worst_change = -NormalDist().inv_cdf(confidence) * F.col("next_day_volatility")
-    forecasts = series.mapInPandas(_fit_symbols, _FIT_SCHEMA)
-    return forecasts.withColumn("value_at_risk", 1 - F.exp(worst_change))
+    results = {
+        "value_at_risk": 1 - F.exp(worst_change),
+        "status": F.when(F.isnull("returns"), "no_returns").otherwise("fitted"),
+    }
+    symbols = bars.select("symbol").distinct()
+    return symbols.join(forecasts, "symbol", "left").withColumns(results).fillna({"returns": 0})
 
 
 def fit_garch(returns: np.ndarray) -> Garch:
     """Search a grid of ``beta`` and of ``alpha``'s share in ``1 - beta``, and keep zooming in."""
     squares = returns**2
-    variance = float(squares.mean())
-    if len(returns) < MIN_RETURNS_TO_FIT or variance == 0:
-        return Garch(0.0, 0.0, variance, variance)
-
+    if not squares.any():
+        return Garch(0.0, 0.0, 0.0, 0.0)
+    variance = _usual_variance(squares)
     relative = squares / variance
     surprises = np.concatenate([[0.0], relative - 1])
     best_beta = best_share = reach = _MAX_SHARE / 2
@@ -102,21 +110,41 @@ def fit_garch(returns: np.ndarray) -> Garch:
         memory = solve_recurrence(betas[:, None], np.tile(surprises, (len(betas), 1)))
         alphas = np.outer(1 - betas, shares)
         paths = 1 + alphas[:, :, None] * memory[:, None, :]
-        misfit = (np.log(paths[..., :-1]) + relative / paths[..., :-1]).sum(axis=-1)
+        misfit = np.min([_misfit(relative, paths[..., :-1], n) for n in _FREEDOMS], axis=0)
         best = np.unravel_index(misfit.argmin(), misfit.shape)
         best_beta, best_share, reach = betas[best[0]], shares[best[1]], reach / 3
     return Garch(float(alphas[best]), float(best_beta), variance, variance * paths[best][-1])
 
 
-def _fit_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _misfit(squares: np.ndarray, variances: np.ndarray | float, freedom: int) -> np.ndarray:
+    """Twice the negative log-likelihood of returns under Student's t, but for a constant."""
+    spread = variances * (freedom - 2)
+    shape = 2 * (lgamma(freedom / 2) - lgamma((freedom + 1) / 2))
+    return (shape + np.log(spread) + (freedom + 1) * np.log1p(squares / spread)).sum(axis=-1)
+
+
+def _usual_variance(squares: np.ndarray) -> float:
+    """The variance of the t distribution that fits all returns best, by iterated reweighting."""
+    fits = []
+    for freedom in _FREEDOMS:
+        scale = squares.mean()
+        for _ in range(_SCALE_STEPS):
+            scale = np.mean(squares * (freedom + 1) / (freedom + squares / scale))
+        variance = float(scale * freedom / (freedom - 2))
+        fits.append((_misfit(squares, variance, freedom), variance))
+    return min(fits)[1]
+
+
+def _fit_symbols(batches: Iterator[pd.DataFrame], per_day: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame([_fit_symbol(*row) for row in batch.itertuples(index=False)])
+        yield pd.DataFrame([_fit_symbol(*row, per_day) for row in batch.itertuples(index=False)])
 
 
-def _fit_symbol(symbol: str, last_date: date, last_hour: int, changes: np.ndarray) -> dict:
-    limit = BAD_TICK_FACTOR * np.quantile(np.abs(changes), 0.95, method="lower")
-    model = fit_garch(changes.clip(-limit, limit) if limit else changes)
-    hours_left_today = 23 - last_hour
+def _fit_symbol(
+    symbol: str, last_date: date, last_step: int, changes: np.ndarray, per_day: int
+) -> dict:
+    model = fit_garch(changes)
+    left = per_day - 1 - last_step
     return {
         "symbol": symbol,
         "last_date": last_date,
@@ -124,8 +152,6 @@ def _fit_symbol(symbol: str, last_date: date, last_hour: int, changes: np.ndarra
         "omega": model.omega,
         "alpha": model.alpha,
         "beta": model.beta,
-        "usual_volatility": np.sqrt(24 * model.long_run_variance),
-        "next_day_volatility": np.sqrt(
-            model.variance_over(range(hours_left_today, hours_left_today + 24))
-        ),
+        "usual_volatility": np.sqrt(per_day * model.long_run_variance),
+        "next_day_volatility": np.sqrt(model.variance_over(range(left, left + per_day))),
     }

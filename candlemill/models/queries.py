@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.defaults import FIRST_TEST_DATE
 from candlemill.markets import CRYPTO, MARKET
 from candlemill.models import anomalies, behaviour, factors, forecasts, garch
+from candlemill.operators.bars import current_bars
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import Warehouse
@@ -67,8 +69,10 @@ def per_symbol_garch_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomalous_bar_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The hot bars, scored against the normal trading that both histories show."""
+    """The hot bars, scored against the normal trading that both histories' other bars show."""
     data = Dataset(spark, folder)
     profiles = Warehouse.scratch(spark).table(anomalies.TRADING_PROFILES)
-    anomalies.learn_profiles(data.history(MARKET).unionByName(data.history(CRYPTO)), profiles)
-    return anomalies.score_bars(data.read("hot_bars"), profiles.read())
+    hot, known = data.read("hot_bars"), data.history(MARKET).unionByName(data.history(CRYPTO))
+    others = current_bars(known).join(hot.select(*BAR_KEY).distinct(), [*BAR_KEY], "left_anti")
+    anomalies.learn_profiles(others, profiles)
+    return anomalies.score_bars(hot, profiles.read())

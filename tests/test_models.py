@@ -119,6 +119,13 @@ def test_there_are_no_more_clusters_than_distinct_symbols(spark, kinds):
     assert set(as_pandas(behaviour.behaviour_clusters(bars)).cluster_id) == set(range(kinds))
 
 
+def test_clusters_that_are_not_good_enough_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "MAX_RESIDUE", 0)
+    bars = history(spark, {f"S{n}": random_closes(n) for n in range(8)})
+    with pytest.raises(RuntimeError, match="no good 5 groups"):
+        behaviour.behaviour_clusters(bars, attempts=1)
+
+
 def test_factors_are_the_leading_singular_vectors(spark, folder):
     scores = run_sql(sql.STANDARDIZED_RETURNS, folder).to_pandas()
     matrix = scores.pivot(index="trade_date", columns="symbol", values="score").fillna(0)
@@ -164,6 +171,8 @@ def test_risk_rises_after_turmoil_but_not_after_an_old_bad_tick(spark):
         "usual": closes,
         "turmoil": closes * np.r_[np.ones(990), [1.04, 1.0] * 5],
         "bad tick": closes * np.r_[np.ones(300), 10, np.ones(699)],
+        "crash": closes * np.r_[np.ones(997), [0.7] * 3],
+        "dip": closes * np.r_[np.ones(997), [0.85] * 3],
         "flat": [5.0] * 100,
         "brief": [5.0, 5.1],
         "single": [5.0],
@@ -174,7 +183,9 @@ def test_risk_rises_after_turmoil_but_not_after_an_old_bad_tick(spark):
     assert risk["turmoil"] > 1.5 * risk["usual"]
     assert risk["bad tick"] == pytest.approx(risk["usual"], rel=0.35)
     assert (risk["flat"], found.alpha["brief"]) == (0, 0)
-    assert "single" not in found.index
+    assert risk["crash"] > 1.7 * risk["dip"] > 2.5 * risk["usual"]
+    assert (found.status["single"], found.returns["single"]) == ("no_returns", 0)
+    assert np.isnan(risk["single"])
     assert found.last_date["usual"] == day("2025-02-17")
 
 
@@ -192,7 +203,10 @@ def test_forecast_variance_is_on_average_what_held_out_days_bring(spark, sample_
 
 def test_every_coin_gets_a_stationary_model(spark, folder):
     found = as_pandas(queries.per_symbol_garch_forecast(spark, folder))
-    assert found.symbol.is_unique and len(found) > 10
+    coins = run_sql("SELECT DISTINCT symbol FROM crypto_history", folder)
+    assert_same_rows(zip(found.symbol), coins)
+    found = found[found.status == "fitted"]
+    assert len(found) > 10
     assert (found.alpha + found.beta).between(0, 1, inclusive="left").all()
     assert found.value_at_risk.between(0, 1).all()
 
