@@ -40,6 +40,8 @@ WELL_FORMED = [
     changed("187.44", '"-Infinity"'),
     changed("187.44", "1e999"),
     changed('"open"', '"Open"'),
+    changed("}", ', "__frame__": "x"}'),
+    changed("AAA", r"\\u002BINF \u002dINF"),
     changed("}", ', "more": {"symbol": 1, "list": ["]}"]}}'),
 ]
 
@@ -54,6 +56,8 @@ MALFORMED = {
         USUAL + "x",
         USUAL + "]}",
         USUAL + USUAL,
+        USUAL + ',{"__frame__":true}',
+        USUAL + ',{"__frame__":true}]}',
         f"{USUAL},{USUAL}",
         changed("}", ",}"),
         changed('"', "'"),
@@ -69,6 +73,7 @@ MALFORMED = {
         changed('"AAA"', "null"),
         changed('"AAA"', '["AAA"]'),
         changed("symbol", "Symbol"),
+        changed('"AAA"', '{"a": 1, "a": 2}'),
     ],
     "bad_timestamp": [
         changed("-04:00", ""),
@@ -81,7 +86,7 @@ MALFORMED = {
     ],
     "bad_measure": [
         changed("187.44", value)
-        for value in ('"12.5"', '""', "true", "[1]", "{}", '"+INF"', '"nan"')
+        for value in ('"12.5"', '""', "true", "[1]", "{}", '"+INF"', r'"\u002BINF"', '"nan"')
     ],
 }
 
