@@ -23,9 +23,9 @@ from candlemill.session import shuffle_partitions
 
 SLICE = "_slice"
 
-# A long series gets a slice per shuffle partition, within these bounds.
+# A long series gets a slice per shuffle partition, and more if the table is large.
 MIN_SLICES = 128
-MAX_SLICES = 8192
+ROWS_PER_SLICE = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,12 @@ class Slicing:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
-        """Find the long series and even cuts, in one pass over the keys and the order column.
+        """Find the long series and even cuts, from a count and one pass over keys and order.
 
         The result serves just as well for any subset of the rows, so take it from the plain input.
         """
-        slices = min(max(shuffle_partitions(rows.sparkSession), MIN_SLICES), MAX_SLICES)
+        slices = max(shuffle_partitions(rows.sparkSession), MIN_SLICES)
+        slices = max(slices, rows.count() // ROWS_PER_SLICE)
         shares = [step / slices for step in range(1, slices)]
         sketched = rows.select(F.col(order).cast("double"), F.hash(*keys)).toDF("order", "hash")
         cuts, hashes = sketched.approxQuantile(sketched.columns, shares, 0.25 / slices)

@@ -8,7 +8,12 @@ The walk is sequential, but it forgets. Take the first bar of a slice that stand
 above the slice's lowest close so far: its *anchor*. Whatever went before, the walk leaves that bar
 rising with that bar as its extreme, just as if the series began there. So the stretches between
 anchors are walked independently. Before its anchor, a slice keeps only the bars that could change
-the walk, which also thins out a series that never moves enough to have anchors.
+the walk.
+
+A slice in which no close confirms an earlier low of that slice is *quiet*, as all slices of a
+steadily falling series are. Four of its bars decide which extremes it confirms and how it leaves
+the walk: its first, its lowest, and the highest before and after that. Only those are walked. The
+very bar that confirms an extreme is looked up afterwards, in each slice by itself.
 
 That holds if the fall is the larger of the two moves. Otherwise it holds upside down: an anchor
 stands a full move below the highest close, and the walk leaves it falling.
@@ -17,10 +22,13 @@ stands a full move below the highest close, and the walk leaves it falling.
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.columns import any_of
 from candlemill.operators.series import SLICE, Slicing, running_sums
 from candlemill.operators.shipping import ship_with_tasks
 from candlemill.sources.scratch import materialize
@@ -28,21 +36,25 @@ from candlemill.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 _FIRST_STRETCH = -1
-_SWING_SCHEMA = "symbol string, kind string, at long, close double, confirmed_at long"
+_FIRST_LOOK = 64
+_SWING_SCHEMA = (
+    "symbol string, kind string, at long, close double, confirmed_at long, quiet_slice int"
+)
 
 
 def swing_points(closes: DataFrame, slicing: Slicing, fall: float, rise: float) -> DataFrame:
     """The confirmed extremes among positive closes, unique and sliced by symbol and timestamp."""
     if not 0 < fall < 1 < rise:
         raise ValueError("expected 0 < fall < 1 < rise")
-    stretches = _stretches(_relevant_bars(closes, slicing, fall, rise), slicing)
+    bars = _relevant_bars(closes, slicing, fall, rise)
+    stretches = _stretches(bars.where("is_walked"), slicing)
     walked = (
         stretches.repartition("symbol", "stretch")
         .sortWithinPartitions("symbol", "stretch", "at")
         .mapInArrow(partial(_walk, fall=fall, rise=rise), _SWING_SCHEMA)
     )
     swings = materialize(
-        walked.select(
+        _with_first_confirmations(walked, bars, fall, rise).select(
             "symbol",
             "kind",
             F.timestamp_micros("at").alias("timestamp"),
@@ -76,12 +88,25 @@ def _relevant_bars(closes: DataFrame, slicing: Slicing, fall: float, rise: float
         "lift": F.min(F.when(low < height * fall, lift)).over(so_far),
         "is_record": F.coalesce(progress > F.max(progress).over(before), F.lit(True)),
     }
+    whole, at = Window.partitionBy(*slicing.slice_keys), F.unix_micros("timestamp")
+    is_quiet = ~F.bool_or(F.col("lift").isNotNull() | (height > low * rise)).over(whole)
+    past_bottom = low == F.col("bottom")
+
+    def leads(among: Column, rank: Column) -> Column:
+        own = F.struct(rank.alias("rank"), (-at).alias("earliness"))
+        return own.eqNullSafe(F.max(F.when(among, own)).over(whole))
+
+    sides, ranks = (past_bottom, ~past_bottom), (height, F.lit(0))
+    decides = any_of(leads(side, rank) for side in sides for rank in ranks)
     return (
         slicing.apply(closes)
         .withColumn("low", F.min(height).over(so_far))
         .withColumns(marks)
         .where(F.col("lift").isNotNull() | F.col("is_record"))
         .withColumn("anchor", F.when(F.col("lift.confirms_low"), F.col("lift.timestamp")))
+        .withColumn("bottom", F.min(height).over(whole))
+        .withColumn("quiet_slice", F.when(is_quiet, F.col(SLICE)))
+        .withColumn("is_walked", F.isnull("quiet_slice") | decides)
     )
 
 
@@ -101,24 +126,67 @@ def _stretches(bars: DataFrame, slicing: Slicing) -> DataFrame:
         F.explode(stretches).alias("stretch"),
         F.unix_micros("timestamp").alias("at"),
         "close",
+        "quiet_slice",
+    )
+
+
+def _with_first_confirmations(
+    swings: DataFrame, bars: DataFrame, fall: float, rise: float
+) -> DataFrame:
+    """Move each confirmation in a quiet slice to the first bar there that is far enough away."""
+    swings = materialize(swings)
+    price, close = F.col("price"), F.col("close")
+    is_far = F.when(F.col("kind") == "peak", price < close * fall).otherwise(price > close * rise)
+    quiet = bars.select(
+        "symbol", "quiet_slice", F.unix_micros("timestamp").alias("then"), close.alias("price")
+    )
+    firsts = (
+        quiet.join(swings, ["symbol", "quiet_slice"])
+        .where(is_far & (F.col("then") > F.col("at")))
+        .groupBy("symbol", "at")
+        .agg(F.min("then").alias("first"))
     )
+    both = swings.join(firsts, ["symbol", "at"], "left")
+    return both.withColumn("confirmed_at", F.coalesce("first", "confirmed_at"))
 
 
 def _walk(batches: Iterator[pa.RecordBatch], fall: float, rise: float) -> Iterator[pa.RecordBatch]:
-    """Walk sorted stretches, holding nothing but the current extreme."""
+    """Walk sorted stretches from swing to swing, holding nothing but the current extreme."""
     walking, rising, extreme, extreme_at = None, True, 0.0, 0
     for batch in batches:
+        symbols = batch["symbol"]
+        stretches, moments, closes = (batch[name].to_numpy() for name in ("stretch", "at", "close"))
+        differs = np.asarray(pc.not_equal(symbols[1:], symbols[:-1])) | (np.diff(stretches) != 0)
+        bounds = [0, *(np.flatnonzero(differs) + 1).tolist(), len(batch)]
         swings = []
-        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
-        for symbol, stretch, at, close in zip(*columns):
-            if (symbol, stretch) != walking:
-                walking, extreme, extreme_at = (symbol, stretch), close, at
-                rising = stretch == _FIRST_STRETCH or _anchors_rise(fall, rise)
-            elif close > extreme if rising else close < extreme:
-                extreme, extreme_at = close, at
-            elif close < extreme * fall if rising else close > extreme * rise:
-                swings.append((symbol, "peak" if rising else "trough", extreme_at, extreme, at))
-                rising, extreme, extreme_at = not rising, close, at
+        for row, end in zip(bounds, bounds[1:]):
+            if (stretch := (symbols[row].as_py(), stretches[row])) != walking:
+                walking, extreme, extreme_at = stretch, closes[row], moments[row]
+                rising = stretches[row] == _FIRST_STRETCH or _anchors_rise(fall, rise)
+            while row < end:
+                best, turn = _next_turn(closes[row:end], extreme, fall if rising else rise)
+                if best is not None:
+                    extreme, extreme_at = closes[row + best], moments[row + best]
+                row += turn
+                if row < end:
+                    swings.append((row, "peak" if rising else "trough", extreme_at, extreme))
+                    rising, extreme, extreme_at = not rising, closes[row], moments[row]
         if swings:
-            names = ["symbol", "kind", "at", "close", "confirmed_at"]
-            yield pa.record_batch([pa.array(column) for column in zip(*swings)], names=names)
+            rows, *found = map(pa.array, zip(*swings))
+            turns = batch.take(rows)
+            names = ["symbol", "kind", "at", "close", "confirmed_at", "quiet_slice"]
+            columns = [turns["symbol"], *found, turns["at"], turns["quiet_slice"]]
+            yield pa.record_batch(columns, names=names)
+
+
+def _next_turn(closes: np.ndarray, extreme: float, move: float) -> tuple[int | None, int]:
+    """Where the extreme is last outdone, if at all, and where it is confirmed, or else the end."""
+    sign, look = (1 if move < 1 else -1), _FIRST_LOOK
+    while True:
+        heights = sign * closes[:look]
+        records = np.maximum(np.maximum.accumulate(heights), sign * extreme)
+        turn = int(np.append(heights < records * move, True).argmax())
+        if turn < look:
+            outdone = turn and records[turn - 1] > sign * extreme
+            return (int(heights[:turn].argmax()) if outdone else None), turn
+        look *= 4

@@ -4,11 +4,13 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 
 from candlemill import sql_terms
 from candlemill.analytics import queries
+from candlemill.operators import swings as zigzag
 from candlemill.operators.series import Slicing
 from candlemill.operators.swings import swing_points
 from tests.building import at, frame
@@ -93,3 +95,15 @@ def test_swing_points_of_series_that_hover_around_the_thresholds(spark, slice_mi
     cuts = tuple(cut.timestamp() for cut in moments[::slice_minutes])
     slicing = Slicing(("symbol",), "timestamp", cuts)
     assert_same_rows(swing_points(closes, slicing, fall, rise), swings_by_hand(series, fall, rise))
+
+
+def test_of_a_steadily_falling_series_only_a_few_bars_a_slice_meet_in_one_task(spark):
+    moments = [at("2025-03-10") + timedelta(minutes=n) for n in range(2000)]
+    series = {"hot": [(moment, 0.9999**n) for n, moment in enumerate(moments)]}
+    rows = [("hot", *point) for point in series["hot"]]
+    closes = frame(spark, rows, "symbol string, timestamp timestamp, close double")
+    slicing = Slicing(("symbol",), "timestamp", tuple(cut.timestamp() for cut in moments[::200]))
+    with patch.object(zigzag, "_stretches", wraps=zigzag._stretches) as gathering:
+        found = swing_points(closes, slicing, 0.97, 1.03)
+    assert gathering.call_args.args[0].count() == 20
+    assert_same_rows(found, swings_by_hand(series, 0.97, 1.03))
