@@ -43,6 +43,8 @@ VERSION_KEY = ("seq", *BAR_KEY)
 
 BAR = schema(seq=LONG, timestamp=TIMESTAMP, symbol=STRING, **MEASURE_FIELDS, category=STRING)
 
+PLAIN_BAR = StructType([field for field in BAR if field.name != "seq"])
+
 WATCHLIST = schema(symbol=STRING, category=STRING)
 
 QUOTE_POLL = schema(

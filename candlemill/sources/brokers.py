@@ -18,6 +18,7 @@ from candlemill.schemas import MESSAGE
 from candlemill.session import no_rows
 
 PARTITIONS_PER_TOPIC = 10
+PORTION_MESSAGES_PER_CORE = 2_000_000
 SEQ_HEADER = "candlemill.seq"
 
 
@@ -44,7 +45,9 @@ class KafkaBroker:
         to_kafka_records(messages).write.format("kafka").options(**self._options()).save()
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
+        portion = self.spark.sparkContext.defaultParallelism * PORTION_MESSAGES_PER_CORE
         options = {
+            "maxOffsetsPerTrigger": str(portion),
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "includeHeaders": "true",

@@ -45,12 +45,11 @@ class Dataset:
     def history(self, feed: Feed) -> DataFrame:
         return self.read(f"{feed.name}_history")
 
-    def stream(self, table: str, in_portions: bool = False) -> DataFrame:
+    def stream(self, table: str, in_portions: bool = True) -> DataFrame:
         """The table as a stream. Files that are added to it later become further batches.
 
-        A backlog is one batch, which suits a job that rewrites days or relies on ``seq`` order.
-        ``in_portions`` cuts it to the cluster's size, so that a job that only appends loses little
-        work when it is stopped.
+        A backlog is cut into portions of the cluster's size, so that a job loses little work when
+        it is stopped. Files are in no order, so a job that relies on ``seq`` must take it whole.
         """
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         if in_portions:

@@ -1,6 +1,6 @@
 """The tables on a bar's way from the broker to the marts."""
 
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from candlemill.markets import Feed
 from candlemill.schemas import (
@@ -10,6 +10,7 @@ from candlemill.schemas import (
     DOUBLE,
     INT,
     LONG,
+    PLAIN_BAR,
     STRING,
     TIMESTAMP,
     extended,
@@ -44,6 +45,11 @@ def bar_table(name: str, **extra_fields: DataType) -> Layout:
     return Layout(name, columns, dated_by="timestamp", sorted_by=("symbol", "timestamp"))
 
 
+def log_table(name: str, columns: StructType, moment: str) -> Layout:
+    """A table in time order, of which a stream reads back only the span of its batch."""
+    return Layout(name, columns, dated_by=moment, sorted_by=(moment, "symbol"))
+
+
 def mover_table(name: str) -> Layout:
     clustering = ("category", "gain_rank")
     return Layout(name, MOVER, dated_by="trade_day", sorted_by=clustering, small_days=True)
@@ -53,6 +59,11 @@ def history(feed: Feed) -> Layout:
     return bar_table(f"{feed.name}_history")
 
 
+def plain_history(feed: Feed) -> Layout:
+    """A history of bars that have no arrival numbers."""
+    return Layout(f"plain_{feed.name}_history", PLAIN_BAR, "timestamp", ("symbol", "timestamp"))
+
+
 def top_movers(feed: Feed) -> Layout:
     return mover_table(f"{feed.name}_top_movers")
 

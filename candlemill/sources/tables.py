@@ -5,6 +5,9 @@ old rows before the new ones are safe. So every write goes to partitions of its
 new ``load_id``, and a rewrite drops the partitions it supersedes only once their replacement is
 complete. A job that is stopped at any point loses nothing and can simply be run again.
 
+Plain SQL should read a table through its view, see ``Table.expose``. The table itself shows the old
+and the new rows together while a rewrite is under way.
+
 Everything here is Spark SQL on tables that Spark manages; no file is touched directly. A table
 allows any number of appending jobs, and one rewriting job at a time.
 """
@@ -32,10 +35,15 @@ MAX_LOADS_PER_DAY = 64
 # Repeated rows compress to almost nothing, so a file's size alone would not bound a reader's work.
 MAX_ROWS_PER_FILE = 2_000_000
 
-# Table properties: what a rewrite has not yet published or not yet dropped, and the label of the
-# last rewrite that was published.
+# Up to so many days are listed one by one; for more, one listing of the whole table is faster.
+_DAYS_LISTED_SINGLY = 4
+
+# Table properties: what a rewrite has not yet published or not yet dropped, the label of the last
+# rewrite that was published, how many were begun, and whether the table has a view.
 _HIDDEN = "candlemill.hidden"
 _LAST_REWRITE = "candlemill.last_rewrite"
+_REWRITES = "candlemill.rewrites"
+_EXPOSED = "candlemill.exposed"
 
 Days = Collection[date] | None
 
@@ -47,6 +55,9 @@ class Layout:
     ``dated_by`` is the date column that partitions the table, or a timestamp column whose UTC
     date does. A table without one is only ever rewritten whole. ``small_days`` says that a day
     holds only a few rows whatever the input, as in a top-k report.
+
+    A table that is ``revised_by`` a key is filled by ``append_once``, and of a key's rows only the
+    one appended last counts. If that one meets the SQL condition ``void``, the key has no row.
     """
 
     name: str
@@ -54,6 +65,9 @@ class Layout:
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
     small_days: bool = False
+    revised_by: tuple[str, ...] = ()
+    void: str = "false"
+    view: str | None = None
 
     @property
     def day_column(self) -> str | None:
@@ -106,6 +120,14 @@ class Warehouse:
         location = f" LOCATION {_quoted(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}{location}")
 
+    def qualified(self, name: str) -> str:
+        return f"{_identifier(self.database)}.{_identifier(name)}"
+
+    def define_view(self, qualified_name: str, query: str) -> None:
+        """Create or change a permanent view. ``OR REPLACE`` would drop it for a moment."""
+        verb = "ALTER" if self.spark.catalog.tableExists(qualified_name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {qualified_name} AS {query}")
+
     def table(self, layout: Layout) -> "Table":
         return Table(self, layout)
 
@@ -125,7 +147,8 @@ class Table:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.layout = layout
-        self.name = f"{_identifier(warehouse.database)}.{_identifier(layout.name)}"
+        self.name = warehouse.qualified(layout.name)
+        self.view = warehouse.qualified(layout.view or f"{layout.name}_view")
 
     def create(self) -> Self:
         """Create the database and the table unless they exist."""
@@ -143,7 +166,25 @@ class Table:
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows of the given days. Other days are neither listed nor read."""
-        return self.read_partitioned().where(self._on(days)).select(self.layout.schema.names)
+        return self._newest(self.read_partitioned().where(self._on(days)))
+
+    def matching(self, rows: DataFrame, key: Sequence[str], days: Days) -> DataFrame:
+        """The stored rows of the given days that have the key of one of ``rows``.
+
+        If the key includes the time, files and row groups outside the rows' span are skipped.
+        """
+        stored, moment = self.read_partitioned().where(self._on(days)), self.layout.dated_by
+        if moment in key and self.layout.day_column == DERIVED_DAY:
+            span = rows.agg(F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment))).first()
+            first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+            stored = stored.where(F.col(moment).between(first, last))
+        return self._newest(stored.join(rows.select(*key).distinct(), list(key), "left_semi"))
+
+    def expose(self) -> str:
+        """Give the table a permanent view that never shows superseded rows; return its name."""
+        self._set_properties({_EXPOSED: "true"})
+        self._define_view(self._hidden())
+        return self.view
 
     def read_partitioned(self) -> DataFrame:
         """All rows with their partition columns, on which a later filter can still prune."""
@@ -172,12 +213,16 @@ class Table:
         stored = self.spark.table(self.name).where(F.col(LOAD_ID) == load_id)
         return stored.select(self.layout.schema.names)
 
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add all the rows or none, unless the last rewrite had this label and so has done it."""
+        self.rewrite_once(lambda _: self.layout.regrouped(rows), [], label)
+
     def unstored(self, rows: DataFrame, key: Sequence[str], days: Days = None) -> DataFrame:
         """The rows whose key the table lacks. The key must determine the day.
 
         Only the days of ``rows`` are searched. Naming them saves the pass that finds them.
         """
-        if not self._partitions():
+        if not self._partitions(days):
             return rows
         days = self.layout.days_of(rows) if days is None else days
         return rows.join(self.read(days).select(*key).distinct(), list(key), "left_anti")
@@ -202,7 +247,10 @@ class Table:
         return days
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], days: Days = None, label: str = "done"
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        days: Days = None,
+        label: str | None = "done",
     ) -> None:
         """Replace the rows of the given days by ``change(rows)``, for all of them or for none.
 
@@ -210,33 +258,77 @@ class Table:
         ``Layout.regrouped``.
 
         The label is stored by the same statement that publishes the new rows. A change that must
-        not be applied twice can therefore look for its label in ``last_rewrite``.
+        not be applied twice can therefore look for its label in ``last_rewrite``. None keeps the
+        label that is there.
         """
-        if leftovers := self._hidden():
-            self._drop([part for part in self._partitions() if _is_named(part, leftovers)])
-
-        old = [part for part in self._partitions() if days is None or part.day in days]
+        properties = self.finish_rewrite()
+        old = self._partitions(days)
         old_names = [str(part) for part in old]
         stored = self.spark.table(self.name).where(
             self._on(days) & self._partition_name().isin(old_names)
         )
-        load_id = uuid4().hex
-        self._set_properties({_HIDDEN: load_id})
-        self._insert(change(stored.select(self.layout.schema.names)), load_id)
-        self._set_properties({_HIDDEN: " ".join(old_names), _LAST_REWRITE: label})
+        number = int(properties.get(_REWRITES, 0)) + 1
+        load_id = f"r{number:012}_{uuid4().hex}"
+        self._hide([load_id], {_REWRITES: str(number)}, _EXPOSED in properties)
+        self._insert(change(self._newest(stored)), load_id)
+        self._hide(old_names, {_LAST_REWRITE: label}, _EXPOSED in properties)
         if old:
             self._drop(old)
             self._set_properties({_HIDDEN: ""})
 
+    def rewrite_once(self, change: Callable[[DataFrame], DataFrame], days: Days, label: str):
+        """``rewrite``, unless the last one had this label; then it is only finished."""
+        if self.finish_rewrite().get(_LAST_REWRITE) != label:
+            self.rewrite(change, days, label)
+
+    def finish_rewrite(self) -> dict[str, str]:
+        """Remove from storage what a stopped rewrite has left. Returns the table's properties."""
+        properties = self._properties()
+        if leftovers := set(properties.get(_HIDDEN, "").split()):
+            if _EXPOSED in properties:
+                self._define_view(leftovers)
+            self._drop([part for part in self._partitions() if _is_named(part, leftovers)])
+            self._set_properties({_HIDDEN: ""})
+        return properties
+
     def drop_days(self, days: Collection[date]) -> None:
         """Remove all rows of the given days without reading them."""
-        self._drop([part for part in self._partitions() if part.day in days])
+        self._drop(self._partitions(days))
 
-    def merge_loads(self, max_per_day: int = MAX_LOADS_PER_DAY) -> None:
+    def merge_loads(self, days: Days = None, max_per_day: int = MAX_LOADS_PER_DAY) -> None:
         """Rewrite as one load each day that many small appends have split into too many."""
-        loads = Counter(part.day for part in self._partitions())
+        loads = Counter(part.day for part in self._partitions(days))
         if crowded := [day for day, count in loads.items() if count > max_per_day]:
-            self.rewrite(self.layout.regrouped, crowded if self.layout.dated_by else None)
+            self.rewrite(self.layout.regrouped, crowded if self.layout.dated_by else None, None)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of those stored rows that no later load has revised."""
+        if self.layout.revised_by:
+            rows = rows.withColumn("_stands", F.expr(self._stands())).where("_stands")
+        return rows.select(self.layout.schema.names)
+
+    def _stands(self) -> str:
+        key = ", ".join(self.layout.revised_by)
+        is_last = f"{LOAD_ID} = max({LOAD_ID}) OVER (PARTITION BY {key})" if key else "true"
+        return f"{is_last} AND NOT ({self.layout.void})"
+
+    def _hide(self, names: Collection[str], properties: dict, in_view: bool) -> None:
+        given = {key: value for key, value in properties.items() if value is not None}
+        self._set_properties({_HIDDEN: " ".join(names), **given})
+        if in_view:
+            self._define_view(names)
+
+    def _define_view(self, hidden: Collection[str]) -> None:
+        layout, names = self.layout, ", ".join(map(_quoted, ["", *sorted(hidden)]))
+        columns = dict.fromkeys([*layout.schema.names, *layout.partition_columns[:-1]])
+        self.warehouse.define_view(
+            self.view,
+            f"SELECT {', '.join(columns)} FROM ("
+            f" SELECT *, {self._stands()} AS _stands FROM {self.name}"
+            f" WHERE {LOAD_ID} NOT IN ({names})"
+            f" AND concat_ws('/', {', '.join(layout.partition_columns)}) NOT IN ({names})"
+            ") WHERE _stands",
+        )
 
     def _insert(self, rows: DataFrame, load_id: str) -> None:
         layout = self.layout
@@ -271,13 +363,17 @@ class Table:
     def _partition_name(self) -> Column:
         return F.concat_ws("/", *self.layout.partition_columns)
 
-    def _partitions(self) -> list[_Partition]:
+    def _partitions(self, days: Days = None) -> list[_Partition]:
+        listings = [f"SHOW PARTITIONS {self.name}"]
+        if days is not None and len(days) <= _DAYS_LISTED_SINGLY:
+            column = self.layout.day_column
+            listings = [f"{listings[0]} PARTITION ({column} = '{day}')" for day in set(days)]
         partitions = []
-        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+        for (spec,) in (row for listing in listings for row in self.spark.sql(listing).collect()):
             values = dict(pair.split("=") for pair in spec.split("/"))
             day = values.get(self.layout.day_column)
             partitions.append(_Partition(day and date.fromisoformat(day), values[LOAD_ID]))
-        return partitions
+        return [part for part in partitions if days is None or part.day in days]
 
     def _hidden(self) -> set[str]:
         """Names of whole loads and of single partitions that are not part of the table."""

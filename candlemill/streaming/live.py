@@ -4,6 +4,8 @@ No bar is too late for them, and their content does not depend on the order in w
 or on where batches end. Each job returns its running query.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,21 +29,23 @@ from candlemill.schemas import (
     VERSION_KEY,
     schema,
 )
-from candlemill.sources.layouts import bar_table, mover_table
-from candlemill.sources.scratch import cached
+from candlemill.sources.layouts import bar_table, log_table, mover_table
 from candlemill.sources.tables import Layout, Warehouse
-from candlemill.streaming.runner import StreamRun, fold, keep_current
+from candlemill.streaming.runner import StreamRun, keep_current, keep_revised
 
 CANDLE_WIDTH = 5 * MINUTE
 ALERT_RANGE_RATIO = 1.01
 
-CURRENT_BARS = bar_table("current_bars", versions=LONG)
+_WINDOW_KEY = ("symbol", "window_start")
+
+CURRENT_BARS = replace(bar_table("current_bars", versions=LONG), revised_by=BAR_KEY)
 LIVE_MOVERS = mover_table("live_top_movers")
 LIVE_CANDLES = Layout(
     "live_candles",
     schema(symbol=STRING, window_start=TIMESTAMP, **MEASURE_FIELDS, bars=LONG),
     dated_by="window_start",
-    sorted_by=("symbol", "window_start"),
+    sorted_by=_WINDOW_KEY,
+    revised_by=_WINDOW_KEY,
 )
 _RANGE_FIELDS = {
     "symbol": STRING,
@@ -53,16 +57,15 @@ RANGE_ALERTS = Layout(
     "price_range_alerts",
     schema(**_RANGE_FIELDS, range_ratio=DOUBLE),
     dated_by="window_start",
-    sorted_by=("symbol", "window_start"),
+    sorted_by=_WINDOW_KEY,
+    revised_by=_WINDOW_KEY,
 )
 
-_SEEN_VERSIONS = Layout(
-    "current_bars_state", schema(seq=LONG, timestamp=TIMESTAMP, symbol=STRING), "timestamp"
-)
-_CANDLE_BARS = Layout(
-    "live_candles_state",
-    schema(seq=LONG, timestamp=TIMESTAMP, symbol=STRING, **MEASURE_FIELDS),
-    dated_by="timestamp",
+_DELIVERIES = log_table("current_bars_log", BAR, "timestamp")
+_CANDLE_BARS = log_table(
+    "live_candles_log",
+    schema(seq=LONG, timestamp=TIMESTAMP, symbol=STRING, **MEASURE_FIELDS, window_start=TIMESTAMP),
+    "window_start",
 )
 _DAY_ENDS = Layout(
     "live_top_movers_state",
@@ -75,30 +78,27 @@ _DAY_ENDS = Layout(
     ),
     dated_by="trade_date",
 )
-_RANGES = Layout("price_range_alerts_state", schema(**_RANGE_FIELDS), dated_by="window_start")
+_RANGES = log_table("price_range_alerts_log", schema(**_RANGE_FIELDS), "window_start")
 
 
 def keep_current_bars(bars: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep ``CURRENT_BARS``: the last version of every bar, and how many ``versions`` it had.
 
-    A list of the deliveries seen so far keeps a repeated row from being counted again. It is
-    written last, so a batch that was stopped before its merge still finds its deliveries new.
+    All deliveries are kept, so that one which comes again is not counted again.
     """
-    table = warehouse.table(CURRENT_BARS).create()
-    seen = warehouse.table(_SEEN_VERSIONS).create()
 
-    def merge(versions: DataFrame) -> DataFrame:
+    def last_versions(deliveries: DataFrame) -> DataFrame:
         newest = [F.max_by(name, "seq").alias(name) for name in BAR.names if name not in BAR_KEY]
-        return versions.groupBy(*BAR_KEY).agg(*newest, F.sum("versions").alias("versions"))
-
-    def apply(batch: DataFrame, label: str) -> None:
-        deliveries = batch.select(BAR.names).dropDuplicates(list(VERSION_KEY))
-        with cached(deliveries), cached(seen.unstored(deliveries, VERSION_KEY)) as new:
-            fold(table, new.withColumn("versions", F.lit(1)), merge, label)
-            seen.append(new)
-        seen.merge_loads()
+        return deliveries.groupBy(*BAR_KEY).agg(*newest, F.count_distinct("seq").alias("versions"))
 
-    return run.start(bars, apply)
+    return keep_revised(
+        bars.select(BAR.names),
+        run,
+        summarize=lambda batch: batch.dropDuplicates(list(VERSION_KEY)),
+        log=warehouse.table(_DELIVERIES),
+        present=last_versions,
+        result=warehouse.table(CURRENT_BARS),
+    )
 
 
 def keep_candles(bars: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
@@ -107,13 +107,12 @@ def keep_candles(bars: DataFrame, warehouse: Warehouse, run: StreamRun) -> Strea
     A revision can lower a high or a volume, so the bars are kept and the candles made anew.
     """
     window_start = bucket_start("timestamp", CANDLE_WIDTH).alias("window_start")
-    return keep_current(
-        with_finite_measures(bars).select(_CANDLE_BARS.schema.names),
+    return keep_revised(
+        with_finite_measures(bars).select("*", window_start).select(_CANDLE_BARS.schema.names),
         run,
         summarize=current_bars,
-        merge=current_bars,
-        state=warehouse.table(_CANDLE_BARS),
-        present=lambda current: candles(current, window_start),
+        log=warehouse.table(_CANDLE_BARS),
+        present=lambda versions: candles(current_bars(versions), "window_start"),
         result=warehouse.table(LIVE_CANDLES),
     )
 
@@ -146,7 +145,7 @@ def keep_range_alerts(
 
     def alerts(ranges: DataFrame) -> DataFrame:
         ratio = F.col("window_high") / F.col("window_low")
-        return ranges.withColumn("range_ratio", ratio).where(ratio > max_ratio)
+        return widest(ranges).withColumn("range_ratio", ratio).where(ratio > max_ratio)
 
     sensible = bars.where(is_positive("low", "high") & (F.col("low") <= F.col("high")))
     ranges = sensible.select(
@@ -155,12 +154,11 @@ def keep_range_alerts(
         F.col("high").alias("window_high"),
         F.col("low").alias("window_low"),
     )
-    return keep_current(
+    return keep_revised(
         ranges.where(F.col("window_start") >= instant(EARLIEST)),
         run,
         summarize=widest,
-        merge=widest,
-        state=warehouse.table(_RANGES),
+        log=warehouse.table(_RANGES),
         present=alerts,
         result=warehouse.table(RANGE_ALERTS),
     )

@@ -4,7 +4,6 @@ Each job keeps a stored table current and returns its running query.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +13,10 @@ from candlemill.functions.measures import is_positive
 from candlemill.functions.times import DAY, MINUTE, bucket_start, micros, micros_between
 from candlemill.operators.series import Slicing, running_maxima
 from candlemill.schemas import BAR_KEY, DOUBLE, INT, LONG, STRING, TIMESTAMP, VERSION_KEY, schema
+from candlemill.sources.layouts import log_table
 from candlemill.sources.scratch import cached
 from candlemill.sources.tables import Layout, Warehouse
-from candlemill.streaming.runner import StreamRun, fold, keep_current
+from candlemill.streaming.runner import StreamRun, fold, keep_revised
 
 SESSION_PAUSE = 5 * MINUTE
 OUT_OF_ORDER_TOLERANCE = 10 * MINUTE
@@ -28,6 +28,8 @@ FEED_SESSIONS = Layout(
     schema(symbol=STRING, first_bar_at=TIMESTAMP, last_bar_at=TIMESTAMP, bars=LONG),
     dated_by="last_bar_at",
     sorted_by=("symbol", "first_bar_at"),
+    revised_by=("symbol", "last_bar_at"),
+    void="bars = 0",
 )
 CROSS_CHECK = Layout(
     "feed_cross_check",
@@ -36,6 +38,7 @@ CROSS_CHECK = Layout(
     ),
     dated_by="timestamp",
     sorted_by=("symbol", "timestamp"),
+    revised_by=BAR_KEY,
 )
 OUT_OF_ORDER_BARS = Layout(
     "out_of_order_bars",
@@ -59,12 +62,12 @@ TOPIC_THROUGHPUT = Layout(
     sorted_by=("topic", "partition_no", "window_start"),
 )
 
-_SEEN_BARS = Layout("feed_sessions_state", schema(timestamp=TIMESTAMP, symbol=STRING), "timestamp")
+_SEEN_BARS = log_table("feed_sessions_log", schema(timestamp=TIMESTAMP, symbol=STRING), "timestamp")
 _QUOTE = schema(seq=LONG, close=DOUBLE)
-_BOTH_SIDES = Layout(
-    "feed_cross_check_state",
+_BOTH_SIDES = log_table(
+    "feed_cross_check_log",
     schema(timestamp=TIMESTAMP, symbol=STRING, polled=_QUOTE, stored=_QUOTE),
-    dated_by="timestamp",
+    "timestamp",
 )
 _NEWEST_BARS = Layout("out_of_order_bars_state", schema(symbol=STRING, timestamp=TIMESTAMP))
 _LEAST_SEQ = -(2**63)
@@ -79,24 +82,32 @@ def track_sessions(
     from being counted again; it is written after the sessions, so a replay counts the same bars.
     """
     sessions = warehouse.table(FEED_SESSIONS).create()
+    sessions.expose()
     seen = warehouse.table(_SEEN_BARS).create()
 
     def apply(batch: DataFrame, label: str) -> None:
         with cached(batch.select(*BAR_KEY).distinct()) as delivered:
             days = _SEEN_BARS.days_of(delivered)
-            new = seen.unstored(delivered, BAR_KEY, days)
-            if days and sessions.last_rewrite() != label:
-                in_reach = [day for day in sessions.days() if days[0] - day < DAY + pause]
-                sessions.rewrite(partial(_extend_sessions, bars=new, pause=pause), in_reach, label)
-            seen.append(new)
-        seen.merge_loads()
+            if not days:
+                return
+            new = delivered.join(seen.matching(delivered, BAR_KEY, days), [*BAR_KEY], "left_anti")
+            in_reach = [day for day in sessions.days() if days[0] - day < DAY + pause]
+            stored = sessions.matching(delivered, ["symbol"], in_reach)
+            sessions.append_once(_changed_sessions(stored, new, pause), label)
+            seen.append_once(new, label)
+        seen.merge_loads(days)
+        sessions.merge_loads(days)
 
     return run.start(bars.select(*BAR_KEY), apply)
 
 
-def _extend_sessions(sessions: DataFrame, bars: DataFrame, pause: timedelta) -> DataFrame:
-    pieces = sessions.unionByName(_session_pieces(bars, pause))
-    return FEED_SESSIONS.regrouped(_join_sessions(pieces, pause))
+def _changed_sessions(before: DataFrame, bars: DataFrame, pause: timedelta) -> DataFrame:
+    """The sessions that the bars begin or change, and with no bars those that were absorbed."""
+    after = _join_sessions(before.unionByName(_session_pieces(bars, pause)), pause)
+    both = after.alias("new").join(before.alias("old"), [*FEED_SESSIONS.revised_by], "full")
+    return both.where(~F.col("new.bars").eqNullSafe(F.col("old.bars"))).select(
+        "symbol", "new.first_bar_at", "last_bar_at", F.coalesce("new.bars", F.lit(0)).alias("bars")
+    )
 
 
 def _session_pieces(bars: DataFrame, pause: timedelta) -> DataFrame:
@@ -145,19 +156,18 @@ def cross_check_feeds(
             .when(F.col("stored.close") == F.col("polled.close"), "same")
             .otherwise("different")
         )
-        return sides.where(F.col("polled").isNotNull()).select(
+        return newest(sides).where(F.col("polled").isNotNull()).select(
             *BAR_KEY,
             F.col("polled.close").alias("polled_close"),
             F.col("stored.close").alias("stored_close"),
             status.alias("status"),
         )
 
-    return keep_current(
+    return keep_revised(
         side(polled, "polled").unionByName(side(stored, "stored"), allowMissingColumns=True),
         run,
         summarize=newest,
-        merge=newest,
-        state=warehouse.table(_BOTH_SIDES),
+        log=warehouse.table(_BOTH_SIDES),
         present=compare,
         result=warehouse.table(CROSS_CHECK),
     )

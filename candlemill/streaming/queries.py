@@ -22,7 +22,7 @@ def stream_ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the five topics into an empty hot table, quarantining what cannot be decoded."""
     warehouse = Warehouse.scratch(spark)
     hot, quarantine = warehouse.table(HOT_BARS), warehouse.table(REJECTED_MESSAGES)
-    messages = Dataset(spark, folder).stream("bar_messages", in_portions=True)
+    messages = Dataset(spark, folder).stream("bar_messages")
     ingest_bars(messages, hot, quarantine, _until_drained(spark)).awaitTermination()
     return hot.read()
 
@@ -66,7 +66,7 @@ def stream_feed_cross_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_out_of_order_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose bar is much older than one already seen for the symbol."""
-    bars = bars_in(Dataset(spark, folder).stream("bar_messages"))
+    bars = bars_in(Dataset(spark, folder).stream("bar_messages", in_portions=False))
     return _drain(monitors.find_out_of_order_bars, monitors.OUT_OF_ORDER_BARS, bars)
 
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -5,15 +6,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from candlemill.plans.maintenance import expire_bars
 from candlemill.schemas import BAR_KEY, VERSION_KEY
 from candlemill.sources.layouts import HOT_BARS, REJECTED_RECORDS
 from candlemill.sources.tables import Warehouse
-from tests.building import bar, day, frame
+from tests.building import at, bar, day, frame
 from tests.comparing import assert_same_rows, stored_files
 from tests.stopping import Stopped, stop_after
 
 MONDAY, TUESDAY = day("2025-03-10"), day("2025-03-11")
 STORED = [bar(1, "2025-03-10 15:00"), bar(2, "2025-03-11 15:00"), bar(3, "2025-03-11 15:00", "BBB")]
+STATEMENTS = ("_insert", "_drop", "_set_properties", "_define_view")
 
 
 @pytest.fixture
@@ -72,22 +75,44 @@ def test_unstored_finds_the_rows_that_the_table_lacks(spark, table):
 
 
 @pytest.mark.parametrize("layout", [HOT_BARS, REJECTED_RECORDS], ids=["dated", "undated"])
-@pytest.mark.parametrize("steps", range(1, 6))
+@pytest.mark.parametrize("steps", range(1, 8))
 def test_a_stopped_rewrite_shows_the_old_rows_or_the_new_ones(spark, warehouse, layout, steps):
     table = warehouse.table(layout).create()
     table.append(frame(spark, STORED))
-    with pytest.raises(Stopped), stop_after(steps, ("_insert", "_drop", "_set_properties")):
+    view = table.expose()
+    with pytest.raises(Stopped), stop_after(steps, STATEMENTS):
         table.rewrite(lambda rows: rows.withColumn("seq", -F.col("seq")), label="negated")
 
     published = table.last_rewrite() == "negated"
     expected = [(-seq, *rest) for seq, *rest in STORED] if published else STORED
     assert_same_rows(table.read(), expected)
+    assert spark.sql(f"SELECT count(*), abs(sum(seq)) FROM {view}").first() == (3, 6)
 
     table.rewrite(lambda rows: rows)
     assert_same_rows(table.read(), expected)
     assert sum(pq.read_metadata(file).num_rows for file in stored_files(table)) == len(STORED)
 
 
+@pytest.mark.parametrize("steps", range(3, 6))
+def test_expiry_that_is_stopped_and_run_again_leaves_no_expired_file(spark, table, steps):
+    with pytest.raises(Stopped), stop_after(steps, STATEMENTS):
+        expire_bars(table, at("2025-03-11 20:00"))
+    expire_bars(table, at("2025-03-11 20:00"))
+    assert not stored_files(table, MONDAY)
+    assert spark.table(table.name).count() == 2
+
+
+def test_the_last_revision_of_a_key_stands_before_and_after_merging(spark, warehouse):
+    table = warehouse.table(replace(HOT_BARS, revised_by=BAR_KEY, void="seq < 0")).create()
+    revisions = [bar(0, "2025-03-11 15:00", price=7.0), bar(-1, "2025-03-11 15:00", "BBB")]
+    table.append_once(frame(spark, STORED), "first")
+    for _ in range(2):
+        table.append_once(frame(spark, revisions), "second")
+        assert_same_rows(table.read(), [STORED[0], revisions[0]])
+        table.merge_loads(max_per_day=1)
+    assert spark.table(table.name).count() == 2
+
+
 def test_rows_that_are_appended_during_a_rewrite_are_kept_once(spark, table):
     late = bar(4, "2025-03-11 16:00")
 
