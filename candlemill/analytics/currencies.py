@@ -1,11 +1,12 @@
-"""The dollar value of every currency, through the shortest chain of quoted pairs."""
+"""Chains of quoted currency pairs: to the dollar, and around triangles."""
 
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.measures import is_positive
 from candlemill.operators.days import daily_closes
 from candlemill.sources.scratch import materialize
 
@@ -19,8 +20,7 @@ def quoted_links(bars: DataFrame) -> DataFrame:
     """Each pair's daily close in both directions: one ``currency`` costs ``rate`` of ``other``."""
     pairs = bars.where((F.col("category") == "currencies") & F.col("symbol").endswith("=X"))
     closes = daily_closes(pairs).where(F.col("symbol").rlike(_PAIR))
-    base = F.coalesce(F.nullif(F.regexp_extract("symbol", _PAIR, 1), F.lit("")), F.lit(DOLLAR))
-    quote = F.regexp_extract("symbol", _PAIR, 2)
+    base, quote = _currencies_of_pair()
     both_ways = F.stack(F.lit(2), base, quote, F.col("close"), quote, base, 1 / F.col("close"))
     links = closes.select("trade_date", "symbol", both_ways.alias("currency", "other", "rate"))
     return links.where(F.col("currency") != DOLLAR)
@@ -55,3 +55,68 @@ def dollar_values(bars: DataFrame) -> DataFrame:
         valued = reduce(DataFrame.union, layers[-2:]).select(*node)
         offers = links.join(reached, ["trade_date", "other"]).join(valued, node, "left_anti")
     return links.select(*node).distinct().join(reduce(DataFrame.union, layers), node, "left")
+
+
+def triangle_mispricing(
+    bars: DataFrame, tolerance: float = 1.0005, valid_minutes: int = 15
+) -> DataFrame:
+    """Per UTC date and triangle of currencies, how often a round trip beats ``tolerance``.
+
+    A pair's last rate holds for ``valid_minutes`` more. A triangle is found from its currency
+    with the fewest pairs, so the many pairs of the dollar are never combined with each other.
+    """
+    rates = materialize(_minute_rates(bars, valid_minutes))
+    pairs = rates.select("low", "high").distinct()
+    degrees = pairs.select(F.explode(F.array("low", "high")).alias("code")).groupBy("code").count()
+    degrees = materialize(degrees.select("code", F.struct("count", "code").alias("order")))
+    for end in ("low", "high"):
+        rates = rates.join(degrees.toDF(end, f"{end}_order"), end)
+    upward = F.col("low_order") < F.col("high_order")
+    links = rates.select(
+        "minute",
+        F.least("low_order", "high_order").alias("start"),
+        F.greatest("low_order", "high_order").alias("end"),
+        F.when(upward, F.col("rate")).otherwise(1 / F.col("rate")).alias("rate"),
+    )
+    triangles = (
+        links.toDF("minute", "a", "b", "a_to_b")
+        .join(links.toDF("minute", "a", "c", "a_to_c"), ["minute", "a"])
+        .where(F.col("b") < F.col("c"))
+        .join(links.toDF("minute", "b", "c", "b_to_c"), ["minute", "b", "c"])
+    )
+    forward = F.col("a_to_b") * F.col("b_to_c") / F.col("a_to_c")
+    round_trip = F.greatest(forward, F.try_divide(F.lit(1), forward))
+    codes = F.sort_array(F.array("a.code", "b.code", "c.code"))
+    return triangles.groupBy(
+        F.date_from_unix_date(F.floor(F.col("minute") / 1440).cast("int")).alias("trade_date"),
+        *(codes[place].alias(f"currency_{name}") for place, name in enumerate("abc")),
+    ).agg(
+        F.count("*").alias("minutes"),
+        F.count_if(round_trip > tolerance).alias("mispriced_minutes"),
+        F.max(round_trip).alias("best_round_trip"),
+    )
+
+
+def _minute_rates(bars: DataFrame, valid_minutes: int) -> DataFrame:
+    """For every epoch ``minute`` in which a pair has one: the ``rate`` of ``low`` in ``high``."""
+    base, quote = _currencies_of_pair()
+    is_pair = (F.col("category") == "currencies") & F.col("symbol").rlike(_PAIR) & (base != quote)
+    rate = F.when(base < quote, F.col("close")).otherwise(1 / F.col("close"))
+    quoted = (
+        bars.where(is_pair & is_positive("close"))
+        .groupBy(
+            F.least(base, quote).alias("low"),
+            F.greatest(base, quote).alias("high"),
+            F.floor(F.unix_seconds("timestamp") / 60).alias("minute"),
+        )
+        .agg(F.max_by(rate, F.struct("timestamp", "seq")).alias("rate"))
+    )
+    following = F.lead("minute").over(Window.partitionBy("low", "high").orderBy("minute"))
+    lasting = quoted.withColumn("last", F.least(F.col("minute") + valid_minutes, following - 1))
+    minutes = F.explode(F.sequence("minute", "last")).alias("minute")
+    return lasting.select("low", "high", minutes, "rate")
+
+
+def _currencies_of_pair() -> tuple[Column, Column]:
+    base = F.coalesce(F.nullif(F.regexp_extract("symbol", _PAIR, 1), F.lit("")), F.lit(DOLLAR))
+    return base, F.regexp_extract("symbol", _PAIR, 2)

@@ -169,5 +169,15 @@ def usd_rates_by_chain(spark: SparkSession, folder: str) -> DataFrame:
     return currencies.dollar_values(Dataset(spark, folder).history(MARKET))
 
 
+def currency_triangle_mispricing(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of currencies in which a round trip does not return what it started with."""
+    return currencies.triangle_mispricing(Dataset(spark, folder).history(MARKET))
+
+
+def value_at_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each coin's rolling value at risk and expected shortfall, against the loss that followed."""
+    return risk.value_at_risk_backtest(Dataset(spark, folder).history(CRYPTO))
+
+
 def _watched_returns(data: Dataset) -> DataFrame:
     return peers.watched_returns(data.history(MARKET), data.read("watchlist"))

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.measures import is_positive, simple_return
-from candlemill.functions.times import MINUTE, bucket_start, utc_date
+from candlemill.functions.times import HOUR, MINUTE, bucket_start, utc_date
 from candlemill.operators.bars import closes_by, current_bars
 from candlemill.operators.days import daily_closes
 
@@ -67,3 +67,35 @@ def return_quantiles(bars: DataFrame, percents: Sequence[int] = (1, 5, 50, 95, 9
     rows = symbols.select("*", F.posexplode_outer("quantiles").alias("place", "return_quantile"))
     percent = F.get(F.lit(list(percents)), "place").alias("percent")
     return rows.select("symbol", percent, "bars", "return_quantile")
+
+
+def value_at_risk_backtest(bars: DataFrame, window: int = 250, one_in: int = 20) -> DataFrame:
+    """Each hour's loss against the worst ``one_in``-th of the symbol's ``window`` losses before.
+
+    ``value_at_risk`` is the least of those worst losses and ``expected_shortfall`` their mean. An
+    hour needs ``one_in`` earlier losses. ``breach_rate`` is the share of breaches so far.
+    """
+    in_order = Window.partitionBy("symbol").orderBy("hour_start")
+    hours = closes_by(bars, bucket_start("timestamp", HOUR).alias("hour_start"))
+    size, worst = F.size("earlier"), F.col("worst")
+    breached = F.col("loss") > F.array_min(worst)
+    return (
+        hours.withColumn("loss", 1 - F.col("close") / F.lag("close").over(in_order))
+        .withColumn("earlier", F.collect_list("loss").over(in_order.rowsBetween(-window, -1)))
+        .where(size >= one_in)
+        .withColumn("worst", F.slice(F.sort_array("earlier", False), 1, F.ceil(size / one_in)))
+        .select(
+            "symbol",
+            "hour_start",
+            "loss",
+            size.cast("long").alias("window_size"),
+            F.array_min(worst).alias("value_at_risk"),
+            (F.aggregate(worst, F.lit(0.0), _plus) / F.size(worst)).alias("expected_shortfall"),
+            breached.alias("breached"),
+        )
+        .withColumn("breach_rate", F.avg(F.col("breached").cast("double")).over(in_order))
+    )
+
+
+def _plus(total: Column, value: Column) -> Column:
+    return total + value

@@ -372,3 +372,47 @@ USD_RATES_BY_CHAIN = f"""
     LEFT JOIN chains USING (trade_date, currency)
     QUALIFY row_number() OVER (PARTITION BY trade_date, currency ORDER BY len(path)) = 1
 """
+
+VALUE_AT_RISK_BACKTEST = f"""
+    WITH losses AS (
+        SELECT symbol, hour_start,
+            1 - close / lag(close) OVER (PARTITION BY symbol ORDER BY hour_start) AS loss
+        FROM {closes("crypto_history", bucket(60), "hour_start")} QUALIFY loss IS NOT NULL
+    ), windows AS (
+        SELECT *, list(loss) OVER (
+            PARTITION BY symbol ORDER BY hour_start ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING
+        ) AS earlier
+        FROM losses
+    ), tails AS (
+        SELECT *, list_reverse_sort(earlier)[:(len(earlier) + 19) // 20] AS worst
+        FROM windows WHERE len(earlier) >= 20
+    )
+    SELECT symbol, hour_start, loss, len(earlier) AS window_size, worst[-1] AS value_at_risk,
+        list_avg(worst) AS expected_shortfall, loss > worst[-1] AS breached,
+        avg((loss > worst[-1])::INT) OVER (PARTITION BY symbol ORDER BY hour_start) AS breach_rate
+    FROM tails
+"""
+
+CURRENCY_TRIANGLE_MISPRICING = f"""
+    WITH quotes AS (
+        SELECT *, if(length(symbol) = 5, 'USD', symbol[:3]) AS base, symbol[-5:-3] AS quote,
+            {bucket(1)} + to_minutes(unnest(range(16))) AS moment
+        FROM market_history
+        WHERE category = 'currencies' AND {positive("close")}
+            AND regexp_full_match(symbol, '([A-Z]{{3}}){{1,2}}=X')
+    ), rates AS MATERIALIZED (
+        SELECT moment, least(base, quote) AS one, greatest(base, quote) AS other,
+            last(if(base < quote, close, 1 / close) ORDER BY timestamp, seq) AS rate
+        FROM quotes WHERE base <> quote GROUP BY ALL
+    ), trips AS (
+        SELECT ab.moment, ab.one AS currency_a, bc.one AS currency_b, bc.other AS currency_c,
+            greatest(ab.rate * bc.rate / ac.rate, ac.rate / ab.rate / bc.rate) AS round_trip
+        FROM rates ab
+        JOIN rates bc ON bc.moment = ab.moment AND bc.one = ab.other
+        JOIN rates ac ON ac.moment = ab.moment AND ac.one = ab.one AND ac.other = bc.other
+    )
+    SELECT {utc_date("moment")} AS trade_date, currency_a, currency_b, currency_c,
+        count(*) AS minutes, count(*) FILTER (round_trip > 1.0005) AS mispriced_minutes,
+        max(round_trip) AS best_round_trip
+    FROM trips GROUP BY ALL
+"""

@@ -11,13 +11,14 @@ from candlemill import schemas
 from candlemill.functions.times import days_from, in_utc
 from candlemill.markets import CATEGORIES, CRYPTO, FEEDS, MARKET, Feed
 from candlemill.operators.messages import bars_in
-from candlemill.plans import chains, corrections, export, maintenance, marts
+from candlemill.plans import chains, corrections, export, maintenance, marts, releases
+from candlemill.plans.database_cycle import export_and_expire
 from candlemill.plans.publish import publish_quotes
 from candlemill.queries import ready_made_queries
 from candlemill.session import build_session
 from candlemill.sources import layouts
 from candlemill.sources.brokers import Broker, FolderBroker, KafkaBroker
-from candlemill.sources.database import DatabaseTable
+from candlemill.sources.database import DatabaseTable, PlainTable
 from candlemill.sources.dataset import read_input
 from candlemill.sources.tables import Warehouse
 from candlemill.streaming import live, monitors
@@ -56,6 +57,8 @@ def _publish(warehouse: Warehouse, args: Namespace) -> None:
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Stream the broker's messages into the hot table."""
     hot = _database_table(warehouse, args) or warehouse.table(layouts.HOT_BARS)
+    if args.plain_table:
+        hot = PlainTable.configured(warehouse.spark, args.plain_table)
     quarantine = warehouse.table(layouts.REJECTED_MESSAGES)
     messages = _broker(warehouse, args).subscribe(args.topics)
     run = StreamRun(args.checkpoint, args.every)
@@ -142,6 +145,24 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
     maintenance.compact_bars(warehouse.table(layouts.history(args.feed)), args.days)
 
 
+def _cycle_database(warehouse: Warehouse, args: Namespace) -> None:
+    """Export both histories from a database table of ordinary bars, then expire its old rows."""
+    hot = PlainTable.configured(warehouse.spark, args.plain_table)
+    histories = {feed: warehouse.table(layouts.plain_history(feed)) for feed in FEEDS}
+    export_and_expire(hot, histories, args.now)
+
+
+def _expose(warehouse: Warehouse, args: Namespace) -> None:
+    """Create the permanent views through which plain SQL reads the warehouse."""
+    releases.expose_warehouse(warehouse)
+
+
+def _release(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish the staging views and freshly built marts in another database."""
+    histories = {f: warehouse.table(layouts.history(f)).create().expose() for f in FEEDS}
+    releases.publish_release(histories, Warehouse(warehouse.spark, args.into), args.before)
+
+
 def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = ready_made_queries()[args.name](warehouse.spark, args.input)
@@ -170,6 +191,7 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--watchlist", required=True, help="Parquet files of symbols and categories")
     job = command(_ingest, _broker_options, _checkpoint_option, _stream_options, _jdbc_option)
     job.add_argument("--single-precision", action="store_true", help="narrow measures to 32 bits")
+    job.add_argument("--plain-table", help="append to this JDBC table of ordinary bars instead")
     job = command(_follow, _broker_options, _checkpoint_option, _stream_options)
     job.add_argument("table", choices=LIVE_JOBS)
     job = command(_replay, _broker_options, _checkpoint_option)
@@ -188,6 +210,13 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--time-to-live", type=seconds, default=maintenance.TIME_TO_LIVE)
     job = command(_compact, _feed_option)
     job.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
+    job = command(_cycle_database)
+    job.add_argument("--plain-table", required=True, help="the JDBC table of ordinary bars")
+    job.add_argument("--now", required=True, type=instant_with_offset)
+    command(_expose)
+    job = command(_release)
+    job.add_argument("--into", required=True, help="the catalog database to publish in")
+    job.add_argument("--before", type=instant_with_offset, help="default: all bars")
     job = command(_query)
     job.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="%(choices)s")
     job.add_argument("--input", required=True, help="the folder of input tables")

@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.defaults import AS_OF, RUN_DATE
+from candlemill.functions.measures import finite_or_null
 from candlemill.functions.times import instant
 from candlemill.markets import CRYPTO, FEEDS, MARKET, Feed
 from candlemill.operators.bars import labelled_union
 from candlemill.operators.staging import staging_view
-from candlemill.plans import chains, corrections, export, maintenance, marts, publish
+from candlemill.plans import chains, corrections, export, maintenance, marts, publish, releases
+from candlemill.plans.database_cycle import export_and_expire
 from candlemill.schemas import MEASURE_FIELDS, MEASURES, STRING, schema
 from candlemill.sources import layouts
 from candlemill.sources.brokers import FolderBroker
-from candlemill.sources.database import DatabaseTable
+from candlemill.sources.database import DatabaseTable, PlainTable
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.scratch import scratch_path
 from candlemill.sources.tables import Layout, Table, Warehouse
+from candlemill.streaming.ingest import ingest_bars
+from candlemill.streaming.runner import StreamRun
 
 # The last three weekday runs up to RUN_DATE, each with the instant up to which the history was
 # filled when its movers were refreshed. The last one saw everything.
@@ -146,7 +150,7 @@ def quotes_to_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 def scheduled_messages_to_movers(spark: SparkSession, folder: str) -> DataFrame:
     """The daily schedule over the message log, from ingest to both movers marts."""
     warehouse = Warehouse.scratch(spark)
-    messages = Dataset(spark, folder).stream("bar_messages", in_portions=True)
+    messages = Dataset(spark, folder).stream("bar_messages")
     checkpoint = scratch_path(spark, "stream")
     chains.run_daily_schedule(messages, warehouse, checkpoint, retry_delay=timedelta(seconds=10))
     market, crypto = (warehouse.table(layouts.top_movers(feed)).create() for feed in FEEDS)
@@ -221,6 +225,53 @@ def database_sink_and_scan(
     return labelled_union(slices, "slice")
 
 
+def database_hot_table_cycle(
+    spark: SparkSession,
+    folder: str,
+    table: PlainTable | None = None,
+    now: datetime = datetime(2025, 3, 17, 20, 5, tzinfo=UTC),
+) -> DataFrame:
+    """Stream the messages into a database table, export and expire it; returns all three tables."""
+    hot, warehouse = table or PlainTable.scratch(spark), Warehouse.scratch(spark)
+    messages = Dataset(spark, folder).stream("bar_messages")
+    run = StreamRun(scratch_path(spark, "stream"))
+    ingest_bars(messages, hot, warehouse.table(layouts.REJECTED_MESSAGES), run).awaitTermination()
+    histories = {feed: warehouse.table(layouts.plain_history(feed)) for feed in FEEDS}
+    export_and_expire(hot, histories, now)
+    market, crypto = (hot.read(feed, date.min, date.max) for feed in FEEDS)
+    exported = {feed.name: history.read() for feed, history in histories.items()}
+    return labelled_union({"hot": market.union(crypto), **exported}, "location")
+
+
+def sql_warehouse_publish(
+    spark: SparkSession,
+    folder: str,
+    cutoffs: Sequence[datetime | None] = (datetime(2025, 3, 7, 17, tzinfo=UTC), None),
+) -> DataFrame:
+    """Publish release after release, and sum up what a new session reads of each in plain SQL."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    paths = {feed: data.path(f"{feed.name}_history.parquet").replace("`", "``") for feed in FEEDS}
+    closes = {
+        **dict.fromkeys(releases.STAGING_VIEWS.values(), "close"),
+        **dict.fromkeys(releases.MOVER_VIEWS.values(), "close_price"),
+        releases.DAILY_VIEW: "day_close",
+    }
+
+    def totals(reader: SparkSession, view: str) -> DataFrame:
+        close_sum = F.sum(finite_or_null(closes[view])).alias("close_sum")
+        rows = reader.sql(f"SELECT * FROM {warehouse.qualified(view)}")
+        return rows.groupBy("symbol").agg(F.count("*").alias("row_count"), close_sum)
+
+    seen = {}
+    for number, cutoff in enumerate(cutoffs, 1):
+        releases.publish_release({f: f"parquet.`{paths[f]}`" for f in FEEDS}, warehouse, cutoff)
+        reader, path = spark.newSession(), scratch_path(spark, "release")
+        read = labelled_union({view: totals(reader, view) for view in closes}, "relation")
+        read.write.parquet(path)
+        seen[number] = spark.read.schema(read.schema).parquet(path)
+    return labelled_union(seen, "release_no")
+
+
 def _stored_copy(data: Dataset, layout: Layout, warehouse: Warehouse | None = None) -> Table:
     table = (warehouse or Warehouse.scratch(data.spark)).table(layout).create()
     table.append(data.read(layout.name))

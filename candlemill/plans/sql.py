@@ -173,3 +173,35 @@ DATABASE_SINK_AND_SCAN = f"""
     WHERE (category IN {MARKET} AND {_DAY} = '2025-03-11')
         OR (category IN {CRYPTO} AND {_DAY} = '2025-03-10')
 """
+
+DATABASE_HOT_TABLE_CYCLE = f"""
+    SELECT location, date_trunc('second', timestamp) AS timestamp, symbol, {", ".join(MEASURES)},
+        category
+    FROM {finite(MESSAGE_BARS)}, (VALUES ('hot'), ('market'), ('crypto')) AS places(location)
+    WHERE CASE location
+        WHEN 'hot' THEN timestamp >= '2025-03-16 20:05:01+00'
+        WHEN 'market' THEN category IN {MARKET} AND {_DAY} <= '2025-03-17'
+        ELSE category IN {CRYPTO} AND {_DAY} <= '2025-03-16'
+    END
+"""
+
+
+def _release(number: int, condition: str) -> str:
+    market, crypto = (f"(FROM {feed}_history WHERE {condition})" for feed in ("market", "crypto"))
+    relations = {
+        "stg_ohlcv": (finite(market), "close"),
+        "crypto_stg_ohlcv": (finite(crypto), "close"),
+        "agg_daily_ohlcv": (daily_bars(market), "day_close"),
+        "top_movers": (movers(market, MARKET), "close_price"),
+        "crypto_top_movers": (movers(crypto, CRYPTO), "close_price"),
+    }
+    return " UNION ALL ".join(
+        f"""SELECT {number} AS release_no, '{name}' AS relation, symbol, count(*) AS row_count,
+            sum({close}) AS close_sum FROM {rows} GROUP BY symbol"""
+        for name, (rows, close) in relations.items()
+    )
+
+
+SQL_WAREHOUSE_PUBLISH = f"""
+    {_release(1, "timestamp < '2025-03-07 17:00:00+00'")} UNION ALL {_release(2, "true")}
+"""

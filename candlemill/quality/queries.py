@@ -74,8 +74,7 @@ def missing_minute_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of a session in which no symbol of a market category has a bar."""
-    bars = Dataset(spark, folder).history(MARKET).where(F.col("category").isin(*MARKET.categories))
-    return series.session_gaps(bars, per="category")
+    return series.category_outages(Dataset(spark, folder).history(MARKET), MARKET.categories)
 
 
 def stale_feed_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Faults that show in a symbol's series: gaps, stalls, bad ticks and changes of category."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from math import ceil
 
@@ -14,6 +15,7 @@ from candlemill.functions.times import (
     in_session,
     in_utc,
     instant,
+    is_weekday,
     session_minute,
 )
 from candlemill.markets import SESSION_OPEN
@@ -51,9 +53,25 @@ def feed_status(
     return symbols.withColumn("status", status)
 
 
-def session_gaps(bars: DataFrame, per: str = "symbol") -> DataFrame:
+def category_outages(bars: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The runs of session minutes in which a category has no bar, whole sessions included.
+
+    Every weekday counts from the first to the last on which any of the categories traded.
+    """
+    bars = bars.where(F.col("category").isin(*categories) & in_session("timestamp"))
+    ends = (exchange_date(end("timestamp")) for end in (F.min, F.max))
+    days = bars.agg(F.sequence(*ends).alias("days")).select(F.explode("days").alias("session_date"))
+    expected = days.withColumn("category", F.explode(F.lit([*categories])))
+    return session_gaps(bars, "category", expected.where(is_weekday("session_date")))
+
+
+def session_gaps(
+    bars: DataFrame, per: str = "symbol", expected: DataFrame | None = None
+) -> DataFrame:
     """The runs of minutes without a bar, per symbol or category, in sessions where it has any.
 
+    ``expected`` names the sessions to report on instead, by that column and ``session_date``.
+
     A session's covered minutes are kept as bits of a few integers, so the bars are reduced to one
     short row per group and session before anything is shuffled.
     """
@@ -69,6 +87,10 @@ def session_gaps(bars: DataFrame, per: str = "symbol") -> DataFrame:
     # One digit per minute, between two covered ones that stand for the time outside the session.
     chart = F.concat(F.lit("1"), F.substring(digits, 1, SESSION_MINUTES), F.lit("1"))
     sessions = minutes.groupBy(per, "session_date").agg(chart.cast("binary").alias("chart"))
+    if expected is not None:
+        dark = F.lit(b"1" + b"0" * SESSION_MINUTES + b"1")
+        sessions = expected.join(sessions, [per, "session_date"], "left")
+        sessions = sessions.withColumn("chart", F.coalesce("chart", dark))
 
     # A gap starts where a covered minute is followed by one that is not.
     every_minute = F.explode(F.sequence(F.lit(0), F.lit(SESSION_MINUTES - 1)))

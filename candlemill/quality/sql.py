@@ -109,7 +109,7 @@ BARS_BY_SESSION = f"""
 """
 
 
-def _session_gaps(per: str, condition: str = "true") -> str:
+def _session_gaps(per: str, condition: str = "true", sessions: str = "covered") -> str:
     return f"""
     WITH covered AS (
         SELECT DISTINCT {per}, CAST({new_york()} AS DATE) AS session_date, {bucket(1)} AS moment
@@ -118,7 +118,7 @@ def _session_gaps(per: str, condition: str = "true") -> str:
         SELECT *, timezone('America/New_York', session_date + to_minutes(570 + step)) AS moment
         FROM (
             SELECT *, unnest(range(390)) AS step
-            FROM (SELECT DISTINCT {per}, session_date FROM covered)
+            FROM (SELECT DISTINCT {per}, session_date FROM {sessions})
         )
     ), uncovered AS (
         SELECT *, step - row_number() OVER (PARTITION BY {per}, session_date ORDER BY step) AS gap
@@ -132,7 +132,16 @@ def _session_gaps(per: str, condition: str = "true") -> str:
 
 MISSING_MINUTE_GAPS = _session_gaps("symbol")
 
-CATEGORY_FEED_OUTAGES = _session_gaps("category", f"category IN {MARKET}")
+_EVERY_SESSION = f"""(
+    SELECT category, CAST(day AS DATE) AS session_date
+    FROM (SELECT unnest(list_value{MARKET}) AS category), (
+        SELECT unnest(generate_series(min(session_date), max(session_date), INTERVAL 1 DAY)) AS day
+        FROM covered
+    )
+    WHERE isodow(day) <= 5
+)"""
+
+CATEGORY_FEED_OUTAGES = _session_gaps("category", f"category IN {MARKET}", _EVERY_SESSION)
 
 STALE_FEED_RUNS = f"""
     SELECT symbol, timestamp, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS deliveries

@@ -1,13 +1,14 @@
-"""A bar table in a relational database, reached over JDBC.
+"""Bar tables in a relational database, reached over JDBC.
 
-Databases differ in how they shift timestamps and in whether case and padding matter when text is
-compared. So the table holds a bar's time as epoch microseconds and its feed as a number, and only
-conditions on those two integers are sent to the database.
+Drivers shift timestamps by the machine's zone, and databases differ in whether case and padding
+matter when text is compared. ``DatabaseTable`` avoids both with a layout of its own, and keeps
+arrival numbers. ``PlainTable`` works on a table that has just the ordinary bar columns.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from typing import Self
 from uuid import uuid4
 
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.measures import finite_or_null
-from candlemill.functions.times import DAY, distinct_days, micros, on_days, utc_date
+from candlemill.functions.times import DAY, distinct_days, in_utc, micros, on_days, utc_date
 from candlemill.markets import CRYPTO, MARKET, Feed
-from candlemill.schemas import BAR, MEASURES
+from candlemill.schemas import BAR, MEASURES, PLAIN_BAR
 from candlemill.session import no_rows, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.candlemill.jdbc."
@@ -28,7 +29,7 @@ FEED_NUMBERS = {MARKET: 1, CRYPTO: 2}
 
 
 @dataclass(frozen=True)
-class DatabaseTable:
+class JdbcTable:
     """``options`` go to Spark's JDBC source: ``user``, ``password``, ``createTableOptions``, ...
 
     No more than ``connections`` tasks talk to the database at a time.
@@ -67,6 +68,20 @@ class DatabaseTable:
             return cls(spark, EMBEDDED_URL, name)
         return cls.configured(spark, name)
 
+    def _options(self) -> dict[str, str | int]:
+        return {
+            "url": self.url,
+            "dbtable": self.name,
+            "numPartitions": self.connections,
+            "batchsize": 10_000,
+            "fetchsize": 10_000,
+            **self.options,
+        }
+
+
+class DatabaseTable(JdbcTable):
+    """Holds a bar's time as epoch microseconds and its feed as a number, and filters on those."""
+
     def create(self) -> Self:
         """Create the table unless it exists."""
         self._write(no_rows(self.spark, BAR), mode="ignore")
@@ -113,12 +128,69 @@ class DatabaseTable:
         )
         rows.write.format("jdbc").options(**self._options()).mode(mode).save()
 
-    def _options(self) -> dict[str, str | int]:
-        return {
-            "url": self.url,
-            "dbtable": self.name,
-            "numPartitions": self.connections,
-            "batchsize": 10_000,
-            "fetchsize": 10_000,
-            **self.options,
-        }
+
+class PlainTable(JdbcTable):
+    """A table with the columns of ``PLAIN_BAR``. Its timestamps are UTC times in whole seconds.
+
+    They go in as text and come out in parts, so that no driver can shift them.
+    """
+
+    def create(self) -> Self:
+        """Create the table unless it exists."""
+        columns = no_rows(self.spark, PLAIN_BAR).write.format("jdbc")
+        columns = columns.option("createTableColumnTypes", "category VARCHAR(255)")
+        columns.options(**self._options()).mode("ignore").save()
+        return self
+
+    def append(self, bars: DataFrame) -> None:
+        """Insert the bars, NaN and infinite measures as null. A retried task may insert twice."""
+        since_epoch = F.make_dt_interval(secs=F.unix_seconds("timestamp"))
+        clock = (F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + since_epoch).cast("string")
+        measures = {name: finite_or_null(name) for name in MEASURES}
+        rows = bars.withColumns({"timestamp": clock, **measures}).select(PLAIN_BAR.names)
+        rows.write.format("jdbc").options(**self._options()).mode("append").save()
+
+    def unstored(self, bars: DataFrame, key: Sequence[str]) -> DataFrame:
+        """All the bars: without arrival numbers a replayed one looks just like a re-sent one."""
+        return bars
+
+    def read(self, feed: Feed, first_day: date, last_day: date) -> DataFrame:
+        """Fetch a feed's bars of a range of UTC dates. A connection takes a part of each hour."""
+        with self._connection() as connection:
+            columns = self._quoted_columns(connection)
+        moment, categories = columns.pop("timestamp"), "', '".join(feed.categories)
+        parts = [f"{{fn {unit}({moment})}} AS bar_{unit}" for unit in ("hour", "minute", "second")]
+        source = (
+            f"(SELECT CAST({moment} AS DATE) AS bar_date, {', '.join([*parts, *columns.values()])}"
+            f" FROM {self.name} WHERE {columns['category']} IN ('{categories}')"
+            f" AND {moment} BETWEEN '{first_day} 00:00:00' AND '{last_day} 23:59:59') bars"
+        )
+        shares = {"partitionColumn": "bar_minute", "lowerBound": 0, "upperBound": 60}
+        reader = self.spark.read.format("jdbc").options(**self._options(), **shares)
+        rows = reader.load(dbtable=source).toDF("day", "hour", "minute", "second", *columns)
+        seconds = F.expr("unix_date(day) * 86400L + int(hour * 3600 + minute * 60 + second)")
+        bars = rows.withColumn("timestamp", F.timestamp_seconds(seconds)).select(PLAIN_BAR.names)
+        return bars.where(F.array_contains(F.lit([*feed.categories]), F.col("category")))
+
+    def delete_through(self, moment: datetime) -> int:
+        """Have the database delete the bars up to and including an instant; return how many."""
+        clock = in_utc(moment).replace(tzinfo=None).isoformat(" ", "seconds")
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            column = self._quoted_columns(connection)["timestamp"]
+            return statement.executeUpdate(f"DELETE FROM {self.name} WHERE {column} <= '{clock}'")
+
+    def _quoted_columns(self, connection) -> dict[str, str]:
+        mark = connection.getMetaData().getIdentifierQuoteString()
+        names = self.spark.read.format("jdbc").options(**self._options()).load().columns
+        spelt = {name.lower(): f"{mark}{name}{mark}" for name in names}
+        return {name: spelt[name] for name in PLAIN_BAR.names}
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        """A ``java.sql.Connection``, for what Spark's JDBC source has no means to do."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection

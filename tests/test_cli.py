@@ -36,6 +36,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
     def stored(layout, *columns):
         return rows_of(warehouse.table(layout).read().select(*columns))
 
+    run("expose")
     run("publish --folder @broker --polls @quote_polls.parquet --watchlist @watchlist.parquet")
     run("ingest --folder @broker --checkpoint @ingest --broker-option maxFilesPerTrigger 1")
     run("follow candles --folder @broker --checkpoint @candles --topics stocks")
@@ -60,6 +61,9 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
     assert stored(layouts.history(MARKET), "symbol") == [("AAA",), ("AAA",), ("LATE",)]
     assert stored(layouts.HOT_BARS, "symbol") == [("COIN",)]
 
+    for view, rows in {"stg_ohlcv": 3, "daily_bars_view": 2, "hot_bars_view": 1}.items():
+        assert spark.newSession().table(warehouse.qualified(view)).count() == rows
+
     run("query latest_bar_per_symbol --input @ --output @board")
     assert spark.read.parquet(f"{folder}/board").first().symbol == "LATE"
 

@@ -2,14 +2,15 @@
 
 import pytest
 
-from candlemill.markets import CRYPTO, MARKET
-from candlemill.sources.database import EMBEDDED_URL, SETTINGS_PREFIX, DatabaseTable
+from candlemill.markets import CRYPTO, FEEDS, MARKET
+from candlemill.plans.database_cycle import export_and_expire
+from candlemill.sources.database import EMBEDDED_URL, SETTINGS_PREFIX, DatabaseTable, PlainTable
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.layouts import REJECTED_MESSAGES
+from candlemill.sources.layouts import REJECTED_MESSAGES, plain_history
 from candlemill.streaming.ingest import ingest_bars
 from candlemill.streaming.runner import StreamRun
 from tests import odd_market
-from tests.building import NAN, bar, day, frame, message, setting
+from tests.building import NAN, at, bar, day, frame, message, setting
 from tests.comparing import assert_same_rows, plan_of
 from tests.stopping import run_with_stops
 
@@ -55,3 +56,28 @@ def test_address_and_credentials_come_from_the_session_and_are_never_shown(spark
         table = DatabaseTable.configured(spark, "bars")
     assert (table.url, table.options) == (EMBEDDED_URL, {"password": "not-a-secret"})
     assert "not-a-secret" not in repr(table)
+
+
+@pytest.fixture
+def machine_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_an_ordinary_table_is_exported_and_expired_once_in_any_zone(
+    spark, warehouse, machine_in_new_york
+):
+    # New York's clock skips the first of these times, and shows 01:30 at the next two instants.
+    moments = ["2025-03-09 02:30", "2025-11-02 05:30", "2025-11-02 06:30", "2025-11-02 06:30"]
+    rows = [*(bar(1, when, "É ") for when in moments), bar(2, "2025-11-04")]
+    hot = PlainTable.scratch(spark).create()
+    hot.append(frame(spark, [*rows, bar(3, "2025-11-03", category="stocks ")]))
+    histories = {feed: warehouse.table(plain_history(feed)) for feed in FEEDS}
+    for _ in range(2):
+        export_and_expire(hot, histories, at("2025-11-03 05:30"))
+    plain = [row[1:] for row in rows]
+    assert_same_rows(histories[MARKET].read(), plain[:4])
+    assert_same_rows(hot.read(MARKET, day("2025-01-01"), day("2025-12-31")), plain[2:])
