@@ -132,7 +132,8 @@ def scan_licenses(
 
     # The first word of a text passes too, so that every text reports its length.
     indexed = F.col("word").isin(sorted({posting["word"] for posting in postings}))
-    places = texts.select("*", F.posexplode("words").alias("place", "word"))
+    # For a plain explode Spark would add a test for no words, and split each text again for it.
+    places = texts.select("*", F.posexplode_outer("words").alias("place", "word"))
     places = places.where(indexed | (F.col("place") == 0))
     start = F.col("place") - F.col("offset")
     phrase_start = start + F.col("phrase_offset")
