@@ -132,7 +132,8 @@ class DatabaseTable(JdbcTable):
 class PlainTable(JdbcTable):
     """A table with the columns of ``PLAIN_BAR``. Its timestamps are UTC times in whole seconds.
 
-    They go in as text and come out in parts, so that no driver can shift them.
+    They go in as text and come out in parts, so that no driver can shift them. The database itself
+    should run in UTC: Derby, for one, moves a time that its own zone skips in spring by an hour.
     """
 
     def create(self) -> Self:

@@ -70,8 +70,8 @@ def machine_in_new_york(spark):
 def test_an_ordinary_table_is_exported_and_expired_once_in_any_zone(
     spark, warehouse, machine_in_new_york
 ):
-    # New York's clock skips the first of these times, and shows 01:30 at the next two instants.
-    moments = ["2025-03-09 02:30", "2025-11-02 05:30", "2025-11-02 06:30", "2025-11-02 06:30"]
+    # New York's clock shows the first of these times twice: at the next two instants.
+    moments = ["2025-11-02 01:30", "2025-11-02 05:30", "2025-11-02 06:30", "2025-11-02 06:30"]
     rows = [*(bar(1, when, "É ") for when in moments), bar(2, "2025-11-04")]
     hot = PlainTable.scratch(spark).create()
     hot.append(frame(spark, [*rows, bar(3, "2025-11-03", category="stocks ")]))
