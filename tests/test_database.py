@@ -38,7 +38,9 @@ def test_the_slice_is_chosen_by_the_database(spark):
 
 def test_a_stream_into_the_database_repeats_no_bar_after_a_crash(spark, warehouse, tmp_path):
     rows = [bar(seq, "2025-11-02 15:00") for seq in range(3)]
-    folder = odd_market.write(tmp_path, {"bar_messages": [message(row[0], row) for row in rows]})
+    # The job is stopped once it has quarantined the last message, which is made up to be faulty.
+    sent = [*(message(row[0], row) for row in rows), message(3, "busy")]
+    folder = odd_market.write(tmp_path, {"bar_messages": sent})
     messages, run = Dataset(spark, folder).stream("bar_messages"), StreamRun(f"{folder}/stream")
     table, quarantine = DatabaseTable.scratch(spark), warehouse.table(REJECTED_MESSAGES)
     run_with_stops(lambda: ingest_bars(messages, table, quarantine, run).awaitTermination())
