@@ -49,7 +49,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384) -> PartitionIndex
     sample = np.unique(_matrix(sample, dimensions), axis=0) if count else np.ones((1, 1))
     partitions = max(1, min(count**0.5, len(sample) / SAMPLE_ROWS_PER_PARTITION))
     router = fit_router(sample, int(np.log2(partitions)))
-    filed = settle(vectors.withColumn("partition", _likeliest(router, 1)[0]))
+    filed = _stored_once(vectors.withColumn("partition", _likeliest(router, 1)[0]))
     return PartitionIndex(router, filed, _partition_sizes(filed, router))
 
 
@@ -86,7 +86,7 @@ def search(index: PartitionIndex, queries: DataFrame, k: int, probes: int) -> Da
         raise ValueError("k and probes must be positive")
     router = index.router
     routes = _likeliest(router, probes, np.array(index.sizes), k)
-    routed = settle(_usable(queries).withColumn("partitions", routes))
+    routed = _stored_once(_usable(queries).withColumn("partitions", routes))
     visits = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
     groups = parts_for(routed.count(), MERGED_QUERIES)
 
@@ -135,7 +135,11 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(usable).distinct()
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(usable)
+
+
+def _stored_once(vectors: DataFrame) -> DataFrame:
+    return settle(vectors.dropDuplicates(["vec_id", "embedding"]))
 
 
 def _some(vectors: DataFrame, rows: int) -> DataFrame:
