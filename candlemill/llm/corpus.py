@@ -64,7 +64,9 @@ def settle(rows: DataFrame) -> DataFrame:
     try:
         return materialize(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        # If another thread had switched it on, that thread switches it off.
+        if before != "true":
+            settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
