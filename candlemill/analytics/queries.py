@@ -179,5 +179,10 @@ def value_at_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return risk.value_at_risk_backtest(Dataset(spark, folder).history(CRYPTO))
 
 
+def stop_and_target_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a purchase at each coin bar first gains 2 percent, loses 1, or lasts for a day."""
+    return risk.trade_outcomes(Dataset(spark, folder).history(CRYPTO))
+
+
 def _watched_returns(data: Dataset) -> DataFrame:
     return peers.watched_returns(data.history(MARKET), data.read("watchlist"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.measures import is_positive, simple_return
 from candlemill.functions.times import HOUR, MINUTE, bucket_start, utc_date
+from candlemill.operators.barriers import ROWS_PER_SEARCH, ExitRule, first_exits
 from candlemill.operators.bars import closes_by, current_bars
 from candlemill.operators.days import daily_closes
+from candlemill.operators.series import Slicing
 
 # An estimated quantile is off by at most one position in this many.
 _QUANTILE_ACCURACY = 4_000
@@ -97,5 +99,16 @@ def value_at_risk_backtest(bars: DataFrame, window: int = 250, one_in: int = 20)
     )
 
 
+def trade_outcomes(bars: DataFrame, rule: ExitRule = ExitRule()) -> DataFrame:
+    """How a purchase at each bar's close would have ended; see ``first_exits``.
+
+    Only the last version of a bar counts, and only if its high, low and close are finite and
+    positive and its low is not above its high.
+    """
+    is_sound = is_positive("high", "low", "close") & (F.col("low") <= F.col("high"))
+    slicing = Slicing.of(bars, ["symbol"], "timestamp", ROWS_PER_SEARCH)
+    return first_exits(current_bars(bars).where(is_sound), slicing, rule)
+
+
 def _plus(total: Column, value: Column) -> Column:
     return total + value

@@ -416,3 +416,26 @@ CURRENCY_TRIANGLE_MISPRICING = f"""
         max(round_trip) AS best_round_trip
     FROM trips GROUP BY ALL
 """
+
+STOP_AND_TARGET_OUTCOMES = f"""
+    WITH bars AS MATERIALIZED (
+        SELECT *, close * 0.99::DOUBLE AS stop, close * 1.02::DOUBLE AS target
+        FROM {current("crypto_history")} WHERE {positive("high", "low", "close")} AND low <= high
+    ), trades AS (
+        SELECT entry.symbol, entry.timestamp, entry.close AS entry_price, entry.stop, entry.target,
+            min(later.timestamp) FILTER (later.low <= entry.stop) AS stopped_at,
+            min(later.timestamp) FILTER (later.high >= entry.target) AS rewarded_at,
+            max(later.timestamp) AS last_at, arg_max(later.close, later.timestamp) AS last_close
+        FROM bars entry
+        LEFT JOIN bars later ON later.symbol = entry.symbol AND later.timestamp > entry.timestamp
+            AND epoch_us(later.timestamp) <= epoch_us(entry.timestamp) + 86400000000
+        GROUP BY ALL
+    )
+    SELECT symbol, timestamp, entry_price,
+        CASE exit_at WHEN stopped_at THEN 'stop' WHEN rewarded_at THEN 'target'
+            WHEN last_at THEN 'timeout' ELSE 'no_data' END AS outcome,
+        exit_at,
+        CASE outcome WHEN 'stop' THEN stop WHEN 'target' THEN target ELSE last_close END
+            AS exit_price
+    FROM (SELECT *, least(stopped_at, rewarded_at, last_at) AS exit_at FROM trades)
+"""

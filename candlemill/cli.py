@@ -14,6 +14,7 @@ from candlemill.operators.messages import bars_in
 from candlemill.plans import chains, corrections, export, maintenance, marts, releases
 from candlemill.plans.database_cycle import export_and_expire
 from candlemill.plans.publish import publish_quotes
+from candlemill.plans.replay import replay_repaired
 from candlemill.queries import ready_made_queries
 from candlemill.session import build_session
 from candlemill.sources import layouts
@@ -79,6 +80,13 @@ def _replay(warehouse: Warehouse, args: Namespace) -> None:
     chains.run_daily_schedule(messages, warehouse, args.checkpoint, args.until)
 
 
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the quarantined messages that can be mended to the hot table."""
+    hot, quarantine = map(warehouse.table, (layouts.HOT_BARS, layouts.REJECTED_MESSAGES))
+    watchlist = read_input(warehouse.spark, args.watchlist, schemas.WATCHLIST)
+    replay_repaired(quarantine, watchlist, hot)
+
+
 def _insert(warehouse: Warehouse, args: Namespace) -> None:
     """Append a batch of bar records to the hot table."""
     hot, quarantine = map(warehouse.table, (layouts.HOT_BARS, layouts.REJECTED_RECORDS))
@@ -186,9 +194,8 @@ def build_parser() -> ArgumentParser:
             add_options(job)
         return job
 
-    job = command(_publish, _broker_options)
+    job = command(_publish, _broker_options, _watchlist_option)
     job.add_argument("--polls", required=True, help="Parquet files of polled quotes")
-    job.add_argument("--watchlist", required=True, help="Parquet files of symbols and categories")
     job = command(_ingest, _broker_options, _checkpoint_option, _stream_options, _jdbc_option)
     job.add_argument("--single-precision", action="store_true", help="narrow measures to 32 bits")
     job.add_argument("--plain-table", help="append to this JDBC table of ordinary bars instead")
@@ -196,6 +203,7 @@ def build_parser() -> ArgumentParser:
     job.add_argument("table", choices=LIVE_JOBS)
     job = command(_replay, _broker_options, _checkpoint_option)
     job.add_argument("--until", type=instant_with_offset, help="default: the end of the log")
+    command(_repair, _watchlist_option)
     command(_insert, _records_option)
     command(_export, _feed_option, _run_date_option, _jdbc_option)
     command(_close_day, _feed_option, _run_date_option, _jdbc_option)
@@ -251,6 +259,10 @@ def _records_option(job: ArgumentParser) -> None:
     job.add_argument("--records", required=True, help="Parquet files of bars")
 
 
+def _watchlist_option(job: ArgumentParser) -> None:
+    job.add_argument("--watchlist", required=True, help="Parquet files of symbols and categories")
+
+
 def _jdbc_option(job: ArgumentParser) -> None:
     job.add_argument("--jdbc-table", help="keep the hot bars in this table of the JDBC database")
 

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.analytics.peers import watched_returns
 from candlemill.defaults import FIRST_TEST_DATE
 from candlemill.markets import CRYPTO, MARKET
-from candlemill.models import anomalies, behaviour, factors, forecasts, garch
+from candlemill.models import anomalies, behaviour, factors, forecasts, garch, portfolio
 from candlemill.operators.bars import current_bars
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.dataset import Dataset
@@ -76,3 +77,10 @@ def anomalous_bar_scores(spark: SparkSession, folder: str) -> DataFrame:
     others = current_bars(known).join(hot.select(*BAR_KEY).distinct(), [*BAR_KEY], "left_anti")
     anomalies.learn_profiles(others, profiles)
     return anomalies.score_bars(hot, profiles.read())
+
+
+def minimum_variance_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """For each category, the long-only mix of its watched symbols whose returns vary least."""
+    data = Dataset(spark, folder)
+    returns = watched_returns(data.history(MARKET), data.read("watchlist"))
+    return portfolio.minimum_variance_weights(returns)

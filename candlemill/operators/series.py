@@ -42,13 +42,15 @@ class Slicing:
     long_series: tuple[int, ...] | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: str, rows_per_slice: int = ROWS_PER_SLICE
+    ) -> Self:
         """Find the long series and even cuts, from a count and one pass over keys and order.
 
         The result serves just as well for any subset of the rows, so take it from the plain input.
         """
         slices = max(shuffle_partitions(rows.sparkSession), MIN_SLICES)
-        slices = max(slices, rows.count() // ROWS_PER_SLICE)
+        slices = max(slices, rows.count() // rows_per_slice)
         shares = [step / slices for step in range(1, slices)]
         sketched = rows.select(F.col(order).cast("double"), F.hash(*keys)).toDF("order", "hash")
         cuts, hashes = sketched.approxQuantile(sketched.columns, shares, 0.25 / slices)

@@ -19,12 +19,13 @@ from candlemill.operators.bars import labelled_union
 from candlemill.operators.staging import staging_view
 from candlemill.plans import chains, corrections, export, maintenance, marts, publish, releases
 from candlemill.plans.database_cycle import export_and_expire
+from candlemill.plans.replay import replay_repaired
 from candlemill.schemas import MEASURE_FIELDS, MEASURES, STRING, schema
 from candlemill.sources import layouts
 from candlemill.sources.brokers import FolderBroker
 from candlemill.sources.database import DatabaseTable, PlainTable
 from candlemill.sources.dataset import Dataset
-from candlemill.sources.scratch import scratch_path
+from candlemill.sources.scratch import materialize, scratch_path
 from candlemill.sources.tables import Layout, Table, Warehouse
 from candlemill.streaming.ingest import ingest_bars
 from candlemill.streaming.runner import StreamRun
@@ -272,6 +273,23 @@ def sql_warehouse_publish(
     return labelled_union(seen, "release_no")
 
 
+def repair_and_replay_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the messages and replay the rejects that can be mended; returns each reject's fate."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    hot, quarantine = map(warehouse.table, (layouts.HOT_BARS, layouts.REJECTED_MESSAGES))
+    run = StreamRun(scratch_path(spark, "stream"))
+    ingest_bars(data.stream("bar_messages"), hot, quarantine, run).awaitTermination()
+    rejects = materialize(quarantine.read().select("seq", "topic"))
+    replay_repaired(quarantine, data.read("watchlist"), hot)
+
+    stored = hot.read().withColumnRenamed("category", "topic")
+    replayed = stored.join(rejects, rejects.columns, "left_semi").select(
+        *rejects.columns, F.lit("replayed").alias("status"), "symbol", "timestamp", *MEASURES
+    )
+    left = quarantine.read().select(*rejects.columns, F.lit("unrepairable").alias("status"))
+    return replayed.unionByName(left, allowMissingColumns=True)
+
+
 def _stored_copy(data: Dataset, layout: Layout, warehouse: Warehouse | None = None) -> Table:
     table = (warehouse or Warehouse.scratch(data.spark)).table(layout).create()
     table.append(data.read(layout.name))

@@ -40,6 +40,8 @@ MEASURE_FIELDS = dict.fromkeys(MEASURES, DOUBLE)
 # later, so rows that agree in all of VERSION_KEY are copies of each other.
 BAR_KEY = ("timestamp", "symbol")
 VERSION_KEY = ("seq", *BAR_KEY)
+# Offsets are counted per topic, and the topic is the category.
+DELIVERY_KEY = (*VERSION_KEY, "category")
 
 BAR = schema(seq=LONG, timestamp=TIMESTAMP, symbol=STRING, **MEASURE_FIELDS, category=STRING)
 

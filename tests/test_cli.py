@@ -39,6 +39,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path):
     run("expose")
     run("publish --folder @broker --polls @quote_polls.parquet --watchlist @watchlist.parquet")
     run("ingest --folder @broker --checkpoint @ingest --broker-option maxFilesPerTrigger 1")
+    run("repair --watchlist @watchlist.parquet")
     run("follow candles --folder @broker --checkpoint @candles --topics stocks")
     assert stored(live.LIVE_CANDLES, "close") == [(10.0,), (11.0,)]
 
