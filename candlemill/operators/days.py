@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.measures import is_positive
 from candlemill.operators.staging import stage
 
-# The second of the day takes 17 of an integer's 63 bits, which leaves these for ``seq``.
-_SEQ_BITS = 46
-_SEQ_MASK = (1 << _SEQ_BITS) - 1
+# Of an integer's 63 bits the second of the day takes 17 and the microsecond 37; ``seq`` gets these.
+_SEQ_BITS_BESIDE_SECOND = 46
+_SEQ_BITS_BESIDE_MICROSECOND = 26
 
 
 def summarize_days(staged: DataFrame, **totals: Callable[[str], Column]) -> DataFrame:
@@ -22,28 +22,35 @@ def summarize_days(staged: DataFrame, **totals: Callable[[str], Column]) -> Data
 
     They are structs of ``ts``, ``seq`` and the ``open`` or ``close``, even if that is null.
     ``totals`` maps further columns to an aggregate that can be applied twice, such as ``F.sum``.
+    """
+    return merge_days(summarize_day_parts(staged, **totals), **totals)
+
 
-    To compare structs Spark would sort every bar. So the bars are first reduced by hashing, on an
-    integer packed from the second of the day and the low bits of ``seq``. The parts that do not
-    fit, which seldom vary, are grouped by, and structs only settle between those few groups.
+def summarize_day_parts(staged: DataFrame, **totals: Callable[[str], Column]) -> DataFrame:
+    """The first step of ``summarize_days``, which leaves a few rows for each symbol and day.
+
+    To compare structs Spark would sort every bar. So the bars are reduced by hashing, on an integer
+    packed from the time of day and the low bits of ``seq``. The high bits, which seldom vary, are
+    grouped by. Bars on a whole second leave more room for ``seq``, so they form their own groups.
     """
-    keys = ["symbol", "trade_date"]
-    summed = [aggregate(name).alias(name) for name, aggregate in totals.items()]
-    packed = staged.selectExpr(
+    on_the_second = "unix_micros(ts) % 1000000 = 0"
+    bits = f"if({on_the_second}, {_SEQ_BITS_BESIDE_SECOND}, {_SEQ_BITS_BESIDE_MICROSECOND})"
+    tick = f"pmod(unix_micros(ts), 86400000000) div if({on_the_second}, 1000000, 1)"
+    packed = staged.selectExpr("*", f"{bits} AS seq_bits").selectExpr(
         "*",
-        "pmod(unix_micros(ts), 1000000) AS fraction",
-        f"seq & ~{_SEQ_MASK} AS high_seq",
-        f"shiftleft(pmod(unix_seconds(ts), 86400), {_SEQ_BITS}) | (seq & {_SEQ_MASK}) AS place",
+        "shiftright(seq, seq_bits) AS high_seq",
+        f"shiftleft({tick}, seq_bits) | (seq & ~shiftleft(-1L, seq_bits)) AS place",
     )
 
     def end(pick: str, price: str) -> Column:
-        seq = f"high_seq | ({pick}(place) & {_SEQ_MASK})"
-        return F.expr(f"({pick}(ts) AS ts, {seq} AS seq, {pick}_by({price}, place) AS {price})")
+        chosen = ", ".join(f"{pick}_by({name}, place) AS {name}" for name in ("seq", price))
+        return F.expr(f"({pick}(ts) AS ts, {chosen})")
 
-    parts = packed.groupBy(*keys, "fraction", "high_seq").agg(
-        end("min", "open").alias("first"), end("max", "close").alias("last"), *summed
+    return packed.groupBy("symbol", "trade_date", "seq_bits", "high_seq").agg(
+        end("min", "open").alias("first"),
+        end("max", "close").alias("last"),
+        *[aggregate(name).alias(name) for name, aggregate in totals.items()],
     )
-    return merge_days(parts, **totals)
 
 
 def merge_days(summaries: DataFrame, **totals: Callable[[str], Column]) -> DataFrame:

@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
 import re
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
 
 from candlemill.analytics import queries as analytics
 from candlemill.markets import MARKET
-from candlemill.operators.days import daily_bars
+from candlemill.operators.days import daily_bars, summarize_day_parts
 from candlemill.operators.messages import bars_in
 from candlemill.operators.staging import stage
 from candlemill.plans import export, marts
@@ -15,7 +16,7 @@ from candlemill.quality import queries as quality
 from candlemill.sources import layouts
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.scratch import materialize, shared_folder
-from tests.building import bar, day, frame, setting
+from tests.building import at, bar, day, frame, setting
 from tests.comparing import plan_of
 
 
@@ -31,6 +32,12 @@ def test_bars_are_reduced_by_hashing_before_any_sort_or_shuffle(data):
     assert set(before_shuffle) == {"FileScan", "Project", "HashAggregate"}
 
 
+def test_bars_with_microseconds_are_reduced_like_any_others(spark):
+    step = timedelta(seconds=80, microseconds=7)
+    rows = [bar(n, at("2025-03-10") + n * step) for n in range(1000)]
+    assert summarize_day_parts(stage(frame(spark, rows))).count() == 2
+
+
 def test_a_report_reads_only_its_columns(spark, data):
     plan = plan_of(analytics.unusual_volume_days(spark, data.folder))
     assert "ReadSchema: struct<seq:bigint,timestamp:timestamp,symbol:string,volume:double>" in plan
