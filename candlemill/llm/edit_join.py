@@ -9,6 +9,8 @@ Lines of one band of lengths share a layout: the first segments are placed from
 line and the others from its end. One probe then serves all lengths of the band.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ def with_segments(rows: DataFrame, max_edits: int) -> DataFrame:
             fields = {"number": F.lit(number), "start": start + shift, "aligned": F.lit(not shift)}
             probes.append(F.struct(*(value.alias(name) for name, value in fields.items())))
     start = F.col("start")
+    segment = _segment_bytes(rest, size, start, width)
     return (
         rows.withColumn("size", F.length(rest))
         .withColumn("band", F.explode(F.array_distinct(F.array(*map(_band, nearby)))))
@@ -44,7 +47,7 @@ def with_segments(rows: DataFrame, max_edits: int) -> DataFrame:
         .where((start >= 0) & (start + width <= size))
         .withColumns(
             {
-                "bucket": F.xxhash64("bucket", "band", "number", rest.substr(start + 1, width)),
+                "bucket": F.xxhash64("bucket", "band", "number", segment),
                 "indexed": F.col("indexed") & F.col("aligned") & (F.col("band") == _band(size)),
                 "rest": F.overlay(rest, F.lit(""), start + 1, width),
             }
@@ -59,6 +62,11 @@ def segment_entries(lines: DataFrame, max_edits: int) -> DataFrame:
     return with_segments(lines.withColumns(start), max_edits)
 
 
+def with_bucket_summary(entries: DataFrame, summary: DataFrame) -> DataFrame:
+    """``with_summary`` by hashing: few buckets have one, so sorting all entries is wasteful."""
+    return entries.join(settle(summary).hint("shuffle_hash"), "bucket")
+
+
 def lines_near_an_earlier_one(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each ``line`` within ``max_edits`` edits of a line with a smaller place.
 
@@ -71,15 +79,15 @@ def lines_near_an_earlier_one(lines: DataFrame, max_edits: int) -> DataFrame:
         "place", F.length("line").alias("length"), _pair_parities(F.col("line")).alias("parities")
     )
     lines = settle(lines.select("line", summary.alias("own")))
-    entries = with_segments(segment_entries(lines, max_edits), max_edits)
-    entries = entries.select("bucket", "indexed", F.xxhash64("own").alias("tag"))
+    tagged = lines.withColumn("tag", F.xxhash64("own"))
+    entries = with_segments(segment_entries(tagged, max_edits), max_edits)
+    entries = settle(entries.select("bucket", "indexed", "tag"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.count_if("indexed").alias("crowd"), (F.min("tag") < F.max("tag")).alias("mixed"))
         .where(F.col("mixed") & (F.col("crowd") > 0))
     )
-    summaries = lines.select(F.xxhash64("own").alias("tag"), "own")
-    entries = with_summary(entries, shared, "bucket").join(summaries, "tag")
+    entries = with_bucket_summary(entries, shared).join(tagged.select("tag", "own"), "tag")
     entries = settle(entries.select("bucket", "crowd", "indexed", "own"))
 
     members = entries.where("indexed").select("bucket", "crowd", F.col("own").alias("other"))
@@ -131,8 +139,16 @@ def _shifts(most: int) -> range:
 
 def _band(length: Column) -> Column:
     """The least length that agrees with this one in its leading bits."""
-    step = F.pow(2, F.greatest(F.floor(F.log2(length + 0.5)) + 1 - BAND_BITS, F.lit(0)))
-    return length - length % step.cast("int")
+    bits = (F.ln(length + 0.5) / math.log(2)).cast("int") + 1
+    leading = F.call_function("shiftleft", F.lit(-1), F.greatest(bits - BAND_BITS, F.lit(0)))
+    return length.bitwiseAND(leading)
+
+
+def _segment_bytes(text: Column, size: Column, start: Column, width: Column) -> Column:
+    """A substring in UTF-8. In ASCII text it is found without a walk from the first character."""
+    by_byte = text.cast("binary").substr(start + 1, width)
+    by_character = text.substr(start + 1, width).cast("binary")
+    return F.when(F.octet_length(text) == size, by_byte).otherwise(by_character)
 
 
 def _pair_parities(line: Column) -> Column:

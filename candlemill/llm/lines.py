@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import boxed, document_key, settle, unboxed, with_summary
-from candlemill.llm.edit_join import MAX_EDITS, lines_near_an_earlier_one, segment_entries
+from candlemill.llm.edit_join import (
+    MAX_EDITS,
+    lines_near_an_earlier_one,
+    segment_entries,
+    with_bucket_summary,
+)
 
-NOT_BLANK = r"[^\x20\x09-\x0D]"
+BLANKS = " \t\n\v\f\r"
+NOT_BLANK = f"[^{BLANKS}]"
 
 
 def remove_duplicate_lines(
@@ -69,7 +75,7 @@ def _lines_with_a_shared_segment(texts: DataFrame, max_edits: int, min_length: i
     ``has_rival`` says that a different line is among those; equal lines agree in it.
     """
     numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
-    lines = texts.select("document", numbered).where(F.col("line").rlike(NOT_BLANK))
+    lines = texts.select("document", numbered).where(F.ltrim("line", F.lit(BLANKS)) != "")
     is_long = F.length("line") >= min_length
     # A short line is stood in for by its digest, which is near only to that of an equal line.
     lines = lines.select(
@@ -85,7 +91,7 @@ def _lines_with_a_shared_segment(texts: DataFrame, max_edits: int, min_length: i
         .where(F.col("uses") > 1)
     )
     wanted = (
-        with_summary(entries, shared, "bucket")
+        with_bucket_summary(entries, shared)
         .groupBy("owner")
         .agg(
             F.collect_set("line_number").alias("numbers"),
