@@ -56,3 +56,12 @@ def test_single_precision_loses_the_first_odd_volume_beyond_its_24_bits(spark):
     rows = [message(n, bar(n, NOON, price=None, volume=size)) for n, size in enumerate(volumes)]
     found = messages.precision_loss(frame(spark, rows, MESSAGE))
     assert_same_rows(found, [("stocks", "volume", 3, 1, 1.0, 1 / 16_777_217)])
+
+
+def test_any_row_covers_its_minute_and_gaps_reach_both_ends_of_the_session(spark):
+    rows = [bar(1, "2025-03-10 13:31:59", price=NAN), bar(2, "2025-03-10 20:00", "LATE")]
+    expected = [
+        ("AAA", MONDAY, at("2025-03-10 13:30"), at("2025-03-10 13:31"), 1),
+        ("AAA", MONDAY, at("2025-03-10 13:32"), at("2025-03-10 20:00"), 388),
+    ]
+    assert_same_rows(series.session_gaps(frame(spark, rows)), expected)

@@ -4,6 +4,7 @@ from itertools import product
 
 from candlemill.analytics import indicators, momentum, peers, prices, risk, volume
 from candlemill.markets import CRYPTO, MARKET
+from candlemill.operators.bars import unified_bars
 from candlemill.operators.days import summarize_days
 from candlemill.operators.staging import stage
 from candlemill.schemas import WATCHLIST
@@ -160,3 +161,16 @@ def test_an_index_weighs_equally_the_watched_members_that_traded(spark):
     watchlist = frame(spark, [("A", "etfs"), ("B", "etfs")], WATCHLIST)
     found = peers.index_levels(peers.watched_returns(frame(spark, rows), watchlist))
     assert_same_rows(found, [("etfs", MONDAY, 2, 0.25, 125.0), ("etfs", TUESDAY, 1, -0.5, 62.5)])
+
+
+def test_the_newest_version_wins_and_then_the_table_named_first(spark):
+    history = [bar(1, "2025-03-10", price=NAN), bar(2, "2025-03-11", price=2.0)]
+    hot = [bar(1, "2025-03-10", price=0.0), bar(3, "2025-03-11", price=3.0)]
+    found = unified_bars({"history": frame(spark, history), "hot": frame(spark, hot)})
+    assert_same_rows(found.select("seq", "close", "origin"), [(1, None, "history"), (3, 3, "hot")])
+
+
+def test_the_true_range_covers_gaps_and_smoothing_starts_from_a_plain_mean(spark):
+    rows = [bar(n, f"2025-03-0{n}", price=x) for n, x in enumerate([10.0, 13.0, 12.0, 14.0], 1)]
+    found = indicators.strength_and_range(frame(spark, rows), period=2).select("rsi_2", "atr_2")
+    assert_same_rows(found, [(None, None), (None, None), (75.0, 2.0), (87.5, 2.0)])
