@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import bounds_of, distinct_in_runs, ranges, reduce_runs, to_lists
 from candlemill.llm.corpus import boxed, settle, with_summary
+from candlemill.llm.relay import Relay
 from candlemill.llm.signatures import PartEnum
 from candlemill.llm.sketch import BATCH_BYTES, Batches, CountMin
 from candlemill.llm.tasks import utf8_texts
@@ -91,7 +92,7 @@ def _signed_sets(batches: Batches, width: int, scheme: PartEnum) -> DataFrame:
 
     A set that has too many shingles of its own to link with any gets no content or signatures.
     """
-    sketch = CountMin(batches.count)
+    sketch = CountMin(Relay.of(batches.count))
 
     def sign(rows: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, bounds = _shingle_sets(utf8_texts(rows["text"]), width)

@@ -8,7 +8,8 @@ documents are dealt into batches and the sketch is cut by hash into shards, both
 2. Each shard adds up what it gets, and answers every batch with the estimates for its addresses.
 3. Each batch is read again beside its answers.
 
-A batch sends a key once however often it holds it, so a frequent key crowds no shard.
+A batch sends a key once however often it holds it, and a ``Relay`` merges the sketches of many
+batches on their way, so a frequent key crowds no shard.
 """
 
 from collections.abc import Callable
@@ -18,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candlemill.llm.arrays import GOLDEN, from_blocks, mix, runs_of, to_blocks
+from candlemill.llm.arrays import GOLDEN, from_blocks, mix, runs_of, sum_by_key, to_blocks
 from candlemill.llm.corpus import boxed, other_columns, parts_for, text_volume
+from candlemill.llm.relay import Relay
 from candlemill.llm.tasks import ROW_OVERHEAD_BYTES, deal, utf8_texts
 
 BATCH_BYTES = 3 * 1024**2
@@ -58,7 +60,7 @@ class Batches:
 class CountMin:
     """A sketch of 64-bit hashes. An estimate is at least the count, or else ``MAX_ESTIMATE``."""
 
-    shards: int
+    relay: Relay
 
     def answers(self, batches: Batches, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
         """Sketch and merge the keys of all batches. ``estimates`` reads a batch's rows of this."""
@@ -66,34 +68,53 @@ class CountMin:
         def sketch(rows: pa.Table) -> pa.Table:
             keys = keys_of(utf8_texts(rows["text"]))
             addresses, counts = np.unique(self._addresses(keys), return_counts=True)
-            shards, bounds = runs_of(addresses >> 32)
-            return pa.table(
-                {
-                    "shard": shards,
-                    "batch": np.full(len(shards), rows["batch"][0].as_py()),
-                    "codes": to_blocks(addresses.astype(np.uint32), bounds),
-                    "counts": to_blocks(_levels(counts), bounds),
-                }
-            )
+            return self._addressed(addresses, counts, rows["batch"][0].as_py(), 0)
+
+        def pass_on(sketches: pa.Table, hop: int) -> pa.Table:
+            counts = LEVELS[from_blocks(sketches["counts"], np.uint8)[0]].astype(np.int64)
+            merged = sum_by_key(from_blocks(sketches["codes"], np.uint64)[0], counts)
+            return self._addressed(*merged, sketches["shard"][0].as_py(), hop)
 
         sketches = batches.rows.groupBy("batch").applyInArrow(
             sketch, "shard long, batch long, codes binary, counts binary"
         )
-        return sketches.groupBy("shard").applyInArrow(
-            _merge_and_answer, "shard long, batch long, estimates binary"
-        )
+        schema = "shard long, batch long, estimates binary"
+        return self.relay.replies(sketches, schema, pass_on, _merge_and_answer, _pass_back)
 
     def estimates(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The estimated count in the whole corpus of each of a batch's keys."""
-        addresses, places = np.unique(self._addresses(keys), return_inverse=True)
-        estimates, _ = from_blocks(answers.sort_by("shard")["estimates"], np.uint8)
-        if len(estimates) != len(addresses):
-            raise RuntimeError("the documents changed between two passes over them")
-        return LEVELS[estimates[places]]
+        return LEVELS[_answered_levels(self._addresses(keys), answers)]
 
     def _addresses(self, keys: np.ndarray) -> np.ndarray:
         """A key's shard in the upper half, and the code that picks its counters in the lower."""
-        return ((keys >> 32) * self.shards >> 32 << 32) | (keys & 0xFFFFFFFF)
+        return ((keys >> 32) * self.relay.shards >> 32 << 32) | (keys & 0xFFFFFFFF)
+
+    def _addressed(self, addresses, counts, sender: int, hop: int) -> pa.Table:
+        """Ascending addresses in blocks by receiver. The shard itself needs only their codes."""
+        receivers, bounds = runs_of(self.relay.receivers(addresses >> 32, sender, hop))
+        codes = addresses.astype(np.uint32) if hop == self.relay.hops - 1 else addresses
+        return pa.table(
+            {
+                "shard": receivers,
+                "batch": np.full(len(receivers), sender),
+                "codes": to_blocks(codes, bounds),
+                "counts": to_blocks(_levels(counts), bounds),
+            }
+        )
+
+
+def _answered_levels(addresses: np.ndarray, answers: pa.Table) -> np.ndarray:
+    asked, places = np.unique(addresses, return_inverse=True)
+    levels, _ = from_blocks(answers.sort_by("shard")["estimates"], np.uint8)
+    if len(levels) != len(asked):
+        raise RuntimeError("the documents changed between two passes over them")
+    return levels[places]
+
+
+def _pass_back(sketches: pa.Table, answers: pa.Table) -> pa.Table:
+    addresses, bounds = from_blocks(sketches["codes"], np.uint64)
+    levels = to_blocks(_answered_levels(addresses, answers), bounds)
+    return sketches.select(["shard", "batch"]).append_column("estimates", levels)
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:

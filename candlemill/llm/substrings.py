@@ -20,12 +20,13 @@ from candlemill.llm.arrays import (
     to_blocks,
 )
 from candlemill.llm.corpus import unboxed
+from candlemill.llm.relay import Relay
 from candlemill.llm.sketch import BATCH_BYTES, Batches, CountMin
 from candlemill.llm.tasks import utf8_texts
 from candlemill.llm.words import Words
 
-# Further bits of the hash pick the shard, so fingerprints lengthen as the corpus grows.
-WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), ("first_word", "<u4")])
+# A 96-bit fingerprint, and the place by which its sender finds the window again.
+WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), ("place", "<u4")])
 RESULTS = "text string, n_words long, n_removed long"
 
 
@@ -45,7 +46,8 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window needs at least one word")
     batches = Batches.of(documents, batch_bytes)
-    sketch = CountMin(batches.count)
+    relay = Relay.of(batches.count)
+    sketch = CountMin(relay)
 
     def window_hashes(texts: list[bytes]) -> np.ndarray:
         words = Words.split(texts)
@@ -58,12 +60,16 @@ def remove_repeated_passages(
         suspect = sketch.estimates(hashes, answers) > 1
         checks = words.span_hashes(firsts[suspect], window, lane=1)
         suspects = np.rec.fromarrays([hashes[suspect], checks, firsts[suspect]], dtype=WINDOW)
-        shards = ((checks >> 32) * sketch.shards >> 32).view(np.int64)
-        return _addressed(suspects, shards, rows["batch"][0].as_py())
+        return _addressed(suspects, relay, rows["batch"][0].as_py(), 0)
+
+    def pass_on(blocks: pa.Table, hop: int) -> pa.Table:
+        windows = from_blocks(blocks["windows"], WINDOW)[0].copy()
+        windows["place"] = np.arange(len(windows))
+        return _addressed(windows, relay, blocks["shard"][0].as_py(), hop)
 
     def cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
         words = Words.split(utf8_texts(rows["text"]))
-        firsts = from_blocks(repeats["first_words"], np.uint32)[0].astype(np.int64)
+        firsts = from_blocks(repeats["places"], np.uint32)[0].astype(np.int64)
         removed = covered(firsts, firsts + window, len(words))
         return pa.table(
             {
@@ -76,7 +82,7 @@ def remove_repeated_passages(
 
     answers = sketch.answers(batches, window_hashes)
     suspects = batches.beside(answers, send_suspects, "shard long, batch long, windows binary")
-    repeats = suspects.groupBy("shard").applyInArrow(_confirm, "batch long, first_words binary")
+    repeats = relay.replies(suspects, "batch long, places binary", pass_on, _confirm, _pass_back)
     results = StructType.fromDDL(RESULTS)
     cleaned = batches.beside(repeats, cut, StructType([*results, batches.rows.schema["row"]]))
     return unboxed(cleaned, documents.columns, {name: F.col(name) for name in results.names})
@@ -91,24 +97,36 @@ def _group(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], repeated
 
 
-def _addressed(windows: np.ndarray, shards: np.ndarray, batch: int) -> pa.Table:
-    """A batch's windows in blocks by shard.
+def _addressed(windows: np.ndarray, relay: Relay, sender: int, hop: int) -> pa.Table:
+    """A sender's windows in blocks by receiver.
 
-    Each fingerprint goes to its shard once. Windows that repeat within the batch also go to a
-    shard of the batch's own, so a passage that fills the corpus crowds no task.
+    Each fingerprint goes on once, so a passage that fills the corpus crowds no task. Windows that
+    repeat within a batch also go to a receiver of the batch's own, which confirms them.
     """
     distinct, repeated = _group(windows)
-    windows = np.concatenate([windows[distinct], windows[repeated]])
-    shards = np.concatenate([shards[distinct], np.full(repeated.sum(), -1 - batch)])
-    order = np.argsort(shards, kind="stable")
-    shards, bounds = runs_of(shards[order])
-    blocks = to_blocks(windows[order], bounds)
-    return pa.table({"shard": shards, "batch": np.full(len(shards), batch), "windows": blocks})
+    shards = windows["check"][distinct].astype(np.uint64) * relay.shards >> 32
+    own = windows[repeated & (hop == 0)]
+    windows = np.concatenate([windows[distinct], own])
+    receivers = np.append(relay.receivers(shards, sender, hop), np.full(len(own), -1 - sender))
+    order = np.argsort(receivers, kind="stable")
+    receivers, bounds = runs_of(receivers[order])
+    senders, blocks = np.full(len(receivers), sender), to_blocks(windows[order], bounds)
+    return pa.table({"shard": receivers, "batch": senders, "windows": blocks})
 
 
 def _confirm(blocks: pa.Table) -> pa.Table:
+    return _repeats(blocks, np.empty(0, np.uint32))
+
+
+def _pass_back(blocks: pa.Table, replies: pa.Table) -> pa.Table:
+    return _repeats(blocks, from_blocks(replies["places"], np.uint32)[0])
+
+
+def _repeats(blocks: pa.Table, found_further_on: np.ndarray) -> pa.Table:
+    """For each sender, the places of its windows that have an equal here or further on."""
     windows, bounds = from_blocks(blocks["windows"], WINDOW)
     _, repeated = _group(windows)
+    repeated[found_further_on] = True
     counts = reduce_runs(repeated, bounds)
-    first_words = to_blocks(windows["first_word"][repeated], bounds_of(counts))
-    return pa.table({"batch": blocks["batch"], "first_words": first_words}).filter(counts > 0)
+    places = to_blocks(windows["place"][repeated], bounds_of(counts))
+    return pa.table({"batch": blocks["batch"], "places": places}).filter(counts > 0)

@@ -5,6 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from candlemill.llm import relay
+from candlemill.llm.relay import Relay
 from candlemill.llm.sketch import MAX_ESTIMATE, Batches, CountMin
 from candlemill.llm.substrings import remove_repeated_passages
 from candlemill.llm.tasks import utf8_texts
@@ -23,8 +25,9 @@ def brute_force(rows, window):
         yield doc_id, kept, len(words), len(removed)
 
 
-@pytest.mark.parametrize("window", [3, 35])
-def test_exactly_the_words_of_repeated_windows_go(spark, window):
+@pytest.mark.parametrize(("window", "fan_out", "hops"), [(3, 99, 1), (35, 99, 1), (35, 4, 2)])
+def test_exactly_the_words_of_repeated_windows_go(spark, monkeypatch, window, fan_out, hops):
+    monkeypatch.setattr(relay, "MAX_FAN_OUT", fan_out)
     rng = random.Random(window)
     passage = prose(rng, 80)
     quotes = [reworded(rng, passage, n % 4) for n in range(60)]
@@ -33,7 +36,7 @@ def test_exactly_the_words_of_repeated_windows_go(spark, window):
     cleaned = remove_repeated_passages(corpus(spark, rows), window, batch_bytes=40_000)
     found = [(doc_id, spaced_words(text), *counts) for doc_id, text, *counts in cleaned.collect()]
     assert_same_rows(found, brute_force(rows, window))
-    assert plan_of(cleaned).split("== Initial Plan ==")[0].count("ReusedExchange") == 2
+    assert plan_of(cleaned).split("== Initial Plan ==")[0].count("ReusedExchange") == 2 * hops
 
 
 def test_what_stays_keeps_its_layout_and_windows_end_with_their_text(spark):
@@ -42,10 +45,23 @@ def test_what_stays_keeps_its_layout_and_windows_end_with_their_text(spark):
     assert_same_rows(cleaned, [(1, " a\td\n\ne f"), (2, ""), (3, "g f"), (4, "b x"), (5, "")])
 
 
-def test_the_sketch_never_underestimates_and_clears_nearly_all_single_keys(spark):
+def test_a_relay_brings_every_key_to_its_shard_and_no_group_hears_from_many():
+    route, heard = Relay(fan_out=3, hops=3), set()
+    for sender, shard in np.ndindex(27, 27):
+        for hop in range(route.hops):
+            (receiver,) = route.receivers(np.array([shard]), sender, hop).tolist()
+            heard.add((hop, receiver, sender))
+            sender = receiver
+        assert sender == shard
+    assert set(Counter(link[:2] for link in heard).values()) == {3}
+    assert [*map(Relay.of, (1, 8192, 36_000_000))] == [Relay(1, 1), Relay(8192, 1), Relay(6000, 2)]
+
+
+@pytest.mark.parametrize("route", [Relay(3, 1), Relay(2, 3)])
+def test_the_sketch_never_underestimates_and_clears_nearly_all_single_keys(spark, route):
     texts = [" ".join(f"{n}x{m} {m}y{n // 3} hot" for m in range(100)) for n in range(90)]
     batches = Batches.of(corpus(spark, enumerate(texts)), batch_bytes=20_000)
-    sketch = CountMin(shards=3)
+    sketch = CountMin(route)
 
     def report(rows: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words.split(utf8_texts(rows["text"]))
