@@ -34,12 +34,14 @@ class Broker(Protocol):
 class KafkaBroker:
     """A Kafka cluster. Spark's ``spark-sql-kafka-0-10`` package must be on the class path.
 
-    ``options`` go to the connector, for example credentials or ``maxOffsetsPerTrigger``.
+    ``options`` go to the connector, for example credentials or ``maxOffsetsPerTrigger``. For
+    ``by_offset`` see ``from_kafka_records``.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    by_offset: bool = False
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._options()).save()
@@ -53,7 +55,8 @@ class KafkaBroker:
             "includeHeaders": "true",
             **self._options(),
         }
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        records = self.spark.readStream.format("kafka").options(**options).load()
+        return from_kafka_records(records, self.by_offset)
 
     def _options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
@@ -66,12 +69,20 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", "key", "value", F.array(header).alias("headers"))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from the Kafka source. Those of other producers are ordered by their offset."""
+def from_kafka_records(records: DataFrame, by_offset: bool = False) -> DataFrame:
+    """Messages from the Kafka source, numbered on one scale whichever producer sent them.
+
+    That is the send time. Without the header it is the record's time, which has only milliseconds,
+    so the offset's last three digits stand in for the microseconds. ``by_offset`` takes the exact
+    order of the log instead, for producers whose clocks disagree or that revise a bar within a
+    millisecond.
+    """
     header = F.get(F.filter("headers", lambda header: header["key"] == SEQ_HEADER), 0)
-    seq = F.coalesce(header["value"].cast("string").try_cast("long"), "offset")
-    renamed = records.withColumnsRenamed({"partition": "partition_no", "timestamp": "sent_at"})
-    return renamed.withColumn("seq", seq).select(MESSAGE.names)
+    stated = header["value"].cast("string").try_cast("long")
+    recorded = F.unix_millis("timestamp") * 1000 + F.col("offset") % 1000
+    seq = F.col("offset") if by_offset else F.coalesce(stated, recorded)
+    names = {"partition": "partition_no", "timestamp": "sent_at"}
+    return records.withColumn("seq", seq).withColumnsRenamed(names).select(MESSAGE.names)
 
 
 def _seq() -> Column:

@@ -188,10 +188,14 @@ def test_decoding_undoes_publishing_and_publishing_again_sends_nothing(spark, tm
     assert_same_rows(bars_in(broker.read()).drop("seq"), expected, rel_tol=0, abs_tol=0)
 
 
-def test_kafka_records_carry_their_number_and_foreign_ones_use_the_offset(spark):
+def test_kafka_records_of_all_producers_are_numbered_on_one_scale(spark):
     sent = frame(spark, [message(0, b"{}", "etfs", "1970-01-01 00:00:01")], MESSAGE)
     added_by_kafka = ["3 AS partition", "77L AS offset", "timestamp_seconds(2) AS timestamp"]
     own = to_kafka_records(sent).selectExpr("*", *added_by_kafka)
     foreign = own.withColumn("headers", F.lit(None).cast(own.schema["headers"].dataType))
     rest = (3, at("1970-01-01 00:00:02"), b"key", b"{}", "etfs")
-    assert rows_of(from_kafka_records(own.union(foreign))) == [(77, *rest), (1_000_000, *rest)]
+    records = own.union(foreign.withColumn("offset", F.explode(F.lit([78, 79]))))
+    by_time = [(seq, *rest) for seq in (1_000_000, 2_000_078, 2_000_079)]
+    assert rows_of(from_kafka_records(records)) == by_time
+    by_offset = [(seq, *rest) for seq in (77, 78, 79)]
+    assert rows_of(from_kafka_records(records, by_offset=True)) == by_offset
