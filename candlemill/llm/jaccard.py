@@ -6,15 +6,23 @@ copies at one comparison each. The sets around one pivot are its neighbourhood;
 outside its main group are then searched for among the others. No step makes a row for each pair.
 """
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import bounds_of, distinct_in_runs, ranges, reduce_runs, to_lists
+from candlemill.llm.arrays import (
+    bounds_of,
+    distinct_in_runs,
+    owners_of,
+    ranges,
+    reduce_runs,
+    to_lists,
+)
 from candlemill.llm.corpus import boxed, settle, with_summary
 from candlemill.llm.relay import Relay
 from candlemill.llm.signatures import PartEnum
@@ -31,7 +39,11 @@ SIGNED = (
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 75, batch_bytes: int = BATCH_BYTES
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 75,
+    batch_bytes: int = BATCH_BYTES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, and ``component_id``: the least id that links reach.
 
@@ -39,6 +51,10 @@ def near_duplicate_groups(
     distinct runs of ``shingle_words`` words as 64-bit hashes, or all its words as one if there
     are fewer. Two documents link if their sets share ``percent`` of their union or more.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. Equal
+    sets are counted together, but all different sets of a group are compared, block by block, so
+    the time that it adds grows with the square of their number.
+
     A null or wordless text has no shingles and links with nothing. Long texts are read whole.
     Rows with the same id are one node, which has the links of all their texts. A row without an
     id links with nothing and gets a null group. No rows give no rows. Other columns are ignored.
@@ -48,9 +64,11 @@ def near_duplicate_groups(
     batches = Batches.of(documents.select(F.col("doc_id").cast("long"), "text"), batch_bytes)
     signed = settle(_signed_sets(batches, shingle_words, PartEnum(percent)))
 
-    sets = signed.where(F.col("fingerprint").isNotNull() & F.col("doc_id").isNotNull())
+    may_link = F.col("fingerprint").isNotNull() & F.col("doc_id").isNotNull()
+    sets = signed.where(may_link)
     alike = [F.first(name).alias(name) for name in ("size", "reach", "shingles", "signatures")]
-    distinct = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike)
+    holders = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    distinct = sets.groupBy("fingerprint").agg(*holders, *alike)
     distinct = settle(distinct.withColumn("tag", F.xxhash64("fingerprint")))
     originals = distinct.select("fingerprint", F.col("doc_id").alias("root"))
     copies = sets.join(originals, "fingerprint").select("doc_id", "root")
@@ -61,11 +79,14 @@ def near_duplicate_groups(
     further = settle(_links_between_groups(neighbourhoods, distinct, groups, percent))
     if not further.isEmpty():
         groups = connected_components(groups.union(further))
-    return signed.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("root", "doc_id").alias("component_id"),
-    )
+    rows = signed.join(groups, F.col("doc_id") == F.col("node"), "left")
+    results = F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
+    if not count_links:
+        return rows.select("doc_id", *results)
+    counts = _link_counts(distinct, groups, percent)
+    counted = with_summary(rows.where(may_link), counts, "fingerprint")
+    alone = rows.where(~may_link).withColumn("n_links", F.lit(0))
+    return counted.unionByName(alone).select("doc_id", *results, "n_links")
 
 
 def drop_near_duplicates(
@@ -158,8 +179,7 @@ def _links_between_groups(
     Only the members outside its largest group look for them. Both they and all members are cut
     into blocks of bounded size, and a task searches one block for the sets of one block.
     """
-    grouped = sets.join(groups, F.col("doc_id") == F.col("node"), "left")
-    grouped = grouped.select("tag", "size", F.coalesce("root", "doc_id").alias("group"))
+    grouped = _with_group(sets, groups).select("tag", "size", "group")
     members = settle(neighbourhoods.join(grouped, "tag"))
     mixed = (
         members.groupBy("pivot", "group")
@@ -169,39 +189,104 @@ def _links_between_groups(
         .where(F.col("total") > F.col("main.size"))
     )
     members = with_summary(members, mixed, "pivot").join(sets.select("tag", "shingles"), "tag")
-    members = settle(members)
-    sizes = {"seeking": F.col("total") - F.col("main.size"), "sought": F.col("total")}
+    members = settle(members.select("pivot", "total", "main", "tag", "group", "shingles"))
+    outsiders = members.where(F.col("group") != F.col("main.group"))
+    outside = F.col("total") - F.col("main.size")
+    return _block_pairs(outsiders, members, "pivot", outside, "group").applyInArrow(
+        lambda seeking, sought: _search_block(seeking, sought, percent), "node long, root long"
+    )
+
+
+def _link_counts(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """For each ``fingerprint``, ``n_links``: the rows with a similar set, less the row itself."""
+
+    def count(seeking: pa.Table, sought: pa.Table) -> pa.Table:
+        copies, partners = sought["copies"].to_numpy(), np.zeros(seeking.num_rows, np.int64)
+        for row, similar in _similar_sets(seeking, sought, percent):
+            partners[row] = copies[similar].sum()
+        found = pa.table({"fingerprint": seeking["fingerprint"], "partners": partners})
+        return found.filter(partners > 0)
+
+    members = _with_group(sets, groups)
+    totals = members.groupBy("group").agg(F.sum("size").alias("total"))
+    members = settle(with_summary(members, totals, "group").drop("signatures"))
+    is_alone = F.col("total") == F.col("size")
+    others = members.where(~is_alone)
+    pairs = _block_pairs(others, others, "group", F.col("total"), "fingerprint", "copies")
+    return (
+        pairs.applyInArrow(count, "fingerprint binary, partners long")
+        .union(members.where(is_alone).select("fingerprint", "copies"))
+        .groupBy("fingerprint")
+        .agg((F.sum("partners") - 1).alias("n_links"))
+    )
+
+
+def _with_group(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = sets.join(groups, F.col("doc_id") == F.col("node"), "left")
+    return joined.withColumn("group", F.coalesce("root", "doc_id"))
+
+
+def _block_pairs(
+    seeking: DataFrame, sought: DataFrame, key: str, seeking_total: Column, *carried: str
+) -> PandasCogroupedOps:
+    """Within each ``key``, every block of seeking sets beside every block of sought ones.
+
+    The sought sets of a key hold ``total`` shingles, and the seeking ones ``seeking_total``.
+    """
+    sizes = {"seeking": seeking_total, "sought": F.col("total")}
     blocks = {side: F.ceil(size / BLOCK_SHINGLES) for side, size in sizes.items()}
 
     def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks[other] - 1))
         places = F.pmod("tag", blocks[own]).alias(own), every_block.alias(other)
-        return rows.select("pivot", *places, "group", "shingles").groupBy("pivot", *sizes)
+        return rows.select(key, *places, *carried, "shingles").groupBy(key, *sizes)
 
-    outsiders = members.where(F.col("group") != F.col("main.group"))
-    both = cells(outsiders, "seeking", "sought").cogroup(cells(members, "sought", "seeking"))
-    return both.applyInArrow(
-        lambda seeking, sought: _search_block(seeking, sought, percent), "node long, root long"
-    )
+    return cells(seeking, "seeking", "sought").cogroup(cells(sought, "sought", "seeking"))
 
 
 def _search_block(seeking: pa.Table, sought: pa.Table, percent: int) -> pa.Table:
     """Each pair of different groups in which a seeking set is similar to a sought one."""
-    sizes, groups = pc.list_value_length(sought["shingles"]).to_numpy(), sought["group"].to_numpy()
-    known, codes = np.unique(pc.list_flatten(sought["shingles"]).to_numpy(), return_inverse=True)
-    bounds, links = bounds_of(sizes), set()
-    for group, own in zip(seeking["group"].to_pylist(), seeking["shingles"].to_numpy()):
+    own, groups, links = seeking["group"].to_pylist(), sought["group"].to_numpy(), set()
+    for row, similar in _similar_sets(seeking, sought, percent):
+        others = np.unique(groups[similar & (groups != own[row])])
+        links.update((own[row], other) for other in others.tolist())
+    nodes, roots = np.array(sorted(links), np.int64).reshape(-1, 2).T.copy()
+    return pa.table({"node": nodes, "root": roots})
+
+
+def _similar_sets(
+    seeking: pa.Table, sought: pa.Table, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of ``seeking`` that may have a partner, each with a mask of the similar sought sets.
+
+    The sought sets are indexed by how they differ from the core, the shingles that most of them
+    have. Near copies differ little, so a search touches only a few entries of that index.
+    """
+    sizes = pc.list_value_length(sought["shingles"]).to_numpy().astype(np.int64)
+    shingles = pc.list_flatten(sought["shingles"]).to_numpy()
+    known, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    owners, in_core = owners_of(bounds_of(sizes)), 2 * holders > len(sizes)
+    core, usual = np.flatnonzero(in_core), in_core[codes]
+    lacks = np.ones((len(core), len(sizes)), bool)
+    lacks[np.searchsorted(core, codes[usual]), owners[usual]] = False
+    lacked, lacking = np.nonzero(lacks)
+    # A shingle of the core lists the sets that lack it, and any other the sets that have it.
+    order = np.argsort(np.append(core[lacked], codes[~usual]), kind="stable")
+    listed = np.append(lacking, owners[~usual])[order]
+    lengths = np.where(in_core, len(sizes) - holders, holders)
+    starts = bounds_of(lengths)
+
+    def listings(places: np.ndarray) -> np.ndarray:
+        return np.bincount(listed[ranges(starts[places], lengths[places])], minlength=len(sizes))
+
+    for row, own in enumerate(seeking["shingles"].to_numpy()):
         places = np.searchsorted(known, own)
         places = places[places < np.searchsorted(known, own, "right")]
         # Most sets that link with no member fail already against all members taken together.
         if 100 * len(places) >= percent * len(own):
-            is_held = np.zeros(len(known), bool)
-            is_held[places] = True
-            common = reduce_runs(is_held[codes], bounds)
-            similar = _is_similar(common, np.diff(bounds) + len(own), percent) & (groups != group)
-            links.update((group, other) for other in np.unique(groups[similar]).tolist())
-    nodes, roots = np.array(sorted(links), np.int64).reshape(-1, 2).T.copy()
-    return pa.table({"node": nodes, "root": roots})
+            of_core = in_core[places]
+            common = of_core.sum() - listings(places[of_core]) + listings(places[~of_core])
+            yield row, _is_similar(common, sizes + len(own), percent)
 
 
 def _is_similar(common, total_size, percent: int):

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from candlemill.llm import jaccard
+from candlemill.llm import jaccard, relay
 from candlemill.llm.arrays import mix
 from candlemill.llm.signatures import PartEnum
 from tests.comparing import assert_same_rows
@@ -20,12 +20,18 @@ def brute_force(rows):
     words = [spaced_words(lower_ascii(text)) for _, text in rows]
     sets = [set(runs(own, min(len(own), 5))) if own else set() for own in words]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
-    named = [(doc_id, own) for (doc_id, _), own in zip(rows, sets) if doc_id is not None]
-    for (one, first), (other, second) in combinations(named, 2):
+    named = [row for row, (doc_id, _) in enumerate(rows) if doc_id is not None]
+    links = Counter()
+    for one, other in combinations(named, 2):
+        first, second = sets[one], sets[other]
         if len(first) < 2 * len(second) < 4 * len(first) and is_similar(first, second, 75):
-            merged = groups[one] | groups[other]
+            merged = groups[rows[one][0]] | groups[rows[other][0]]
             groups.update(dict.fromkeys(merged, merged))
-    return [(doc_id, len(own), min(groups[doc_id])) for (doc_id, _), own in zip(rows, sets)]
+            links.update([one, other])
+    return [
+        (doc_id, len(sets[row]), min(groups[doc_id]), links[row])
+        for row, (doc_id, _) in enumerate(rows)
+    ]
 
 
 @pytest.mark.parametrize("percent", [50, 75, 95, 100])
@@ -54,7 +60,8 @@ def test_unrelated_sets_share_no_signature_even_if_all_their_elements_are_common
     assert len(np.unique(signatures)) == len(signatures)
 
 
-def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
+def test_groups_and_link_counts_are_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(relay, "MAX_FAN_OUT", 3)
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 300)
     rng = random.Random(3)
     centres = [prose(rng, length) for length in (3, 9, 30, 60, 120, 120)]
@@ -65,5 +72,11 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
     texts += ["a b c d e f g", "A B\nC d e f g h", "a b c d e f g h i j", *[centres[2]] * 40]
     rng.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (None, texts[0]), (9006, texts[1])]
-    groups = jaccard.near_duplicate_groups(corpus(spark, rows), batch_bytes=60_000)
+    documents = corpus(spark, rows)
+    groups = jaccard.near_duplicate_groups(documents, batch_bytes=60_000, count_links=True)
     assert_same_rows(groups, brute_force(rows))
+
+
+def test_no_rows_have_no_link_counts(spark):
+    groups = jaccard.near_duplicate_groups(corpus(spark, []), count_links=True)
+    assert groups.dtypes[-1] == ("n_links", "bigint") and groups.isEmpty()
