@@ -41,7 +41,7 @@ def export_days(hot: DataFrame, history: Table, feed: Feed, days: Collection[dat
     """
     history.create()
     dates = ", ".join(map(str, days)) or "any date"
-    added = history.append(unexported(hot, history, feed, days), one_day=len(days) == 1).count()
+    added = history.append(unexported(hot, history, feed, days), one_day=len(days) == 1)
     if not added and feed_slice(hot, feed, days).isEmpty():
         log.warning("The hot table has no %s bars of %s", feed.name, dates)
     else:

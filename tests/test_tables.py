@@ -31,12 +31,20 @@ def test_creating_a_table_again_changes_nothing(table):
     assert table.days() == [MONDAY, TUESDAY]
 
 
-def test_append_matches_columns_by_name_and_returns_what_it_added(spark, table):
+def test_append_matches_columns_by_name_and_counts_what_it_added(spark, table):
     rows = frame(spark, STORED[:1])
-    assert_same_rows(table.append(rows.select(rows.columns[::-1])), STORED[:1])
+    assert table.append(rows.select(rows.columns[::-1])) == 1
     assert_same_rows(table.read([MONDAY]), STORED[:1] * 2)
 
 
+@pytest.mark.parametrize("one_day", [False, True])
+def test_an_append_that_turns_out_empty_counts_nothing(spark, table, one_day):
+    rows = frame(spark, STORED)
+    for nothing in (rows.where("false"), rows.where("seq < 0"), table.unstored(rows, BAR_KEY)):
+        assert table.append(nothing, one_day) == 0
+    assert_same_rows(table.read(), STORED)
+
+
 def test_files_are_in_symbol_and_timestamp_order(spark, table):
     table.append(frame(spark, [bar(n, f"2025-03-10 15:{59 - n}", f"S{n % 7}") for n in range(50)]))
     for file in stored_files(table):
