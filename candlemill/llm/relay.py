@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-MAX_FAN_OUT = 8192
+# A block then holds about five keys, and its row costs as many bytes as another shuffle would.
+MAX_FAN_OUT = 2**16
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,8 @@ def test_a_relay_brings_every_key_to_its_shard_and_no_group_hears_from_many():
             sender = receiver
         assert sender == shard
     assert set(Counter(link[:2] for link in heard).values()) == {3}
-    assert [*map(Relay.of, (1, 8192, 36_000_000))] == [Relay(1, 1), Relay(8192, 1), Relay(6000, 2)]
+    shapes = {1: (1, 1), 2**16: (2**16, 1), 2**16 + 1: (257, 2), 36_000_000: (6000, 2)}
+    assert all(Relay.of(batches) == Relay(*shape) for batches, shape in shapes.items())
 
 
 @pytest.mark.parametrize("route", [Relay(3, 1), Relay(2, 3)])
