@@ -20,7 +20,7 @@ from datetime import date
 from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -203,14 +203,18 @@ class Table:
         """The label of the last completed rewrite; None if there has been none."""
         return self._properties().get(_LAST_REWRITE)
 
-    def append(self, rows: DataFrame, one_day: bool = False) -> int:
-        """Add the rows, matching columns by name. Returns their number, counted by the write.
+    def append(self, rows: DataFrame, one_day: bool = False) -> DataFrame:
+        """Add the rows, matching columns by name. Returns them as they are now stored.
 
         Saying that they are all of ``one_day`` saves the shuffle that brings days together.
+
+        Counting the result reads no column. An ``Observation`` would save even that, but in Spark
+        4.1 it leaves the session unable to apply an MLlib model that has a training summary.
         """
-        written = Observation()
-        self._insert(rows if one_day else self.layout.regrouped(rows), uuid4().hex, written)
-        return written.get["rows"]
+        load_id = uuid4().hex
+        self._insert(rows if one_day else self.layout.regrouped(rows), load_id)
+        stored = self.spark.table(self.name).where(F.col(LOAD_ID) == load_id)
+        return stored.select(self.layout.schema.names)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add all the rows or none, unless the last rewrite had this label and so has done it."""
@@ -329,7 +333,7 @@ class Table:
             ") WHERE _stands",
         )
 
-    def _insert(self, rows: DataFrame, load_id: str, written: Observation | None = None) -> None:
+    def _insert(self, rows: DataFrame, load_id: str) -> None:
         layout = self.layout
         day = [layout.day().alias(layout.day_column)] if layout.dated_by else []
         rows = rows.select(*layout.file_schema.names, *day)
@@ -337,9 +341,6 @@ class Table:
             # Going by size, Spark would leave the files of all days to a single task.
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, layout.day_column)
         rows = rows.withColumn(LOAD_ID, F.lit(load_id))
-        if written:
-            # After the last shuffle, a task that is run again is not counted twice.
-            rows = rows.observe(written, F.count("*").alias("rows"))
         # The partitions are new, so nothing is overwritten. A dynamic overwrite is asked for
         # because it stages its files apart, where no later job can commit those of a killed one.
         ordered = rows.sortWithinPartitions(*layout.partition_columns, *layout.sorted_by)
