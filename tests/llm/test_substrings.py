@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,29 @@ def test_exactly_the_words_of_repeated_windows_go(spark, monkeypatch, window, fa
     assert plan_of(cleaned).split("== Initial Plan ==")[0].count("ReusedExchange") == 2 * hops
 
 
+@pytest.mark.parametrize("fan_out", [99, 2])
+def test_the_rows_of_a_batch_may_arrive_in_another_order_each_time(spark, monkeypatch, fan_out):
+    beside, seeds = Batches.beside, count()
+
+    def beside_in_any_order(batches, answers, work, schema):
+        order = np.random.default_rng(next(seeds))
+
+        def reordered(rows, answers):
+            return work(*(table.take(order.permutation(len(table))) for table in (rows, answers)))
+
+        return beside(batches, answers, reordered, schema)
+
+    monkeypatch.setattr(Batches, "beside", beside_in_any_order)
+    monkeypatch.setattr(relay, "MAX_FAN_OUT", fan_out)
+    rng = random.Random(0)
+    passage = prose(rng, 60)
+    texts = [f"{prose(rng, 20 + n)} {passage * (n % 3 == 0)} {prose(rng, n)}" for n in range(60)]
+    rows = [*enumerate([*texts, *texts[:10]]), *odd_rows()]
+    cleaned = remove_repeated_passages(corpus(spark, rows), batch_bytes=100_000)
+    found = [(doc_id, spaced_words(text), *counts) for doc_id, text, *counts in cleaned.collect()]
+    assert_same_rows(found, brute_force(rows, 35))
+
+
 def test_what_stays_keeps_its_layout_and_windows_end_with_their_text(spark):
     rows = [(1, " a\tb c  d\n\ne f"), (2, "b\nc"), (3, "g f"), (4, "b x"), (5, None)]
     cleaned = remove_repeated_passages(corpus(spark, rows), window=2).select("doc_id", "text")
