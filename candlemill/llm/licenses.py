license_findings: split texts at a table of separators

Symptom: The licence scan took 441 CPU seconds a GB, nearly all of it in the two stages that cut texts into words.
Evidence: On 0.51 GB those stages took 110 and 105 s of JVM CPU. Both matched every character against a negated union of ranges, which Java tries one after the other.
Fix: Split at the same separators, listed one by one so that Java looks them up in a table. The words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 671 -> 278 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.23 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5301 -> 1004 s, shuffle 0.64 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 12.29 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 328 -> 209 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.37 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -12,12 +12,14 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import boxed, document_key, lower_ascii, unboxed, with_summary
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one: Java looks those up in a table, but tries ranges in turn on every character.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+BETWEEN_WORDS = f"[{SEPARATORS}]+"
 POSTINGS = (
     "array<struct<word: string, template: int, label: string, offset: int, weight: double,"
     " phrases: int, phrase: int, phrase_offset: int, phrase_words: array<string>>>"
@@ -118,8 +120,7 @@ def scan_licenses(
     overlap or tie are all listed. Ids may be null or repeated, and repeated rows get the same
     result. No rows give no rows. Other columns stay unless named like a result.
     """
-    words = F.regexp_extract_all(lower_ascii(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
-    texts = documents.select(document_key(), words.alias("words"))
+    texts = documents.select(document_key(), _text_words().alias("words"))
     rarity = _inverse_frequencies(texts, {word for t in templates for word in _words(t.text)})
     postings = [
         {"template": number, "label": template.label, **posting}
@@ -173,7 +174,11 @@ def scan_licenses(
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return [word for word in re.split(BETWEEN_WORDS, text.encode().lower().decode()) if word]
+
+
+def _text_words() -> Column:
+    return F.array_remove(F.split(lower_ascii(F.coalesce("text", F.lit(""))), BETWEEN_WORDS), "")
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:

@@ -3,10 +3,24 @@ import random
 import pytest
 
 from candlemill.llm.licenses import MENTIONS, Template, scan_licenses
-from tests.comparing import assert_same_rows
+from candlemill.sources.scratch import materialize
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.texts import corpus, odd_rows, plain_words, prose, runs
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The tables that have been written to the shared folder, in order."""
+    tables = []
+
+    def record(rows):
+        tables.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("candlemill.llm.corpus.materialize", record)
+    return tables
+
+
 def test_every_place_of_a_phrase_is_found(spark):
     rng = random.Random(0)
     parts = ["GNU general", "public-License", "license", "Apache", "MIT", "MİT", "cc", "BY", "byé"]
@@ -48,3 +62,16 @@ def test_a_notice_may_be_reworded_but_needs_its_key_phrases_in_place(spark):
 def test_a_key_phrase_must_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(corpus(spark, []), [Template("odd", "some words", ("other words",))])
+
+
+def test_texts_are_split_at_ascii_characters_other_than_letters_and_digits(spark, stored):
+    marks = [*map(chr, range(256)), "\u212a", "\u2028", "😀"]
+    rows = [*enumerate(f"{mark}MIT{mark * 2}License{mark}" for mark in marks), *odd_rows()]
+
+    def expected(doc_id, text):
+        words = plain_words(text)
+        return doc_id, text, len(words), [(0, "mit", 1.0)] if words == ["mit", "license"] else []
+
+    scanned = scan_licenses(materialize(corpus(spark, rows))).collect()
+    assert_same_rows(scanned, [expected(*row) for row in rows])
+    assert "split(" in plan_of(stored[0]) and "regexp_extract_all" not in plan_of(stored[0])
