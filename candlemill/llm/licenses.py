@@ -1,9 +1,10 @@
 """Finding licence notices through a positional index of their rarest words.
 
-Built-in functions only. A first pass counts the documents that hold each word of the templates.
-Only each template's words of highest inverse document frequency are indexed, with their positions,
-so the second pass leaves almost all words of a text behind at once. Words that imply about the
-same start for a template support each other, and its key phrases must stand there word for word.
+Built-in functions only. One pass splits the texts and stores a short outline of each, from which
+the documents that hold each word of the templates are counted. Only each template's words of
+highest inverse document frequency are indexed, with their positions, and looked up in the outlines.
+Words that imply about the same start for a template support each other, and its key phrases must
+stand there word for word.
 """
 
 import json
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import boxed, document_key, lower_ascii, unboxed, with_summary
+from candlemill.llm.corpus import boxed, document_key, lower_ascii, settle, unboxed, with_summary
 
 # Listed one by one: Java looks those up in a table, but tries ranges in turn on every character.
 SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -120,8 +121,9 @@ def scan_licenses(
     overlap or tie are all listed. Ids may be null or repeated, and repeated rows get the same
     result. No rows give no rows. Other columns stay unless named like a result.
     """
-    texts = documents.select(document_key(), _text_words().alias("words"))
-    rarity = _inverse_frequencies(texts, {word for t in templates for word in _words(t.text)})
+    vocabulary = {word for template in templates for word in _words(template.text)}
+    outlines = settle(_outlines(documents, templates, vocabulary))
+    rarity = _inverse_frequencies(outlines, vocabulary)
     postings = [
         {"template": number, "label": template.label, **posting}
         for number, template in enumerate(templates)
@@ -131,18 +133,15 @@ def scan_licenses(
         F.inline(F.from_json(F.lit(json.dumps(postings)), POSTINGS))
     )
 
-    # The first word of a text passes too, so that every text reports its length.
     indexed = F.col("word").isin(sorted({posting["word"] for posting in postings}))
-    # For a plain explode Spark would add a test for no words, and split each text again for it.
-    places = texts.select("*", F.posexplode_outer("words").alias("place", "word"))
-    places = places.where(indexed | (F.col("place") == 0))
+    places = outlines.select("*", F.posexplode("words").alias("place", "word")).where(indexed)
     start = F.col("place") - F.col("offset")
     phrase_start = start + F.col("phrase_offset")
     phrase = F.col("phrase_words")
     stands = F.slice("words", phrase_start + 1, F.array_size(phrase)) == phrase
-    hits = places.join(F.broadcast(index), "word", "left").select(
+    hits = places.join(F.broadcast(index), "word").select(
         "document",
-        F.size("words").alias("n_words"),
+        "n_words",
         "template",
         "label",
         "phrases",
@@ -162,8 +161,14 @@ def scan_licenses(
     weight = F.aggregate("postings", F.lit(0.0), lambda total, found: total + found["weight"])
     score = F.round(weight, 9)
     is_match = (F.col("phrase") == 0) & F.col("verified") & (score >= min_score)
-    match = F.when(is_match, F.struct("word", "label", score.alias("score")))
-    found = aligned.groupBy("document", "n_words").agg(F.collect_set(match).alias("matches"))
+    match = F.struct("word", "label", score.alias("score")).alias("match")
+    found = (
+        aligned.where(is_match)
+        .select("document", "n_words", match)
+        .unionByName(outlines.select("document", "n_words"), allowMissingColumns=True)
+        .groupBy("document", "n_words")
+        .agg(F.collect_set("match").alias("matches"))
+    )
 
     rows = documents.select(document_key(), boxed(documents.columns))
     results = {
@@ -181,10 +186,35 @@ def _text_words() -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce("text", F.lit(""))), BETWEEN_WORDS), "")
 
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
-    """The smoothed inverse document frequency of each word. The empty word counts the texts."""
+def _key_phrases(template: Template) -> list[list[str]]:
+    return [_words(phrase) for phrase in template.key_phrases or [template.text]]
+
+
+def _outlines(
+    documents: DataFrame, templates: Sequence[Template], vocabulary: set[str]
+) -> DataFrame:
+    """Each text's ``document`` key, ``n_words``, and the words of the vocabulary ``held`` in it.
+
+    Only a text with every key word of some template can match, so only such a text keeps its
+    ``words``. Those outside the vocabulary become null and just keep the others in place.
+    """
+
+    def is_held(word: Column) -> Column:
+        return F.array_contains("held", word)
+
     held = F.array_intersect("words", F.split(F.lit(" ".join(sorted(vocabulary))), " "))
-    words = texts.select(F.explode(F.array_append(held, "")).alias("word"))
+    texts = documents.select(document_key(), _text_words().alias("words")).withColumn("held", held)
+    key_words = [[word for phrase in _key_phrases(t) for word in phrase] for t in templates]
+    by_template = F.from_json(F.lit(json.dumps(key_words)), "array<array<string>>")
+    may_match = F.exists(by_template, lambda needed: F.forall(needed, is_held))
+    known = F.transform("words", lambda word: F.when(word.isin(sorted(vocabulary)), word))
+    words = F.when(may_match, known).alias("words")
+    return texts.select("document", F.size("words").alias("n_words"), "held", words)
+
+
+def _inverse_frequencies(outlines: DataFrame, vocabulary: set[str]) -> dict[str, float]:
+    """The smoothed inverse document frequency of each word. The empty word counts the texts."""
+    words = outlines.select(F.explode(F.array_append("held", "")).alias("word"))
     counts = dict(words.groupBy("word").count().collect())
     total = counts.get("", 0)
     return {word: 1 + math.log((total + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
@@ -198,7 +228,7 @@ def _postings(template: Template, rarity: Mapping[str, float], most: int) -> Ite
         return sorted(offsets, key=lambda offset: (-rarity[words[offset]], -len(words[offset])))
 
     anchors = []
-    for number, phrase in enumerate(map(_words, template.key_phrases or [template.text])):
+    for number, phrase in enumerate(_key_phrases(template)):
         starts = [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
         if not phrase or not starts:
             raise ValueError(f"a key phrase of {template.label!r} is empty or not in its text")

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -75,3 +76,32 @@ def test_texts_are_split_at_ascii_characters_other_than_letters_and_digits(spark
     scanned = scan_licenses(materialize(corpus(spark, rows))).collect()
     assert_same_rows(scanned, [expected(*row) for row in rows])
     assert "split(" in plan_of(stored[0]) and "regexp_extract_all" not in plan_of(stored[0])
+
+
+def test_texts_are_split_once_and_only_possible_notices_keep_their_words(spark, stored):
+    texts = ["ba MIT de", "license ba MIT", "ba MIT License", None]
+    scan_licenses(materialize(corpus(spark, enumerate(texts))))
+    outlines, found = stored
+    assert plan_of(outlines).count("split(") == 1 and "split(" not in plan_of(found)
+    expected = [
+        (0, 3, None),
+        (1, 3, ["license", None, "mit"]),
+        (2, 3, [None, "mit", "license"]),
+        (3, 0, None),
+    ]
+    assert_same_rows(outlines.select("document.doc_id", "n_words", "words"), expected)
+
+
+def test_every_row_counts_for_the_weights_even_if_it_cannot_match(spark):
+    template = Template("made-up", "ba de fi go", ("ba",))
+    rows = [(1, "ba"), (1, "ba"), (1, None), (2, ""), (None, "de fi go"), *[(None, "fi go")] * 3]
+    ba, de = (1 + math.log((len(rows) + 1) / (count + 1)) for count in (2, 1))
+    match = (0, "made-up", round(ba / (ba + de), 9))
+    scanned = scan_licenses(corpus(spark, rows), [template], min_score=0.1).collect()
+    expected = [(*row, len(plain_words(row[1])), [match] * (row[1] == "ba")) for row in rows]
+    assert_same_rows(scanned, expected)
+
+
+def test_words_are_counted_without_any_template(spark):
+    scanned = scan_licenses(corpus(spark, [(1, "MIT License"), (2, None)]), [])
+    assert_same_rows(scanned, [(1, "MIT License", 2, []), (2, None, 0, [])])
