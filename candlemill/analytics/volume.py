running_vwap: pick versions and sum them in one shuffle

Symptom: For 0.06 GB of bars the query wrote 140 MB of shuffle data and read 235 MB.
Evidence: Picking each bar's last version wrote 95 MB while only going from 2.72 to 2.23 million rows. The window shuffled the bars again (42 MB), and the totals of earlier slices read the first shuffle a second time, although no series was cut.
Fix: Shuffle just volume and traded value, once, by symbol, day and slice, and pick the last version in the window's own sort. Earlier slices are joined only if something is cut. A hot bar, or a table that is mostly repeats, is still reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 311 s, shuffle 1.53 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1423 -> 880 s, shuffle 10.31 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.23 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 338 -> 278 s, shuffle 1.30 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.measures import is_nonnegative, is_positive
 from candlemill.functions.times import exchange_date, in_session, session_minute, utc_date
 from candlemill.markets import MARKET_CATEGORIES
-from candlemill.operators.bars import current_bars
+from candlemill.operators.bars import current_bars, current_bars_in_slices
 from candlemill.operators.series import Slicing, running_sums
 
 
@@ -14,13 +14,12 @@ def running_vwap(bars: DataFrame) -> DataFrame:
     """For every bar, the volume and volume-weighted typical price of its symbol's day so far."""
     day = utc_date("timestamp").alias("day")
     typical_price = (F.col("high") + F.col("low") + F.col("close")) / 3
-    value = (typical_price * F.col("volume")).alias("value")
-    trades = (
-        current_bars(bars)
-        .where(is_positive("high", "low", "close") & is_nonnegative("volume"))
-        .select("symbol", day, "timestamp", "volume", value)
-    )
-    slicing = Slicing.of(bars.select("symbol", day, "timestamp"), ["symbol", "day"], "timestamp")
+    # An unusable version stays, without a volume, since it still supersedes the earlier ones.
+    volume = F.when(is_positive("high", "low", "close") & is_nonnegative("volume"), F.col("volume"))
+    value = (typical_price * volume).alias("value")
+    versions = bars.select("symbol", day, "timestamp", "seq", volume.alias("volume"), value)
+    slicing = Slicing.of(versions, ["symbol", "day"], "timestamp", count_repeats=True)
+    trades = current_bars_in_slices(versions, slicing).where(F.col("volume").isNotNull())
     sums = running_sums(trades, slicing, cum_volume="volume", cum_value="value")
     vwap = F.try_divide("cum_value", "cum_volume").alias("vwap")
     return sums.select("symbol", "timestamp", "cum_volume", vwap)

@@ -2,10 +2,11 @@
 
 Every choice of a first, last or newest row is an aggregate rather than a window. Each task
 reduces its own rows before the shuffle, so a symbol or a single bar that holds a large share of
-the table costs no more than any other.
+the table costs no more than any other. Only ``current_bars_in_slices`` may shuffle first,
+since the window that follows it needs that shuffle anyway.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -30,15 +31,25 @@ def with_finite_measures(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: finite_or_null(name) for name in MEASURES})
 
 
-def current_bars(bars: DataFrame) -> DataFrame:
+def current_bars(bars: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
     """One row per symbol and timestamp: the version that arrived last, whole.
 
     Rows with equal ``seq`` are copies, so each column can be chosen by itself. Spark then prunes
     the unused ones, and aggregates by hashing instead of sorting when only numbers are left.
+    ``key`` may name further columns that follow from symbol and timestamp.
     """
-    rest = [name for name in bars.columns if name not in BAR_KEY]
+    rest = [name for name in bars.columns if name not in key]
     newest = [F.max_by(name, "seq").alias(name) for name in rest]
-    return bars.groupBy(*BAR_KEY).agg(*newest).select(bars.columns)
+    return bars.groupBy(*key).agg(*newest).select(bars.columns)
+
+
+def current_bars_in_slices(bars: DataFrame, slicing: Slicing) -> DataFrame:
+    """The current bars, chosen in the shuffle and sort that a window over slices in time needs."""
+    versions = slicing.gather(slicing.thin_out(bars, current_bars))
+    key = [name for name in (*slicing.slice_keys, "timestamp") if name in versions.columns]
+    # A version is taken whole, so Spark picks it in the window's order and needs no hash table.
+    version = F.struct(*versions.drop(*key, "seq").columns).alias("version")
+    return current_bars(versions.select(*key, "seq", version), key).select(*key, "seq", "version.*")
 
 
 def current_closes(bars: DataFrame) -> DataFrame:

@@ -34,45 +34,88 @@ class Slicing:
 
     ``order`` is a numeric or timestamp column and ``cuts`` are ascending values of it. Only the
     series whose keys hash to one of ``long_series`` are cut; all of them if that is None.
+    ``crowded`` are the order values that have more rows than a slice should hold, and
+    ``repetitive`` says that most rows repeat the keys and order value of another.
     """
 
     keys: tuple[str, ...]
     order: str
     cuts: tuple[float, ...]
     long_series: tuple[int, ...] | None = None
+    crowded: tuple[float, ...] = ()
+    repetitive: bool = False
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: str, rows_per_slice: int = ROWS_PER_SLICE
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: str,
+        rows_per_slice: int = ROWS_PER_SLICE,
+        count_repeats: bool = False,
     ) -> Self:
         """Find the long series and even cuts, from a count and one pass over keys and order.
 
         The result serves just as well for any subset of the rows, so take it from the plain input.
+        With ``count_repeats`` the count also estimates whether the rows are ``repetitive``.
         """
+        places = F.approx_count_distinct(F.xxhash64(*keys, order))
+        size, distinct = rows.agg(F.count("*"), places if count_repeats else F.count("*")).first()
         slices = max(shuffle_partitions(rows.sparkSession), MIN_SLICES)
-        slices = max(slices, rows.count() // rows_per_slice)
+        slices = max(slices, size // rows_per_slice)
         shares = [step / slices for step in range(1, slices)]
         sketched = rows.select(F.col(order).cast("double"), F.hash(*keys)).toDF("order", "hash")
         cuts, hashes = sketched.approxQuantile(sketched.columns, shares, 0.25 / slices)
         # A series with more than a slice or two of rows takes up several quantiles of the hashes.
-        long_series = [int(value) for value, count in Counter(hashes).items() if count > 1]
-        distinct_cuts = sorted(set(filter(math.isfinite, cuts)))
-        return cls(tuple(keys), order, tuple(distinct_cuts), tuple(long_series))
+        long_series = tuple(int(value) for value, count in Counter(hashes).items() if count > 1)
+        crowded = tuple(value for value, count in Counter(cuts).items() if count > 1)
+        distinct_cuts = tuple(sorted(set(filter(math.isfinite, cuts))))
+        return cls(tuple(keys), order, distinct_cuts, long_series, crowded, size > 2 * distinct)
 
     @property
     def slice_keys(self) -> list[str]:
         return [*self.keys, SLICE]
 
+    @property
+    def cuts_nothing(self) -> bool:
+        return self.long_series == ()
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, which within a series never falls as the order value rises."""
+        """Add the column ``SLICE``, which within a series never falls as the order value rises.
+
+        Rows that have it keep it, so that Spark still knows how they are partitioned.
+        """
+        if SLICE in rows.columns:
+            return rows
         splits = [-math.inf, *(self.cuts or [0.0]), math.inf]
         search = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
         found = search.transform(rows.withColumn("_position", F.col(self.order).cast("double")))
-        number = F.col("_bucket").cast("int")
-        if self.long_series is not None:
-            number = F.when(F.hash(*self.keys).isin(*self.long_series), number)
+        number = F.when(self._is_long(), F.col("_bucket").cast("int"))
         return found.select(*rows.columns, F.coalesce(number, F.lit(0)).alias(SLICE))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows by slice, once for all groupings and windows within slices.
+
+        ``SLICE`` is added only if something is cut: to group by a constant, Spark sorts anew.
+        """
+        if self.cuts_nothing:
+            return rows.repartition(*self.keys)
+        return self.apply(rows).repartition(*self.slice_keys)
+
+    def thin_out(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Let ``merge`` reduce repeated rows, but only where that is worth a shuffle of its own.
+
+        It is if most rows are repeats. It also is for a long series' rows at a crowded order value:
+        no cut parts those, so they would all meet in one task.
+        """
+        if self.repetitive:
+            return merge(rows)
+        if self.cuts_nothing or not self.crowded:
+            return rows
+        is_crowded = F.col(self.order).cast("double").isin(*self.crowded)
+        in_crowd = (self._is_long() & is_crowded).eqNullSafe(True)
+        return rows.where(~in_crowd).unionByName(merge(rows.where(in_crowd)))
+
     def within_slice(self) -> WindowSpec:
         """The ordered window over one slice of one series."""
         return Window.partitionBy(*self.slice_keys).orderBy(self.order)
@@ -84,6 +127,11 @@ class Slicing:
     def earlier_slices(self) -> WindowSpec:
         return self.across_slices().rowsBetween(Window.unboundedPreceding, -1)
 
+    def _is_long(self) -> Column:
+        if self.long_series is None:
+            return F.lit(True)
+        return F.hash(*self.keys).isin(*self.long_series)
+
 
 def running_sums(rows: DataFrame, slicing: Slicing, **values: ColumnOrName) -> DataFrame:
     """Add, for each value, its sum over the series up to this row and its ties."""
@@ -110,6 +158,10 @@ def _running(
     within = sliced.withColumns(
         {name: aggregate(value).over(slicing.within_slice()) for name, value in values.items()}
     )
+    if slicing.cuts_nothing:
+        # No slice has an earlier one. As in the join below, a row with a null key is in no series.
+        has_keys = all_of(F.col(key).isNotNull() for key in slicing.slice_keys)
+        return within.where(has_keys).select(*rows.columns, *values)
     before = sliced.groupBy(slicing.slice_keys).agg(
         *[
             aggregate(aggregate(value)).over(slicing.earlier_slices()).alias(f"_before_{name}")

@@ -2,6 +2,8 @@
 
 from itertools import product
 
+import pytest
+
 from candlemill.analytics import indicators, momentum, peers, prices, risk, volume
 from candlemill.markets import CRYPTO, MARKET
 from candlemill.operators.bars import unified_bars
@@ -174,3 +176,31 @@ def test_the_true_range_covers_gaps_and_smoothing_starts_from_a_plain_mean(spark
     rows = [bar(n, f"2025-03-0{n}", price=x) for n, x in enumerate([10.0, 13.0, 12.0, 14.0], 1)]
     found = indicators.strength_and_range(frame(spark, rows), period=2).select("rsi_2", "atr_2")
     assert_same_rows(found, [(None, None), (None, None), (75.0, 2.0), (87.5, 2.0)])
+
+
+@pytest.mark.parametrize("other_symbols", [0, 5000], ids=["cut", "whole"])
+def test_the_running_vwap_counts_a_last_version_once_and_only_if_usable(spark, other_symbols):
+    noon = at("2025-03-10 12:00")
+    others = [bar(100 + n, noon, str(n)) for n in range(other_symbols)]
+    rows = [
+        bar(1, "2025-03-10 14:00", volume=0.0),
+        *[bar(3, "2025-03-10 14:01", high=13.0, volume=2.0)] * 2,
+        bar(2, "2025-03-10 14:01", close=NAN),
+        bar(4, "2025-03-10 14:02"),
+        bar(5, "2025-03-10 14:02", low=None),
+        bar(6, "2025-03-10 14:03"),
+        bar(7, "2025-03-10 14:03", volume=INF),
+        bar(8, "2025-03-10 14:04", price=21.0, volume=2.0, open=None),
+        bar(9, "2025-03-11 00:00"),
+        bar(10, None),
+        bar(11, noon, None),
+        bar(None, noon),
+    ]
+    expected = [
+        ("AAA", at("2025-03-10 14:00"), 0.0, None),
+        ("AAA", at("2025-03-10 14:01"), 2.0, 11.0),
+        ("AAA", at("2025-03-10 14:04"), 4.0, 16.0),
+        ("AAA", at("2025-03-11 00:00"), 1.0, 10.0),
+        *[(str(n), noon, 1.0, 10.0) for n in range(other_symbols)],
+    ]
+    assert_same_rows(volume.running_vwap(frame(spark, rows + others)), expected)

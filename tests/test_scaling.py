@@ -1,23 +1,28 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
 import re
+from collections import Counter
 from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.analytics import queries as analytics
+from candlemill.analytics.volume import running_vwap
 from candlemill.markets import MARKET
+from candlemill.operators.bars import by_symbol_in_time, current_bars
 from candlemill.operators.days import daily_bars, summarize_day_parts
 from candlemill.operators.messages import bars_in
 from candlemill.operators.staging import stage
 from candlemill.plans import export, marts
 from candlemill.quality import queries as quality
+from candlemill.schemas import MEASURES
 from candlemill.sources import layouts
 from candlemill.sources.dataset import Dataset
 from candlemill.sources.scratch import materialize, shared_folder
 from tests.building import at, bar, day, frame, setting
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -26,6 +31,21 @@ def data(spark, sample_folder):
         yield Dataset(spark, sample_folder)
 
 
+def skewed_bars(spark, **hot_values):
+    """Bars of 500 symbols, with the given SQL values in every third row."""
+    plain = {"seq": "id", "timestamp": "timestamp_seconds(id)", "symbol": "string(id % 500)"}
+    columns = [f"if(id % 3 = 0, {hot_values.get(k, v)}, {v}) AS {k}" for k, v in plain.items()]
+    measures = [f"1D AS {name}" for name in MEASURES]
+    return materialize(spark.range(15_000).selectExpr(*columns, *measures))
+
+
+def steps_run(result):
+    """Run the plan and count its steps by name."""
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    return Counter(re.findall(r"[+:]- (?:\*\(\d+\) )?(\w+)", final_plan))
+
+
 def test_bars_are_reduced_by_hashing_before_any_sort_or_shuffle(data):
     steps = re.findall(r"[+:]- (\w+)", plan_of(daily_bars(stage(data.history(MARKET)))))
     before_shuffle = steps[::-1][: steps[::-1].index("Exchange")]
@@ -80,6 +100,32 @@ def test_both_branches_of_a_plan_share_one_scan(spark, data, query):
     assert "SinglePartition" not in final_plan
 
 
+def test_the_running_vwap_of_short_days_takes_one_shuffle_and_one_sort(spark):
+    steps = steps_run(running_vwap(skewed_bars(spark)))
+    assert (steps["Exchange"], steps["ReusedExchange"], steps["Sort"]) == (1, 0, 1)
+    assert not [name for name in steps if re.search("Join|HashAggregate", name)]
+
+
+def test_the_running_vwap_of_a_long_day_shares_its_shuffle_of_the_bars(spark):
+    steps = steps_run(running_vwap(skewed_bars(spark, symbol="'hot'")))
+    assert (steps["FileScan"], steps["ReusedExchange"]) == (1, 1)
+
+
+def test_the_versions_of_a_hot_bar_do_not_meet_in_one_task(spark):
+    bars = skewed_bars(spark, symbol="'hot'", timestamp="timestamp_seconds(7)")
+    slicing = by_symbol_in_time(bars)
+    gathered = slicing.gather(slicing.thin_out(bars, current_bars))
+    sizes = gathered.groupBy(slicing.slice_keys).count().agg(F.max("count"), F.sum("count"))
+    assert tuple(sizes.first()) == (20, 10_001)
+    assert "partial_max_by" in plan_of(running_vwap(bars)).rsplit("Exchange", 1)[1]
+
+
+def test_bars_that_are_mostly_sent_again_are_reduced_before_the_shuffle(spark):
+    bars = materialize(skewed_bars(spark).withColumn("seq", F.explode(F.lit([1, 2, 3]))))
+    assert "partial_max_by" in plan_of(running_vwap(bars)).rsplit("Exchange", 1)[1]
+    assert_same_rows(running_vwap(bars), running_vwap(skewed_bars(spark)))
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -21,7 +21,7 @@ from candlemill.operators.series import (
 )
 from candlemill.operators.smoothing import with_exponential_averages
 from tests.building import at, frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 SCHEMA = "key string, n long, value double"
 CUTS = {
@@ -59,6 +59,13 @@ def test_running_totals_skip_nulls(spark, slicing, operator, total):
     assert_same_rows(operator(all_rows(spark, series), slicing, total="value"), expected)
 
 
+def test_running_totals_are_the_same_if_nothing_is_cut(spark, slicing):
+    rows = all_rows(spark, {**random_series([None, 0.5, 2.0]), None: [(None, 1, 1.0)]})
+    whole = running_sums(rows, Slicing(("key",), "n", (), long_series=()), total="value")
+    assert_same_rows(whole, running_sums(rows, slicing, total="value"))
+    assert "Join" not in plan_of(whole)
+
+
 def test_neighbours_reach_across_slices(spark, slicing):
     series, expected = random_series([*map(float, range(99))]), []
     for rows in series.values():
