stale_feed_runs: drop copies in the sort that finds the runs

Symptom: For 0.06 GB of bars the query wrote and read 227 MB of shuffle data.
Evidence: Removing copies took a shuffle of its own, 113 MB, to go from 2.72 to 2.64 million rows. The window then shuffled the same rows again, another 113 MB.
Fix: Shuffle the bars once, by symbol and slice, and drop a row that equals the one before it in the window. A crowd of copies of one row, or a table that is mostly copies, is still merged first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 280 s, shuffle 2.41 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.75 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 371 MB; at 6 GB of input CPU 1302 -> 764 s, shuffle 14.75 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 4.50 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 503 -> 371 MB; with hot keys, at 1 GB of input CPU 349 -> 272 s, shuffle 2.41 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.75 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 370 MB.

@@ -207,9 +207,10 @@ def runs(
 
     Gives the keys, the values, the order values ``run_first`` and ``run_last``, ``run_length``,
     and ``run_next``: where the next run starts, null for the last. Order values must be unique
-    within a series.
+    within a series, except among copies of a row, which count once.
     """
-    singles = slicing.apply(rows).select(
+    gathered = slicing.gather(rows.select(*slicing.keys, slicing.order, *values))
+    singles = slicing.apply(gathered).select(
         *slicing.slice_keys,
         *values,
         F.col(slicing.order).alias("run_first"),
@@ -230,21 +231,27 @@ def _may_go_on() -> Column:
 def _join_pieces(
     pieces: DataFrame, slicing: Slicing, values: Sequence[str], min_length: int
 ) -> DataFrame:
-    """Within a slice, join each piece to the one before if that is equal and not known to end."""
-    window = Window.partitionBy(*slicing.slice_keys).orderBy("run_first")
+    """Within a slice, join each piece to the one before if that is equal and not known to end.
+
+    An equal piece at the same place is a copy and is dropped. Sorting by the values too keeps
+    copies side by side.
+    """
+    window = Window.partitionBy(*slicing.slice_keys).orderBy("run_first", *values)
     open_ended = F.lag(F.col("run_next").isNull(), default=False).over(window)
     equal = all_of(F.col(name).eqNullSafe(F.lag(name).over(window)) for name in values)
     links = {
         "_starts": ~(open_ended & equal),
-        "run_next": F.coalesce("run_next", F.lead("run_first").over(window)),
+        "_tied": F.col("run_first").eqNullSafe(F.lag("run_first").over(window)),
     }
     places = {
+        "run_next": F.coalesce("run_next", F.lead("run_first").over(window)),
         "_run": F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)),
         "_alone": F.col("_starts") & F.lead("_starts", default=True).over(window),
     }
     is_wanted = _may_go_on() | (F.col("run_length") >= min_length)
     return (
         pieces.withColumns(links)
+        .where(F.col("_starts") | ~F.col("_tied"))
         .withColumns(places)
         .where(is_wanted | ~F.col("_alone"))
         .groupBy(*slicing.slice_keys, "_run", *values)

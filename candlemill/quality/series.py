@@ -112,8 +112,10 @@ def session_gaps(
 def stale_runs(bars: DataFrame, min_deliveries: int = 3) -> DataFrame:
     """Stretches, in order of arrival, in which a symbol's feed repeated the very same bar."""
     content = ["timestamp", *MEASURES]
-    deliveries = with_finite_measures(bars).select("seq", "symbol", *content).distinct()
-    repeats = runs(deliveries, Slicing.of(bars, ["symbol"], "seq"), content, min_deliveries)
+    deliveries = with_finite_measures(bars).select("seq", "symbol", *content)
+    slicing = Slicing.of(bars, ["symbol"], "seq", count_repeats=True)
+    thinned = slicing.thin_out(deliveries, DataFrame.distinct)
+    repeats = runs(thinned, slicing, content, min_deliveries)
     return repeats.select(
         "symbol",
         "timestamp",

@@ -1,5 +1,7 @@
 """Audits of bars and messages against results worked out by hand."""
 
+import pytest
+
 from candlemill.quality import messages, series, stored_bars
 from candlemill.schemas import MESSAGE, WATCHLIST
 from tests.building import INF, NAN, at, bar, day, frame, message
@@ -65,3 +67,31 @@ def test_any_row_covers_its_minute_and_gaps_reach_both_ends_of_the_session(spark
         ("AAA", MONDAY, at("2025-03-10 13:32"), at("2025-03-10 20:00"), 388),
     ]
     assert_same_rows(series.session_gaps(frame(spark, rows)), expected)
+
+
+@pytest.mark.parametrize(
+    ("other_symbols", "loads"), [(0, 1), (5000, 1), (0, 3)], ids=["cut", "whole", "reloaded"]
+)
+def test_stale_runs_count_copies_once_and_take_nulls_as_equal(spark, other_symbols, loads):
+    rows = [
+        *(bar(seq, NOON) for seq in (1, 1, 2, 3, 3, 5, 6, 6, 6)),
+        *[bar(4, NOON, volume=2.0)] * 2,
+        *(bar(seq, NOON, "B", low=low) for seq, low in [(7, NAN), (7, INF), (8, None), (9, -INF)]),
+        *(bar(seq, None, None) for seq in (10, 11, 11, 12)),
+        *(bar(seq, NOON, "C", volume=zero) for seq in (13, 14, 15) for zero in (0.0, -0.0)),
+        *(bar(0, NOON, "unnumbered", price=price) for price in [1.0, 2.0] * 3),
+    ]
+    others = [bar(100 + n, NOON, str(n)) for n in range(other_symbols)]
+    noon = at(NOON)
+    expected = [
+        ("AAA", noon, 1, 3, 3),
+        ("AAA", noon, 4, 4, 1),
+        ("AAA", noon, 5, 6, 2),
+        ("B", noon, 7, 9, 3),
+        (None, None, 10, 12, 3),
+        ("C", noon, 13, 15, 3),
+        *[("unnumbered", noon, 0, 0, 1)] * 2,
+        *[(symbol, noon, seq, seq, 1) for seq, _, symbol, *_ in others],
+    ]
+    found = series.stale_runs(frame(spark, (rows + others) * loads), min_deliveries=1)
+    assert_same_rows(found, expected)

@@ -17,6 +17,7 @@ from candlemill.operators.messages import bars_in
 from candlemill.operators.staging import stage
 from candlemill.plans import export, marts
 from candlemill.quality import queries as quality
+from candlemill.quality.series import stale_runs
 from candlemill.schemas import MEASURES
 from candlemill.sources import layouts
 from candlemill.sources.dataset import Dataset
@@ -126,6 +127,18 @@ def test_bars_that_are_mostly_sent_again_are_reduced_before_the_shuffle(spark):
     assert_same_rows(running_vwap(bars), running_vwap(skewed_bars(spark)))
 
 
+def test_stale_runs_shuffle_the_bars_once_and_then_only_runs(spark):
+    steps = steps_run(stale_runs(skewed_bars(spark, symbol="'hot'")))
+    assert (steps["FileScan"], steps["Exchange"], steps["Sort"]) == (1, 2, 2)
+
+
+def test_a_crowd_of_copies_is_merged_before_stale_runs_are_sought(spark):
+    bars = skewed_bars(spark, seq="-1", symbol="'hot'", timestamp="timestamp_seconds(7)")
+    found = stale_runs(bars, min_deliveries=1)
+    assert "HashAggregate" in plan_of(found).rsplit("Exchange", 1)[1]
+    assert_same_rows(found.groupBy("deliveries").count(), [(1, 10_001)])
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -91,6 +91,12 @@ def test_runs_are_joined_across_slices(spark, slicing, min_length):
     assert_same_rows(found, expected)
 
 
+def test_copies_of_a_row_count_once_in_a_run(spark, slicing):
+    rows = all_rows(spark, random_series([None, 1.0, 1.0, 1.0, 2.0]))
+    copied = rows.union(rows.where("n % 2 = 0")).union(rows.where("n % 3 = 0"))
+    assert_same_rows(runs(copied, slicing, ["value"], 2), runs(rows, slicing, ["value"], 2))
+
+
 def test_exponential_averages_carry_over_from_slice_to_slice(spark, slicing):
     series, expected = random_series([1e-6, 1.0, 2.0, 1e6]), []
     for rows in series.values():
